@@ -1,0 +1,85 @@
+"""A table whose rows can be taken back, for results that a late reading may overturn.
+
+A watermark bounds a stream's state by dropping what comes too late. To drop nothing, the monitors
+keep their state in a ledger on shared storage instead. Each row says until when it is *open*: no
+event after that time can affect it. A micro-batch reads only the rows that are still open at its
+earliest event, so its cost depends on how late its data is, not on how long the stream has run.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugeline.functions.columns import floor_div
+from gaugeline.functions.times import DAY, millis
+from gaugeline.schemas import column_names
+from gaugeline.sources.tables import NULL_PARTITION, Table
+
+FOREVER_MS = 2**63 - 1
+
+
+class Ledger:
+    """Rows with a signed number of ``copies``: positive to state them, negative to withdraw them.
+
+    Each commit is thus also a change feed that others can follow. Reading adds the entries up.
+
+    Args:
+        spark: The session to read with.
+        path: The ledger's folder.
+        schema: The columns of a row, as DDL.
+        open_until: The time, in epoch milliseconds, by whose day the rows are laid out.
+            :meth:`reopen` takes it for the latest event time that can affect a row; a row for
+            which it is null is closed for good.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, open_until: Column) -> None:
+        self.columns = column_names(schema)
+        self._open_until = open_until
+        self.table = Table(
+            spark,
+            path,
+            f"{schema}, copies BIGINT",
+            partition_by={"day": floor_div(open_until, millis(DAY))},
+            merge=self._net,
+        )
+
+    def read(self) -> DataFrame:
+        """The rows that stand, each with its number of ``copies``."""
+        return self.table.read()
+
+    def open_at(self, time_ms: int) -> DataFrame:
+        """The standing rows that an event at this time could still affect."""
+        recent = {
+            (day,)
+            for (day,) in self.table.partitions
+            if day != NULL_PARTITION and int(day) >= time_ms // millis(DAY)
+        }
+        return self.table.read(recent).where(self._open_until >= time_ms)
+
+    def reopen(self, earliest: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The standing rows that are open at their key's time ``since_ms`` in ``earliest``."""
+        if not self.table.labels or (since := earliest.agg(F.min("since_ms")).first()[0]) is None:
+            return self.table.no_rows
+        key = F.struct(*keys)
+        wanted = earliest.select(key.alias("_key"), "since_ms")
+        is_open = (key == F.col("_key")) & (self._open_until >= F.col("since_ms"))
+        return self.open_at(since).join(wanted, is_open, "left_semi")
+
+    def revise(self, before: DataFrame, after: DataFrame, label: str) -> None:
+        """Withdraw the rows ``before`` and state those ``after``, writing only the difference."""
+        entries = self._signed(after, 1).unionByName(self._signed(before, -1))
+        self.table.append(self._net(entries), label)
+
+    def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
+        copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
+        return rows.select(*self.columns, (sign * copies).alias("copies"))
+
+    def _net(self, entries: DataFrame) -> DataFrame:
+        totals = entries.groupBy(*self.columns).agg(F.sum("copies").alias("copies"))
+        return totals.where("copies <> 0")
+
+
+def earliest_per_key(events: DataFrame, keys: Sequence[str], time_ms: Column) -> DataFrame:
+    """Each key's first event time, as the ``since_ms`` that :meth:`Ledger.reopen` takes."""
+    return events.groupBy(*keys).agg(F.min(time_ms).alias("since_ms"))
