@@ -53,28 +53,30 @@ def clock_drift(
         .drop("last_rx")
     )
     samples = usable.join(nodes, node).select(
-        *nodes.columns,
+        *node,
+        "reading_count",
         (micros_between("first_rx", "timestamp_rx") / micros(DAY)).alias("x"),
         (error / 1000).alias("y"),
     )
 
     def fit_part(part: pa.Table) -> pa.Table:
-        fit = _fit_line(part["x"].to_numpy(), part["y"].to_numpy())
-        row = part.drop_columns(["x", "y", "part"]).slice(0, 1)
-        for name, value in zip(_FIT, fit):
-            row = row.append_column(name, pa.array([value], pa.float64()))
-        return row
+        fit = dict(zip(_FIT, _fit_line(part["x"].to_numpy(), part["y"].to_numpy())))
+        return pa.Table.from_pylist([{name: part[name][0].as_py() for name in node} | fit])
 
     parts = F.ceil(F.col("reading_count") / max_task_rows)
-    fits = (
-        samples.withColumn("part", F.floor(F.rand(0) * parts))
+    schema = ", ".join([*(f"{name} STRING" for name in node), *(f"{name} DOUBLE" for name in _FIT)])
+    fits = nodes.join(
+        samples.select(*node, "x", "y", F.floor(F.rand(0) * parts).alias("part"))
         .groupBy(*node, "part")
-        .applyInArrow(fit_part, nodes.schema.toDDL() + "".join(f", {name} DOUBLE" for name in _FIT))
+        .applyInArrow(fit_part, schema)
+        .groupBy(node)
+        .agg(*(F.avg(name).alias(name) for name in _FIT)),
+        node,
     )
     is_split = F.col("reading_count") > max_task_rows
     if nodes.where(is_split).isEmpty():
         return fits
-    fits = checkpoint(fits.groupBy(nodes.columns).agg(*(F.avg(name).alias(name) for name in _FIT)))
+    fits = checkpoint(fits)
     refined = _refine(samples.where(is_split).select(*node, "x", "y"), fits.where(is_split))
     return fits.where(~is_split).unionByName(refined)
 

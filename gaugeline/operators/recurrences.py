@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import floor_div
-from gaugeline.functions.times import HOUR, MINUTE, micros, slot_number
+from gaugeline.functions.times import HOUR, MINUTE, micros
 from gaugeline.schemas import SERIES
 from gaugeline.sources.folders import checkpoint
 
@@ -135,14 +135,14 @@ def _with_moments(points: DataFrame) -> DataFrame:
 
 def _walk(points: DataFrame, rule: Rule, chunk_points: int, carry_state: bool = True) -> DataFrame:
     """The points that a rule chooses, with its ``score``, given ``value`` and ``threshold``."""
-    points = checkpoint(points)
+    points = checkpoint(points.withColumn("time", F.unix_micros("timestamp_rx")).drop("timestamp_rx"))
     later_chunks = checkpoint(_later_chunks(points, chunk_points))
     no_state = F.lit(None).cast("array<double>")
     if later_chunks.isEmpty():
         chunks = points.withColumns({"chunk": F.lit(0), "state": no_state})
     else:
         chunks = (
-            points.withColumn("minute", slot_number("timestamp_rx", MINUTE))
+            points.withColumn("minute", floor_div("time", micros(MINUTE)))
             .join(later_chunks, [*SERIES, "minute"], "left")
             .fillna({"chunk": 0})
         )
@@ -151,16 +151,17 @@ def _walk(points: DataFrame, rule: Rule, chunk_points: int, carry_state: bool =
         else:
             chunks = chunks.withColumn("state", no_state)
 
-    output = [*SERIES, "timestamp_rx", "measure"]
+    output = [*SERIES, "time", "measure"]
 
     def chosen_points(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("timestamp_rx")
+        chunk = chunk.sort_by("time")
         scores, _ = _apply(rule, chunk)
         chosen = chunk.select(output).take(pa.array(scores.keys(), pa.int64()))
         return chosen.append_column("score", pa.array(scores.values(), pa.float64()))
 
     schema = f"{points.select(output).schema.toDDL()}, score DOUBLE"
-    return chunks.groupBy(*_CHUNK).applyInArrow(chosen_points, schema)
+    chosen = chunks.groupBy(*_CHUNK).applyInArrow(chosen_points, schema)
+    return chosen.withColumn("timestamp_rx", F.timestamp_micros("time"))
 
 
 def _later_chunks(points: DataFrame, chunk_points: int) -> DataFrame:
@@ -168,7 +169,7 @@ def _later_chunks(points: DataFrame, chunk_points: int) -> DataFrame:
     long_series = points.groupBy(*SERIES).count().where(F.col("count") > chunk_points)
     minutes = (
         points.join(long_series, list(SERIES), "left_semi")
-        .groupBy(*SERIES, slot_number("timestamp_rx", MINUTE).alias("minute"))
+        .groupBy(*SERIES, floor_div("time", micros(MINUTE)).alias("minute"))
         .count()
     )
     series = Window.partitionBy(*SERIES)
@@ -190,7 +191,7 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
     """
 
     def closing_state(chunk: pa.Table) -> pa.Table:
-        _, state = _apply(rule, chunk.sort_by("timestamp_rx"))
+        _, state = _apply(rule, chunk.sort_by("time"))
         closing = pa.array([state], pa.list_(pa.float64()))
         return chunk.select(_CHUNK).slice(0, 1).append_column("closing", closing)
 
@@ -217,6 +218,6 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
 
 
 def _apply(rule: Rule, chunk: pa.Table) -> tuple[dict[int, float], State]:
-    times = chunk["timestamp_rx"].cast(pa.int64()).to_numpy().tolist()
+    times = chunk["time"].to_numpy().tolist()
     values = chunk["value"].to_numpy().tolist()
     return rule(times, values, chunk["threshold"][0].as_py(), chunk["state"][0].as_py())

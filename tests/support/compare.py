@@ -48,6 +48,7 @@ def assert_same_rows(
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     expected = run_sql(statement, data_dir)
+    assert len(expected) > 0
     assert result.columns == expected.column_names
     assert_same_rows(result, expected)
 
