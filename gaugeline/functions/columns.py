@@ -35,6 +35,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def computed_once(value: Column) -> Column:
+    """The value, as a column to select on its own that later filters will not compute again.
+
+    Spark pushes a filter through a projection with one copy of a column's expression for each
+    time that the filter names it. It pushes nothing through a generator.
+    """
+    return F.explode(F.array(value))
+
+
 def floor_div(number: ColumnOrName, divisor: int) -> Column:
     """Exact integer division towards minus infinity, over the whole BIGINT range."""
     number = as_column(number)

@@ -50,6 +50,11 @@ def read_object(text: Column, fields: str) -> Column:
     )
 
 
+def read_fields(text: Column) -> Column:
+    """All fields of a JSON object as a map from name to text, or null if it is unreadable."""
+    return F.when(_is_closed(text), F.from_json(text, "MAP<STRING, STRING>"))
+
+
 def read_envelope(text: ColumnOrName) -> Column:
     """``STRUCT<topic, payload_text>``, with nulls for what the envelope lacks."""
     return let(

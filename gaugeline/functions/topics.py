@@ -11,8 +11,10 @@ SEGMENTS = ("namespace", "group_id", "message_type", "edge_node", "device_name")
 
 def segment(name: str, topic: ColumnOrName = "topic") -> Column:
     """One of :data:`SEGMENTS`, unchanged; null if it is missing or empty."""
-    position = SEGMENTS.index(name) + 1
-    return F.nullif(F.split_part(topic, F.lit("/"), F.lit(position)), F.lit(""))
+    # Several times faster than split_part, which compiles a pattern for every row.
+    padded = F.concat(topic, F.lit("/" * len(SEGMENTS)))
+    up_to_segment = F.substring_index(padded, "/", SEGMENTS.index(name) + 1)
+    return F.nullif(F.substring_index(up_to_segment, "/", -1), F.lit(""))
 
 
 def segment_count(topic: ColumnOrName = "topic") -> Column:

@@ -43,6 +43,7 @@ class MonitorSettings(StreamSettings):
     devices: Source | None = None
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         if self.monitor not in MONITORS:
             raise SettingsError(f"unknown monitor {self.monitor!r}; choose from {list(MONITORS)}")
         if MONITORS[self.monitor] is RangeAlarms and self.devices is None:

@@ -11,7 +11,7 @@ from gaugeline.functions.times import HOUR, micros
 from gaugeline.operators.machines import machine_readings
 from gaugeline.operators.series import slot_means
 from gaugeline.schemas import NODE, SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 
 def anomaly_scores(
@@ -29,7 +29,7 @@ def anomaly_scores(
         min_hours: The fewest full hours, those with every core series, that a machine needs.
         ridge: Keeps the matrix invertible when sensors move in lockstep.
     """
-    means = checkpoint(slot_means(machine_readings(readings), [*NODE, *SERIES], HOUR))
+    means = materialize(slot_means(machine_readings(readings), [*NODE, *SERIES], HOUR))
     vectors = _standardised_vectors(_full_hours(means, core_percent), min_hours)
     products = F.flatten(F.transform("z", lambda one: F.transform("z", lambda other: one * other)))
 
@@ -81,7 +81,7 @@ def _full_hours(means: DataFrame, core_percent: int) -> DataFrame:
 def _standardised_vectors(full_hours: DataFrame, min_hours: int) -> DataFrame:
     series = Window.partitionBy(*NODE, *SERIES)
     z = F.try_divide(F.col("mean") - F.avg("mean").over(series), F.stddev_pop("mean").over(series))
-    return checkpoint(
+    return materialize(
         full_hours.withColumns({"z": z, "hours": F.count("*").over(series)})
         .where(F.isnotnull("z") & (F.col("hours") >= min_hours))
         .groupBy(*NODE, "slot")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.measures import clamp
 from gaugeline.functions.times import utc_date
 from gaugeline.operators.cleaning import finite_readings
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # Positions are limited to this size, so that one wild reading cannot dominate a day.
 MAX_POSITION = 3.0
@@ -21,11 +22,8 @@ def with_position(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """The finite readings that have a range, with a ``position`` on which it spans -1 to 1."""
     low, high = F.col("low_bound").cast("double"), F.col("high_bound").cast("double")
     position = 2 * (F.col("measure") - low) / (high - low) - 1
-    return (
-        finite_readings(readings)
-        .join(ranges.where(low < high), list(SERIES))
-        .withColumn("position", clamp(position, -MAX_POSITION, MAX_POSITION))
-    )
+    ranged = lookup(finite_readings(readings), ranges.where(low < high), SERIES)
+    return ranged.withColumn("position", clamp(position, -MAX_POSITION, MAX_POSITION))
 
 
 def device_days(positions: DataFrame, min_readings: int = 10) -> DataFrame:
@@ -47,7 +45,7 @@ def cluster_days(days: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame
 
     Clusters are numbered from the lowest centre position to the highest.
     """
-    days = checkpoint(days)
+    days = materialize(days)
     centres = [(0.0, 0.0)]
     if not days.isEmpty():
         vectors = VectorAssembler(inputCols=_AXES, outputCol="features").transform(days)

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import DAY, HOUR, micros, micros_between
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # Errors up to this many milliseconds count by their square, larger ones by their size.
 HUBER_MS = 500.0
@@ -26,7 +27,7 @@ _PASS_TOLERANCE = 1e-7
 
 
 def clock_drift(
-    readings: DataFrame, max_error: timedelta = HOUR, max_task_rows: int = 1_000_000
+    readings: DataFrame, max_error: timedelta = HOUR, max_task_rows: int = 500_000
 ) -> DataFrame:
     """Each node's clock offset at its first reading, its drift per day and the fit's mean loss.
 
@@ -42,7 +43,7 @@ def clock_drift(
     node = list(NODE)
     error = micros_between("timestamp_rx", "timestamp")
     usable = with_node(readings.where(F.abs(error) <= micros(max_error)))
-    nodes = checkpoint(
+    nodes = materialize(
         usable.groupBy(node)
         .agg(
             F.count("*").alias("reading_count"),
@@ -52,7 +53,7 @@ def clock_drift(
         .where("first_rx < last_rx")
         .drop("last_rx")
     )
-    samples = usable.join(nodes, node).select(
+    samples = lookup(usable, nodes, node).select(
         *node,
         "reading_count",
         (micros_between("first_rx", "timestamp_rx") / micros(DAY)).alias("x"),
@@ -76,7 +77,7 @@ def clock_drift(
     is_split = F.col("reading_count") > max_task_rows
     if nodes.where(is_split).isEmpty():
         return fits
-    fits = checkpoint(fits)
+    fits = materialize(fits)
     refined = _refine(samples.where(is_split).select(*node, "x", "y"), fits.where(is_split))
     return fits.where(~is_split).unionByName(refined)
 
@@ -114,7 +115,7 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
 def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
     """Reweighted least squares with one aggregation per step, until no node's loss still falls."""
     node = list(NODE)
-    samples = checkpoint(samples)
+    samples = materialize(samples)
     offset, drift, loss = map(F.col, _FIT)
     residual = F.col("y") - offset - drift * F.col("x")
     capped = F.least(F.abs(residual), F.lit(HUBER_MS))
@@ -129,8 +130,8 @@ def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
     middles = samples.groupBy(node).agg(F.avg("x").alias("middle"))
     lines = fits.join(middles, node).withColumn("mean_loss", F.lit(float("inf")))
     while True:
-        steps = checkpoint(
-            samples.join(lines, node)
+        steps = materialize(
+            lookup(samples, lines, node)
             .groupBy(lines.columns)
             .agg(
                 F.avg(capped * (F.abs(residual) - capped / 2)).alias("new_loss"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
 from gaugeline.operators.cleaning import finite_readings
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # Quantiles describe a device even if it sometimes spikes or has changed its unit.
 FEATURES = ("low", "median", "high", "spread", "relative_spread")
@@ -43,7 +43,7 @@ def suggest_types(profiles: DataFrame, devices: DataFrame, seed: int = 0) -> Dat
     A random forest learns from the registered devices. It sees their measures only, so the
     suggestion is an independent check of the ``reported_type``.
     """
-    typed = checkpoint(profiles.join(devices.select("device_name", "device_type"), "device_name", "left"))
+    typed = materialize(profiles.join(devices.select("device_name", "device_type"), "device_name", "left"))
     known, unknown = typed.where(present("device_type")), typed.where(~present("device_type"))
     output = ("device_name", "reading_count", "reported_type", "predicted_type")
     some_types = known.select("device_type").distinct().take(2)

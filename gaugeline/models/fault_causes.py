@@ -14,7 +14,7 @@ from gaugeline.operators.faults import usable_reports
 from gaugeline.operators.machines import QUARTER_HOUR
 from gaugeline.operators.rollups import in_common_units
 from gaugeline.schemas import NODE, SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 
 def rank_fault_causes(
@@ -40,7 +40,7 @@ def rank_fault_causes(
         min_shared: The fewest quarter hours that a correlation may rest on.
     """
     reports = usable_reports(reports)
-    signals = checkpoint(
+    signals = materialize(
         quarter_hour_signals(in_common_units(finite_readings(readings)), SERIES)
         .groupBy("device_name", "slot")
         .agg(F.avg("z").alias("z"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import correlation
 from gaugeline.functions.times import HOUR, bucket_start, micros, micros_between, shifted
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # What each kind of fault does to an hour's positions: an offset moves them out of range, noise
 # scatters them, drift makes them follow the clock, and a stuck sensor repeats itself.
@@ -74,7 +74,7 @@ def with_fault_label(hours: DataFrame, reports: DataFrame) -> DataFrame:
 
 def score_hours(cases: DataFrame, split_at: datetime, seed: int = 0) -> DataFrame:
     """Train on the hours that end by ``split_at``, and ``score`` the later ones from 0 to 1."""
-    cases = checkpoint(cases)
+    cases = materialize(cases)
     training = cases.where(F.col("hour_start") <= split_at - HOUR)
     scored = cases.where(F.col("hour_start") >= split_at)
     label = F.col("faulty").cast("double")

@@ -16,7 +16,7 @@ from gaugeline.functions.measures import clamp
 from gaugeline.functions.times import HOUR, bucket_start, micros, micros_between
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.schemas import SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # Each is a difference from the previous hour's mean: of that hour's closing minutes, of that
 # hour without its two extremes, and of the hour before it.
@@ -84,6 +84,6 @@ def with_forecast(cases: DataFrame, weights: Sequence[float]) -> DataFrame:
 
 def backtest(readings: DataFrame, split_at: datetime) -> DataFrame:
     """Train on the hours that end by ``split_at``, and forecast those from then on."""
-    cases = checkpoint(forecast_cases(readings))
+    cases = materialize(forecast_cases(readings))
     weights = fit_forecaster(cases.where(F.col("hour_start") <= split_at - HOUR))
     return with_forecast(cases.where(F.col("hour_start") >= split_at), weights)

@@ -8,8 +8,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from gaugeline.operators.cleaning import finite_readings
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import SERIES, column_names
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 _RANGE = (
     "reading_count BIGINT, kept_count BIGINT, rounds INT, mean_measure DOUBLE, deviation DOUBLE, "
@@ -31,7 +32,7 @@ def clipped_ranges(
     series, reach = list(SERIES), sigmas * _TIE_MARGIN
     measures = finite_readings(readings)
     histograms = measures.groupBy(*series, "measure").count()
-    wide_series = checkpoint(
+    wide_series = materialize(
         measures.groupBy(series)
         .agg(F.approx_count_distinct("measure").alias("values"))
         .where(F.col("values") > max_task_values)
@@ -39,7 +40,7 @@ def clipped_ranges(
     )
     if wide_series.isEmpty():
         return _clip_in_tasks(histograms, reach)
-    narrow, wide = (histograms.join(wide_series, series, how) for how in ("left_anti", "left_semi"))
+    narrow, wide = (lookup(histograms, wide_series, series, how) for how in ("anti", "semi"))
     return _clip_in_tasks(narrow, reach).unionByName(_clip_in_passes(wide, reach))
 
 
@@ -74,7 +75,7 @@ def _clip(measures: np.ndarray, counts: np.ndarray, reach: float) -> tuple:
 def _clip_in_passes(histograms: DataFrame, reach: float) -> DataFrame:
     """What remains is always an interval, so a pass only has to narrow one interval per series."""
     series = list(SERIES)
-    histograms = checkpoint(histograms)
+    histograms = materialize(histograms)
     measure, count = F.col("measure").cast("double"), F.col("count")
     unsettled = histograms.groupBy(series).agg(
         F.sum(count).alias("reading_count"),
@@ -85,12 +86,12 @@ def _clip_in_passes(histograms: DataFrame, reach: float) -> DataFrame:
     carried = unsettled.columns
     settled = None
     while True:
-        remaining = histograms.join(unsettled, series).where("measure BETWEEN floor AND ceiling")
+        remaining = lookup(histograms, unsettled, series).where("measure BETWEEN floor AND ceiling")
         means = remaining.groupBy(series).agg(
             (F.sum(measure * count) / F.sum(count)).alias("mean_measure")
         )
         variance = F.sum(count * (measure - F.col("mean_measure")) ** 2) / F.sum(count)
-        outcome = remaining.join(means, series).groupBy(*carried, "mean_measure").agg(
+        outcome = lookup(remaining, means, series).groupBy(*carried, "mean_measure").agg(
             F.sum(count).alias("kept_count"),
             F.sqrt(variance).alias("deviation"),
             F.min("measure").alias("low_measure"),
@@ -103,7 +104,7 @@ def _clip_in_passes(histograms: DataFrame, reach: float) -> DataFrame:
                 "ceiling": F.least("ceiling", F.col("mean_measure") + margin),
             }
         )
-        outcome = checkpoint(outcome if settled is None else outcome.unionByName(settled))
+        outcome = materialize(outcome if settled is None else outcome.unionByName(settled))
         all_stay = F.expr("low_measure >= floor AND high_measure <= ceiling")
         settled = outcome.where(all_stay)
         unsettled = outcome.where(~all_stay).select(carried).withColumn("rounds", F.col("rounds") + 1)

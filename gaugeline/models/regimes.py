@@ -10,7 +10,7 @@ from gaugeline.operators.machines import QUARTER_HOUR, machine_readings
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.rollups import in_common_units
 from gaugeline.schemas import NODE, SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 _MIN_SHARED_SLOTS = 8
 _MIN_CORRELATION = 0.3
@@ -44,7 +44,7 @@ def machine_load(readings: DataFrame) -> DataFrame:
     estimate survives a faulty or missing sensor.
     """
     node, node_series = list(NODE), [*NODE, *SERIES]
-    signals = checkpoint(quarter_hour_signals(in_common_units(machine_readings(readings)), node_series))
+    signals = materialize(quarter_hour_signals(in_common_units(machine_readings(readings)), node_series))
     preference = F.struct(F.col("unit") == "A", "count", *SERIES)
     anchors = (
         signals.groupBy(node_series)

@@ -7,7 +7,8 @@ Beyond" (2014). Its number of passes grows only with the logarithm of the longes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.sources.folders import checkpoint
+from gaugeline.operators.partitioning import lookup
+from gaugeline.sources.folders import materialize
 
 
 def component_leaders(edges: DataFrame) -> DataFrame:
@@ -17,27 +18,28 @@ def component_leaders(edges: DataFrame) -> DataFrame:
         edges: Two non-null columns of one orderable type.
     """
     one, other = edges.columns
-    links = checkpoint(
+    links = materialize(
         edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
         .where("high <> low")
         .distinct()
     )
     while not _is_star_forest(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)))
     return links.toDF("vertex", "leader")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie the larger neighbours of each vertex to its smallest neighbour."""
     smallest = links.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return links.join(smallest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    moved = F.coalesce("lowest", "low").alias("low")
+    return lookup(links, smallest, ["low"], "left").select("high", moved)
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each vertex and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return links.join(smallest, "high").select(moved, "lowest").toDF("high", "low").distinct()
+    return lookup(links, smallest, ["high"]).select(moved, "lowest").toDF("high", "low").distinct()
 
 
 def _is_star_forest(links: DataFrame) -> bool:

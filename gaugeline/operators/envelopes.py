@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions import layers
-from gaugeline.functions.columns import any_of, let, present
+from gaugeline.functions.columns import any_of, computed_once, let, present
 from gaugeline.functions.times import EARLIEST_MS, LATEST_MS
 from gaugeline.functions.topics import segment
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.schemas import READING_COLUMNS
+from gaugeline.sources.folders import materialize
 
 
 def decode_envelopes(
@@ -69,25 +70,19 @@ def failing_envelopes(envelopes: DataFrame) -> DataFrame:
 def field_census(envelopes: DataFrame) -> DataFrame:
     """How many objects of each inner layer carry each field, and whether the field is declared."""
     # Every object also counts once under a null name, which gives the size of its layer.
-    names = F.array_distinct(F.map_keys(F.from_json("text", "MAP<STRING, STRING>")))
-    counts = (
+    names = F.array_append(F.array_distinct("names"), F.lit(None))
+    counts = materialize(
         envelopes.select(F.inline(_readable_objects(F.col("value"))))
-        .select("layer", F.explode(F.array_append(names, F.lit(None))).alias("field_name"))
+        .select("layer", F.explode(names).alias("field_name"))
         .groupBy("layer", "field_name")
         .agg(F.count("*").alias("object_count"))
     )
-    sizes = counts.groupBy("layer").agg(F.max("object_count").alias("layer_count"))
+    sizes = counts.where(F.isnull("field_name")).drop("field_name").toDF("layer", "layer_count")
     declared = any_of(
         (F.col("layer") == layer) & F.col("field_name").isin(*fields)
         for layer, fields in layers.DECLARED_FIELDS.items()
     )
-    # Unlike a filter, this is not pushed below the counting, so both uses share one decoding.
-    named = F.explode(F.array_compact(F.array("field_name")))
-    return (
-        counts.withColumn("field_name", named)
-        .join(sizes, "layer")
-        .withColumn("declared", declared)
-    )
+    return counts.where(present("field_name")).join(sizes, "layer").withColumn("declared", declared)
 
 
 def encode_readings(readings: DataFrame) -> DataFrame:
@@ -128,7 +123,7 @@ def describe_envelopes(envelopes: DataFrame) -> DataFrame:
     )
     return (
         envelopes.select("*", F.inline(F.array(layers.read_envelope("value"))))
-        .withColumn("_header", F.explode(F.array(header)))
+        .withColumn("_header", computed_once(header))
         .select(
             *envelopes.columns,
             "topic",
@@ -148,30 +143,30 @@ def _with_message(envelopes: DataFrame) -> DataFrame:
             layers.read_payload(envelope["payload_text"]).alias("payload"),
         ),
     )
-    # Spark pushes a later filter through a projection with one copy of the parsing for every
-    # column that it tests. It pushes nothing through a generator.
-    return envelopes.withColumn("_message", F.explode(F.array(message)))
+    return envelopes.withColumn("_message", computed_once(message))
 
 
 def _readable_objects(envelope: Column) -> Column:
-    """``ARRAY<STRUCT<layer, text>>`` of the inner objects of an envelope, or null."""
+    """The ``layer`` and field ``names`` of each readable inner object of an envelope."""
 
-    def tagged(layer: str, texts: Column) -> Column:
-        return F.transform(
-            texts, lambda text: F.struct(F.lit(layer).alias("layer"), text.alias("text"))
-        )
+    def readable(texts: Column) -> Column:
+        return F.array_compact(F.transform(F.coalesce(texts, F.array()), layers.read_fields))
+
+    def tagged(layer: str, objects: Column) -> Column:
+        tag = F.lit(layer).alias("layer")
+        return F.transform(objects, lambda fields: F.struct(tag, F.map_keys(fields).alias("names")))
 
     def from_metrics(metrics: Column) -> Column:
-        values = F.transform(metrics, lambda text: F.from_json(text, "value STRING")["value"])
-        return F.concat(
-            tagged("metric", metrics), tagged("value", F.filter(values, layers.is_object))
+        values = readable(F.transform(metrics, lambda fields: fields["value"]))
+        return F.concat(tagged("metric", metrics), tagged("value", values))
+
+    def from_payload(text: Column) -> Column:
+        inner = let(readable(layers.metric_texts(text)), from_metrics)
+        return let(
+            tagged("payload", readable(F.array(text))),
+            lambda payload: F.when(F.array_size(payload) > 0, F.concat(payload, inner)),
         )
 
-    def from_payload(payload: Column) -> Column:
-        metrics = F.filter(layers.metric_texts(payload), layers.is_object)
-        inner = let(F.coalesce(metrics, F.array()), from_metrics)
-        return F.when(layers.is_object(payload), F.concat(tagged("payload", F.array(payload)), inner))
-
     return let(layers.read_envelope(envelope)["payload_text"], from_payload)
 
 

@@ -10,6 +10,7 @@ from gaugeline.functions.columns import present
 from gaugeline.functions.measures import merged_summary, summary_mean, summary_of
 from gaugeline.functions.times import DAY, HOUR, MINUTE, micros
 from gaugeline.operators.cleaning import finite_readings
+from gaugeline.operators.partitioning import lookup
 
 # Nested bucket widths in microseconds, from single instants up to about 46,000 years.
 _WIDTHS = (1, micros(MINUTE), micros(HOUR), *(micros(DAY) * 64**power for power in (0, 1, 4)))
@@ -57,7 +58,7 @@ def summarize_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
         for level in levels
     ]
     buckets = (
-        readings.join(periods.select("device_name").distinct(), "device_name", "left_semi")
+        lookup(readings, periods.select("device_name").distinct(), ["device_name"], "left_semi")
         .select("device_name", "measure", F.inline(F.array(*nested)))
         .groupBy("device_name", "place", "start")
         .agg(*summary_of())
@@ -71,7 +72,7 @@ def summarize_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
         .where(~fits(F.col("place.parent_start"), F.col("place.parent_end")))
     )
     return (
-        probes.join(buckets, ["device_name", "place"])
+        lookup(probes, buckets, ["device_name", "place"])
         .where(fits(F.col("start"), F.col("start") + F.col("place.width")))
         .groupBy(*period)
         .agg(*merged_summary())

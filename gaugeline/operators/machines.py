@@ -11,10 +11,11 @@ from gaugeline.functions.times import MINUTE, bucket_start, micros, micros_betwe
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.components import component_leaders
 from gaugeline.operators.ordered import join_as_of
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.series import slot_means
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE, SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 QUARTER_HOUR = timedelta(minutes=15)
 
@@ -62,7 +63,8 @@ def apparent_power(readings: DataFrame, max_age: timedelta = timedelta(minutes=1
     A voltage older than ``max_age`` is not used, and a later one never is.
     """
     circuit = [*NODE, "description"]
-    electrical = machine_readings(readings)
+    electrical = machine_readings(readings.where(F.col("unit").isin("A", "V")))
+    electrical = materialize(electrical.drop("topic", "device_type"))
     currents = electrical.where(F.col("unit") == "A")
     voltages = electrical.where(F.col("unit") == "V").withColumn(
         "voltage", F.struct("timestamp", "measure", "timestamp_rx")
@@ -163,7 +165,7 @@ def correlated_groups(means: DataFrame, min_correlation: float = 0.8) -> DataFra
 
     A set is named by its ``leader``, the smallest device name in it.
     """
-    means = checkpoint(means)
+    means = materialize(means)
 
     def vertex(device: str) -> Column:
         return F.struct(*NODE, F.col(device).alias("device_name"))
@@ -180,4 +182,4 @@ def correlated_groups(means: DataFrame, min_correlation: float = 0.8) -> DataFra
         .select("vertex.*", F.coalesce("leader.device_name", "vertex.device_name").alias("leader"))
     )
     sizes = members.groupBy(*NODE, "leader").agg(F.count("*").alias("member_count"))
-    return members.join(sizes, [*NODE, "leader"]).select(*members.columns, "member_count")
+    return lookup(members, sizes, [*NODE, "leader"]).select(*members.columns, "member_count")

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import floor_div, present
 from gaugeline.functions.times import HOUR, micros, micros_between, slot_number
+from gaugeline.operators.partitioning import lookup
 
 # An aggregate that may be applied to its own results, such as ``F.sum`` or ``F.max``.
 Fold = Callable[[str], Column]
 
 _SLICE = "_slice"
 _SLICES_PER_PARTITION = 4
+_MAX_SLICES = 4096
 _SAMPLES_PER_SLICE = 8
 
 
@@ -55,7 +57,7 @@ class Sequences:
         partitions. They decide how the work is shared, never what the result is.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        depth = (_SLICES_PER_PARTITION * partitions - 1).bit_length()
+        depth = (min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES) - 1).bit_length()
         position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
         sample = (
             rows.select(position.alias("position"))
@@ -69,13 +71,12 @@ class Sequences:
         as_text = sample.select(F.to_json(evenly_spaced)).first()[0]
         borders = F.from_json(F.lit(as_text), sample.schema["positions"].dataType)
         # A binary search for the number of borders at or before the row.
-        number = F.aggregate(
-            F.lit([2**level for level in reversed(range(depth))]),
-            F.lit(0),
-            lambda passed, step: passed
-            + F.when(F.get(borders, passed + step - 1) <= position, step).otherwise(0),
-        )
-        return cls(rows.withColumn(_SLICE, number), keys, order)
+        rows = rows.withColumn(_SLICE, F.lit(0))
+        for level in reversed(range(depth)):
+            further = F.col(_SLICE) + 2**level
+            is_past = F.get(borders, further - 1) <= position
+            rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
+        return cls(rows, keys, order)
 
     def with_neighbours(
         self,
@@ -146,52 +147,64 @@ class Sequences:
         return joined.withColumns(columns).drop(_SLICE, "_carried")
 
     def runs(
-        self, value: str, *, max_gap: timedelta | None = None, **folds: Fold
+        self,
+        value: str,
+        *,
+        max_gap: timedelta | None = None,
+        keep: Column | None = None,
+        **folds: Fold,
     ) -> DataFrame:
         """The maximal runs of consecutive rows with equal ``value``, in sequences ordered by time.
 
+        Runs are found within each slice. Only a slice's first and last can go on in another, so
+        only those are then brought together per key.
+
         Args:
             value: The column that stays the same within a run. Null equals null.
             max_gap: The longest pause that does not end a run.
+            keep: A condition on the runs to return, which is applied as early as possible.
             folds: Columns to aggregate over each run.
 
         Returns:
             The keys, ``value``, ``started_at``, ``ended_at``, ``point_count`` and the folds.
         """
         folds = {"started_at": F.min, "ended_at": F.max, "point_count": F.sum, **folds}
+        keep = F.lit(True) if keep is None else keep
+        window = Window.partitionBy(*self.keys, _SLICE).orderBy("started_at")
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-        def join_up(pieces: DataFrame, within: Sequence[str], **more: Fold) -> DataFrame:
-            window = Window.partitionBy(*within).orderBy("started_at")
-            goes_on = F.lag(value).over(window).eqNullSafe(F.col(value))
+        def join_up(pieces: DataFrame, may_go_on: Column) -> DataFrame:
+            goes_on = may_go_on & F.col("_last_value").eqNullSafe(F.col(value))
             if max_gap is not None:
-                pause = micros_between(F.lag("ended_at").over(window), "started_at")
-                goes_on &= pause <= micros(max_gap)
-            if _SLICE not in within:
-                goes_on &= F.col("_opens_slice")
-            so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+                goes_on &= micros_between("_last_end", "started_at") <= micros(max_gap)
+            neighbours = {
+                "_last_value": F.lag(value).over(window),
+                "_last_end": F.lag("ended_at").over(window),
+                "_next_start": F.lead("started_at").over(window),
+            }
             return (
-                pieces.withColumn("_starts", F.when(goes_on, 0).otherwise(1))
-                .withColumn("_run", F.sum("_starts").over(so_far))
-                .groupBy(*within, "_run", value)
-                .agg(*(fold(name).alias(name) for name, fold in (folds | more).items()))
+                pieces.withColumns(neighbours)
+                .withColumn("_run", F.sum(F.when(goes_on, 0).otherwise(1)).over(so_far))
+                .groupBy(*self.keys, _SLICE, "_run", value)
+                .agg(
+                    *(fold(name).alias(name) for name, fold in folds.items()),
+                    F.bool_or(F.isnull("_last_end")).alias("_is_first"),
+                    F.bool_or(F.isnull("_next_start")).alias("_is_last"),
+                )
             )
 
         (time,) = self.order
         single_rows = self.rows.withColumns(
             {"started_at": F.col(time), "ended_at": F.col(time), "point_count": F.lit(1)}
         )
-        in_slice = Window.partitionBy(*self.keys, _SLICE).orderBy("started_at")
-        single_rows = single_rows.withColumns(
-            {
-                "_opens_slice": F.lag("started_at").over(in_slice).isNull(),
-                "_closes_slice": F.lead("started_at").over(in_slice).isNull(),
-            }
+        at_edge = F.col("_is_first") | F.col("_is_last")
+        # The runs at the edges share the null slice; the others stay where they are.
+        pieces = (
+            join_up(single_rows, F.lit(True))
+            .where(at_edge | keep)
+            .withColumn(_SLICE, F.when(~at_edge, F.col(_SLICE)))
         )
-        pieces = join_up(single_rows, [*self.keys, _SLICE], _opens_slice=F.max, _closes_slice=F.max)
-        at_edge = F.col("_opens_slice") | F.col("_closes_slice")
-        output = [*self.keys, value, *folds]
-        stitched = join_up(pieces.where(at_edge), self.keys)
-        return pieces.where(~at_edge).select(output).unionByName(stitched.select(output))
+        return join_up(pieces, F.col("_is_first")).where(keep).select(*self.keys, value, *folds)
 
     @property
     def _in_slice(self) -> WindowSpec:
@@ -211,14 +224,15 @@ def join_as_of(
         changes: Has the keys, ``time`` and ``value``, none of them null.
     """
     instant = [*keys, time]
-    asked = rows.select(*instant, F.lit(True).alias("_asked")).where(present(*instant))
     timeline = (
-        asked.unionByName(changes.select(*instant, value), allowMissingColumns=True)
+        rows.select(*instant)
+        .where(present(*instant))
+        .unionByName(changes.select(*instant, value), allowMissingColumns=True)
         .groupBy(*instant)
-        .agg(F.max("_asked").alias("_asked"), F.max(value).alias("_change"))
+        .agg(F.max(value).alias("_change"))
     )
     answers = Sequences.by_time(timeline, keys, time).with_running(latest={value: F.col("_change")})
-    return rows.join(answers.where("_asked").select(*instant, value), instant, "left")
+    return lookup(rows, answers.select(*instant, value).where(present(value)), instant, "left")
 
 
 def join_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, **folds: Fold) -> DataFrame:

@@ -1,5 +1,7 @@
 """Spreading work evenly over tasks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
+def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, a large share of which may have one key, to entries that have few rows per key.
+
+    Spark broadcasts the entries while their measured size is under its threshold. Beyond that it
+    shuffles both sides, and adaptive execution splits a hot key over many tasks. It will not do so
+    if a step before or after the join relies on the same partitioning, and a later window or
+    grouping would then silently inherit the whole hot key. Joining also on a hash of the keys
+    gives the join a partitioning that nothing else can rely on.
+    """
+    rows, entries = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, entries))
+    return rows.join(entries, [*keys, "_hash"], how).drop("_hash")
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive ``count`` column says, without that column.
 

@@ -13,17 +13,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import floor_div
+from gaugeline.functions.columns import ColumnOrName, floor_div
 from gaugeline.functions.times import HOUR, MINUTE, micros
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import SERIES
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
-CHUNK_POINTS = 1_000_000
+CHUNK_POINTS = 500_000
 
 State = list[float]
-# Takes times in microseconds, values, a threshold and the state so far (None at the start).
-# Returns a score for the position of each chosen point, and the state at the end.
-Rule = Callable[[list[int], list[float], float, State | None], tuple[dict[int, float], State]]
+# A score for the position of each chosen point, and the state after the last point.
+Outcome = tuple[dict[int, float], State]
+# Takes times in microseconds, measures, the state so far (None at the start of a series) and
+# the series' parameters.
+Rule = Callable[..., Outcome]
 
 _CHUNK = (*SERIES, "chunk")
 
@@ -42,11 +45,10 @@ def deadband_filter(
     once ``heartbeat`` has passed.
     """
     deadband = (F.col("high_bound").cast("double") - F.col("low_bound")) * share_of_range
-    prepared = points.join(ranges, list(SERIES), "left").select(
-        *points.columns, F.col("measure").alias("value"), F.zeroifnull(deadband).alias("threshold")
-    )
+    points = materialize(points)
+    series = _describe(points).join(ranges, list(SERIES), "left")
     rule = partial(_report_by_exception, heartbeat=micros(heartbeat))
-    return _walk(prepared, rule, chunk_points).select(*SERIES, "timestamp_rx", "measure")
+    return _walk(points, series, rule, [F.zeroifnull(deadband)], chunk_points).drop("score")
 
 
 def level_shifts(
@@ -56,12 +58,10 @@ def level_shifts(
 
     ``slack`` and ``limit`` are in standard deviations of the series. Constant series have none.
     """
-    prepared = _with_moments(points).where("deviation > 0").select(
-        *points.columns,
-        ((F.col("measure") - F.col("mean")) / F.col("deviation")).alias("value"),
-        F.lit(limit).alias("threshold"),
-    )
-    return _walk(prepared, partial(_cumulative_sums, slack=slack), chunk_points).select(
+    points = materialize(points)
+    series = _describe(points).where("deviation > 0")
+    rule = partial(_cumulative_sums, slack=slack, limit=limit)
+    return _walk(points, series, rule, ["mean", "deviation"], chunk_points).select(
         *SERIES,
         "timestamp_rx",
         F.when(F.col("score") > 0, "up").otherwise("down").alias("direction"),
@@ -75,17 +75,14 @@ def compress_trend(points: DataFrame, *, chunk_points: int = CHUNK_POINTS) -> Da
     That error is the series' standard deviation. Each chunk keeps its own two ends, so chunks do
     not depend on each other, at the price of two points in every ``chunk_points``.
     """
-    prepared = _with_moments(points).select(
-        *points.columns, F.col("measure").alias("value"), F.col("deviation").alias("threshold")
-    )
-    return _walk(prepared, _swinging_door, chunk_points, carry_state=False).select(
-        *SERIES, "timestamp_rx", "measure", F.col("score").alias("allowed_error")
-    )
+    points = materialize(points)
+    kept = _walk(points, _describe(points), _swinging_door, ["deviation"], chunk_points, carry=False)
+    return kept.withColumnRenamed("score", "allowed_error")
 
 
 def _report_by_exception(
-    times: list[int], values: list[float], deadband: float, state: State | None, heartbeat: int
-) -> tuple[dict[int, float], State]:
+    times: list[int], values: list[float], state: State | None, deadband: float, *, heartbeat: int
+) -> Outcome:
     # A float cannot hold every time in microseconds, so the state has it in two parts.
     due, level = (int(state[0]) * 10**6 + int(state[1]), state[2]) if state else (times[0], 0.0)
     kept = {}
@@ -97,12 +94,20 @@ def _report_by_exception(
 
 
 def _cumulative_sums(
-    times: list[int], values: list[float], limit: float, state: State | None, slack: float
-) -> tuple[dict[int, float], State]:
+    times: list[int],
+    values: list[float],
+    state: State | None,
+    mean: float,
+    deviation: float,
+    *,
+    slack: float,
+    limit: float,
+) -> Outcome:
     up, down = state or (0.0, 0.0)
     signals = {}
     for position, value in enumerate(values):
-        up, down = max(0.0, up + value - slack), max(0.0, down - value - slack)
+        z = (value - mean) / deviation
+        up, down = max(0.0, up + z - slack), max(0.0, down - z - slack)
         if up > limit or down > limit:
             signals[position] = up if up > limit else -down
             up = down = 0.0
@@ -110,8 +115,8 @@ def _cumulative_sums(
 
 
 def _swinging_door(
-    times: list[int], values: list[float], error: float, state: State | None
-) -> tuple[dict[int, float], State]:
+    times: list[int], values: list[float], state: State | None, error: float
+) -> Outcome:
     """Track the slopes that a line from the last kept point may have, given the points since."""
     kept, anchor = [0, len(times) - 1], 0
     flattest, steepest = -math.inf, math.inf
@@ -126,32 +131,47 @@ def _swinging_door(
     return dict.fromkeys(kept, error), []
 
 
-def _with_moments(points: DataFrame) -> DataFrame:
-    moments = points.groupBy(*SERIES).agg(
-        F.avg("measure").alias("mean"), F.stddev_pop("measure").alias("deviation")
+def _describe(points: DataFrame) -> DataFrame:
+    return points.groupBy(*SERIES).agg(
+        F.count("*").alias("size"),
+        F.avg("measure").alias("mean"),
+        F.stddev_pop("measure").alias("deviation"),
     )
-    return points.join(moments, list(SERIES))
-
-
-def _walk(points: DataFrame, rule: Rule, chunk_points: int, carry_state: bool = True) -> DataFrame:
-    """The points that a rule chooses, with its ``score``, given ``value`` and ``threshold``."""
-    points = checkpoint(points.withColumn("time", F.unix_micros("timestamp_rx")).drop("timestamp_rx"))
-    later_chunks = checkpoint(_later_chunks(points, chunk_points))
-    no_state = F.lit(None).cast("array<double>")
-    if later_chunks.isEmpty():
-        chunks = points.withColumns({"chunk": F.lit(0), "state": no_state})
-    else:
-        chunks = (
-            points.withColumn("minute", floor_div("time", micros(MINUTE)))
-            .join(later_chunks, [*SERIES, "minute"], "left")
-            .fillna({"chunk": 0})
-        )
-        if carry_state:
-            chunks = chunks.join(_opening_states(chunks, later_chunks, rule), list(_CHUNK), "left")
-        else:
-            chunks = chunks.withColumn("state", no_state)
 
-    output = [*SERIES, "time", "measure"]
+
+def _walk(
+    points: DataFrame,
+    series: DataFrame,
+    rule: Rule,
+    parameters: list[ColumnOrName],
+    chunk_points: int,
+    carry: bool = True,
+) -> DataFrame:
+    """The points that a rule chooses, with its ``score``.
+
+    Args:
+        points: The points of all series.
+        series: The series to walk, with their ``size``.
+        rule: The rule.
+        parameters: What the rule needs to know of a series, as columns of ``series``.
+        chunk_points: About how many points one task may hold.
+        carry: Whether a chunk starts in the state that the one before it ended in.
+    """
+    series = materialize(series.select(*SERIES, "size", F.array(*parameters).alias("parameters")))
+    long_series = series.where(F.col("size") > chunk_points)
+    timed = points.select(*SERIES, F.unix_micros("timestamp_rx").alias("time"), "measure")
+    chunks = lookup(timed, series.drop("size"), SERIES).withColumns(
+        {"chunk": F.lit(0), "state": F.lit(None).cast("array<double>")}
+    )
+    if not long_series.isEmpty():
+        chunks = chunks.drop("chunk").withColumn("minute", floor_div("time", micros(MINUTE)))
+        later = _later_chunks(lookup(chunks, long_series, SERIES, "left_semi"), chunk_points)
+        chunks = lookup(chunks, later, [*SERIES, "minute"], "left").fillna({"chunk": 0})
+        if carry:
+            states = _opening_states(chunks.drop("state"), later, rule)
+            chunks = chunks.drop("state").join(states, list(_CHUNK), "left")
+
+    output = timed.columns
 
     def chosen_points(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("time")
@@ -159,22 +179,19 @@ def _walk(points: DataFrame, rule: Rule, chunk_points: int, carry_state: bool =
         chosen = chunk.select(output).take(pa.array(scores.keys(), pa.int64()))
         return chosen.append_column("score", pa.array(scores.values(), pa.float64()))
 
-    schema = f"{points.select(output).schema.toDDL()}, score DOUBLE"
-    chosen = chunks.groupBy(*_CHUNK).applyInArrow(chosen_points, schema)
-    return chosen.withColumn("timestamp_rx", F.timestamp_micros("time"))
+    return (
+        chunks.groupBy(*_CHUNK)
+        .applyInArrow(chosen_points, f"{timed.schema.toDDL()}, score DOUBLE")
+        .select(*SERIES, F.timestamp_micros("time").alias("timestamp_rx"), "measure", "score")
+    )
 
 
 def _later_chunks(points: DataFrame, chunk_points: int) -> DataFrame:
     """The ``chunk`` (1, 2, ...) of each ``minute`` that lies beyond its series' first chunk."""
-    long_series = points.groupBy(*SERIES).count().where(F.col("count") > chunk_points)
-    minutes = (
-        points.join(long_series, list(SERIES), "left_semi")
-        .groupBy(*SERIES, floor_div("time", micros(MINUTE)).alias("minute"))
-        .count()
-    )
+    minutes = points.groupBy(*SERIES, "minute").count()
     series = Window.partitionBy(*SERIES)
     points_before = F.sum("count").over(series.orderBy("minute")) - F.col("count")
-    return (
+    return materialize(
         minutes.withColumn("filled", floor_div(points_before, chunk_points))
         .where("filled > 0")
         .select(*SERIES, "minute", F.dense_rank().over(series.orderBy("filled")).alias("chunk"))
@@ -198,7 +215,7 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
     key = list(_CHUNK)
     schema = f"{chunks.select(key).schema.toDDL()}, closing ARRAY<DOUBLE>"
     followed = later_chunks.select(*SERIES, (F.col("chunk") - 1).alias("chunk")).distinct()
-    walked = checkpoint(chunks.join(followed, key, "left_semi"))
+    walked = materialize(chunks.join(followed, key, "left_semi"))
     states = followed.withColumns({"state": F.lit(None).cast("array<double>"), "changed": F.lit(True)})
     while not (pending := states.where("changed")).isEmpty():
         handed_on = (
@@ -209,7 +226,7 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
         )
         state = F.coalesce("closing", "state")
         changed = ~state.eqNullSafe(F.col("state"))
-        states = checkpoint(
+        states = materialize(
             states.join(handed_on, key, "full").select(
                 *key, state.alias("state"), changed.alias("changed")
             )
@@ -217,7 +234,6 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
     return states.drop("changed")
 
 
-def _apply(rule: Rule, chunk: pa.Table) -> tuple[dict[int, float], State]:
-    times = chunk["time"].to_numpy().tolist()
-    values = chunk["value"].to_numpy().tolist()
-    return rule(times, values, chunk["threshold"][0].as_py(), chunk["state"][0].as_py())
+def _apply(rule: Rule, chunk: pa.Table) -> Outcome:
+    times, values = (chunk[name].to_numpy().tolist() for name in ("time", "measure"))
+    return rule(times, values, chunk["state"][0].as_py(), *chunk["parameters"][0].as_py())

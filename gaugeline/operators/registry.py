@@ -1,8 +1,4 @@
-"""The device registry: looking devices up, applying edits, and comparing it with the traffic.
-
-The registry grows with the fleet, so it is never marked for broadcast. Spark broadcasts it while
-its measured size is under the threshold, and beyond that splits a hot device's share of the join.
-"""
+"""The device registry: looking devices up, applying edits, and comparing it with the traffic."""
 
 from collections.abc import Sequence
 
@@ -12,7 +8,9 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import any_of, present
 from gaugeline.functions.measures import is_finite
 from gaugeline.operators.ordered import Sequences, join_as_of
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import ATTRIBUTES, DEVICE_COLUMNS, DEVICE_VARIANT, SERIES
+from gaugeline.sources.folders import materialize
 
 
 def attach_entries(
@@ -20,7 +18,7 @@ def attach_entries(
 ) -> DataFrame:
     """Add registry columns to every measure, and whether its device is ``registered`` at all."""
     entries = devices.select("device_name", *columns, F.lit(True).alias("registered"))
-    return measures.join(entries, "device_name", "left").select(
+    return lookup(measures, entries, ["device_name"], "left").select(
         *measures.columns, *columns, present("registered").alias("registered")
     )
 
@@ -105,7 +103,8 @@ def reconcile(readings: DataFrame, devices: DataFrame) -> DataFrame:
     entries = devices.select("device_name", F.struct(*ATTRIBUTES).alias("entry"))
     differs = any_of(F.col(name) != F.col("entry")[name] for name in ATTRIBUTES)
     totals = (
-        reported.join(entries, "device_name", "full")
+        lookup(reported, entries, ["device_name"], "left")
+        .unionByName(entries, allowMissingColumns=True)
         .groupBy("device_name")
         .agg(
             F.bool_or(present("entry")).alias("registered"),
@@ -136,7 +135,7 @@ def attribute_history(readings: DataFrame) -> DataFrame:
         .groupBy(*device, "timestamp_rx")
         .agg(F.max(F.struct(*ATTRIBUTES)).alias("attributes"))
     )
-    runs = Sequences.by_time(sightings, device, "timestamp_rx").runs("attributes")
+    runs = materialize(Sequences.by_time(sightings, device, "timestamp_rx").runs("attributes"))
     linked = Sequences.by_time(runs, device, "started_at").with_neighbours(
         lambda window: {"valid_to": F.lead("started_at").over(window)}, after=1
     )

@@ -5,9 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import let, present
+from gaugeline.functions.columns import computed_once, present
 from gaugeline.functions.times import utc_date
 from gaugeline.operators.cleaning import finite_readings
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.series import MAX_GAP, in_time_order
 from gaugeline.schemas import SERIES
 
@@ -22,8 +23,7 @@ def range_compliance(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     """Per device and day, how many readings lay below, within and above the normal range."""
     side = range_side()
     return (
-        finite_readings(readings)
-        .join(ranges, list(SERIES))
+        lookup(finite_readings(readings), ranges, SERIES)
         .groupBy("device_name", utc_date("timestamp_rx").alias("receive_date"), "low_bound", "high_bound")
         .agg(
             F.count_if(side == "low").alias("below_count"),
@@ -35,26 +35,25 @@ def range_compliance(readings: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def excursions(points: DataFrame, ranges: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The periods in which a series stayed on one ``side`` of its normal range, with their peak."""
-    sided = points.join(ranges, list(SERIES)).select(
+    sided = lookup(points, ranges, SERIES).select(
         *SERIES,
         "timestamp_rx",
         range_side().alias("side"),
         F.col("measure").alias("highest"),
         F.col("measure").alias("lowest"),
     )
-    runs = in_time_order(sided).runs("side", max_gap=max_gap, highest=F.max, lowest=F.min)
-    peak = F.when(F.col("side") == "high", F.col("highest")).otherwise(F.col("lowest"))
-    return runs.where(present("side")).select(
-        *SERIES, "started_at", "ended_at", "side", "point_count", peak.alias("peak")
+    runs = in_time_order(sided).runs(
+        "side", max_gap=max_gap, keep=present("side"), highest=F.max, lowest=F.min
     )
+    peak = F.when(F.col("side") == "high", F.col("highest")).otherwise(F.col("lowest"))
+    return runs.select(*SERIES, "started_at", "ended_at", "side", "point_count", peak.alias("peak"))
 
 
 def stuck_periods(points: DataFrame, min_points: int = 5, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The periods in which a series kept repeating exactly the same measure."""
     return (
         in_time_order(points)
-        .runs("measure", max_gap=max_gap)
-        .where(F.col("point_count") >= min_points)
+        .runs("measure", max_gap=max_gap, keep=F.col("point_count") >= min_points)
         .select(*SERIES, "started_at", "ended_at", "point_count", "measure")
     )
 
@@ -65,28 +64,24 @@ def spikes(points: DataFrame, baseline_points: int = 15, tolerance: float = 8.0)
     The spread is the median absolute deviation. Where it is zero, or the baseline is not yet full,
     nothing is flagged.
     """
-    if baseline_points % 2 == 0:
-        raise ValueError("the baseline needs an odd number of points")
-
-    def median(values: Column) -> Column:
-        return F.get(F.sort_array(values), baseline_points // 2)
-
+    if baseline_points < 3 or baseline_points % 2 == 0:
+        raise ValueError("the baseline needs an odd number of points, at least three")
     earlier = F.collect_list(F.col("measure").cast("double"))
     # Slices are wider than usual, so that most baselines lie within one.
     with_baseline = in_time_order(points, timedelta(hours=6)).with_neighbours(
         lambda window: {"baseline": earlier.over(window.rowsBetween(-baseline_points, -1))},
         before=baseline_points,
     )
-    centre_and_spread = let(
-        median(F.col("baseline")),
-        lambda centre: F.struct(
-            centre.alias("baseline_median"),
-            median(F.transform("baseline", lambda value: F.abs(value - centre))).alias("baseline_spread"),
-        ),
+    # The values nearest to the median are adjacent once sorted, so no second sort is needed.
+    half = baseline_points // 2
+    ranked = [F.get("baseline", position) for position in range(baseline_points)]
+    median = ranked[half]
+    spread = F.least(
+        *(F.greatest(median - low, high - median) for low, high in zip(ranked, ranked[half:]))
     )
-    spread, distance = F.col("baseline_spread"), F.abs(F.col("measure") - F.col("baseline_median"))
     return (
         with_baseline.where(F.array_size("baseline") == baseline_points)
-        .select(*points.columns, F.inline(F.array(centre_and_spread)))
-        .where((spread > 0) & (distance > tolerance * spread))
+        .withColumn("baseline", computed_once(F.sort_array("baseline")))
+        .where((spread > 0) & (F.abs(F.col("measure") - median) > tolerance * spread))
+        .select(*points.columns, median.alias("baseline_median"), spread.alias("baseline_spread"))
     )

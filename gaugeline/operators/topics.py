@@ -1,9 +1,10 @@
 """The device hierarchy that message topics spell out."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gaugeline.functions import topics
-from gaugeline.functions.columns import present
+from gaugeline.functions.columns import computed_once, present
 from gaugeline.schemas import NODE
 
 
@@ -26,4 +27,6 @@ def of_group(rows: DataFrame, group: str) -> DataFrame:
 
 def with_node(rows: DataFrame) -> DataFrame:
     """Add ``group_id`` and ``edge_node``, leaving out rows whose topic lacks either."""
-    return with_segments(rows, *NODE).where(present(*NODE))
+    node = F.struct(*(topics.segment(name).alias(name) for name in NODE))
+    placed = rows.withColumn("_node", computed_once(node)).select(*rows.columns, "_node.*")
+    return placed.where(present(*NODE))

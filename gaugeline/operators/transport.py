@@ -9,9 +9,10 @@ from gaugeline.functions.columns import present
 from gaugeline.functions.times import MINUTE, millis, utc_date
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.packets import SEQUENCE_LENGTH
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.topics import with_node, with_segments
 from gaugeline.schemas import NODE
-from gaugeline.sources.folders import checkpoint
+from gaugeline.sources.folders import materialize
 
 # The order in which a node sent its messages.
 _SENT_ORDER = ("sent_ms", "message_id")
@@ -25,7 +26,7 @@ def delivery_latency(readings: DataFrame, late_after: timedelta = MINUTE) -> Dat
     """
     node_day = [*NODE, "receive_date"]
     latency, count = F.col("latency"), F.col("count")
-    histogram = checkpoint(
+    histogram = materialize(
         with_node(readings.where(present("timestamp", "timestamp_rx")))
         .groupBy(
             *NODE,
@@ -43,7 +44,7 @@ def delivery_latency(readings: DataFrame, late_after: timedelta = MINUTE) -> Dat
         for percent in (50, 95, 99)
     ]
     return (
-        ranked.join(sizes, node_day)
+        lookup(ranked, materialize(sizes), node_day)
         .groupBy(*node_day, "reading_count")
         .agg(
             *percentiles,
@@ -93,7 +94,7 @@ def online_sessions(messages: DataFrame) -> DataFrame:
         .where(is_reset | (kind.isin("DBIRTH", "DDEATH", "DDATA") & present("device_name")))
         .select(*device, *_SENT_ORDER, kind)
     )
-    events = checkpoint(
+    events = materialize(
         Sequences.balanced(events, NODE, _SENT_ORDER).with_running(
             totals={"resets": is_reset.cast("long")}
         )
@@ -111,8 +112,7 @@ def online_sessions(messages: DataFrame) -> DataFrame:
         *NODE, (F.col("resets") - 1).alias("resets"), ending.alias("reset")
     )
     return (
-        stretches.where(present("birth"))
-        .join(next_resets, [*NODE, "resets"], "left")
+        lookup(stretches.where(present("birth")), next_resets, [*NODE, "resets"], "left")
         .withColumn("end", F.coalesce("death", "reset"))
         .select(
             F.col("birth.message_id").alias("birth_id"),

@@ -56,12 +56,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute the frame once and keep it in the shared folder, where it outlives any executor."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_root(frame.sparkSession))
-    return frame.checkpoint()
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them as Parquet in a scratch folder, which outlives any executor.
+
+    This cuts the lineage like a checkpoint. In addition Spark then knows the true size of the rows
+    when it decides whether to broadcast them, and later scans read only the columns they need.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "step")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _shared_root(spark: SparkSession) -> str:

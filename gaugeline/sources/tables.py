@@ -14,7 +14,7 @@ import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,32 @@ def check_label(label: str | None) -> str:
     return label or uuid.uuid4().hex
 
 
+class _Commit(NamedTuple):
+    """One write. Its ``kind`` says which older folders it hides.
+
+    That is none for ``append``, all for ``whole``, those of the same partitions for ``partitions``,
+    and the commits from number N on for ``compact-N``.
+    """
+
+    number: int
+    kind: str
+    label: str
+
+    @classmethod
+    def parse(cls, folder: str) -> Self:
+        number, kind, label = folder.removeprefix("commit=").split(".", 2)
+        return cls(int(number), kind, label)
+
+    @property
+    def folder(self) -> str:
+        return f"commit={self.number:010d}.{self.kind}.{self.label}"
+
+    @property
+    def first(self) -> int:
+        """The number of the first commit whose rows this one holds."""
+        return int(self.kind.partition("-")[2] or self.number)
+
+
 class Table:
     """A table as it stood when it was opened, plus what has been written through this object.
 
@@ -66,9 +92,9 @@ class Table:
         self._partition_by = dict(partition_by or {})
         self._merge = merge
         self._file_format = file_format
-        self._commits = folders.child_names(spark, self.path, "commit=")
-        self._listings: dict[str, dict[Partition, str]] = {}
-        self.labels = {commit.split(".", 2)[2] for commit in self._commits}
+        self._commits = list(map(_Commit.parse, folders.child_names(spark, self.path, "commit=")))
+        self._listings: dict[_Commit, dict[Partition, str]] = {}
+        self.labels = {commit.label for commit in self._commits}
 
     @classmethod
     def replaced_with(cls, rows: DataFrame, path: str, file_format: str = "parquet") -> Self:
@@ -119,15 +145,24 @@ class Table:
         if label in self.labels:
             return
         if self._commits:
-            rows = folders.checkpoint(rows)
+            rows = folders.materialize(rows)
             rows = self._merge(self.read(self.partitions_of(rows)).unionByName(rows))
         self.overwrite_partitions(rows, label)
 
-    def compact(self, min_folders: int = 2) -> None:
-        """Rewrite each partition that is scattered over at least this many commits."""
-        live = self._live_folders()
-        if scattered := {key for key, paths in live.items() if len(paths) >= min_folders}:
-            self.overwrite_partitions(self.read(scattered), also=scattered)
+    def compact(self, fan_in: int) -> None:
+        """Combine the latest appends into one commit, once ``fan_in`` of equal rank have piled up.
+
+        Appends have the lowest rank, and combining raises it by one. So a stream that calls this
+        after every append keeps few commits, yet rewrites each row only a few times.
+        """
+        while True:
+            latest = self._live_commits()[:fan_in]
+            lengths = [commit.number - commit.first + 1 for commit in latest]
+            overwrites = any(commit.kind in ("whole", "partitions") for commit in latest)
+            if len(latest) < fan_in or overwrites or max(lengths) >= fan_in * min(lengths):
+                return
+            rows = self._scan([path for each in latest for path in self._folders_in(each).values()])
+            self._commit(self._merge(rows) if self._merge else rows, f"compact-{latest[-1].first}")
 
     def current_folders(self) -> list[str]:
         """The folders whose files make up the table, for readers outside this library."""
@@ -139,7 +174,7 @@ class Table:
         return sorted(written.difference(self.current_folders()))
 
     def _commit(
-        self, rows: DataFrame, kind: str, label: str | None, also: Collection[Partition] = ()
+        self, rows: DataFrame, kind: str, label: str | None = None, also: Collection[Partition] = ()
     ) -> None:
         label = check_label(label)
         if label in self.labels:
@@ -149,9 +184,8 @@ class Table:
         for partition in also:
             names = [f"{name}={value}" for name, value in zip(self._partition_by, partition)]
             folders.make_folder(self.spark, "/".join([draft, *names]))
-        number = int(re.search(r"\d+", self._commits[-1])[0]) + 1 if self._commits else 1
-        commit = f"commit={number:010d}.{kind}.{label}"
-        folders.publish_folder(self.spark, draft, f"{self.path}/{commit}")
+        commit = _Commit(self._commits[-1].number + 1 if self._commits else 1, kind, label)
+        folders.publish_folder(self.spark, draft, f"{self.path}/{commit.folder}")
         self._commits.append(commit)
         self.labels.add(label)
 
@@ -162,24 +196,31 @@ class Table:
             rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
         rows.write.format(self._file_format).partitionBy(*self._partition_by).save(path)
 
+    def _live_commits(self) -> list[_Commit]:
+        """The commits that are not hidden as a whole, newest first."""
+        live = []
+        for commit in reversed(self._commits):
+            if not live or commit.number < live[-1].first:
+                live.append(commit)
+            if commit.kind == "whole":
+                break
+        return live
+
     def _live_folders(self) -> dict[Partition, list[str]]:
         live, replaced = defaultdict(list), set()
-        for commit in reversed(self._commits):
-            kind = commit.split(".")[1]
+        for commit in self._live_commits():
             written = self._folders_in(commit)
-            for partition in written.keys() - replaced:
+            for partition in sorted(written.keys() - replaced):
                 live[partition].append(written[partition])
-            if kind == "whole":
-                break
-            if kind == "partitions":
+            if commit.kind == "partitions":
                 replaced.update(written)
         return live
 
-    def _folders_in(self, commit: str) -> dict[Partition, str]:
+    def _folders_in(self, commit: _Commit) -> dict[Partition, str]:
         """A commit's folder for each partition. Commits never change, so each is listed once."""
         if commit in self._listings:
             return self._listings[commit]
-        found = {(): f"{self.path}/{commit}"}
+        found = {(): f"{self.path}/{commit.folder}"}
         for column in self._partition_by:
             found = {
                 (*partition, name.partition("=")[2]): f"{path}/{name}"

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import all_of
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.ordered import Sequences
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.sensor_health import range_side
 from gaugeline.operators.series import in_time_order
 from gaugeline.schemas import SERIES
-from gaugeline.streaming.ledger import FOREVER_MS, Ledger, earliest_per_key
+from gaugeline.streaming.ledger import FOREVER_MS, MONTH, Ledger, earliest_per_key
 from gaugeline.streaming.monitor import Monitor
 from gaugeline.streaming.runner import cached
 
@@ -45,6 +46,7 @@ class RangeAlarms(Monitor):
             f"{folder}/alarms",
             f"{_SERIES}, raised_at TIMESTAMP, measure FLOAT, cleared_at TIMESTAMP",
             _or_forever("cleared_at"),
+            MONTH,
         )
         self.tables = [self.points.table, self.alarms.table]
 
@@ -52,7 +54,7 @@ class RangeAlarms(Monitor):
         return finite_readings(stream).select(*SERIES, "timestamp_rx", "timestamp", "measure")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        judged = batch.join(self.ranges, list(SERIES)).select(
+        judged = lookup(batch, self.ranges, SERIES).select(
             *batch.columns, range_side().isNotNull().alias("outside")
         )
         with cached(earliest_per_key(judged, SERIES, F.unix_millis("timestamp_rx"))) as earliest:
@@ -91,8 +93,8 @@ class RangeAlarms(Monitor):
         columns = (*SERIES, "timestamp_rx", "measure", "outside")
         is_settled = F.unix_millis("timestamp_rx") < F.col("since_ms")
         raised = old_alarms.withColumns({"timestamp_rx": F.col("raised_at"), "outside": F.lit(True)})
-        still_active = raised.join(earliest, list(SERIES)).where(is_settled)
-        fresh = points.where("is_verdict").join(earliest, list(SERIES)).where(~is_settled)
+        still_active = lookup(raised, earliest, SERIES).where(is_settled)
+        fresh = lookup(points.where("is_verdict"), earliest, SERIES).where(~is_settled)
         verdicts = still_active.select(*columns).union(fresh.select(*columns))
 
         first = F.struct("timestamp_rx", "measure")

@@ -7,16 +7,20 @@ earliest event, so its cost depends on how late its data is, not on how long the
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import floor_div
 from gaugeline.functions.times import DAY, millis
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import column_names
 from gaugeline.sources.tables import NULL_PARTITION, Table
 
 FOREVER_MS = 2**63 - 1
+# A period for ledgers that have few rows, or that are never reopened.
+MONTH = 30 * DAY
 
 
 class Ledger:
@@ -28,19 +32,23 @@ class Ledger:
         spark: The session to read with.
         path: The ledger's folder.
         schema: The columns of a row, as DDL.
-        open_until: The time, in epoch milliseconds, by whose day the rows are laid out.
+        open_until: The time, in epoch milliseconds, by which the rows are laid out.
             :meth:`reopen` takes it for the latest event time that can affect a row; a row for
             which it is null is closed for good.
+        period: How much of that time one partition covers.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, open_until: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, open_until: Column, period: timedelta = DAY
+    ) -> None:
+        self._period_ms = millis(period)
         self.columns = column_names(schema)
         self._open_until = open_until
         self.table = Table(
             spark,
             path,
             f"{schema}, copies BIGINT",
-            partition_by={"day": floor_div(open_until, millis(DAY))},
+            partition_by={"period": floor_div(open_until, self._period_ms)},
             merge=self._net,
         )
 
@@ -51,9 +59,9 @@ class Ledger:
     def open_at(self, time_ms: int) -> DataFrame:
         """The standing rows that an event at this time could still affect."""
         recent = {
-            (day,)
-            for (day,) in self.table.partitions
-            if day != NULL_PARTITION and int(day) >= time_ms // millis(DAY)
+            (period,)
+            for (period,) in self.table.partitions
+            if period != NULL_PARTITION and int(period) >= time_ms // self._period_ms
         }
         return self.table.read(recent).where(self._open_until >= time_ms)
 
@@ -61,15 +69,17 @@ class Ledger:
         """The standing rows that are open at their key's time ``since_ms`` in ``earliest``."""
         if not self.table.labels or (since := earliest.agg(F.min("since_ms")).first()[0]) is None:
             return self.table.no_rows
-        key = F.struct(*keys)
-        wanted = earliest.select(key.alias("_key"), "since_ms")
-        is_open = (key == F.col("_key")) & (self._open_until >= F.col("since_ms"))
-        return self.open_at(since).join(wanted, is_open, "left_semi")
+        # Inside a struct, null keys match each other.
+        key = F.struct(*keys).alias("_key")
+        rows = lookup(self.open_at(since).select("*", key), earliest.select(key, "since_ms"), ["_key"])
+        return rows.where(self._open_until >= F.col("since_ms")).drop("_key", "since_ms")
 
     def revise(self, before: DataFrame, after: DataFrame, label: str) -> None:
         """Withdraw the rows ``before`` and state those ``after``, writing only the difference."""
-        entries = self._signed(after, 1).unionByName(self._signed(before, -1))
-        self.table.append(self._net(entries), label)
+        entries = self._signed(after, 1)
+        if self.table.labels:
+            entries = self._net(entries.unionByName(self._signed(before, -1)))
+        self.table.append(entries, label)
 
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")

@@ -9,7 +9,7 @@ from gaugeline.functions.times import MINUTE, shifted
 from gaugeline.operators.machines import gauge_readings, pressure_lift
 from gaugeline.operators.partitioning import repeat_rows
 from gaugeline.schemas import NODE
-from gaugeline.streaming.ledger import Ledger, earliest_per_key
+from gaugeline.streaming.ledger import MONTH, Ledger, earliest_per_key
 from gaugeline.streaming.monitor import Monitor
 from gaugeline.streaming.runner import cached
 
@@ -37,6 +37,7 @@ class PressureLift(Monitor):
             f"{node}, outlet_rx TIMESTAMP, inlet_rx TIMESTAMP, outlet_measure FLOAT, "
             "inlet_measure FLOAT, lift DOUBLE",
             F.unix_millis("outlet_rx"),
+            MONTH,
         )
         self.tables = [self.gauges.table, self.pairs.table]
 

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeline.settings import JobSettings
+from gaugeline.settings import JobSettings, SettingsError
 from gaugeline.sources.inputs import Source
 from gaugeline.sources.tables import Table
 
@@ -42,6 +42,10 @@ class StreamSettings(JobSettings):
     retries: int = 0
     retry_seconds: float = 1.0
 
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise SettingsError("compact_every must be at least 2")
+
 
 def start_stream(
     rows: DataFrame,
@@ -61,9 +65,8 @@ def start_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         absorb(batch, f"{query_id}-{batch_id}")
-        if (batch_id + 1) % settings.compact_every == 0:
-            for table in compacting:
-                table.compact(min_folders=max(2, settings.compact_every // 2))
+        for table in compacting:
+            table.compact(settings.compact_every)
 
     interval = f"{round(settings.interval_seconds * 1000)} milliseconds"
     return (

@@ -14,9 +14,10 @@ from gaugeline import schemas
 from gaugeline.functions.columns import floor_div, present
 from gaugeline.functions.times import HOUR, micros, millis
 from gaugeline.operators.ordered import join_spans, span_slot, with_span_start
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE
-from gaugeline.streaming.ledger import FOREVER_MS, Ledger, earliest_per_key
+from gaugeline.streaming.ledger import FOREVER_MS, MONTH, Ledger, earliest_per_key
 from gaugeline.streaming.monitor import Monitor
 from gaugeline.streaming.runner import cached
 
@@ -42,6 +43,7 @@ class NodeSessions(Monitor):
             f"{node}, started_at TIMESTAMP, ended_at TIMESTAMP, reading_count BIGINT, "
             "device_count BIGINT",
             F.unix_millis("ended_at"),
+            MONTH,
         )
         self.tables = [self.members.table, self.sessions.table]
 
@@ -51,19 +53,22 @@ class NodeSessions(Monitor):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        before = self.members.reopen(earliest_per_key(batch, NODE, _in_ms("first_at")), NODE)
-        with cached(self._joined(batch.unionByName(before.drop("copies")))) as after:
-            self.sessions.revise(self._sessions(before), self._sessions(after), label)
-            self.members.revise(before, after, label)
+        with cached(self._per_slot(batch)) as fresh:
+            before = self.members.reopen(earliest_per_key(fresh, NODE, _in_ms("first_at")), NODE)
+            with cached(self._joined(fresh.unionByName(self._per_slot(before)))) as after:
+                self.sessions.revise(self._sessions(before), self._sessions(after), label)
+                self.members.revise(before, after, label)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop("copies")
 
+    def _per_slot(self, members: DataFrame) -> DataFrame:
+        slots = members.groupBy(*NODE, span_slot(self.max_pause), "device_name")
+        return slots.agg(*_outer_ends(), F.sum("reading_count").alias("reading_count"))
+
     def _joined(self, members: DataFrame) -> DataFrame:
-        ends = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
-        count = F.sum("reading_count").alias("reading_count")
-        members = members.groupBy(*NODE, span_slot(self.max_pause), "device_name").agg(*ends, count)
-        slots = with_span_start(members.groupBy(*NODE, "slot").agg(*ends), NODE, self.max_pause)
+        slots = members.groupBy(*NODE, "slot").agg(*_outer_ends())
+        slots = with_span_start(slots, NODE, self.max_pause)
         sessions = slots.select(
             *NODE,
             "slot",
@@ -71,10 +76,9 @@ class NodeSessions(Monitor):
             F.max("last_at").over(Window.partitionBy(*NODE, "span_start")).alias("last_at"),
         )
         return (
-            members.drop("first_at", "last_at")
-            .join(sessions, [*NODE, "slot"])
+            lookup(members.drop("first_at", "last_at"), sessions, [*NODE, "slot"])
             .groupBy(*NODE, "first_at", "last_at", "device_name")
-            .agg(count)
+            .agg(F.sum("reading_count").alias("reading_count"))
         )
 
     @staticmethod
@@ -114,6 +118,7 @@ class SilenceAlerts(Monitor):
             f"{folder}/alerts",
             "device_name STRING, last_seen TIMESTAMP, alert_at TIMESTAMP, resumed_at TIMESTAMP",
             F.unix_millis("alert_at"),
+            MONTH,
         )
         self.tables = [self.spans.table, self.alerts.table]
 
@@ -163,7 +168,7 @@ class RedeliveryFilter(Monitor):
         message = "message_id BIGINT, topic STRING, payload_ms BIGINT, seq BIGINT, timestamp_rx BIGINT"
         forgotten_at = F.coalesce(F.try_add("last_at", F.lit(self.memory)), F.lit(FOREVER_MS))
         self.bursts = Ledger(spark, f"{folder}/bursts", f"{message}, last_at BIGINT", forgotten_at)
-        self.passed = Ledger(spark, f"{folder}/passed", message, F.col("timestamp_rx"))
+        self.passed = Ledger(spark, f"{folder}/passed", message, F.col("timestamp_rx"), MONTH)
         self.tables = [self.bursts.table, self.passed.table]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -194,5 +199,9 @@ def _instant() -> list[Column]:
     return [F.unix_micros("timestamp_rx").alias(end) for end in ("first_at", "last_at")]
 
 
+def _outer_ends() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+
+
 def _in_ms(epoch_micros: Column | str) -> Column:
     return floor_div(epoch_micros, 1000)

@@ -75,12 +75,24 @@ def test_merging_on_read_on_write_and_by_compaction_agree(open_table, rows):
     table = open_table(merge=add_up)
     table.append(rows((1, 1), (2, 2), (3, 3)))
     table.append(rows((1, 10)))
+    assert_same_rows(table.read(), [(1, 11), (2, 2), (3, 3)])
+    table.compact(2)
     table.upsert(rows((2, 20)))
-    expected = [(1, 11), (2, 22), (3, 3)]
-    assert_same_rows(table.read(), expected)
-    table.compact()
     assert len(table.current_folders()) == 3
-    assert_same_rows(open_table().read(), expected)
+    assert_same_rows(open_table().read(), [(1, 11), (2, 22), (3, 3)])
+
+
+def test_compaction_combines_only_commits_of_equal_rank_and_revives_nothing(open_table, rows):
+    open_table().append(rows((1, -1)))
+    open_table().overwrite_partitions(rows(), also=[("1",)])
+    folder_counts = []
+    for amount in range(10):
+        table = open_table()
+        table.append(rows((1, amount)))
+        table.compact(3)
+        folder_counts.append(len(table.current_folders()) - 1)
+    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert_same_rows(open_table().read(), [(1, amount) for amount in range(10)])
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
