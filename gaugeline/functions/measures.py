@@ -55,9 +55,17 @@ def summary_mean(decimals: int | None = None) -> Column:
     return mean if decimals is None else F.round(mean, decimals)
 
 
+def deviation(number: ColumnOrName) -> Column:
+    """Aggregate for the population standard deviation that is exactly zero for equal values.
+
+    Spark's own can leave a rounding residue when it merges the results of several tasks.
+    """
+    return F.when(F.min(number) == F.max(number), 0.0).otherwise(F.stddev_pop(number))
+
+
 def correlation(left: ColumnOrName, right: ColumnOrName) -> Column:
-    """Aggregate for Pearson's correlation. It is null where ``corr`` would divide by zero."""
-    spreads = F.stddev_pop(left) * F.stddev_pop(right)
+    """Aggregate for Pearson's correlation, which is null if either side is constant."""
+    spreads = deviation(left) * deviation(right)
     return clamp(F.try_divide(F.covar_pop(left, right), spreads), -1.0, 1.0)
 
 

@@ -53,20 +53,24 @@ def decode_payload(payload: ColumnOrName) -> Column:
     return decode.asNondeterministic()(payload)
 
 
-def encode_payload(payload: ColumnOrName) -> Column:
-    """The bytes of a ``STRUCT<timestamp, metrics, seq>``. Null fields are left out."""
+def encode_payload(timestamp: Column, seq: Column, metric: Column) -> Column:
+    """The bytes of a payload with one ``STRUCT<name, timestamp, datatype, value>`` as its metric.
+
+    Null fields are left out.
+    """
+    names = [name for name, _, _ in _MESSAGE_FIELDS["Metric"]]
 
     @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def encode(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         message_class, _ = _runtime()
-        for batch in batches:
-            encoded = [
-                None if fields is None else message_class(**fields).SerializeToString()
-                for fields in batch.to_pylist()
-            ]
-            yield pa.array(encoded, pa.binary())
-
-    return encode(payload)
+        for columns in batches:
+            messages = (
+                message_class(timestamp=time, seq=number, metrics=[dict(zip(names, fields))])
+                for time, number, *fields in zip(*(column.to_pylist() for column in columns))
+            )
+            yield pa.array([message.SerializeToString() for message in messages], pa.binary())
+
+    return encode(timestamp, seq, *(metric[name] for name in names))
 
 
 def _present_fields(message: Any) -> dict[str, Any]:

@@ -42,7 +42,8 @@ def fetch_grain(spark: SparkSession, settings: FetchSettings, grain: str) -> Dat
     """The stored rollups of a grain, named in any case."""
     source = settings.rollups
     if settings.database:
-        rollups = DatabaseTable(spark, settings.database, source.path, schemas.KEYED_ROLLUPS).read()
+        table = DatabaseTable(spark, settings.database, source.path, schemas.KEYED_ROLLUPS)
+        rollups = table.read(batch=grain) if grain.isalpha() else table.read()
     elif source.format == "table":
         table = rollups_table(spark, source.path)
         rollups = table.read(grain_partitions(table, grain))

@@ -8,7 +8,7 @@ from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.functions.times import DAY, HOUR, micros, micros_between
@@ -31,9 +31,9 @@ def clock_drift(
 ) -> DataFrame:
     """Each node's clock offset at its first reading, its drift per day and the fit's mean loss.
 
-    A node's readings are dealt into parts of about ``max_task_rows`` at most, and one task fits
-    each part. For a node with several parts, the average of those fits is only a start, which
-    passes over all of its readings then refine.
+    One task fits a node with at most ``max_task_rows`` readings. A larger node is dealt into
+    parts of about that size. The average of their fits is only a start, which passes over all of
+    the node's readings then refine.
 
     Args:
         readings: Readings; only their topic and their two times matter.
@@ -60,26 +60,25 @@ def clock_drift(
         (error / 1000).alias("y"),
     )
 
-    def fit_part(part: pa.Table) -> pa.Table:
-        fit = dict(zip(_FIT, _fit_line(part["x"].to_numpy(), part["y"].to_numpy())))
-        return pa.Table.from_pylist([{name: part[name][0].as_py() for name in node} | fit])
-
-    parts = F.ceil(F.col("reading_count") / max_task_rows)
-    schema = ", ".join([*(f"{name} STRING" for name in node), *(f"{name} DOUBLE" for name in _FIT)])
-    fits = nodes.join(
-        samples.select(*node, "x", "y", F.floor(F.rand(0) * parts).alias("part"))
-        .groupBy(*node, "part")
-        .applyInArrow(fit_part, schema)
-        .groupBy(node)
-        .agg(*(F.avg(name).alias(name) for name in _FIT)),
-        node,
-    )
-    is_split = F.col("reading_count") > max_task_rows
-    if nodes.where(is_split).isEmpty():
-        return fits
-    fits = materialize(fits)
-    refined = _refine(samples.where(is_split).select(*node, "x", "y"), fits.where(is_split))
-    return fits.where(~is_split).unionByName(refined)
+    is_large = F.col("reading_count") > max_task_rows
+    fits = _fit_parts(samples.where(~is_large), F.lit(0))
+    if not nodes.where(is_large).isEmpty():
+        large = materialize(samples.where(is_large))
+        part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("reading_count") / max_task_rows))
+        part_fits = _fit_parts(large.distinct(), part)
+        starts = part_fits.groupBy(node).agg(*(F.avg(name).alias(name) for name in _FIT))
+        fits = fits.unionByName(_refine(large, starts))
+    return nodes.join(fits, node)
+
+
+def _fit_parts(samples: DataFrame, part: Column) -> DataFrame:
+    def fit_part(rows: pa.Table) -> pa.Table:
+        fit = dict(zip(_FIT, _fit_line(rows["x"].to_numpy(), rows["y"].to_numpy())))
+        return pa.Table.from_pylist([{name: rows[name][0].as_py() for name in NODE} | fit])
+
+    schema = ", ".join([*(f"{name} STRING" for name in NODE), *(f"{name} DOUBLE" for name in _FIT)])
+    parts = samples.select(*NODE, "x", "y", part.alias("part")).groupBy(*NODE, "part")
+    return parts.applyInArrow(fit_part, schema)
 
 
 def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
@@ -128,7 +127,7 @@ def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
     slope = F.zeroifnull(F.try_divide(mean_xr - mean_x * mean_r, mean_xx - mean_x * mean_x))
 
     middles = samples.groupBy(node).agg(F.avg("x").alias("middle"))
-    lines = fits.join(middles, node).withColumn("mean_loss", F.lit(float("inf")))
+    lines = materialize(fits.join(middles, node).withColumn("mean_loss", F.lit(float("inf"))))
     while True:
         steps = materialize(
             lookup(samples, lines, node)

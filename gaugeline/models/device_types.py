@@ -52,9 +52,9 @@ def suggest_types(profiles: DataFrame, devices: DataFrame, seed: int = 0) -> Dat
         return unknown.withColumn("predicted_type", only_type).select(*output).na.drop()
 
     steps = [
-        StringIndexer(inputCol="device_type", outputCol="label", handleInvalid="error"),
+        StringIndexer(inputCol="device_type", outputCol="label"),
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        RandomForestClassifier(numTrees=20, maxDepth=8, maxBins=64, seed=seed),
+        RandomForestClassifier(numTrees=20, maxDepth=8, maxBins=64, bootstrap=False, seed=seed),
         IndexToString(inputCol="prediction", outputCol="predicted_type"),
     ]
     model = Pipeline(stages=steps).fit(known)

@@ -83,10 +83,12 @@ def score_hours(cases: DataFrame, split_at: datetime, seed: int = 0) -> DataFram
         return scored.select(*_CASE, "faulty", F.lit(base_rate).alias("score"))
 
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    # Without bootstrapping, the trees do not depend on how the rows happen to be partitioned.
-    forest = RandomForestClassifier(
-        numTrees=30, maxDepth=6, minInstancesPerNode=10, bootstrap=False, seed=seed
-    ).fit(assembler.transform(training.withColumn("label", label)))
+    # The forest samples by position. A fixed order keeps later hours from swaying it that way.
+    cores = cases.sparkSession.sparkContext.defaultParallelism
+    training = training.repartition(cores, *_CASE).sortWithinPartitions(_CASE)
+    forest = RandomForestClassifier(numTrees=20, maxDepth=6, minInstancesPerNode=10, seed=seed).fit(
+        assembler.transform(training.withColumn("label", label))
+    )
     return forest.transform(assembler.transform(scored)).select(
         *_CASE, "faulty", vector_to_array("probability")[1].alias("score")
     )

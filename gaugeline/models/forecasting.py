@@ -7,12 +7,12 @@ other differences within the series, so it fits any unit and any series it has n
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.measures import clamp
+from gaugeline.functions.columns import present
+from gaugeline.functions.measures import clamp, deviation
 from gaugeline.functions.times import HOUR, bucket_start, micros, micros_between
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.schemas import SERIES
@@ -40,40 +40,41 @@ def forecast_cases(readings: DataFrame) -> DataFrame:
             F.avg(measure).alias("actual"),
             (F.sum(measure * recency) / F.sum(recency)).alias("closing"),
             F.coalesce(trimmed, F.avg(measure)).alias("trimmed"),
-            F.stddev_pop(measure).alias("deviation"),
+            deviation(measure).alias("deviation"),
         )
     )
 
-    def before(name: str, hours_back: int = 1):
+    def before(name: str, hours_back: int = 1) -> Column:
         return F.lag(name, hours_back).over(Window.partitionBy(*SERIES).orderBy("hour_start"))
 
     previous = before("actual")
     earlier = before("actual", 2) - previous
-    return hours.select(
+    is_case = micros_between(before("hour_start", 2), "hour_start") == 2 * micros(HOUR)
+    cases = hours.select(
         *SERIES,
         "hour_start",
         "actual",
-        previous.alias("previous"),
+        F.when(is_case, previous).alias("previous"),
         (before("closing") - previous).alias("closing"),
         (before("trimmed") - previous).alias("trimmed"),
         earlier.alias("earlier"),
         (before("deviation") + F.abs(earlier) / 2).alias("scale"),
-        (micros_between(before("hour_start", 2), "hour_start") == 2 * micros(HOUR)).alias("is_case"),
-    ).where("is_case").drop("is_case")
+    )
+    return cases.where(present("previous"))
 
 
 def fit_forecaster(cases: DataFrame) -> list[float]:
-    """One weight per feature. Without usable cases all are zero, which repeats the last mean."""
+    """One weight per feature, by ridge regression on cases scaled to their own recent spread.
+
+    One aggregation gives the normal equations. Without cases all weights are zero, which repeats
+    the last mean.
+    """
     scale = F.col("scale")
+    inputs = [F.col(name) / scale for name in FEATURES]
     change = clamp((F.col("actual") - F.col("previous")) / scale, -_MAX_SURPRISE, _MAX_SURPRISE)
-    scaled = cases.where(scale > 0).select(
-        *((F.col(name) / scale).alias(name) for name in FEATURES), change.alias("label")
-    )
-    if scaled.where("label <> 0").isEmpty():
-        return [0.0] * len(FEATURES)
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(scaled)
-    regression = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-3)
-    return regression.fit(vectors).coefficients.toArray().tolist()
+    sums = [F.zeroifnull(F.sum(one * other)) for one in inputs for other in (*inputs, change)]
+    equations = np.reshape(cases.where(scale > 0).agg(*sums).first()[:], (len(inputs), -1))
+    return np.linalg.solve(equations[:, :-1] + np.eye(len(inputs)), equations[:, -1]).tolist()
 
 
 def with_forecast(cases: DataFrame, weights: Sequence[float]) -> DataFrame:

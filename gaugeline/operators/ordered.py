@@ -14,7 +14,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import floor_div, present
+from gaugeline.functions.columns import computed_once, floor_div, present
 from gaugeline.functions.times import HOUR, micros, micros_between, slot_number
 from gaugeline.operators.partitioning import lookup
 
@@ -71,12 +71,12 @@ class Sequences:
         as_text = sample.select(F.to_json(evenly_spaced)).first()[0]
         borders = F.from_json(F.lit(as_text), sample.schema["positions"].dataType)
         # A binary search for the number of borders at or before the row.
-        rows = rows.withColumn(_SLICE, F.lit(0))
+        rows = rows.withColumn("_position", computed_once(position)).withColumn(_SLICE, F.lit(0))
         for level in reversed(range(depth)):
             further = F.col(_SLICE) + 2**level
-            is_past = F.get(borders, further - 1) <= position
+            is_past = F.get(borders, further - 1) <= F.col("_position")
             rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
-        return cls(rows, keys, order)
+        return cls(rows.drop("_position"), keys, order)
 
     def with_neighbours(
         self,

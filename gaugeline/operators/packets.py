@@ -61,15 +61,12 @@ def encode_measures(attached: DataFrame) -> DataFrame:
     )
     seq = (F.col("position") - 1) % SEQUENCE_LENGTH
     time = F.unix_millis("timestamp")
-    payload = F.struct(
-        time.alias("timestamp"), F.array(measure_metric()).alias("metrics"), seq.alias("seq")
-    )
     return numbered.select(
         "sample_id",
         data_topic("group_id", "edge_node", "device_name").alias("topic"),
         seq.cast("int").alias("seq"),
         time.alias("timestamp_ms"),
-        encode_payload(payload).alias("payload"),
+        encode_payload(time, seq, measure_metric()).alias("payload"),
     )
 
 

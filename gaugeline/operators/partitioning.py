@@ -28,6 +28,8 @@ def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str =
     grouping would then silently inherit the whole hot key. Joining also on a hash of the keys
     gives the join a partitioning that nothing else can rely on.
     """
+    if any(dict(rows.dtypes)[key] != dict(entries.dtypes)[key] for key in keys):
+        raise TypeError(f"equal keys hash differently unless their types are the same: {keys}")
     rows, entries = (side.withColumn("_hash", F.hash(*keys)) for side in (rows, entries))
     return rows.join(entries, [*keys, "_hash"], how).drop("_hash")
 

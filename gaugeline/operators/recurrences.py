@@ -4,6 +4,7 @@ No window can state them, so a short Python loop runs inside the tasks. It never
 series: those are cut into chunks of about :data:`CHUNK_POINTS` points.
 """
 
+import json
 import math
 from collections.abc import Callable
 from datetime import timedelta
@@ -13,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName, floor_div
+from gaugeline.functions import measures
+from gaugeline.functions.columns import ColumnOrName, as_column, floor_div
 from gaugeline.functions.times import HOUR, MINUTE, micros
 from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import SERIES
@@ -83,14 +85,13 @@ def compress_trend(points: DataFrame, *, chunk_points: int = CHUNK_POINTS) -> Da
 def _report_by_exception(
     times: list[int], values: list[float], state: State | None, deadband: float, *, heartbeat: int
 ) -> Outcome:
-    # A float cannot hold every time in microseconds, so the state has it in two parts.
-    due, level = (int(state[0]) * 10**6 + int(state[1]), state[2]) if state else (times[0], 0.0)
+    due, level = state or (times[0], 0.0)
     kept = {}
     for position, (time, value) in enumerate(zip(times, values)):
         if time >= due or abs(value - level) > deadband:
             kept[position] = level = value
             due = time + heartbeat
-    return kept, [*divmod(due, 10**6), level]
+    return kept, [due, level]
 
 
 def _cumulative_sums(
@@ -135,7 +136,7 @@ def _describe(points: DataFrame) -> DataFrame:
     return points.groupBy(*SERIES).agg(
         F.count("*").alias("size"),
         F.avg("measure").alias("mean"),
-        F.stddev_pop("measure").alias("deviation"),
+        measures.deviation("measure").alias("deviation"),
     )
 
 
@@ -157,11 +158,12 @@ def _walk(
         chunk_points: About how many points one task may hold.
         carry: Whether a chunk starts in the state that the one before it ended in.
     """
-    series = materialize(series.select(*SERIES, "size", F.array(*parameters).alias("parameters")))
+    named = [as_column(value).alias(f"parameter_{at}") for at, value in enumerate(parameters)]
+    series = materialize(series.select(*SERIES, "size", *named))
     long_series = series.where(F.col("size") > chunk_points)
     timed = points.select(*SERIES, F.unix_micros("timestamp_rx").alias("time"), "measure")
     chunks = lookup(timed, series.drop("size"), SERIES).withColumns(
-        {"chunk": F.lit(0), "state": F.lit(None).cast("array<double>")}
+        {"chunk": F.lit(0), "state": F.lit(None).cast("string")}
     )
     if not long_series.isEmpty():
         chunks = chunks.drop("chunk").withColumn("minute", floor_div("time", micros(MINUTE)))
@@ -199,7 +201,7 @@ def _later_chunks(points: DataFrame, chunk_points: int) -> DataFrame:
 
 
 def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> DataFrame:
-    """The ``state`` in which a walk over the whole series would enter each later chunk.
+    """The ``state``, as JSON, in which a walk over the whole series would enter each later chunk.
 
     All chunks are walked at once from a blank state, and each hands its closing state to the next.
     Chunks whose opening state changed are walked again, until none does. The first chunk is right
@@ -209,14 +211,14 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
 
     def closing_state(chunk: pa.Table) -> pa.Table:
         _, state = _apply(rule, chunk.sort_by("time"))
-        closing = pa.array([state], pa.list_(pa.float64()))
+        closing = pa.array([json.dumps(state)])
         return chunk.select(_CHUNK).slice(0, 1).append_column("closing", closing)
 
     key = list(_CHUNK)
-    schema = f"{chunks.select(key).schema.toDDL()}, closing ARRAY<DOUBLE>"
+    schema = f"{chunks.select(key).schema.toDDL()}, closing STRING"
     followed = later_chunks.select(*SERIES, (F.col("chunk") - 1).alias("chunk")).distinct()
     walked = materialize(chunks.join(followed, key, "left_semi"))
-    states = followed.withColumns({"state": F.lit(None).cast("array<double>"), "changed": F.lit(True)})
+    states = followed.withColumns({"state": F.lit(None).cast("string"), "changed": F.lit(True)})
     while not (pending := states.where("changed")).isEmpty():
         handed_on = (
             walked.join(pending, key)
@@ -236,4 +238,6 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
 
 def _apply(rule: Rule, chunk: pa.Table) -> Outcome:
     times, values = (chunk[name].to_numpy().tolist() for name in ("time", "measure"))
-    return rule(times, values, chunk["state"][0].as_py(), *chunk["parameters"][0].as_py())
+    (first,) = chunk.slice(0, 1).to_pylist()
+    parameters = [value for name, value in first.items() if name.startswith("parameter_")]
+    return rule(times, values, first["state"] and json.loads(first["state"]), *parameters)

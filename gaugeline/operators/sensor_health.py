@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import computed_once, present
@@ -66,22 +66,26 @@ def spikes(points: DataFrame, baseline_points: int = 15, tolerance: float = 8.0)
     """
     if baseline_points < 3 or baseline_points % 2 == 0:
         raise ValueError("the baseline needs an odd number of points, at least three")
-    earlier = F.collect_list(F.col("measure").cast("double"))
+
+    def baseline(window: WindowSpec) -> dict[str, Column]:
+        earlier = (F.lag("measure", back + 1).over(window) for back in range(baseline_points))
+        return {"baseline": F.array(*earlier)}
+
     # Slices are wider than usual, so that most baselines lie within one.
-    with_baseline = in_time_order(points, timedelta(hours=6)).with_neighbours(
-        lambda window: {"baseline": earlier.over(window.rowsBetween(-baseline_points, -1))},
-        before=baseline_points,
-    )
+    sequences = in_time_order(points, timedelta(hours=6))
+    # Nulls sort first, so the lowest value is null exactly if the baseline is not yet full.
+    by_rank = {
+        f"rank_{rank}": F.get("baseline", rank).cast("double") for rank in range(baseline_points)
+    }
+    ranked, half = list(map(F.col, by_rank)), baseline_points // 2
+    median, spread = ranked[half], F.col("baseline_spread")
     # The values nearest to the median are adjacent once sorted, so no second sort is needed.
-    half = baseline_points // 2
-    ranked = [F.get("baseline", position) for position in range(baseline_points)]
-    median = ranked[half]
-    spread = F.least(
-        *(F.greatest(median - low, high - median) for low, high in zip(ranked, ranked[half:]))
-    )
+    reaches = (F.greatest(median - low, high - median) for low, high in zip(ranked, ranked[half:]))
     return (
-        with_baseline.where(F.array_size("baseline") == baseline_points)
+        sequences.with_neighbours(baseline, before=baseline_points)
         .withColumn("baseline", computed_once(F.sort_array("baseline")))
+        .withColumns(by_rank)
+        .withColumn("baseline_spread", computed_once(F.when(present(ranked[0]), F.least(*reaches))))
         .where((spread > 0) & (F.abs(F.col("measure") - median) > tolerance * spread))
-        .select(*points.columns, median.alias("baseline_median"), spread.alias("baseline_spread"))
+        .select(*points.columns, median.alias("baseline_median"), spread)
     )

@@ -1,6 +1,7 @@
 """How readings, rollups and feeds are laid out in folders."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ def readings_table(spark: SparkSession, path: str, schema: str = schemas.READING
     return Table(spark, path, schema, partition_by={"receive_date": utc_date("timestamp_rx")})
 
 
+def received_between(readings: Table, since: datetime | None, until: datetime | None) -> DataFrame:
+    """The days of a readings table that overlap a period, which may be open at either end."""
+    first, last = (time and time.astimezone(UTC).date().isoformat() for time in (since, until))
+    return readings.read(
+        {(day,) for (day,) in readings.partitions if (first or day) <= day <= (last or day)}
+    )
+
+
 def rollups_table(
     spark: SparkSession,
     path: str,
