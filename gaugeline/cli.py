@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from gaugeline.jobs import bridge, export, fetch, ingest, messages, monitor, rollup, upkeep
+from gaugeline.jobs import bridge, export, fetch, ingest, messages, monitor, query, rollup, upkeep
 from gaugeline.session import build_session
 
 JOBS = {
@@ -29,6 +29,7 @@ JOBS = {
     "dedupe": (upkeep.run_dedupe, upkeep.TableSettings),
     "retention": (upkeep.run_retention, upkeep.RetentionSettings),
     "registry-merge": (upkeep.run_registry_merge, upkeep.RegistrySettings),
+    "query": (query.run_query, query.QuerySettings),
 }
 
 
@@ -47,7 +48,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gaugeline", description="Sensor telemetry jobs on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="gaugeline", description="Sensor telemetry jobs on Spark."
+    )
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, (run, settings_class) in JOBS.items():
         description = inspect.getdoc(run)

@@ -31,12 +31,17 @@ def run_export(spark: SparkSession, settings: ExportSettings) -> DataFrame:
     Each stage is safe to repeat, so after a stop at any point the job is simply run again.
     """
     folder = settings.folder
-    readings, rollups = (Source(format="table", path=f"{folder}/{name}") for name in ("readings", "rollups"))
+    readings, rollups = (
+        Source(format="table", path=f"{folder}/{name}") for name in ("readings", "rollups")
+    )
     ingest = IngestSettings(
         source=settings.source, table=readings.path, checkpoint=f"{folder}/checkpoint", drain=True
     )
     rollup = RollupSettings(
-        readings=readings, rollups=rollups.path, conflicts=f"{folder}/conflicts", grains=settings.grains
+        readings=readings,
+        rollups=rollups.path,
+        conflicts=f"{folder}/conflicts",
+        grains=settings.grains,
     )
     fetch = FetchSettings(rollups=rollups, exports=f"{folder}/exports", verbose=settings.verbose)
     run_ingest(spark, ingest)

@@ -24,11 +24,12 @@ def run_publish(spark: SparkSession, settings: RegistrySettings) -> DataFrame:
 
 def run_replay_export(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Write readings as text files of envelopes that the ingest can read, and return the lines."""
-    envelopes = encode_readings(spread(settings.source.read(spark, schemas.READINGS, readings_table)))
+    readings = settings.source.read(spark, schemas.READINGS, readings_table)
+    envelopes = encode_readings(spread(readings))
     return settings.previewed(Table.replaced_with(envelopes, settings.table, "text").read())
 
 
 def run_envelope_quarantine(spark: SparkSession, settings: TableSettings) -> DataFrame:
-    """Keep the envelopes that give incomplete readings, with the layer at fault, and return them."""
+    """Store and return the envelopes that give incomplete readings, with the layer at fault."""
     failing = failing_envelopes(spread(settings.source.read(spark)))
     return settings.previewed(Table.replaced_with(failing, settings.table).read())

@@ -121,7 +121,9 @@ def _account_for(remaining: DataFrame, archived: DataFrame, discarded: DataFrame
     date, one = utc_date("timestamp_rx").alias("receive_date"), F.lit(1).cast("long")
     entries = remaining.select(date, one.alias("raw_rows"))
     for more in (
-        archived.select(date, one.alias("archive_rows"), F.col("reading_count").alias("archived_readings")),
+        archived.select(
+            date, one.alias("archive_rows"), F.col("reading_count").alias("archived_readings")
+        ),
         discarded.select(date, one.alias("discarded_rows")),
     ):
         entries = entries.unionByName(more, allowMissingColumns=True)

@@ -65,7 +65,9 @@ def rank_fault_causes(
     )
 
     onset_end = shifted(F.least("ended_at", shifted("started_at", onset)), -timedelta.resolution)
-    slots = F.sequence(slot_number("started_at", QUARTER_HOUR), slot_number(onset_end, QUARTER_HOUR))
+    slots = F.sequence(
+        slot_number("started_at", QUARTER_HOUR), slot_number(onset_end, QUARTER_HOUR)
+    )
     unexplained = F.sum((F.col("z") - F.col("lead_correlation") * F.col("lead")) ** 2)
     ranking = Window.partitionBy("report_id").orderBy(F.desc("explained_share"), "candidate")
     return (
@@ -75,7 +77,9 @@ def rank_fault_causes(
         .groupBy("report_id", *pair, "lead_correlation")
         .agg(
             F.count("*").alias("quarter_hours"),
-            F.zeroifnull(1 - F.try_divide(unexplained, F.sum(F.col("z") ** 2))).alias("explained_share"),
+            F.zeroifnull(
+                1 - F.try_divide(unexplained, F.sum(F.col("z") ** 2))
+            ).alias("explained_share"),
         )
         .withColumn("place", F.row_number().over(ranking))
     )

@@ -44,7 +44,9 @@ def machine_load(readings: DataFrame) -> DataFrame:
     estimate survives a faulty or missing sensor.
     """
     node, node_series = list(NODE), [*NODE, *SERIES]
-    signals = materialize(quarter_hour_signals(in_common_units(machine_readings(readings)), node_series))
+    signals = materialize(
+        quarter_hour_signals(in_common_units(machine_readings(readings)), node_series)
+    )
     preference = F.struct(F.col("unit") == "A", "count", *SERIES)
     anchors = (
         signals.groupBy(node_series)
@@ -53,7 +55,9 @@ def machine_load(readings: DataFrame) -> DataFrame:
         .agg(F.max_by(F.struct(*SERIES), preference).alias("series"))
         .select(*node, "series.*")
     )
-    anchor_signals = signals.join(anchors, node_series).select(*node, "slot", F.col("z").alias("anchor"))
+    anchor_signals = signals.join(anchors, node_series).select(
+        *node, "slot", F.col("z").alias("anchor")
+    )
     weight = F.col("weight")
     weights = (
         signals.join(anchor_signals, [*node, "slot"])

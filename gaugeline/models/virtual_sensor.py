@@ -25,7 +25,12 @@ def predict_current(readings: DataFrame, min_hours: int = 15) -> DataFrame:
     hours = (
         machine_readings(readings.where(unit.isin(*_UNITS.values())))
         .groupBy(*NODE, bucket_start("timestamp_rx", "hour").alias("hour_start"))
-        .agg(*(F.avg(F.when(unit == of, F.col("measure"))).alias(name) for name, of in _UNITS.items()))
+        .agg(
+            *(
+                F.avg(F.when(unit == of, F.col("measure"))).alias(name)
+                for name, of in _UNITS.items()
+            )
+        )
         .where(present(*_UNITS))
         .withColumn("position", F.row_number().over(machine.orderBy("hour_start")))
         .withColumn("hours", F.count("*").over(machine))

@@ -45,5 +45,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _is_star_forest(links: DataFrame) -> bool:
     """Whether every vertex that has a smaller neighbour has no other neighbour."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "vertex"))
-    degrees = ends.groupBy("vertex").agg(F.max("is_high").alias("is_high"), F.count("*").alias("degree"))
+    degrees = ends.groupBy("vertex").agg(
+        F.max("is_high").alias("is_high"), F.count("*").alias("degree")
+    )
     return degrees.where("is_high = 1 AND degree > 1").isEmpty()

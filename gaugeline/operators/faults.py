@@ -10,6 +10,7 @@ from gaugeline.functions.columns import present
 from gaugeline.functions.measures import merged_summary, summary_mean, summary_of
 from gaugeline.functions.times import DAY, HOUR, MINUTE, micros
 from gaugeline.operators.cleaning import finite_readings
+from gaugeline.operators.ordered import join_spans
 from gaugeline.operators.partitioning import lookup
 
 # Nested bucket widths in microseconds, from single instants up to about 46,000 years.
@@ -79,6 +80,32 @@ def summarize_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
     )
 
 
+def reliability(reports: DataFrame) -> DataFrame:
+    """Per device, its number of faults and the mean hours to repair one and between two.
+
+    Technicians often report a fault twice, so reports that overlap or follow within a minute are
+    one fault. Reports that are still open have no length yet and are left out.
+    """
+    spans = usable_reports(reports.where(present("ended_at"))).select(
+        "device_name",
+        F.unix_micros("started_at").alias("first_at"),
+        F.unix_micros("ended_at").alias("last_at"),
+    )
+    count = F.count("*")
+    faulty = F.sum(F.col("last_at") - F.col("first_at"))
+    sound = F.max("last_at") - F.min("first_at") - faulty
+    return (
+        join_spans(spans, ["device_name"], micros(MINUTE))
+        .groupBy("device_name")
+        .agg(
+            count.alias("fault_count"),
+            F.timestamp_micros(F.max("last_at")).alias("last_repaired_at"),
+            (faulty / count / micros(HOUR)).alias("hours_to_repair"),
+            (F.try_divide(sound, count - 1) / micros(HOUR)).alias("hours_between_faults"),
+        )
+    )
+
+
 def fault_window_stats(
     reports: DataFrame, readings: DataFrame, lead_up: timedelta = timedelta(hours=2)
 ) -> DataFrame:

@@ -6,13 +6,22 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import present
 from gaugeline.functions.measures import correlation
-from gaugeline.functions.times import MINUTE, bucket_start, micros, micros_between, shifted, slot_number
+from gaugeline.functions.times import (
+    MINUTE,
+    bucket_start,
+    micros,
+    micros_between,
+    shifted,
+    slot_number,
+    utc_date,
+)
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.components import component_leaders
 from gaugeline.operators.ordered import join_as_of
 from gaugeline.operators.partitioning import lookup
-from gaugeline.operators.series import slot_means
+from gaugeline.operators.series import slot_means, time_weighted_means
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE, SERIES
 from gaugeline.sources.folders import materialize
@@ -81,6 +90,33 @@ def apparent_power(readings: DataFrame, max_age: timedelta = timedelta(minutes=1
     )
 
 
+def daily_energy(power: DataFrame) -> DataFrame:
+    """Per machine and day, the apparent energy that its motors drew, in all and in the peak hour.
+
+    Each power holds until the same clamp's next one, for half an hour at most.
+
+    Args:
+        power: The result of :func:`apparent_power`.
+    """
+    clamp = [*NODE, "device_name"]
+    points = (
+        power.where(present("volt_amperes"))
+        .groupBy(*clamp, "timestamp_rx")
+        .agg((F.max("volt_amperes") / 1000).alias("measure"))
+    )
+    return (
+        time_weighted_means(points, keys=clamp)
+        .groupBy(*NODE, "hour_start")
+        .agg(F.sum("measure_hours").alias("energy"))
+        .groupBy(*NODE, utc_date("hour_start").alias("date"))
+        .agg(
+            F.count("*").alias("active_hours"),
+            F.sum("energy").alias("kva_hours"),
+            F.max("energy").alias("peak_hour_kva"),
+        )
+    )
+
+
 def gauge_readings(readings: DataFrame) -> DataFrame:
     """The distinct readings of the machines' inlet and outlet gauges, with their ``copies``."""
     is_outlet = is_sensor(*MAIN_SENSORS["discharge_pressure"])
@@ -154,7 +190,9 @@ def sensor_correlations(means: DataFrame, min_shared: int = 12) -> DataFrame:
         one.join(other, [*NODE, "slot"])
         .where("device_a < device_b")
         .groupBy(*NODE, "device_a", "unit_a", "device_b", "unit_b")
-        .agg(F.count("*").alias("shared_count"), correlation("mean_a", "mean_b").alias("correlation"))
+        .agg(
+            F.count("*").alias("shared_count"), correlation("mean_a", "mean_b").alias("correlation")
+        )
         .where(F.col("shared_count") >= min_shared)
     )
 

@@ -42,7 +42,9 @@ class Sequences:
     order: Sequence[str]
 
     @classmethod
-    def by_time(cls, rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = HOUR) -> Self:
+    def by_time(
+        cls, rows: DataFrame, keys: Sequence[str], time: str, width: timedelta = HOUR
+    ) -> Self:
         """Slices of equal duration, for rows that are distinct in time.
 
         Message times are whole milliseconds, so an hour holds at most 3.6 million such rows.
@@ -127,7 +129,9 @@ class Sequences:
             ),
         )
         earlier = (
-            Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+            Window.partitionBy(*self.keys)
+            .orderBy(_SLICE)
+            .rowsBetween(Window.unboundedPreceding, -1)
         )
         carried = F.struct(
             *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in totals),

@@ -18,7 +18,9 @@ SEQUENCE_LENGTH = 256
 def with_decoded_payload(packets: DataFrame) -> DataFrame:
     """Add the ``decoded`` payload, and a ``status`` of ``ok``, ``missing`` or ``malformed``."""
     status = (
-        F.when(F.isnull("payload"), "missing").when(F.isnull("decoded"), "malformed").otherwise("ok")
+        F.when(F.isnull("payload"), "missing")
+        .when(F.isnull("decoded"), "malformed")
+        .otherwise("ok")
     )
     return packets.withColumn("decoded", decode_payload("payload")).withColumn("status", status)
 

@@ -19,7 +19,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores)
 
 
-def lookup(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join rows, a large share of which may have one key, to entries that have few rows per key.
 
     Spark broadcasts the entries while their measured size is under its threshold. Beyond that it

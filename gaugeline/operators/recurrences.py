@@ -78,7 +78,9 @@ def compress_trend(points: DataFrame, *, chunk_points: int = CHUNK_POINTS) -> Da
     not depend on each other, at the price of two points in every ``chunk_points``.
     """
     points = materialize(points)
-    kept = _walk(points, _describe(points), _swinging_door, ["deviation"], chunk_points, carry=False)
+    kept = _walk(
+        points, _describe(points), _swinging_door, ["deviation"], chunk_points, carry=False
+    )
     return kept.withColumnRenamed("score", "allowed_error")
 
 

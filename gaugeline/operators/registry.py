@@ -94,7 +94,7 @@ def attach_entries_as_of(measures: DataFrame, devices: DataFrame, updates: DataF
 
 
 def reconcile(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each device's ``status``: ``unregistered``, ``silent``, a ``mismatch`` in attributes, or ``ok``."""
+    """Each device's ``status``: ``unregistered``, ``silent``, ``mismatch`` or ``ok``."""
     reported = (
         readings.where(present("device_name"))
         .groupBy(*DEVICE_VARIANT)

@@ -24,7 +24,9 @@ def range_compliance(readings: DataFrame, ranges: DataFrame) -> DataFrame:
     side = range_side()
     return (
         lookup(finite_readings(readings), ranges, SERIES)
-        .groupBy("device_name", utc_date("timestamp_rx").alias("receive_date"), "low_bound", "high_bound")
+        .groupBy(
+            "device_name", utc_date("timestamp_rx").alias("receive_date"), "low_bound", "high_bound"
+        )
         .agg(
             F.count_if(side == "low").alias("below_count"),
             F.count_if(side.isNull()).alias("within_count"),
@@ -49,7 +51,9 @@ def excursions(points: DataFrame, ranges: DataFrame, max_gap: timedelta = MAX_GA
     return runs.select(*SERIES, "started_at", "ended_at", "side", "point_count", peak.alias("peak"))
 
 
-def stuck_periods(points: DataFrame, min_points: int = 5, max_gap: timedelta = MAX_GAP) -> DataFrame:
+def stuck_periods(
+    points: DataFrame, min_points: int = 5, max_gap: timedelta = MAX_GAP
+) -> DataFrame:
     """The periods in which a series kept repeating exactly the same measure."""
     return (
         in_time_order(points)

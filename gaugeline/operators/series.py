@@ -90,7 +90,10 @@ def chart_points(points: DataFrame, width: timedelta = HOUR) -> DataFrame:
         *(holder.alias(role) for role, holder in roles.items())
     )
     return chosen.select("*", F.inline(F.array_distinct(F.array(*roles)))).select(
-        *SERIES, time, measure, *((F.col(role)["timestamp_rx"] == time).alias(role) for role in roles)
+        *SERIES,
+        time,
+        measure,
+        *((F.col(role)["timestamp_rx"] == time).alias(role) for role in roles),
     )
 
 
@@ -118,7 +121,9 @@ def resample(
     )
 
 
-def time_weighted_means(points: DataFrame, max_hold: timedelta = MAX_GAP) -> DataFrame:
+def time_weighted_means(
+    points: DataFrame, max_hold: timedelta = MAX_GAP, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Hourly means in which each measure weighs as long as it held, with coverage and totals.
 
     ``measure_hours`` is the integral over time: for a flow in m³ per hour, the volume in m³.
@@ -130,9 +135,9 @@ def time_weighted_means(points: DataFrame, max_hold: timedelta = MAX_GAP) -> Dat
     held = F.least(end, F.col("hour") + hour) - F.greatest(start, F.col("hour"))
     weighted = F.sum(F.col("measure").cast("double") * held)
     return (
-        _with_next_point(points)
+        _with_next_point(points, keys)
         .withColumn("hour", F.explode(hours))
-        .groupBy(*SERIES, F.timestamp_micros("hour").alias("hour_start"))
+        .groupBy(*keys, F.timestamp_micros("hour").alias("hour_start"))
         .agg(
             (F.sum(held) / 1e6).alias("covered_seconds"),
             (weighted / hour).alias("measure_hours"),
@@ -182,7 +187,8 @@ def smooth(points: DataFrame, half_life: timedelta = timedelta(minutes=10)) -> D
             F.sum("term").alias("rest"),
         )
         .withColumn(
-            "opening", term(F.lag("last_rx").over(by_slice), F.col("first_rx"), F.col("first_measure"))
+            "opening",
+            term(F.lag("last_rx").over(by_slice), F.col("first_rx"), F.col("first_measure")),
         )
         .withColumn("earlier", earlier.over(by_slice.rowsBetween(-remembered, -1)))
         .select(*SERIES, "slice", seed.alias("seed"))
@@ -197,8 +203,8 @@ def smooth(points: DataFrame, half_life: timedelta = timedelta(minutes=10)) -> D
     )
 
 
-def _with_next_point(points: DataFrame) -> DataFrame:
-    return in_time_order(points).with_neighbours(
+def _with_next_point(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    return Sequences.by_time(points, keys, "timestamp_rx").with_neighbours(
         lambda window: {
             "next_rx": F.lead("timestamp_rx").over(window),
             "next_measure": F.lead("measure").over(window),

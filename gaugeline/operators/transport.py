@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
-from gaugeline.functions.times import MINUTE, millis, utc_date
+from gaugeline.functions.times import HOUR, MINUTE, micros, micros_between, millis, utc_date
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.packets import SEQUENCE_LENGTH
 from gaugeline.operators.partitioning import lookup
+from gaugeline.operators.series import MAX_GAP, in_time_order
 from gaugeline.operators.topics import with_node, with_segments
-from gaugeline.schemas import NODE
+from gaugeline.schemas import NODE, SERIES
 from gaugeline.sources.folders import materialize
 
 # The order in which a node sent its messages.
@@ -36,7 +37,9 @@ def delivery_latency(readings: DataFrame, late_after: timedelta = MINUTE) -> Dat
         .count()
     )
     sizes = histogram.groupBy(node_day).agg(F.sum(count).alias("reading_count"))
-    ranked = Sequences.balanced(histogram, node_day, ["latency"]).with_running(totals={"rank": count})
+    ranked = Sequences.balanced(histogram, node_day, ["latency"]).with_running(
+        totals={"rank": count}
+    )
     percentiles = [
         F.min(F.when(F.col("rank") * 100 >= F.col("reading_count") * percent, latency)).alias(
             f"p{percent}_ms"
@@ -124,6 +127,54 @@ def online_sessions(messages: DataFrame) -> DataFrame:
     )
 
 
+def availability(sessions: DataFrame) -> DataFrame:
+    """Per device, the share of the time from its first birth to its last ending that it was online.
+
+    ``crash_count`` counts the sessions that ended in a node's rebirth, so without any farewell.
+
+    Args:
+        sessions: The result of :func:`online_sessions`. Those still open have no length yet.
+    """
+    start, end = F.col("start_ms").cast("double"), F.col("end_ms").cast("double")
+    online = F.sum(end - start)
+    return sessions.groupBy(*NODE, "device_name").agg(
+        F.count("*").alias("session_count"),
+        F.count_if(F.col("ended_by") == "NBIRTH").alias("crash_count"),
+        F.bool_or(end.isNull()).alias("is_online"),
+        (F.zeroifnull(online) / millis(HOUR)).alias("online_hours"),
+        F.try_divide(online, F.max(end) - F.min(start)).alias("availability"),
+    )
+
+
+def reporting_cadence(points: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+    """Each series' usual time between reports, and how many reports it seems to have skipped.
+
+    The usual interval is the median, rounded up to tenths of a second. An interval about n times
+    as long stands for n - 1 missed reports. A pause longer than ``max_gap`` means that the machine
+    was off, and counts for neither.
+    """
+    tenth = micros(timedelta(seconds=0.1))
+    linked = in_time_order(points).with_neighbours(
+        lambda window: {"gap": micros_between(F.lag("timestamp_rx").over(window), "timestamp_rx")},
+        before=1,
+    )
+    # There are only so many tenths in max_gap, which bounds this histogram for any series.
+    intervals = (
+        linked.where(F.col("gap") <= micros(max_gap))
+        .groupBy(*SERIES, F.ceil(F.col("gap") / tenth).alias("tenths"))
+        .count()
+    )
+    series, count = Window.partitionBy(*SERIES), F.sum("count")
+    is_past_half = 2 * count.over(series.orderBy("tenths")) >= count.over(series)
+    skipped = F.greatest(F.floor(F.col("tenths") / F.col("usual") - 0.5), F.lit(0))
+    return (
+        intervals.withColumn("candidate", F.when(is_past_half, F.col("tenths")))
+        .withColumn("usual", F.min("candidate").over(series))
+        .groupBy(*SERIES, (F.col("usual") / 10).alias("usual_seconds"))
+        .agg(count.alias("interval_count"), F.sum(skipped * F.col("count")).alias("missed_reports"))
+    )
+
+
 def _node_messages(messages: DataFrame) -> DataFrame:
     timed = messages.withColumn("sent_ms", F.col("payload.timestamp")).where(present("sent_ms"))
     return with_segments(with_node(timed), "message_type", "device_name")

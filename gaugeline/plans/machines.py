@@ -59,6 +59,32 @@ QUALIFY row_number() OVER (
 """
 
 
+def machine_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The apparent energy that each machine drew per day, and its peak hourly demand."""
+    return machines.daily_energy(apparent_power(spark, data_dir))
+
+
+DAILY_ENERGY_SQL = f"""
+WITH holds AS (
+    SELECT group_id, edge_node, timestamp_rx, max(volt_amperes) / 1000 AS kva, least(
+        timestamp_rx + INTERVAL 30 MINUTES,
+        lead(timestamp_rx) OVER (
+            PARTITION BY group_id, edge_node, device_name ORDER BY timestamp_rx)) AS held_to
+    FROM ({APPARENT_POWER_SQL}) WHERE volt_amperes IS NOT NULL
+    GROUP BY group_id, edge_node, device_name, timestamp_rx
+), hours AS (
+    SELECT group_id, edge_node, date_trunc('hour', timestamp_rx) + to_hours(later) AS hour_start,
+        sum(kva * epoch(
+            least(held_to, hour_start + INTERVAL 1 HOUR) - greatest(timestamp_rx, hour_start)
+        )) / 3600 AS energy
+    FROM holds, range(2) steps(later) WHERE hour_start < held_to GROUP BY ALL
+)
+SELECT group_id, edge_node, hour_start::DATE AS date, count(*) AS active_hours,
+    sum(energy) AS kva_hours, max(energy) AS peak_hour_kva
+FROM hours GROUP BY ALL
+"""
+
+
 def sensor_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely each two sensors of a machine move together, by quarter-hour means."""
     means = machines.quarter_hour_means(load(spark, data_dir, "readings"))

@@ -53,7 +53,7 @@ SELECT *, 1 FROM every_reading WHERE timestamp IS NULL OR device_name IS NULL
 def retention_compaction(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 3, 1, tzinfo=UTC)
 ) -> DataFrame:
-    """Per date, what became of a copy of the readings when those before ``cutoff`` were archived."""
+    """Per date, what became of a copy of the readings once those before ``cutoff`` expired."""
     folder = scratch_folder(spark, "retention")
     settings = upkeep.RetentionSettings(
         table=f"{folder}/readings", archive=f"{folder}/archive", cutoff=cutoff

@@ -30,7 +30,9 @@ FROM bare_measures m LEFT JOIN devices d ON m.device_name = d.device_name
 
 def attach_attributes_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bare measure with the attributes that were registered when it was taken."""
-    tables = (load(spark, data_dir, name) for name in ("bare_measures", "devices", "device_updates"))
+    tables = (
+        load(spark, data_dir, name) for name in ("bare_measures", "devices", "device_updates")
+    )
     return registry.attach_entries_as_of(*tables).drop("device_name", "timestamp")
 
 

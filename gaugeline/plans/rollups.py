@@ -50,7 +50,9 @@ REFRESHED_ROLLUPS_SQL = sql.WITH_READINGS + sql.rollups_of(
 
 def rollup_local_time(spark: SparkSession, data_dir: str, zone: str = "Europe/Berlin") -> DataFrame:
     """Rollups by the days, months and years of a site's own time zone."""
-    return rollups.roll_up_in_zone(load(spark, data_dir, "readings"), ("day", "month", "year"), zone)
+    return rollups.roll_up_in_zone(
+        load(spark, data_dir, "readings"), ("day", "month", "year"), zone
+    )
 
 
 LOCAL_TIME_ROLLUPS_SQL = f"""{sql.WITH_READINGS}, on_wall_clock AS (

@@ -118,6 +118,26 @@ FROM paired GROUP BY ALL
 """
 
 
+def sensor_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's mean time to repair and between faults, with double reports merged."""
+    return faults.reliability(load(spark, data_dir, "fault_reports"))
+
+
+RELIABILITY_SQL = """
+WITH closed AS (
+    SELECT device_name, epoch_us(started_at) AS started, epoch_us(ended_at) AS ended,
+        max(ended) OVER (PARTITION BY device_name ORDER BY started, report_id
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS reached,
+        CASE WHEN started - reached > 60e6 THEN started - reached END AS pause
+    FROM fault_reports WHERE device_name IS NOT NULL AND ended_at > started_at
+)
+SELECT device_name, 1 + count(pause) AS fault_count, make_timestamp(max(ended)) AS last_repaired_at,
+    (max(ended) - min(started) - coalesce(sum(pause), 0)) / fault_count / 3600e6 AS hours_to_repair,
+    avg(pause) / 3600e6 AS hours_between_faults
+FROM closed GROUP BY device_name
+"""
+
+
 def rank_fault_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each reported fault, the machine's other sensors by how well they foretold it."""
     tables = (load(spark, data_dir, name) for name in ("fault_reports", "readings", "devices"))

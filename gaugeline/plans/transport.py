@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.models import clock_drift as clocks
 from gaugeline.operators import sketches, transport
 from gaugeline.plans import sql_fragments as sql
+from gaugeline.plans.series import load_points
 from gaugeline.sources.inputs import load
 
 _WITH_SENT = f"""
@@ -87,6 +88,39 @@ GROUP BY ALL
 """
 
 
+def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how reliably each device has been online."""
+    return transport.availability(online_sessions(spark, data_dir))
+
+
+AVAILABILITY_SQL = f"""
+SELECT group_id, edge_node, device_name, count(*) AS session_count,
+    count(*) FILTER (ended_by = 'NBIRTH') AS crash_count, count(end_ms) < count(*) AS is_online,
+    coalesce(sum(end_ms::DOUBLE - start_ms), 0) / 3600000 AS online_hours,
+    sum(end_ms::DOUBLE - start_ms) / nullif(max(end_ms)::DOUBLE - min(start_ms), 0) AS availability
+FROM ({ONLINE_SESSIONS_SQL}) GROUP BY ALL
+"""
+
+
+def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' usual time between reports, and the reports that it seems to have missed."""
+    return transport.reporting_cadence(load_points(spark, data_dir))
+
+
+CADENCE_SQL = f"""{sql.WITH_READINGS}, intervals AS (
+    SELECT *, ceil((epoch_us(timestamp_rx) - epoch_us(lag(timestamp_rx) OVER series)) / 100000)
+        AS tenths
+    FROM points {sql.SERIES_WINDOW} QUALIFY tenths <= 18000
+), compared AS (
+    SELECT *, quantile_disc(tenths, 0.5) OVER (PARTITION BY device_name, unit) AS usual
+    FROM intervals
+)
+SELECT device_name, unit, usual / 10 AS usual_seconds, count(*) AS interval_count,
+    sum(greatest(round(tenths / usual) - 1, 0))::BIGINT AS missed_reports
+FROM compared GROUP BY ALL
+"""
+
+
 def clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edge node's clock offset and drift against the bridge."""
     return clocks.clock_drift(load(spark, data_dir, "readings"))

@@ -18,7 +18,7 @@ _SERIES = "device_name STRING, unit STRING"
 
 
 class RangeAlarms(Monitor):
-    """Raises an alarm after ``patience`` points in a row outside the range; as many inside clear it.
+    """An alarm is raised by a streak of points outside the range, and cleared by one inside.
 
     A point that completes such a streak is a *verdict*, and an alarm lasts from an outside verdict
     to the next inside one. A micro-batch judges each series again from its earliest new point on.
@@ -31,7 +31,9 @@ class RangeAlarms(Monitor):
         patience: How many points in a row raise or clear an alarm.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ranges: DataFrame, patience: int = 3) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, ranges: DataFrame, patience: int = 3
+    ) -> None:
         self.ranges = ranges
         self.patience = patience
         self.points = Ledger(
@@ -86,13 +88,17 @@ class RangeAlarms(Monitor):
                 "needed_until": F.lead("timestamp_rx", self.patience).over(window),
             }
 
-        return in_time_order(points).with_neighbours(links, before=self.patience, after=self.patience)
+        return in_time_order(points).with_neighbours(
+            links, before=self.patience, after=self.patience
+        )
 
     @staticmethod
     def _alarms(points: DataFrame, old_alarms: DataFrame, earliest: DataFrame) -> DataFrame:
         columns = (*SERIES, "timestamp_rx", "measure", "outside")
         is_settled = F.unix_millis("timestamp_rx") < F.col("since_ms")
-        raised = old_alarms.withColumns({"timestamp_rx": F.col("raised_at"), "outside": F.lit(True)})
+        raised = old_alarms.withColumns(
+            {"timestamp_rx": F.col("raised_at"), "outside": F.lit(True)}
+        )
         still_active = lookup(raised, earliest, SERIES).where(is_settled)
         fresh = lookup(points.where("is_verdict"), earliest, SERIES).where(~is_settled)
         verdicts = still_active.select(*columns).union(fresh.select(*columns))

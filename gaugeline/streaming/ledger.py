@@ -39,7 +39,12 @@ class Ledger:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, open_until: Column, period: timedelta = DAY
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        open_until: Column,
+        period: timedelta = DAY,
     ) -> None:
         self._period_ms = millis(period)
         self.columns = column_names(schema)
@@ -71,7 +76,9 @@ class Ledger:
             return self.table.no_rows
         # Inside a struct, null keys match each other.
         key = F.struct(*keys).alias("_key")
-        rows = lookup(self.open_at(since).select("*", key), earliest.select(key, "since_ms"), ["_key"])
+        rows = lookup(
+            self.open_at(since).select("*", key), earliest.select(key, "since_ms"), ["_key"]
+        )
         return rows.where(self._open_until >= F.col("since_ms")).drop("_key", "since_ms")
 
     def revise(self, before: DataFrame, after: DataFrame, label: str) -> None:

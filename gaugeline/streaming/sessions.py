@@ -123,7 +123,9 @@ class SilenceAlerts(Monitor):
         self.tables = [self.spans.table, self.alerts.table]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("device_name", "timestamp_rx")).select("device_name", *_instant())
+        return stream.where(present("device_name", "timestamp_rx")).select(
+            "device_name", *_instant()
+        )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         latest_spans = self.spans.open_at(FOREVER_MS)
@@ -131,10 +133,14 @@ class SilenceAlerts(Monitor):
         if (now := seen.agg(F.max("last_at")).first()[0]) is None:
             return
         is_overdue = F.col("last_at") + self.max_silence < now
-        reached = self.spans.reopen(earliest_per_key(batch, self._DEVICE, _in_ms("first_at")), self._DEVICE)
+        reached = self.spans.reopen(
+            earliest_per_key(batch, self._DEVICE, _in_ms("first_at")), self._DEVICE
+        )
         before = reached.union(latest_spans.where(is_overdue & ~F.col("alerted"))).distinct()
 
-        spans = join_spans(batch.union(before.select(batch.columns)), self._DEVICE, self.max_silence)
+        spans = join_spans(
+            batch.union(before.select(batch.columns)), self._DEVICE, self.max_silence
+        )
         next_at = F.lead("first_at").over(Window.partitionBy(*self._DEVICE).orderBy("first_at"))
         with cached(spans.withColumns({"next_at": next_at, "alerted": is_overdue})) as after:
             self.alerts.revise(self._alerts(before), self._alerts(after), label)
@@ -165,7 +171,9 @@ class RedeliveryFilter(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, memory: timedelta = HOUR) -> None:
         self.memory = millis(memory)
-        message = "message_id BIGINT, topic STRING, payload_ms BIGINT, seq BIGINT, timestamp_rx BIGINT"
+        message = (
+            "message_id BIGINT, topic STRING, payload_ms BIGINT, seq BIGINT, timestamp_rx BIGINT"
+        )
         forgotten_at = F.coalesce(F.try_add("last_at", F.lit(self.memory)), F.lit(FOREVER_MS))
         self.bursts = Ledger(spark, f"{folder}/bursts", f"{message}, last_at BIGINT", forgotten_at)
         self.passed = Ledger(spark, f"{folder}/passed", message, F.col("timestamp_rx"), MONTH)
@@ -179,7 +187,9 @@ class RedeliveryFilter(Monitor):
         received = F.col("timestamp_rx")
         identified = present("topic", "payload_ms", received)
         deliveries = batch.where(identified).withColumn("last_at", received)
-        before = self.bursts.reopen(earliest_per_key(deliveries, self._IDENTITY, received), self._IDENTITY)
+        before = self.bursts.reopen(
+            earliest_per_key(deliveries, self._IDENTITY, received), self._IDENTITY
+        )
 
         pieces = deliveries.unionByName(before.drop("copies")).withColumns(
             {"first_at": received, "opener": F.struct(received, "message_id")}

@@ -77,7 +77,9 @@ class SlidingStats(Monitor):
             .agg(*summary_of())
         )
         length, step = (f"{micros(span)} microseconds" for span in (self.length, self.step))
-        windows = steps.groupBy(*SERIES, F.window("step_start", length, step)).agg(*merged_summary())
+        windows = steps.groupBy(
+            *SERIES, F.window("step_start", length, step)
+        ).agg(*merged_summary())
         ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         self.windows.append(windows.withColumns(ends), label)
 

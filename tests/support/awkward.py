@@ -42,7 +42,9 @@ SENSORS = [
     (None, "Drive motor", "V"),
 ]
 MEASURES = [0.0, 0.0, 0.0, 1.0, 1.0, 2.0, -3.5, 0.0625, 64.0, math.nan, math.inf, -math.inf, None]
-BOUNDS = [[0.5, 2.0], [1.0, 0.0], [1.0, 1.0], [1.0], [0.0, 1.0, 2.0], [0.0, math.inf], [0.0, None], None]
+BOUNDS = (
+    [[0.5, 2.0], [1.0, 0.0], [1.0, 1.0], [1.0], [0.0, 1.0, 2.0], [0.0, math.inf], [0.0, None], None]
+)
 FIRST_ID = 10**12
 
 
@@ -74,7 +76,9 @@ class _Generator:
             "bridge_messages": numbered("message_id", self.message, 2500),
             "bare_measures": numbered("sample_id", self.reading, 1500),
             "stored_rollups": list({_rollup_key(row): row for row in rollups}.values()),
-            "devices": [self.device(name, index) for index, name in enumerate(["a", "b", "A", "", "é", "z"])],
+            "devices": [
+                self.device(name, index) for index, name in enumerate(["a", "b", "A", "", "é", "z"])
+            ],
             "device_updates": numbered("update_id", self.update, 150),
             "fault_reports": numbered("report_id", self.report, 80),
             "events": [self.event() for _ in range(300)],
@@ -108,15 +112,27 @@ class _Generator:
 
     def metric(self) -> dict:
         content = str(rows.value(measure=self.pick(MEASURES[:10]), **self.attributes()))
-        return {"name": self.pick(NAMES), "timestamp": self.epoch_ms(), "datatype": 12, "value": content}
+        return {
+            "name": self.pick(NAMES),
+            "timestamp": self.epoch_ms(),
+            "datatype": 12,
+            "value": content,
+        }
 
     def envelope(self) -> dict:
         metrics = [self.metric() for _ in range(self.pick([0, 1, 1, 3]))]
-        content = rows.payload(metrics=self.pick([metrics] * 5 + [self.metric()]), timestamp_rx=self.epoch_ms())
-        return {"feed": self.pick(["main_depot", "g"]), "value": rows.envelope(content, self.pick(TOPICS))}
+        content = rows.payload(
+            metrics=self.pick([metrics] * 5 + [self.metric()]), timestamp_rx=self.epoch_ms()
+        )
+        return {
+            "feed": self.pick(["main_depot", "g"]),
+            "value": rows.envelope(content, self.pick(TOPICS)),
+        }
 
     def message(self) -> dict:
-        kind = self.pick(["DDATA"] * 8 + ["DBIRTH"] * 4 + ["DDEATH", "DDEATH", "NBIRTH", "NDEATH", "ddata"])
+        kind = self.pick(
+            ["DDATA"] * 8 + ["DBIRTH"] * 4 + ["DDEATH", "DDEATH", "NBIRTH", "NDEATH", "ddata"]
+        )
         topic = self.pick(TOPICS)
         payload = {
             "timestamp": self.pick([self.epoch_ms()] * 6 + [5, 5, 2**63 - 1, -(2**63)]),
@@ -130,10 +146,20 @@ class _Generator:
         }
 
     def rollup(self) -> dict:
-        statistics = {f"{name}_measure": self.pick(MEASURES) for name in ("maximum", "mean", "minimum")}
-        start = self.pick(ANCHORS).replace(**self.pick([{}, {"second": 7}, {"hour": 0}, {"hour": 0, "day": 1}]))
-        grain = self.pick(["second", "minute", "hour", "Hour", "day", "day", "month", "year", "day ", ""])
-        return {"timestamp_rx": start, "device_name": self.pick(NAMES[:-1]), "batch": grain} | statistics | self.attributes()
+        statistics = {
+            f"{name}_measure": self.pick(MEASURES) for name in ("maximum", "mean", "minimum")
+        }
+        start = self.pick(ANCHORS).replace(
+            **self.pick([{}, {"second": 7}, {"hour": 0}, {"hour": 0, "day": 1}])
+        )
+        grain = self.pick(
+            ["second", "minute", "hour", "Hour", "day", "day", "month", "year", "day ", ""]
+        )
+        return (
+            {"timestamp_rx": start, "device_name": self.pick(NAMES[:-1]), "batch": grain}
+            | statistics
+            | self.attributes()
+        )
 
     def device(self, name: str | None, index: int) -> dict:
         place = {"group_id": "g", "edge_node": None if name == "é" else "n"}
@@ -142,7 +168,10 @@ class _Generator:
         return {"device_name": name, "bounds": BOUNDS[index]} | place | attributes
 
     def update(self) -> dict:
-        change = {"changed_at": self.time(), "change_kind": self.pick(["set", "set", "remove", "SET", None])}
+        change = {
+            "changed_at": self.time(),
+            "change_kind": self.pick(["set", "set", "remove", "SET", None]),
+        }
         return change | self.device(self.pick(NAMES), self.chance.randrange(len(BOUNDS)))
 
     def report(self) -> dict:

@@ -34,7 +34,9 @@ def reading(timestamp_rx: datetime | None = START, measure: float | None = 1.0,
     } | changes
 
 
-def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = schemas.READINGS) -> DataFrame:
+def frame(
+    spark: SparkSession, rows: Iterable[dict | tuple], schema: str = schemas.READINGS
+) -> DataFrame:
     """A DataFrame of dictionaries or tuples, whose plain datetimes are taken as UTC."""
     struct = DataType.fromDDL(schema)
     rows = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
@@ -42,7 +44,10 @@ def frame(spark: SparkSession, rows: Iterable[dict | tuple], schema: str = schem
 
 
 def value(**changes) -> dict:
-    return {"device_type": "volt_probe", "description": "Drive motor", "measure": 1.0, "unit": "V"} | changes
+    return (
+        {"device_type": "volt_probe", "description": "Drive motor", "measure": 1.0, "unit": "V"}
+        | changes
+    )
 
 
 def metric(**changes) -> dict:

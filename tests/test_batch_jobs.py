@@ -28,20 +28,28 @@ def rollup_settings(tmp_path):
     }
 
 
-def test_a_second_rollup_replaces_only_its_own_grains(spark, run_job, readings, rollup_settings, capsys):
+def test_a_second_rollup_replaces_only_its_own_grains(
+    spark, run_job, readings, rollup_settings, capsys
+):
     readings.append(frame(spark, [reading(START, 1)]))
     run_job("rollup", rollup_settings | {"grains": {"hour": True, "day": True}})
     readings.append(frame(spark, [reading(START, 3)]))
-    table = run_job("rollup", rollup_settings | {"grains": {"hour": True, "day": False}, "verbose": True})
+    table = run_job(
+        "rollup", rollup_settings | {"grains": {"hour": True, "day": False}, "verbose": True}
+    )
     assert_same_rows(table.select("batch", "mean_measure"), [("hour", 2.0), ("day", 1.0)])
     assert "Drive motor" in capsys.readouterr().out
 
 
-def test_conflicts_are_reported_before_any_rollup_is_written(spark, run_job, readings, rollup_settings):
+def test_conflicts_are_reported_before_any_rollup_is_written(
+    spark, run_job, readings, rollup_settings
+):
     readings.append(frame(spark, [reading(START), reading(at(days=1), unit="mV")]))
     with stop_after_commits(1):
         run_job("rollup", rollup_settings)
-    assert_same_rows(Table(spark, rollup_settings["conflicts"], "batch STRING").read(), [("month",), ("year",)])
+    assert_same_rows(
+        Table(spark, rollup_settings["conflicts"], "batch STRING").read(), [("month",), ("year",)]
+    )
     assert rollups_table(spark, rollup_settings["rollups"]).read().isEmpty()
     assert run_job("rollup", rollup_settings).count() == 12
 
@@ -52,44 +60,70 @@ def test_an_unknown_grain_is_refused_before_anything_is_written(run_job, rollup_
     assert [path.name for path in tmp_path.iterdir()] == ["settings.json"]
 
 
-def test_an_upsert_keeps_history_and_sets_conflicts_aside(spark, run_job, readings, rollup_settings):
+def test_an_upsert_keeps_history_and_sets_conflicts_aside(
+    spark, run_job, readings, rollup_settings
+):
     def stored(day, batch):
         return (at(days=day), "probe", "old", "old", 9.0, 9.0, 9.0, "old", batch)
 
     history = [stored(-400, "day"), stored(0, "Day"), stored(0, "day"), stored(1, "day")]
-    rollups_table(spark, rollup_settings["rollups"], schemas.KEYED_ROLLUPS).append(frame(spark, history, schemas.KEYED_ROLLUPS))
-    readings.append(frame(spark, [*(reading(at(days=day)) for day in range(3)), reading(at(days=1), unit="mV")]))
+    rollups_table(spark, rollup_settings["rollups"], schemas.KEYED_ROLLUPS).append(
+        frame(spark, history, schemas.KEYED_ROLLUPS)
+    )
+    readings.append(
+        frame(spark, [*(reading(at(days=day)) for day in range(3)), reading(at(days=1), unit="mV")])
+    )
     settings = rollup_settings | {"grains": {"day": True}}
     with stop_after_commits(1):
         run_job("rollup-upsert", settings)
     merged = run_job("rollup-upsert", settings)
     assert_same_rows(
         merged.select("timestamp_rx", "mean_measure", "outcome"),
-        [(at(days=-400), 9.0, "kept"), (START, 1.0, "replaced"), (at(days=1), 9.0, "kept"), (at(days=2), 1.0, "inserted")],
+        [
+            (at(days=-400), 9.0, "kept"),
+            (START, 1.0, "replaced"),
+            (at(days=1), 9.0, "kept"),
+            (at(days=2), 1.0, "inserted"),
+        ],
     )
     assert_same_rows(Table(spark, settings["conflicts"], "unit STRING").read(), [("V",), ("mV",)])
     assert_same_rows(run_job("rollup-upsert", settings).drop("outcome"), merged.drop("outcome"))
 
 
-def test_a_refresh_weighs_readings_equally_and_counts_a_repeated_load_once(spark, run_job, tmp_path):
+def test_a_refresh_weighs_readings_equally_and_counts_a_repeated_load_once(
+    spark, run_job, tmp_path
+):
     def load(number, rows):
         frame(spark, rows).write.parquet(f"{tmp_path}/load{number}")
         readings = {"path": f"{tmp_path}/load{number}"}
-        return {"readings": readings, "rollups": f"{tmp_path}/rollups", "load": number, "grains": {"minute": True}}
+        return {
+            "readings": readings,
+            "rollups": f"{tmp_path}/rollups",
+            "load": number,
+            "grains": {"minute": True},
+        }
 
     first = run_job("rollup-refresh", load(1, [reading(at(days=-9), 5), *[reading(START, 1)] * 3]))
     second = load(2, [reading(at(seconds=59), 5)])
     with stop_after_commits(1):
         run_job("rollup-refresh", second)
     table = run_job("rollup-refresh", second)
-    assert_same_rows(table.select("mean_measure", "reading_count", "refreshed"), [(5.0, 1, False), (2.0, 4, True)])
+    assert_same_rows(
+        table.select("mean_measure", "reading_count", "refreshed"),
+        [(5.0, 1, False), (2.0, 4, True)],
+    )
     assert len(set(first.inputFiles()) & set(table.inputFiles())) == 1
 
 
-def test_each_request_is_exported_to_its_own_folder(spark, run_job, tmp_path, readings, rollup_settings):
+def test_each_request_is_exported_to_its_own_folder(
+    spark, run_job, tmp_path, readings, rollup_settings
+):
     readings.append(frame(spark, [reading(START, 0.1)]))
     run_job("rollup-upsert", rollup_settings)
-    settings = {"rollups": {"format": "table", "path": rollup_settings["rollups"]}, "exports": f"{tmp_path}/exports"}
+    settings = {
+        "rollups": {"format": "table", "path": rollup_settings["rollups"]},
+        "exports": f"{tmp_path}/exports",
+    }
     for _ in range(2):
         ((found,),) = tuples(run_job("fetch", settings, "HOUR"))
     ((missing,),) = tuples(run_job("fetch", settings, "../hour"))
@@ -101,12 +135,16 @@ def test_each_request_is_exported_to_its_own_folder(spark, run_job, tmp_path, re
 def test_the_export_gives_the_same_after_a_stop_at_any_stage(run_job, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox" / "1.txt").write_text(f"{envelope()}\n\n")
-    settings = {"source": {"format": "text", "path": f"{tmp_path}/inbox"}, "folder": f"{tmp_path}/out"}
+    settings = (
+        {"source": {"format": "text", "path": f"{tmp_path}/inbox"}, "folder": f"{tmp_path}/out"}
+    )
     for commits in (1, 2):
         with stop_after_commits(commits):
             run_job("export", settings)
     hours = run_job("export", settings)
-    assert_same_rows(hours, [(START, "probe", "volt_probe", "Drive motor", 1.0, 1.0, 1.0, "V", "hour")])
+    assert_same_rows(
+        hours, [(START, "probe", "volt_probe", "Drive motor", 1.0, 1.0, 1.0, "V", "hour")]
+    )
     assert readings_table(hours.sparkSession, f"{tmp_path}/out/readings").read().count() == 2
     assert all("grain=hour" in file for file in hours.inputFiles())
 
@@ -115,25 +153,38 @@ def test_the_export_gives_the_same_after_a_stop_at_any_stage(run_job, tmp_path):
 def test_retention_survives_a_stop_and_a_late_arrival(spark, run_job, tmp_path, readings, commits):
     recent = [reading(at(minutes=30)), reading(None)]
     readings.append(frame(spark, [reading(START, 1), reading(at(days=-3), None), *recent]))
-    settings = {"table": readings.path, "archive": f"{tmp_path}/archive", "cutoff": "2024-01-01T00:30"}
+    settings = (
+        {"table": readings.path, "archive": f"{tmp_path}/archive", "cutoff": "2024-01-01T00:30"}
+    )
     with stop_after_commits(commits):
         run_job("retention", settings)
     readings_table(spark, readings.path).append(frame(spark, [reading(at(minutes=1), 2)]))
     for _ in range(2):
         run_job("retention", settings)
         archive = read_archive(spark, settings["archive"])
-        assert_same_rows(archive.select("timestamp_rx", "mean_measure", "reading_count"), [(START, 1.5, 2)])
+        assert_same_rows(
+            archive.select("timestamp_rx", "mean_measure", "reading_count"), [(START, 1.5, 2)]
+        )
         assert_same_rows(readings_table(spark, readings.path).read(), frame(spark, recent))
 
 
 def test_a_late_older_edit_does_not_revive_a_removed_device(spark, run_job, tmp_path):
     frame(spark, [("a",), ("b",)], schemas.DEVICES).write.parquet(f"{tmp_path}/devices")
-    instalments = [[(2, at(days=2), "remove", "a"), (3, None, "set", "b")], [(1, at(days=1), "set", "a"), (4, START, "set", "c")]]
+    instalments = [
+        [(2, at(days=2), "remove", "a"), (3, None, "set", "b")],
+        [(1, at(days=1), "set", "a"), (4, START, "set", "c")],
+    ]
     for number, edits in enumerate(instalments):
         frame(spark, edits, schemas.DEVICE_UPDATES).write.parquet(f"{tmp_path}/edits{number}")
-    settings = {"devices": {"path": f"{tmp_path}/devices"}, "table": f"{tmp_path}/merged", "quarantine": f"{tmp_path}/invalid"}
+    settings = {
+        "devices": {"path": f"{tmp_path}/devices"},
+        "table": f"{tmp_path}/merged",
+        "quarantine": f"{tmp_path}/invalid",
+    }
     for number in (0, 0, 1):
-        merged = run_job("registry-merge", settings | {"source": {"path": f"{tmp_path}/edits{number}"}})
+        merged = run_job(
+            "registry-merge", settings | {"source": {"path": f"{tmp_path}/edits{number}"}}
+        )
     assert_same_rows(merged.select("device_name", "update_id"), [("b", None), ("c", 4)])
     assert_same_rows(Table(spark, settings["quarantine"], "update_id BIGINT").read(), [(3,)])
 
@@ -143,17 +194,34 @@ def test_a_second_deduplication_removes_nothing(spark, run_job, readings):
     readings.append(frame(spark, [reading(), reading(at(days=1), timestamp=START), stray, stray]))
     in_place = {"source": {"format": "table", "path": readings.path}, "table": readings.path}
     for _ in range(2):
-        assert_same_rows(run_job("dedupe", in_place).drop("copies"), frame(spark, [reading(), stray, stray]))
+        assert_same_rows(
+            run_job("dedupe", in_place).drop("copies"), frame(spark, [reading(), stray, stray])
+        )
 
 
 def test_measures_that_cannot_be_published_are_kept_with_the_reason(spark, run_job, tmp_path):
-    frame(spark, [("a", "site", "skid"), ("b", "site", None)], schemas.DEVICES).write.parquet(f"{tmp_path}/devices")
-    measures = [(1, "a", START, 1.0), (2, "a", None, 1.0), (3, "a", START, None), (4, "A", START, 1.0), (5, "b", START, 1.0)]
+    frame(spark, [("a", "site", "skid"), ("b", "site", None)], schemas.DEVICES).write.parquet(
+        f"{tmp_path}/devices"
+    )
+    measures = [
+        (1, "a", START, 1.0),
+        (2, "a", None, 1.0),
+        (3, "a", START, None),
+        (4, "A", START, 1.0),
+        (5, "b", START, 1.0),
+    ]
     frame(spark, measures, schemas.BARE_MEASURES).write.parquet(f"{tmp_path}/source")
     settings = {name: {"path": f"{tmp_path}/{name}"} for name in ("source", "devices")}
-    packets = run_job("publish", settings | {"table": f"{tmp_path}/packets", "quarantine": f"{tmp_path}/aside"})
+    packets = run_job(
+        "publish", settings | {"table": f"{tmp_path}/packets", "quarantine": f"{tmp_path}/aside"}
+    )
     assert_same_rows(packets.select("sample_id", "seq"), [(1, 0)])
     assert_same_rows(
         Table(spark, f"{tmp_path}/aside", "sample_id BIGINT, reason STRING").read(),
-        [(2, "no time from 1970 on"), (3, "no finite measure"), (4, "unregistered device"), (5, "no edge node")],
+        [
+            (2, "no time from 1970 on"),
+            (3, "no finite measure"),
+            (4, "unregistered device"),
+            (5, "no edge node"),
+        ],
     )

@@ -42,7 +42,11 @@ def test_clipping_ties_constants_and_layers_of_outliers(spark, max_task_values):
         "constant": [0.375] * 7,
         "layers": [1.0, 2.0, 3.0] * 10 + [64.0, -4096.0, 2.0**100],
     }
-    rows = [reading(START, each, device_name=name) for name, series in measures.items() for each in series]
+    rows = [
+        reading(START, each, device_name=name)
+        for name, series in measures.items()
+        for each in series
+    ]
     found = operating_ranges.clipped_ranges(frame(spark, rows), max_task_values=max_task_values)
     assert_same_rows(found, clipped(rows))
 
@@ -60,7 +64,9 @@ def least_loss(x, y):
         low, high = rest.min(), rest.max()
         for _ in range(55):
             middle = (low + high) / 2
-            low, high = (middle, high) if np.clip(rest - middle, -500, 500).sum() > 0 else (low, middle)
+            low, high = (
+                (middle, high) if np.clip(rest - middle, -500, 500).sum() > 0 else (low, middle)
+            )
         return rest - low
 
     low, high = -1e12, 1e12
@@ -75,15 +81,23 @@ def assert_best_lines(fits, readings):
     near = [
         row
         for row in readings
-        if row["timestamp"] and row["timestamp_rx"] and abs(row["timestamp"] - row["timestamp_rx"]) <= timedelta(hours=1)
+        if row["timestamp"]
+        and row["timestamp_rx"]
+        and abs(row["timestamp"] - row["timestamp_rx"]) <= timedelta(hours=1)
     ]
-    nodes = {node: rows for node, rows in by_node(near).items() if len({row["timestamp_rx"] for row in rows}) > 1}
+    nodes = {
+        node: rows
+        for node, rows in by_node(near).items()
+        if len({row["timestamp_rx"] for row in rows}) > 1
+    }
     assert {(fit["group_id"], fit["edge_node"]) for fit in fits} == nodes.keys()
     for fit in fits:
         rows = nodes[fit["group_id"], fit["edge_node"]]
         first = min(row["timestamp_rx"] for row in rows)
         x = np.array([(row["timestamp_rx"] - first) / timedelta(days=1) for row in rows])
-        y = np.array([(row["timestamp"] - row["timestamp_rx"]) / timedelta(milliseconds=1) for row in rows])
+        y = np.array(
+            [(row["timestamp"] - row["timestamp_rx"]) / timedelta(milliseconds=1) for row in rows]
+        )
         assert (fit["reading_count"], fit["first_rx"]) == (len(rows), first)
         own_loss = huber_loss(y - fit["offset_ms"] - fit["drift_ms_per_day"] * x)
         assert fit["mean_loss"] == pytest.approx(own_loss, abs=1e-6)
@@ -107,9 +121,13 @@ def test_clock_fits_of_a_few_wild_readings(spark):
 
 def test_a_node_too_large_for_one_task_is_fitted_just_as_well(spark):
     chance = np.random.default_rng(4)
-    delays = chance.exponential(200, 3000) + (chance.random(3000) < 0.1) * chance.uniform(0, 3e6, 3000)
+    delays = (
+        chance.exponential(200, 3000) + (chance.random(3000) < 0.1) * chance.uniform(0, 3e6, 3000)
+    )
     rows = [
-        reading(at(hours=step), timestamp=at(hours=step, milliseconds=round(4000 + 2 * step - delay)))
+        reading(
+            at(hours=step), timestamp=at(hours=step, milliseconds=round(4000 + 2 * step - delay))
+        )
         for step, delay in enumerate(delays)
     ]
     rows += [reading(at(hours=step), topic="n/g/t/small") for step in range(3)]
@@ -127,12 +145,18 @@ def hourly_means(rows, key):
 
 def odd_machines():
     """Machines whose voltage is constant, or follows the flow exactly, or that ran too briefly."""
-    voltages = {"constant": lambda hour: 400.0, "collinear": lambda hour: 3.0 * (hour % 7), "brief": float}
+    voltages = (
+        {"constant": lambda hour: 400.0, "collinear": lambda hour: 3.0 * (hour % 7), "brief": float}
+    )
     return [
         reading(at(hours=hour), measure, unit=unit, device_name=unit, topic=f"n/g/t/{node}")
         for node, voltage in voltages.items()
         for hour in range(11 if node == "brief" else 30)
-        for unit, measure in {"A": hour % 4 + 0.5, "V": voltage(hour), "m³ per hour": hour % 7 + 1.0}.items()
+        for unit, measure in {
+            "A": hour % 4 + 0.5,
+            "V": voltage(hour),
+            "m³ per hour": hour % 7 + 1.0,
+        }.items()
     ]
 
 
@@ -151,8 +175,12 @@ def test_virtual_sensor_is_the_least_squares_fit_of_the_earlier_hours(spark, mac
             inputs = np.array([[1, *(means[hour][unit] for unit in units[1:])] for hour in hours])
             split = 2 * len(hours) // 3
             weights, _, rank, _ = np.linalg.lstsq(inputs[:split], current[:split])
-            later = zip(hours[split:], current[split:], inputs[split:] @ weights) if rank == 3 else []
-            expected += [(*node, hour, split, actual, predicted) for hour, actual, predicted in later]
+            later = (
+                zip(hours[split:], current[split:], inputs[split:] @ weights) if rank == 3 else []
+            )
+            expected += [
+                (*node, hour, split, actual, predicted) for hour, actual, predicted in later
+            ]
     assert len(expected) > 50
     assert_same_rows(virtual_sensor.predict_current(frame(spark, machine_rows)), expected, 1e-7)
 

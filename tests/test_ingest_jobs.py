@@ -62,7 +62,9 @@ def test_a_restart_neither_loses_nor_doubles_rows(run_job, deliver, ingest_setti
     assert stored_names() == ["a", "a", "b", "c"]
 
 
-def test_an_empty_micro_batch_is_neither_written_nor_shown(run_job, deliver, ingest_settings, capsys):
+def test_an_empty_micro_batch_is_neither_written_nor_shown(
+    run_job, deliver, ingest_settings, capsys
+):
     deliver()
     run_job("ingest", ingest_settings | {"verbose": True})
     assert capsys.readouterr().out == "" and not Path(ingest_settings["table"]).exists()
@@ -71,9 +73,13 @@ def test_an_empty_micro_batch_is_neither_written_nor_shown(run_job, deliver, ing
     assert "twenty characters of a usual preview" in capsys.readouterr().out
 
 
-def test_a_running_ingest_picks_up_new_files(spark, tmp_path, deliver, ingest_settings, stored_names):
+def test_a_running_ingest_picks_up_new_files(
+    spark, tmp_path, deliver, ingest_settings, stored_names
+):
     source = Source(**ingest_settings["source"])
-    query = start_ingest(spark, IngestSettings(**ingest_settings | {"source": source, "drain": False}))
+    query = start_ingest(
+        spark, IngestSettings(**ingest_settings | {"source": source, "drain": False})
+    )
     try:
         for names in (["a"], ["a", "b"]):
             deliver(names[-1])
@@ -85,10 +91,14 @@ def test_a_running_ingest_picks_up_new_files(spark, tmp_path, deliver, ingest_se
         query.stop()
 
 
-def test_the_ingest_reconnects_until_its_retries_are_used_up(run_job, deliver, ingest_settings, stored_names):
+def test_the_ingest_reconnects_until_its_retries_are_used_up(
+    run_job, deliver, ingest_settings, stored_names
+):
     deliver("a")
     outages = [OSError("unreachable")] * 4 + [mock.DEFAULT]
-    with mock.patch.object(folders, "publish_folder", wraps=folders.publish_folder, side_effect=outages):
+    with mock.patch.object(
+        folders, "publish_folder", wraps=folders.publish_folder, side_effect=outages
+    ):
         with pytest.raises(StreamingQueryException):
             run_job("ingest", ingest_settings | {"retries": 1, "retry_seconds": 0.01})
         run_job("ingest", ingest_settings | {"retries": 2, "retry_seconds": 0.01})
@@ -104,15 +114,25 @@ def test_a_backfill_loads_each_file_once(run_job, tmp_path, deliver, stored_name
     run_job("backfill", settings)
     run_job("backfill", settings | {"archive": f"file://{tmp_path}/inbox/"})
     assert stored_names() == ["a", "a", "b"]
-    assert {path.name for path in tmp_path.glob("readings/commit=*/*/")} == {"receive_date=2024-01-01"}
+    assert (
+        {path.name for path in tmp_path.glob("readings/commit=*/*/")} == {"receive_date=2024-01-01"}
+    )
 
 
 def test_a_replay_adds_a_sample_once(spark, run_job, tmp_path, stored_names):
-    readings_table(spark, f"{tmp_path}/readings").append(frame(spark, [reading(measure=None, device_name="a")] * 2))
-    replay = [(number, envelope(payload(metrics=[metric(name=name)]))) for number, name in enumerate("abb")]
+    readings_table(spark, f"{tmp_path}/readings").append(
+        frame(spark, [reading(measure=None, device_name="a")] * 2)
+    )
+    replay = [
+        (number, envelope(payload(metrics=[metric(name=name)])))
+        for number, name in enumerate("abb")
+    ]
     frame(spark, replay, "envelope_id BIGINT, value STRING").write.parquet(f"{tmp_path}/replay")
     for _ in range(2):
-        run_job("replay-merge", {"source": {"path": f"{tmp_path}/replay"}, "table": f"{tmp_path}/readings"})
+        run_job(
+            "replay-merge",
+            {"source": {"path": f"{tmp_path}/replay"}, "table": f"{tmp_path}/readings"},
+        )
         assert stored_names() == ["a", "a", "b"]
 
 
@@ -124,7 +144,9 @@ def test_the_ingest_reads_an_exported_replay(spark, run_job, tmp_path, ingest_se
     assert_same_rows(readings_table(spark, ingest_settings["table"]).read(), readings)
 
 
-def test_a_monitor_can_follow_the_ingested_table_through_its_compaction(spark, run_job, tmp_path, deliver, ingest_settings):
+def test_a_monitor_can_follow_the_ingested_table_through_its_compaction(
+    spark, run_job, tmp_path, deliver, ingest_settings
+):
     follower = {
         "monitor": "latest_readings",
         "source": {"format": "table", "path": ingest_settings["table"]},
@@ -145,7 +167,9 @@ def packet(name, topic=TOPIC):
     return (topic, b"\x12\x03\x0a\x01" + name.encode(), START)
 
 
-def test_a_launch_starts_fresh_and_then_resumes(spark, run_job, tmp_path, ingest_settings, stored_names):
+def test_a_launch_starts_fresh_and_then_resumes(
+    spark, run_job, tmp_path, ingest_settings, stored_names
+):
     def send(*packets):
         frame(spark, packets, schemas.PACKETS).write.mode("append").parquet(f"{tmp_path}/packets")
 
@@ -159,12 +183,21 @@ def test_a_launch_starts_fresh_and_then_resumes(spark, run_job, tmp_path, ingest
         "drain": True,
     }
     (tmp_path / "bridge.json").write_text(json.dumps(bridge))
-    (tmp_path / "ingest.json").write_text(json.dumps(ingest_settings | {"source": feed, "group": "site"}))
+    (tmp_path / "ingest.json").write_text(
+        json.dumps(ingest_settings | {"source": feed, "group": "site"})
+    )
     launch = {"bridge": "bridge.json", "ingest": "ingest.json"}
 
-    readings_table(spark, ingest_settings["table"]).append(frame(spark, [reading(device_name="stale")]))
+    readings_table(spark, ingest_settings["table"]).append(
+        frame(spark, [reading(device_name="stale")])
+    )
     # The cut-off payload is made up for the test.
-    send(packet("a"), packet("x", "spBv1.0/SITE/DDATA/n"), (TOPIC, b"\x12\x03", START), (TOPIC, None, None))
+    send(
+        packet("a"),
+        packet("x", "spBv1.0/SITE/DDATA/n"),
+        (TOPIC, b"\x12\x03", START),
+        (TOPIC, None, None),
+    )
     run_job("launch", launch)
     assert stored_names() == ["a"]
     for commits, name in enumerate("bcd", start=1):
@@ -173,17 +206,30 @@ def test_a_launch_starts_fresh_and_then_resumes(spark, run_job, tmp_path, ingest
             run_job("launch", launch)
         run_job("launch", launch)
     assert stored_names() == ["a", "b", "c", "d"]
-    assert_same_rows(Table(spark, bridge["quarantine"], "status STRING").read(), [("malformed",), ("missing",)])
+    assert_same_rows(
+        Table(spark, bridge["quarantine"], "status STRING").read(), [("malformed",), ("missing",)]
+    )
 
 
-def test_routing_sets_aside_what_has_no_feed_and_any_group_can_subscribe(spark, run_job, tmp_path, ingest_settings, stored_names):
+def test_routing_sets_aside_what_has_no_feed_and_any_group_can_subscribe(
+    spark, run_job, tmp_path, ingest_settings, stored_names
+):
     def message(number, group):
-        return (number, f"spBv1.0/{group}/DDATA/n", {"metrics": [{"name": group}], "timestamp_rx": START_MS})
+        return (
+            number,
+            f"spBv1.0/{group}/DDATA/n",
+            {"metrics": [{"name": group}], "timestamp_rx": START_MS},
+        )
 
     messages = [message(1, "Süd *"), message(2, "Süd +"), message(3, ""), (4, TOPIC, None)]
     frame(spark, messages, schemas.MESSAGES).write.parquet(f"{tmp_path}/messages")
     feed = {"format": "table", "path": f"{tmp_path}/feeds"}
-    route = {"source": {"path": f"{tmp_path}/messages"}, "feed": feed, "quarantine": f"{tmp_path}/aside", "load": "monday"}
+    route = {
+        "source": {"path": f"{tmp_path}/messages"},
+        "feed": feed,
+        "quarantine": f"{tmp_path}/aside",
+        "load": "monday",
+    }
     run_job("route", route)
     run_job("route", route)
     run_job("ingest", ingest_settings | {"source": feed, "group": "Süd *"})
@@ -194,7 +240,11 @@ def test_routing_sets_aside_what_has_no_feed_and_any_group_can_subscribe(spark,
 
 
 def test_kafka_records_become_envelopes_packets_or_json_rows(spark):
-    records = frame(spark, [(TOPIC.encode(), b'{"measure": 2}', START)], "key BINARY, value BINARY, timestamp TIMESTAMP")
+    records = frame(
+        spark,
+        [(TOPIC.encode(), b'{"measure": 2}', START)],
+        "key BINARY, value BINARY, timestamp TIMESTAMP",
+    )
     assert_same_rows(from_kafka(records, schemas.ENVELOPES), [('{"measure": 2}',)])
     assert_same_rows(from_kafka(records, schemas.PACKETS), [(TOPIC, b'{"measure": 2}', START)])
     assert_same_rows(from_kafka(records, "measure FLOAT, unit STRING"), [(2.0, None)])

@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.models import behaviour, device_types, fault_causes, fault_scoring, forecasting, regimes
+from gaugeline.models import (
+    behaviour,
+    device_types,
+    fault_causes,
+    fault_scoring,
+    forecasting,
+    regimes,
+)
 from gaugeline.plans import sensor_health, series
 from gaugeline.sources.inputs import load
 from tests.support import brute_force
@@ -25,12 +32,17 @@ REPORTS = "report_id BIGINT, device_name STRING, started_at TIMESTAMP, ended_at
 
 def test_forecast_beats_repeating_the_last_hour(spark, large_dir):
     rows = records(series.forecast_hourly_mean(spark, large_dir))
-    wins = [abs(row["forecast"] - row["actual"]) < abs(row["previous"] - row["actual"]) for row in rows]
+    wins = [
+        abs(row["forecast"] - row["actual"]) < abs(row["previous"] - row["actual"]) for row in rows
+    ]
     assert statistics.fmean(wins) >= 0.56
 
 
 def test_every_hour_after_two_others_is_forecast(spark, awkward_dir):
-    hours = grouped(brute_force.finite(brute_force.table(awkward_dir, "readings")), lambda row: (series_of(row), hour_of(row)))
+    hours = grouped(
+        brute_force.finite(brute_force.table(awkward_dir, "readings")),
+        lambda row: (series_of(row), hour_of(row)),
+    )
     expected = [
         (*key, hour, mean_measure(rows), mean_measure(hours[key, hour - HOUR]))
         for (key, hour), rows in hours.items()
@@ -45,9 +57,14 @@ def test_a_forecast_does_not_peek_at_its_own_hour(spark, medium_dir):
     readings, split = load(spark, medium_dir, "readings"), SPLIT.replace(tzinfo=UTC)
     honest = forecasting.backtest(readings, split).drop("actual")
     cut = statistics.median_low(row["hour_start"] for row in records(honest)).replace(tzinfo=UTC)
-    tampered = readings.withColumn("measure", F.col("measure") + (F.col("timestamp_rx") >= cut).cast("float"))
+    tampered = readings.withColumn(
+        "measure", F.col("measure") + (F.col("timestamp_rx") >= cut).cast("float")
+    )
     up_to_cut = F.col("hour_start") <= cut
-    assert_same_rows(forecasting.backtest(tampered, split).drop("actual").where(up_to_cut), honest.where(up_to_cut))
+    assert_same_rows(
+        forecasting.backtest(tampered, split).drop("actual").where(up_to_cut),
+        honest.where(up_to_cut),
+    )
 
 
 def test_suggested_types_mostly_agree_with_the_reported_ones(spark, large_dir):
@@ -59,8 +76,14 @@ def test_suggested_types_mostly_agree_with_the_reported_ones(spark, large_dir):
 @pytest.mark.parametrize("registered_type", ["level_radar", None])
 def test_suggestions_with_one_known_type_or_none(spark, registered_type):
     counts = {("known", "x"): 20, ("new", "b"): 10, ("new", "a"): 10, ("quiet", "a"): 19}
-    rows = [reading(device_name=name, device_type=kind) for (name, kind), count in counts.items() for _ in range(count)]
-    devices = frame(spark, [{"device_name": "known", "device_type": registered_type}], schemas.DEVICES)
+    rows = [
+        reading(device_name=name, device_type=kind)
+        for (name, kind), count in counts.items()
+        for _ in range(count)
+    ]
+    devices = frame(
+        spark, [{"device_name": "known", "device_type": registered_type}], schemas.DEVICES
+    )
     found = device_types.suggest_types(device_types.device_profiles(frame(spark, rows)), devices)
     assert_same_rows(found, [("new", 20, "a", "level_radar")] if registered_type else [])
 
@@ -70,14 +93,25 @@ def positions(data_dir):
     for row in brute_force.finite(brute_force.table(data_dir, "readings")):
         low, high = ranges.get(series_of(row), (0, 0))
         if low < high:
-            yield row | {"position": min(3, max(-3, (2 * row["measure"] - low - high) / (high - low)))}
+            yield row | {
+                "position": min(3, max(-3, (2 * row["measure"] - low - high) / (high - low)))
+            }
 
 
 def test_clusters_are_tight_and_settled(spark, medium_dir):
-    days = grouped(positions(medium_dir), lambda row: (row["device_name"], row["timestamp_rx"].date()))
-    days = {key: np.array([row["position"] for row in rows]) for key, rows in days.items() if len(rows) >= 10}
+    days = grouped(
+        positions(medium_dir), lambda row: (row["device_name"], row["timestamp_rx"].date())
+    )
+    days = {
+        key: np.array([row["position"] for row in rows])
+        for key, rows in days.items()
+        if len(rows) >= 10
+    }
     clustered = sensor_health.cluster_device_behaviour(spark, medium_dir)
-    assert_same_rows(clustered.select(clustered.columns[:4]), [(*key, day.mean(), day.std()) for key, day in days.items()])
+    assert_same_rows(
+        clustered.select(clustered.columns[:4]),
+        [(*key, day.mean(), day.std()) for key, day in days.items()],
+    )
 
     rows = records(clustered)
     points = np.array([(row["mean_position"], row["spread"]) for row in rows])
@@ -85,20 +119,26 @@ def test_clusters_are_tight_and_settled(spark, medium_dir):
     centres = np.array(sorted({(row["centre_position"], row["centre_spread"]) for row in rows}))
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).all()
-    assert np.allclose([points[labels == label].mean(axis=0) for label in range(4)], centres, atol=0.002)
+    assert np.allclose(
+        [points[labels == label].mean(axis=0) for label in range(4)], centres, atol=0.002
+    )
     assert distances.min(axis=1).sum() <= 0.45 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
 @pytest.mark.parametrize("levels", [[], [0.5], [0.0, 1.0, 2.0], [0.0, 0.001, 0.002, 3.0]])
 def test_there_are_as_many_clusters_as_few_distinct_days_allow(spark, levels):
-    days = frame(spark, [(level, 0.0) for level in levels] * 5, "mean_position DOUBLE, spread DOUBLE")
+    days = frame(
+        spark, [(level, 0.0) for level in levels] * 5, "mean_position DOUBLE, spread DOUBLE"
+    )
     clusters = behaviour.cluster_days(days).select("cluster_id", "centre_position").distinct()
     assert_same_rows(clusters, enumerate(levels))
 
 
 def test_faulty_hours_outscore_sound_ones(spark, large_dir):
     rows = records(sensor_health.detect_faulty_hours(spark, large_dir))
-    faulty, sound = (np.array([row["score"] for row in rows if row["faulty"] is flag]) for flag in (True, False))
+    faulty, sound = (
+        np.array([row["score"] for row in rows if row["faulty"] is flag]) for flag in (True, False)
+    )
     assert (np.sign(faulty[:, None] - sound).mean() + 1) / 2 >= 0.85
 
 
@@ -109,8 +149,14 @@ def test_hours_are_labelled_by_the_closed_reports_that_overlap_them(spark, awkwa
         if row["started_at"] and row["ended_at"] and row["started_at"] < row["ended_at"]
     ]
     expected = [
-        (name, hour, any(of == name and start < hour + HOUR and end > hour for of, start, end in reports))
-        for (name, hour), rows in grouped(positions(awkward_dir), lambda row: (row["device_name"], hour_of(row))).items()
+        (
+            name,
+            hour,
+            any(of == name and start < hour + HOUR and end > hour for of, start, end in reports),
+        )
+        for (name, hour), rows in grouped(
+            positions(awkward_dir), lambda row: (row["device_name"], hour_of(row))
+        ).items()
         if hour >= SPLIT and len(rows) >= 5
     ]
     scored = sensor_health.detect_faulty_hours(spark, awkward_dir)
@@ -122,16 +168,26 @@ def test_without_any_fault_to_learn_from_every_score_is_zero(spark):
     rows = [reading(at(days=day, seconds=step), step) for day in (0, 90) for step in range(5)]
     hours = fault_scoring.hourly_symptoms(frame(spark, rows).withColumn("position", F.lit(0.5)))
     cases = fault_scoring.with_fault_label(hours, frame(spark, [], REPORTS))
-    assert_same_rows(fault_scoring.score_hours(cases, SPLIT.replace(tzinfo=UTC)), [("probe", at(days=90), False, 0.0)])
+    assert_same_rows(
+        fault_scoring.score_hours(cases, SPLIT.replace(tzinfo=UTC)),
+        [("probe", at(days=90), False, 0.0)],
+    )
 
 
 def test_regimes_are_recovered_despite_noise_spikes_and_a_missing_sensor(spark):
     chance = random.Random(5)
-    cycle = [("light_load", 0.0, 14), ("changeover", 0.5, 2), ("full_load", 1.0, 10), ("changeover", 0.5, 1)]
+    cycle = [
+        ("light_load", 0.0, 14),
+        ("changeover", 0.5, 2),
+        ("full_load", 1.0, 10),
+        ("changeover", 0.5, 1),
+    ]
     sensors = {"A": (20, 6), "V": (400, -8), "kPa": (1100, 200), "m": (2, 0)}
     rows, expected, quarter = [reading(topic=None), reading(measure=None)], [], 0
     for regime, load_level, length in cycle * 4:
-        expected.append((at(minutes=15 * quarter), at(minutes=15 * (quarter + length)), regime, length))
+        expected.append(
+            (at(minutes=15 * quarter), at(minutes=15 * (quarter + length)), regime, length)
+        )
         for minute in range(15 * quarter, 15 * (quarter + length), 3):
             for unit, (base, gain) in sensors.items():
                 measure = base + gain * load_level + chance.gauss(0, 0.03) * (abs(gain) or 1)
@@ -159,11 +215,21 @@ def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark):
         for quarter, level in enumerate(levels[:200])
     ]
     devices = [
-        {"device_name": name, "group_id": "site", "edge_node": "other" if name == "elsewhere" else "skid"}
+        {
+            "device_name": name,
+            "group_id": "site",
+            "edge_node": "other" if name == "elsewhere" else "skid",
+        }
         for name in signals
     ]
-    reports = [(1, "victim", at(minutes=15 * 99), at(minutes=15 * 103)), (2, "unknown", at(), None), (3, "victim", None, None)]
-    ranked = fault_causes.rank_fault_causes(frame(spark, reports, REPORTS), frame(spark, rows), frame(spark, devices, schemas.DEVICES))
+    reports = [
+        (1, "victim", at(minutes=15 * 99), at(minutes=15 * 103)),
+        (2, "unknown", at(), None),
+        (3, "victim", None, None),
+    ]
+    ranked = fault_causes.rank_fault_causes(
+        frame(spark, reports, REPORTS), frame(spark, rows), frame(spark, devices, schemas.DEVICES)
+    )
     best, *others = sorted(records(ranked), key=lambda row: row["place"])
     assert (best["report_id"], best["candidate"], best["quarter_hours"]) == (1, "cause", 4)
     assert best["lead_correlation"] < -0.95 and best["explained_share"] > 0.95

@@ -84,14 +84,20 @@ def test_an_alert_is_raised_during_the_silence_and_withdrawn_if_there_was_none(s
         ([reading(at(minutes=50))], [("probe", START, at(minutes=50))]),
         ([reading(at(minutes=25))], []),
     ]
-    follow(spark, SilenceAlerts(spark, str(tmp_path)), steps, "device_name", "last_seen", "resumed_at")
+    follow(
+        spark, SilenceAlerts(spark, str(tmp_path)), steps, "device_name", "last_seen", "resumed_at"
+    )
 
 
 def test_an_alarm_is_raised_once_cleared_and_moved_by_a_late_point(spark, tmp_path):
     def points(measure, *days):
         return [reading(at(days=day), measure) for day in days]
 
-    ranges = frame(spark, [("probe", "V", 0, 1)], "device_name STRING, unit STRING, low_bound FLOAT, high_bound FLOAT")
+    ranges = frame(
+        spark,
+        [("probe", "V", 0, 1)],
+        "device_name STRING, unit STRING, low_bound FLOAT, high_bound FLOAT",
+    )
     steps = [
         (points(9, 10, 20), []),
         (points(-9, 30, 40, 50, 60, 70), [(at(days=30), None)]),
@@ -106,12 +112,21 @@ def test_a_late_reading_joins_two_sessions(spark, tmp_path):
         ([reading(START), reading(at(minutes=40))], [(START, 1, 1), (at(minutes=40), 1, 1)]),
         ([reading(at(minutes=20), device_name=None)], [(START, 3, 1)]),
     ]
-    follow(spark, NodeSessions(spark, str(tmp_path)), steps, "started_at", "reading_count", "device_count")
+    follow(
+        spark,
+        NodeSessions(spark, str(tmp_path)),
+        steps,
+        "started_at",
+        "reading_count",
+        "device_count",
+    )
 
 
 def test_a_micro_batch_does_not_read_days_that_it_cannot_affect(spark, tmp_path):
     monitor = NodeSessions(spark, str(tmp_path))
-    monitor.absorb(monitor.prepare(frame(spark, [reading(at(days=day)) for day in range(20)])), "history")
+    monitor.absorb(
+        monitor.prepare(frame(spark, [reading(at(days=day)) for day in range(20)])), "history"
+    )
     assert len(monitor.members.open_at(START_MS + 18 * 86_400_000).inputFiles()) == 2
 
 
@@ -140,5 +155,10 @@ def test_an_earlier_delivery_that_comes_late_takes_the_place_of_its_repeat(spark
 def test_untimely_readings_are_diverted_unchanged_and_make_no_other_late(spark, tmp_path):
     ahead = reading(START, timestamp=at(days=4000))
     monitor = TimelyWindows(spark, str(tmp_path))
-    follow(spark, monitor, [([ahead], [("ahead",)]), ([reading()], [("ahead",), ("on_time",)])], "status")
+    follow(
+        spark,
+        monitor,
+        [([ahead], [("ahead",)]), ([reading()], [("ahead",), ("on_time",)])],
+        "status",
+    )
     assert_same_rows(monitor.diverted.read(), frame(spark, [ahead]))

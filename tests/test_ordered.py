@@ -40,14 +40,19 @@ def sliced(request, spark, sequences):
 
 def test_neighbours_are_found_across_any_number_of_slices(sliced, sequences):
     found = sliced.with_neighbours(
-        lambda window: {"back": F.lag("time", 3).over(window), "ahead": F.lead("time", 2).over(window)},
+        lambda window: {
+            "back": F.lag("time", 3).over(window),
+            "ahead": F.lead("time", 2).over(window),
+        },
         before=3,
         after=2,
     )
     expected = []
     for rows in sequences:
         times = dict(enumerate(time for _, time, _ in rows))
-        expected += [(*row, times.get(index - 3), times.get(index + 2)) for index, row in enumerate(rows)]
+        expected += [
+            (*row, times.get(index - 3), times.get(index + 2)) for index, row in enumerate(rows)
+        ]
     assert_same_rows(found, expected)
 
 
@@ -56,7 +61,9 @@ def test_running_values_carry_over(sliced, sequences):
     expected = []
     for rows in sequences:
         known = accumulate((row[2] for row in rows), lambda last, value: value or last)
-        expected += [(*row, index + 1, value) for index, (row, value) in enumerate(zip(rows, known))]
+        expected += [
+            (*row, index + 1, value) for index, (row, value) in enumerate(zip(rows, known))
+        ]
     assert_same_rows(found, expected)
 
 
@@ -85,12 +92,20 @@ def test_as_of_takes_the_greatest_change_at_or_before(spark):
         (None, at(days=1), None),
     ]
     questions = frame(spark, answers, SCHEMA).drop("value")
-    assert_same_rows(join_as_of(questions, frame(spark, changes, SCHEMA), ["key"], "time", "value"), answers)
+    assert_same_rows(
+        join_as_of(questions, frame(spark, changes, SCHEMA), ["key"], "time", "value"), answers
+    )
 
 
 def test_spans_join_when_they_touch_or_one_covers_the_other(spark):
-    spans = [(0, 100), (20, 21), (60, 61), (110, 110), (121, 121), (-11, -11), (2**63 - 1, 2**63 - 1)]
-    rows = frame(spark, [(None, *span, 1) for span in spans], "key INT, first_at LONG, last_at LONG, parts INT")
+    spans = (
+        [(0, 100), (20, 21), (60, 61), (110, 110), (121, 121), (-11, -11), (2**63 - 1, 2**63 - 1)]
+    )
+    rows = frame(
+        spark,
+        [(None, *span, 1) for span in spans],
+        "key INT, first_at LONG, last_at LONG, parts INT",
+    )
     assert_same_rows(
         join_spans(rows, ["key"], 10, parts=F.sum).drop("key"),
         [(-11, -11, 1), (0, 110, 4), (121, 121, 1), (2**63 - 1, 2**63 - 1, 1)],
@@ -101,7 +116,9 @@ def test_components_of_long_chains_in_any_numbering(spark):
     shuffled = random.Random(2).sample(range(1000, 1060), 60)
     chains = [list(range(40)), shuffled, [500, 501], [700, 700]]
     edges = [edge for chain in chains for edge in zip(chain, chain[1:])]
-    expected = [(vertex, min(chain)) for chain in chains for vertex in chain if vertex != min(chain)]
+    expected = [
+        (vertex, min(chain)) for chain in chains for vertex in chain if vertex != min(chain)
+    ]
     assert_same_rows(component_leaders(frame(spark, edges * 2, "one INT, other INT")), expected)
 
 

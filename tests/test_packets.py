@@ -28,7 +28,10 @@ def test_packets_written_by_hand(spark):
         ("0800 1800", [(-1, "ok", 0, 0, *NO_METRIC)]),
         ("0801 0802", [(-1, "ok", 2, None, *NO_METRIC)]),
         ("1807 120a 7a0176 200c 1805 0a016e 08ac02", [(0, "ok", 300, 7, "n", 5, 12, "v")]),
-        ("1200 1202 0a00", [(0, "ok", None, None, *NO_METRIC), (1, "ok", None, None, "", None, None, None)]),
+        (
+            "1200 1202 0a00",
+            [(0, "ok", None, None, *NO_METRIC), (1, "ok", None, None, "", None, None, None)],
+        ),
         ("2801 310000000000000000 3a02ffff 0801", [(-1, "ok", 1, None, *NO_METRIC)]),
         ("08", malformed),
         ("0801 1205 0a01", malformed),
@@ -54,7 +57,10 @@ def test_recorded_packets_decode_like_a_plain_reader_reads_them(spark, medium_di
         packet = packet or {"timestamp": None, "seq": None, "metrics": []}
         shared = (status, row["topic"], row["received_at"], packet["timestamp"], packet["seq"])
         metrics = [(index, item.values()) for index, item in enumerate(packet["metrics"])]
-        expected += [(row["packet_id"], index, *shared, *item) for index, item in metrics or [(-1, NO_METRIC)]]
+        expected += [
+            (row["packet_id"], index, *shared, *item)
+            for index, item in metrics or [(-1, NO_METRIC)]
+        ]
     assert {row[2] for row in expected} == {"ok", "missing", "malformed"}
     assert_same_rows(messages.decode_packets(spark, medium_dir), expected)
 
@@ -63,13 +69,17 @@ def test_published_packets_are_numbered_per_node_and_carry_the_measure(spark, aw
     devices = {row["device_name"]: row for row in brute_force.table(awkward_dir, "devices")}
     samples = [
         row | device
-        for row in sorted(brute_force.table(awkward_dir, "bare_measures"), key=lambda row: row["sample_id"])
+        for row in sorted(
+            brute_force.table(awkward_dir, "bare_measures"), key=lambda row: row["sample_id"]
+        )
         if (device := devices.get(row["device_name"]))
         and None not in (row["timestamp"], row["measure"], device["group_id"], device["edge_node"])
         and row["timestamp"] >= EPOCH
         and math.isfinite(row["measure"])
     ]
-    published = {row["sample_id"]: row for row in records(messages.publish_measures(spark, awkward_dir))}
+    published = {
+        row["sample_id"]: row for row in records(messages.publish_measures(spark, awkward_dir))
+    }
     assert published.keys() == {sample["sample_id"] for sample in samples}
 
     nodes = brute_force.grouped(samples, lambda row: (row["group_id"], row["edge_node"]))
@@ -93,7 +103,8 @@ def forwarded(data_dir):
     return [
         (row["topic"], packet | {"timestamp_rx": epoch_ms(row["received_at"])})
         for row in brute_force.table(data_dir, "wire_packets")
-        if brute_force.segment(row, 2) == "main_depot" and (packet := brute_force.read_packet(row["payload"]))
+        if brute_force.segment(row, 2) == "main_depot"
+        and (packet := brute_force.read_packet(row["payload"]))
     ]
 
 
@@ -106,6 +117,8 @@ def test_bridge_forwards_the_readable_packets_of_its_group(spark, medium_dir):
 
 
 def test_binary_and_text_messages_give_the_same_readings(spark, medium_dir):
-    texts = [(json.dumps({"data": [topic, json.dumps(sent)]}),) for topic, sent in forwarded(medium_dir)]
+    texts = [
+        (json.dumps({"data": [topic, json.dumps(sent)]}),) for topic, sent in forwarded(medium_dir)
+    ]
     expected = envelopes.decode_envelopes(frame(spark, texts, schemas.ENVELOPES))
     assert_same_rows(ingestion.bridge_and_ingest(spark, medium_dir), tuples(expected))

@@ -1,6 +1,5 @@
 """Rules that run along a series, against a plain loop over each whole series."""
 
-import random
 import statistics
 from datetime import timedelta
 
@@ -39,7 +38,9 @@ def test_smoothing(spark, awkward_dir, all_series):
 
 def test_smoothing_remembers_a_huge_measure_for_as_long_as_it_shows(spark):
     points = [(at(minutes=47 * step), 2.0**126 if step == 0 else 0.0) for step in range(200)]
-    found = records(series.smooth(series.series_points(frame(spark, [reading(*point) for point in points]))))
+    found = records(
+        series.smooth(series.series_points(frame(spark, [reading(*point) for point in points])))
+    )
     levels = [row["smoothed"] for row in sorted(found, key=lambda row: row["timestamp_rx"])]
     assert levels == pytest.approx([level for _, _, level in smoothed(points)], rel=1e-9, abs=0)
 
@@ -52,7 +53,10 @@ def test_deadband(spark, awkward_dir, all_series, chunk_points):
         low, high = ranges.get(key, (0, 0))
         kept = points[:1]
         for time, measure in points:
-            if abs(measure - kept[-1][1]) > (high - low) / 8 or time - kept[-1][0] >= timedelta(hours=1):
+            if (
+                abs(measure - kept[-1][1]) > (high - low) / 8
+                or time - kept[-1][0] >= timedelta(hours=1)
+            ):
                 kept.append((time, measure))
         expected += [(*key, *point) for point in kept]
     found = recurrences.deadband_filter(
@@ -62,9 +66,13 @@ def test_deadband(spark, awkward_dir, all_series, chunk_points):
 
 
 def test_heartbeat_of_a_flat_series_keeps_its_phase_through_every_chunk(spark):
-    points = series.series_points(frame(spark, [reading(at(minutes=7 * step)) for step in range(100)]))
+    points = series.series_points(
+        frame(spark, [reading(at(minutes=7 * step)) for step in range(100)])
+    )
     kept = recurrences.deadband_filter(points, frame(spark, [], RANGES), chunk_points=20)
-    assert_same_rows(kept.select("timestamp_rx"), [(at(minutes=7 * step),) for step in range(0, 100, 9)])
+    assert_same_rows(
+        kept.select("timestamp_rx"), [(at(minutes=7 * step),) for step in range(0, 100, 9)]
+    )
 
 
 @in_one_chunk_and_in_many
@@ -81,7 +89,10 @@ def test_level_shifts(spark, awkward_dir, all_series, chunk_points):
                 expected += signals
                 sums = dict.fromkeys(sums, 0.0)
     assert len(expected) > 10
-    assert_same_rows(recurrences.level_shifts(load_points(spark, awkward_dir), chunk_points=chunk_points), expected)
+    assert_same_rows(
+        recurrences.level_shifts(load_points(spark, awkward_dir), chunk_points=chunk_points),
+        expected,
+    )
 
 
 def line_holds(points, first, last, error):
@@ -93,16 +104,24 @@ def line_holds(points, first, last, error):
 
 
 @pytest.mark.parametrize("chunk_points", [recurrences.CHUNK_POINTS, 200])
-def test_compression_stays_within_its_error_and_near_the_greedy_size(spark, awkward_dir, all_series, chunk_points):
-    found = records(recurrences.compress_trend(load_points(spark, awkward_dir), chunk_points=chunk_points))
+def test_compression_stays_within_its_error_and_near_the_greedy_size(
+    spark, awkward_dir, all_series, chunk_points
+):
+    found = records(
+        recurrences.compress_trend(load_points(spark, awkward_dir), chunk_points=chunk_points)
+    )
     kept = brute_force.grouped(found, brute_force.series_of)
     greedy_size = 0
     for key, points in all_series.items():
         error = statistics.pstdev(measure for _, measure in points)
-        assert [row["allowed_error"] for row in kept[key]] == pytest.approx([error] * len(kept[key]))
+        assert (
+            [row["allowed_error"] for row in kept[key]] == pytest.approx([error] * len(kept[key]))
+        )
         positions = sorted(points.index((row["timestamp_rx"], row["measure"])) for row in kept[key])
         assert (positions[0], positions[-1]) == (0, len(points) - 1)
-        assert all(line_holds(points, *pair, error * (1 + 1e-9)) for pair in zip(positions, positions[1:]))
+        assert all(
+            line_holds(points, *pair, error * (1 + 1e-9)) for pair in zip(positions, positions[1:])
+        )
 
         anchors = [0]
         for end in range(2, len(points)):

@@ -15,7 +15,9 @@ from tests.support.rows import START, at, frame, reading
 
 def many_readings(spark, count, **columns):
     """So many copies of one reading, numbered in ``id``, with some columns replaced."""
-    copies = frame(spark, [reading()]).withColumn("id", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
+    copies = frame(spark, [reading()]).withColumn(
+        "id", F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    )
     return copies.repartition(8).withColumns(columns)
 
 
@@ -39,7 +41,9 @@ def test_active_devices_are_counted_once_per_bucket(spark, awkward_dir):
     for row in brute_force.table(awkward_dir, "readings"):
         if None not in (row["timestamp_rx"], row["device_name"], row["device_type"]):
             start = brute_force.hour_of(row)
-            for grain, cut in {"hour": {}, "day": {"hour": 0}, "month": {"day": 1}, "year": {"month": 1}}.items():
+            for grain, cut in (
+                {"hour": {}, "day": {"hour": 0}, "month": {"day": 1}, "year": {"month": 1}}.items()
+            ):
                 start = start.replace(**cut)
                 names.setdefault((grain, start, row["device_type"]), []).append(row["device_name"])
     expected = [(*key, len(seen), len(set(seen))) for key, seen in names.items()]
@@ -54,7 +58,9 @@ def test_a_large_fleet_is_estimated_within_five_percent(spark):
 
 def test_heavy_topics_are_found_among_far_more_than_the_sketch_holds(spark):
     lot = F.col("id") % 1000
-    topic = F.when(lot < 300, "").when(lot < 320, "just heavy").when(lot < 329, "light").otherwise(F.col("id").cast("string"))
+    topic = F.when(lot < 300, "").when(lot < 320, "just heavy").when(lot < 329, "light").otherwise(
+        F.col("id").cast("string")
+    )
     packets = many_readings(spark, 100_000, topic=topic, received_at=F.col("timestamp_rx"))
     found = {row["topic"]: row for row in records(sketches.chatty_topics(packets))}
     assert found.keys() == {"", "just heavy"}
@@ -68,15 +74,21 @@ def test_samples_have_the_right_size_and_ignore_row_order(spark, awkward_dir):
     sample = tuples(sketches.sample_per_device(readings))
     assert_same_rows(sketches.sample_per_device(readings.orderBy("measure").repartition(3)), sample)
 
-    usable = [tuple(row.values()) for row in brute_force.complete(brute_force.table(awkward_dir, "readings"))]
+    usable = [
+        tuple(row.values())
+        for row in brute_force.complete(brute_force.table(awkward_dir, "readings"))
+    ]
     sizes = Counter(row[3] for row in usable)
-    assert Counter((row[3], row[8]) for row in sample) == {item: min(item[1], 50) for item in sizes.items()}
+    assert Counter((row[3], row[8]) for row in sample) == {
+        item: min(item[1], 50) for item in sizes.items()
+    }
     assert Counter(row[:8] for row in sample) <= Counter(usable)
 
 
 def test_samples_are_spread_evenly_over_time(spark, medium_dir):
     devices = brute_force.grouped(
-        brute_force.complete(brute_force.table(medium_dir, "readings")), lambda row: row["device_name"]
+        brute_force.complete(brute_force.table(medium_dir, "readings")),
+        lambda row: row["device_name"],
     )
     times = {name: sorted(row["timestamp_rx"] for row in rows) for name, rows in devices.items()}
     ranks = [

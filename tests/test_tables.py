@@ -15,7 +15,9 @@ SCHEMA = "day INT, amount BIGINT"
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda **options: Table(spark, str(tmp_path), SCHEMA, partition_by={"part": F.col("day")}, **options)
+    return lambda **options: Table(
+        spark, str(tmp_path), SCHEMA, partition_by={"part": F.col("day")}, **options
+    )
 
 
 @pytest.fixture
@@ -46,7 +48,9 @@ def test_labels_cannot_leave_the_folder(open_table, rows):
 def test_a_failed_write_leaves_no_trace(open_table, rows):
     open_table().append(rows((1, 5)))
     with pytest.raises(Exception, match="stopped"):
-        open_table().overwrite(rows((2, 6)).withColumn("amount", F.raise_error(F.lit("stopped")).cast("long")), "again")
+        open_table().overwrite(
+            rows((2, 6)).withColumn("amount", F.raise_error(F.lit("stopped")).cast("long")), "again"
+        )
     assert_same_rows(open_table().read(), [(1, 5)])
     open_table().overwrite(rows((2, 6)), "again")
     assert_same_rows(open_table().read(), [(2, 6)])
