@@ -139,9 +139,8 @@ def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
             )
         )
         new_loss = F.col("new_loss")
-        if steps.where(
-            loss - new_loss > _PASS_TOLERANCE * F.greatest(new_loss, F.lit(1.0))
-        ).isEmpty():
+        still_falls = loss - new_loss > _PASS_TOLERANCE * F.greatest(new_loss, F.lit(1.0))
+        if steps.where(still_falls).isEmpty():
             return steps.withColumn("mean_loss", new_loss).select(fits.columns)
         moved = (offset + F.col("offset_step"), drift + F.col("drift_step"), new_loss)
         lines = steps.withColumns(dict(zip(_FIT, moved))).select(lines.columns)

@@ -17,21 +17,16 @@ FEATURES = ("low", "median", "high", "spread", "relative_spread")
 def device_profiles(readings: DataFrame, min_readings: int = 20) -> DataFrame:
     """The :data:`FEATURES` of each device's measures, and the type it most often reports."""
     finite = finite_readings(readings)
+    commonest = F.min_by("device_type", F.struct(-F.col("count"), "device_type"))
     reported = (
         finite.groupBy("device_name", "device_type")
         .count()
         .groupBy("device_name")
-        .agg(
-            F.sum("count").alias("reading_count"),
-            F.min_by(
-                "device_type", F.struct(-F.col("count"), "device_type")
-            ).alias("reported_type"),
-        )
+        .agg(F.sum("count").alias("reading_count"), commonest.alias("reported_type"))
         .where(F.col("reading_count") >= min_readings)
     )
-    quantiles = F.percentile_approx(
-        F.col("measure").cast("double"), [0.1, 0.3, 0.5, 0.7, 0.9], 1000
-    )
+    measure = F.col("measure").cast("double")
+    quantiles = F.percentile_approx(measure, [0.1, 0.3, 0.5, 0.7, 0.9], 1000)
     low, lower, median, upper, high = (quantiles[index] for index in range(5))
     relative = F.zeroifnull(F.try_divide(upper - lower, F.abs(upper) + F.abs(lower)))
     values = (low, median, high, upper - lower, relative)
@@ -47,9 +42,8 @@ def suggest_types(profiles: DataFrame, devices: DataFrame, seed: int = 0) -> Dat
     A random forest learns from the registered devices. It sees their measures only, so the
     suggestion is an independent check of the ``reported_type``.
     """
-    typed = materialize(
-        profiles.join(devices.select("device_name", "device_type"), "device_name", "left")
-    )
+    registered_types = devices.select("device_name", "device_type")
+    typed = materialize(profiles.join(registered_types, "device_name", "left"))
     known, unknown = typed.where(present("device_type")), typed.where(~present("device_type"))
     output = ("device_name", "reading_count", "reported_type", "predicted_type")
     some_types = known.select("device_type").distinct().take(2)

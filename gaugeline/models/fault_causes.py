@@ -12,6 +12,7 @@ from gaugeline.models.signals import quarter_hour_signals
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.faults import usable_reports
 from gaugeline.operators.machines import QUARTER_HOUR
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.rollups import in_common_units
 from gaugeline.schemas import NODE, SERIES
 from gaugeline.sources.folders import materialize
@@ -65,21 +66,14 @@ def rank_fault_causes(
     )
 
     onset_end = shifted(F.least("ended_at", shifted("started_at", onset)), -timedelta.resolution)
-    slots = F.sequence(
-        slot_number("started_at", QUARTER_HOUR), slot_number(onset_end, QUARTER_HOUR)
-    )
-    unexplained = F.sum((F.col("z") - F.col("lead_correlation") * F.col("lead")) ** 2)
+    slots = F.sequence(*(slot_number(end, QUARTER_HOUR) for end in ("started_at", onset_end)))
+    onsets = reports.select("report_id", "device_name", F.explode(slots).alias("slot"))
+    z, predicted = F.col("z"), F.col("lead_correlation") * F.col("lead")
+    explained = F.zeroifnull(1 - F.try_divide(F.sum((z - predicted) ** 2), F.sum(z**2)))
     ranking = Window.partitionBy("report_id").orderBy(F.desc("explained_share"), "candidate")
     return (
-        reports.select("report_id", "device_name", F.explode(slots).alias("slot"))
-        .join(aligned, ["device_name", "slot"])
-        .join(couplings, pair)
+        lookup(onsets.join(aligned, ["device_name", "slot"]), couplings, pair)
         .groupBy("report_id", *pair, "lead_correlation")
-        .agg(
-            F.count("*").alias("quarter_hours"),
-            F.zeroifnull(
-                1 - F.try_divide(unexplained, F.sum(F.col("z") ** 2))
-            ).alias("explained_share"),
-        )
+        .agg(F.count("*").alias("quarter_hours"), explained.alias("explained_share"))
         .withColumn("place", F.row_number().over(ranking))
     )

@@ -107,8 +107,7 @@ def _clip_in_passes(histograms: DataFrame, reach: float) -> DataFrame:
         outcome = materialize(outcome if settled is None else outcome.unionByName(settled))
         all_stay = F.expr("low_measure >= floor AND high_measure <= ceiling")
         settled = outcome.where(all_stay)
-        unsettled = outcome.where(~all_stay).select(carried).withColumn(
-            "rounds", F.col("rounds") + 1
-        )
+        counted = outcome.withColumn("rounds", F.col("rounds") + 1)
+        unsettled = counted.where(~all_stay).select(carried)
         if unsettled.isEmpty():
             return settled.select(*series, *column_names(_RANGE))

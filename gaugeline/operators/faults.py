@@ -127,7 +127,7 @@ def fault_window_stats(
 
     count = F.zeroifnull("reading_count")
     return (
-        periods.join(summaries, ["device_name", "since", "until"], "left")
+        lookup(periods, summaries, ["device_name", "since", "until"], "left")
         .groupBy("report_id", "device_name")
         .agg(
             of_phase("before", count).alias("before_count"),

@@ -35,11 +35,11 @@ def series_points(readings: DataFrame) -> DataFrame:
     return winning_readings(finite_readings(readings)).drop("timestamp")
 
 
-def winning_readings(readings: DataFrame) -> DataFrame:
-    """Like :func:`series_points`, but unfiltered and with the winner's device ``timestamp``."""
+def winning_readings(readings: DataFrame, *carried: str) -> DataFrame:
+    """The ``timestamp``, ``measure`` and carried columns of the reading that makes each point."""
     return (
         readings.groupBy(*SERIES, "timestamp_rx")
-        .agg(F.max(F.struct("timestamp", "measure")).alias("winner"))
+        .agg(F.max(F.struct("timestamp", "measure", *carried)).alias("winner"))
         .select(*SERIES, "timestamp_rx", "winner.*")
     )
 

@@ -1,6 +1,6 @@
 """Estimates and samples whose memory per group is fixed, however many rows the group has."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
@@ -77,7 +77,7 @@ def sample_per_device(readings: DataFrame, size: int = 50, seed: int = 0) -> Dat
     distinct = complete_readings(readings).groupBy(*READING_COLUMNS).count()
     population = distinct.groupBy("device_name").agg(F.sum("count").alias("population"))
 
-    def draw_next(waits, drawn):
+    def draw_next(waits: Column, drawn: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(*READING_COLUMNS, drawn, F.lit(seed)), 11)
         wait = -F.log((bits + 1) / 2.0**53) / (F.col("count") - drawn)
         return F.array_append(waits, F.zeroifnull(F.try_element_at(waits, F.lit(-1))) + wait)

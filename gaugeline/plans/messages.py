@@ -125,10 +125,8 @@ def written_feeds(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes in a table of feeds, each with its feed and the header read back from it."""
     described = envelopes.describe_envelopes(feeds_table(spark, path).read())
     # A group whose name is unfit for a folder is filed under a hash; its topics still spell it.
-    is_hashed = F.col("feed").contains(".")
-    return described.withColumn(
-        "feed", F.when(is_hashed, segment("group_id")).otherwise(F.col("feed"))
-    )
+    group = F.when(F.col("feed").contains("."), segment("group_id")).otherwise(F.col("feed"))
+    return described.withColumn("feed", group)
 
 
 def split_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +147,8 @@ FROM (SELECT message_id, string_split(topic, '/') AS parts FROM bridge_messages)
 def select_group(spark: SparkSession, data_dir: str, group: str = "main_depot") -> DataFrame:
     """The messages of any type that a subscriber to one group receives."""
     received = topics.of_group(load(spark, data_dir, "bridge_messages"), group)
-    return topics.with_segments(
-        received, "message_type", "edge_node", "device_name"
-    ).drop("payload")
+    addressed = topics.with_segments(received, "message_type", "edge_node", "device_name")
+    return addressed.drop("payload")
 
 
 GROUP_MESSAGES_SQL = """

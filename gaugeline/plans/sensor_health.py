@@ -159,7 +159,7 @@ def cluster_device_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classify_device_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A type, judged from its measures, for each device that the registry leaves without one."""
+    """A type, told from its measures, for each device that the registry leaves without one."""
     profiles = device_types.device_profiles(load(spark, data_dir, "readings"))
     return device_types.suggest_types(profiles, load(spark, data_dir, "devices"))
 

@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and say whether this call was the first to do so."""
+    file_system, location = _resolve(spark, path)
+    return file_system.createNewFile(location)
+
+
 def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished folder its final name, which must be free."""
     file_system, location = _resolve(spark, path)

@@ -6,8 +6,9 @@ name only once it is complete::
 
     <table>/commit=0000000007.append.<label>/<partition folders>/part-*.parquet
 
-Nothing is deleted: an overwrite only hides older folders. A table has one writer at a time and,
-like a streaming checkpoint, needs a file system that renames folders atomically.
+Nothing is deleted: an overwrite only hides older folders. A table has one writer at a time; a
+writer that has been overtaken fails instead of hiding rows it has not seen. Like a streaming
+checkpoint, a table needs a file system that renames folders atomically.
 """
 
 import re
@@ -26,6 +27,10 @@ Partition = tuple[str, ...]
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another job has written to the table since it was opened. Running again is safe."""
+
+
 def check_label(label: str | None) -> str:
     """The label of a write if it is a plain name; a unique one if there is none."""
     if label is not None and not re.fullmatch(r"[\w.-]{1,200}", label, re.ASCII):
@@ -92,7 +97,7 @@ class Table:
         self._partition_by = dict(partition_by or {})
         self._merge = merge
         self._file_format = file_format
-        self._commits = list(map(_Commit.parse, folders.child_names(spark, self.path, "commit=")))
+        self._commits = self._list_commits()
         self._listings: dict[_Commit, dict[Partition, str]] = {}
         self.labels = {commit.label for commit in self._commits}
 
@@ -117,14 +122,23 @@ class Table:
         ]
         return {tuple(partition) for partition in rows.select(*values).distinct().collect()}
 
-    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """The current rows. Files outside the given partitions are not even listed."""
+    def read(
+        self,
+        partitions: Collection[Partition] | None = None,
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The current rows.
+
+        Args:
+            partitions: The partitions to read. Files in the others are not even listed.
+            narrow: Drops unwanted rows before the cost of merging them is paid.
+        """
         settled, scattered = [], []
         for partition, paths in self._live_folders().items():
             if partitions is None or partition in partitions:
                 (scattered if self._merge and len(paths) > 1 else settled).extend(paths)
-        rows = self._scan(settled)
-        return rows.unionByName(self._merge(self._scan(scattered))) if scattered else rows
+        rows = narrow(self._scan(settled))
+        return rows.unionByName(self._merge(narrow(self._scan(scattered)))) if scattered else rows
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows."""
@@ -184,11 +198,23 @@ class Table:
         for partition in also:
             names = [f"{name}={value}" for name, value in zip(self._partition_by, partition)]
             folders.make_folder(self.spark, "/".join([draft, *names]))
-        commit = _Commit(self._commits[-1].number + 1 if self._commits else 1, kind, label)
+        commit = _Commit(self._claim_number(), kind, label)
         folders.publish_folder(self.spark, draft, f"{self.path}/{commit.folder}")
         self._commits.append(commit)
         self.labels.add(label)
 
+    def _list_commits(self) -> list[_Commit]:
+        return list(map(_Commit.parse, folders.child_names(self.spark, self.path, "commit=")))
+
+    def _claim_number(self) -> int:
+        """The next free number. One that a stopped job claimed but never used is skipped."""
+        number = self._commits[-1].number + 1 if self._commits else 1
+        while not folders.claim(self.spark, f"{self.path}/_claims/{number}"):
+            if self._list_commits() != self._commits:
+                raise ConcurrentWriteError(f"another job has written to {self.path}")
+            number += 1
+        return number
+
     def _write(self, rows: DataFrame, path: str) -> None:
         rows = rows.to(self.no_rows.schema)
         if self._partition_by:

@@ -1,6 +1,6 @@
 """Alarms for series that stay outside their normal range."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import all_of
@@ -8,7 +8,7 @@ from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.sensor_health import range_side
-from gaugeline.operators.series import in_time_order
+from gaugeline.operators.series import in_time_order, winning_readings
 from gaugeline.schemas import SERIES
 from gaugeline.streaming.ledger import FOREVER_MS, MONTH, Ledger, earliest_per_key
 from gaugeline.streaming.monitor import Monitor
@@ -20,9 +20,9 @@ _SERIES = "device_name STRING, unit STRING"
 class RangeAlarms(Monitor):
     """An alarm is raised by a streak of points outside the range, and cleared by one inside.
 
-    A point that completes such a streak is a *verdict*, and an alarm lasts from an outside verdict
-    to the next inside one. A micro-batch judges each series again from its earliest new point on.
-    For that it needs only the few points just before, and the alarm that was active then.
+    A point that completes such a streak is a *trigger*, and an alarm lasts from an outside trigger
+    to the next inside one. A micro-batch goes over each series again from its earliest new point
+    on. For that it needs only the few points just before, and the alarm that was active then.
 
     Args:
         spark: The session to read with.
@@ -56,13 +56,13 @@ class RangeAlarms(Monitor):
         return finite_readings(stream).select(*SERIES, "timestamp_rx", "timestamp", "measure")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        judged = lookup(batch, self.ranges, SERIES).select(
+        sided = lookup(batch, self.ranges, SERIES).select(
             *batch.columns, range_side().isNotNull().alias("outside")
         )
-        with cached(earliest_per_key(judged, SERIES, F.unix_millis("timestamp_rx"))) as earliest:
-            old_points = self.points.reopen(earliest, SERIES)
-            old_alarms = self.alarms.reopen(earliest, SERIES)
-            with cached(self._linked(judged.union(old_points.select(judged.columns)))) as points:
+        with cached(earliest_per_key(sided, SERIES, F.unix_millis("timestamp_rx"))) as earliest:
+            old_points = self.points.reopen(earliest)
+            old_alarms = self.alarms.reopen(earliest)
+            with cached(self._linked(sided.union(old_points.select(sided.columns)))) as points:
                 # Alarms come first: a replay after a stop in between finds the points unchanged.
                 self.alarms.revise(old_alarms, self._alarms(points, old_alarms, earliest), label)
                 self.points.revise(old_points, points, label)
@@ -71,20 +71,16 @@ class RangeAlarms(Monitor):
         return self.alarms.read().drop("copies")
 
     def _linked(self, readings: DataFrame) -> DataFrame:
-        """One point per instant, knowing whether it is a verdict and how long others need it."""
-        points = (
-            readings.groupBy(*SERIES, "timestamp_rx")
-            .agg(F.max(F.struct("timestamp", "measure", "outside")).alias("winner"))
-            .select(*SERIES, "timestamp_rx", "winner.*")
-        )
+        """One point per instant, knowing whether it is a trigger and how long others need it."""
+        points = winning_readings(readings, "outside")
 
-        def links(window):
+        def links(window: WindowSpec) -> dict[str, Column]:
             *streak, earlier = (
                 F.lag("outside", back).over(window).eqNullSafe(F.col("outside"))
                 for back in range(1, self.patience + 1)
             )
             return {
-                "is_verdict": all_of([*streak, ~earlier]),
+                "is_trigger": all_of([*streak, ~earlier]),
                 "needed_until": F.lead("timestamp_rx", self.patience).over(window),
             }
 
@@ -100,11 +96,11 @@ class RangeAlarms(Monitor):
             {"timestamp_rx": F.col("raised_at"), "outside": F.lit(True)}
         )
         still_active = lookup(raised, earliest, SERIES).where(is_settled)
-        fresh = lookup(points.where("is_verdict"), earliest, SERIES).where(~is_settled)
-        verdicts = still_active.select(*columns).union(fresh.select(*columns))
+        fresh = lookup(points.where("is_trigger"), earliest, SERIES).where(~is_settled)
+        triggers = still_active.select(*columns).union(fresh.select(*columns))
 
         first = F.struct("timestamp_rx", "measure")
-        phases = in_time_order(verdicts.withColumn("first", first)).runs("outside", first=F.min)
+        phases = in_time_order(triggers.withColumn("first", first)).runs("outside", first=F.min)
         linked = Sequences.by_time(phases, SERIES, "started_at").with_neighbours(
             lambda window: {"cleared_at": F.lead("started_at").over(window)}, after=1
         )

@@ -16,7 +16,7 @@ from gaugeline.functions.columns import floor_div
 from gaugeline.functions.times import DAY, millis
 from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import column_names
-from gaugeline.sources.tables import NULL_PARTITION, Table
+from gaugeline.sources.tables import NULL_PARTITION, Partition, Table
 
 FOREVER_MS = 2**63 - 1
 # A period for ledgers that have few rows, or that are never reopened.
@@ -63,23 +63,20 @@ class Ledger:
 
     def open_at(self, time_ms: int) -> DataFrame:
         """The standing rows that an event at this time could still affect."""
-        recent = {
-            (period,)
-            for (period,) in self.table.partitions
-            if period != NULL_PARTITION and int(period) >= time_ms // self._period_ms
-        }
-        return self.table.read(recent).where(self._open_until >= time_ms)
+        return self.table.read(self._periods_from(time_ms)).where(self._open_until >= time_ms)
 
-    def reopen(self, earliest: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The standing rows that are open at their key's time ``since_ms`` in ``earliest``."""
+    def reopen(self, earliest: DataFrame) -> DataFrame:
+        """The standing rows that are open at their key's time in :func:`earliest_per_key`."""
         if not self.table.labels or (since := earliest.agg(F.min("since_ms")).first()[0]) is None:
             return self.table.no_rows
         # Inside a struct, null keys match each other.
-        key = F.struct(*keys).alias("_key")
-        rows = lookup(
-            self.open_at(since).select("*", key), earliest.select(key, "since_ms"), ["_key"]
-        )
-        return rows.where(self._open_until >= F.col("since_ms")).drop("_key", "since_ms")
+        key = F.struct(*earliest.drop("since_ms").columns).alias("_key")
+
+        def still_open(rows: DataFrame) -> DataFrame:
+            timed = lookup(rows.select("*", key), earliest.select(key, "since_ms"), ["_key"])
+            return timed.where(self._open_until >= F.col("since_ms")).select(rows.columns)
+
+        return self.table.read(self._periods_from(since), still_open)
 
     def revise(self, before: DataFrame, after: DataFrame, label: str) -> None:
         """Withdraw the rows ``before`` and state those ``after``, writing only the difference."""
@@ -88,6 +85,13 @@ class Ledger:
             entries = self._net(entries.unionByName(self._signed(before, -1)))
         self.table.append(entries, label)
 
+    def _periods_from(self, time_ms: int) -> set[Partition]:
+        return {
+            (period,)
+            for (period,) in self.table.partitions
+            if period != NULL_PARTITION and int(period) >= time_ms // self._period_ms
+        }
+
     def _signed(self, rows: DataFrame, sign: int) -> DataFrame:
         copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
         return rows.select(*self.columns, (sign * copies).alias("copies"))

@@ -44,7 +44,7 @@ class PressureLift(Monitor):
     def absorb(self, batch: DataFrame, label: str) -> None:
         with cached(gauge_readings(batch)) as fresh:
             earliest = earliest_per_key(fresh, NODE, F.unix_millis("timestamp_rx"))
-            before = self.gauges.reopen(earliest, NODE)
+            before = self.gauges.reopen(earliest)
             after = fresh.unionByName(before)
             # The oldest of these outlets may lack partners, but equally in both, which cancels.
             self.pairs.revise(

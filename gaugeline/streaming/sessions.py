@@ -54,7 +54,7 @@ class NodeSessions(Monitor):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         with cached(self._per_slot(batch)) as fresh:
-            before = self.members.reopen(earliest_per_key(fresh, NODE, _in_ms("first_at")), NODE)
+            before = self.members.reopen(earliest_per_key(fresh, NODE, _in_ms("first_at")))
             with cached(self._joined(fresh.unionByName(self._per_slot(before)))) as after:
                 self.sessions.revise(self._sessions(before), self._sessions(after), label)
                 self.members.revise(before, after, label)
@@ -123,9 +123,8 @@ class SilenceAlerts(Monitor):
         self.tables = [self.spans.table, self.alerts.table]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(present("device_name", "timestamp_rx")).select(
-            "device_name", *_instant()
-        )
+        signs_of_life = stream.where(present("device_name", "timestamp_rx"))
+        return signs_of_life.select("device_name", *_instant())
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         latest_spans = self.spans.open_at(FOREVER_MS)
@@ -133,14 +132,11 @@ class SilenceAlerts(Monitor):
         if (now := seen.agg(F.max("last_at")).first()[0]) is None:
             return
         is_overdue = F.col("last_at") + self.max_silence < now
-        reached = self.spans.reopen(
-            earliest_per_key(batch, self._DEVICE, _in_ms("first_at")), self._DEVICE
-        )
+        reached = self.spans.reopen(earliest_per_key(batch, self._DEVICE, _in_ms("first_at")))
         before = reached.union(latest_spans.where(is_overdue & ~F.col("alerted"))).distinct()
 
-        spans = join_spans(
-            batch.union(before.select(batch.columns)), self._DEVICE, self.max_silence
-        )
+        pieces = batch.union(before.select(batch.columns))
+        spans = join_spans(pieces, self._DEVICE, self.max_silence)
         next_at = F.lead("first_at").over(Window.partitionBy(*self._DEVICE).orderBy("first_at"))
         with cached(spans.withColumns({"next_at": next_at, "alerted": is_overdue})) as after:
             self.alerts.revise(self._alerts(before), self._alerts(after), label)
@@ -187,9 +183,7 @@ class RedeliveryFilter(Monitor):
         received = F.col("timestamp_rx")
         identified = present("topic", "payload_ms", received)
         deliveries = batch.where(identified).withColumn("last_at", received)
-        before = self.bursts.reopen(
-            earliest_per_key(deliveries, self._IDENTITY, received), self._IDENTITY
-        )
+        before = self.bursts.reopen(earliest_per_key(deliveries, self._IDENTITY, received))
 
         pieces = deliveries.unionByName(before.drop("copies")).withColumns(
             {"first_at": received, "opener": F.struct(received, "message_id")}

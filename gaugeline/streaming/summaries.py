@@ -77,9 +77,8 @@ class SlidingStats(Monitor):
             .agg(*summary_of())
         )
         length, step = (f"{micros(span)} microseconds" for span in (self.length, self.step))
-        windows = steps.groupBy(
-            *SERIES, F.window("step_start", length, step)
-        ).agg(*merged_summary())
+        window = F.window("step_start", length, step)
+        windows = steps.groupBy(*SERIES, window).agg(*merged_summary())
         ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         self.windows.append(windows.withColumns(ends), label)
 
@@ -92,8 +91,8 @@ class SlidingStats(Monitor):
 class TimelyWindows(Monitor):
     """Means per window of device time, with late and future readings diverted to a side table.
 
-    A reading is judged by its own two times. A watermark would judge it by other readings, and one
-    clock that is years ahead would then make the whole fleet late.
+    Only a reading's own two times decide. A watermark would compare it with other readings, and
+    one clock that is years ahead would then make the whole fleet late.
     """
 
     def __init__(

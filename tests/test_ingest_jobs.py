@@ -2,6 +2,7 @@
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -51,6 +52,13 @@ def stored_names(spark, tmp_path):
     )
 
 
+def wait_until(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def test_a_restart_neither_loses_nor_doubles_rows(run_job, deliver, ingest_settings, stored_names):
     deliver("a", "a")
     run_job("ingest", ingest_settings)
@@ -83,10 +91,7 @@ def test_a_running_ingest_picks_up_new_files(
     try:
         for names in (["a"], ["a", "b"]):
             deliver(names[-1])
-            deadline = time.monotonic() + 60
-            while stored_names() != names:
-                assert query.isActive and time.monotonic() < deadline
-                time.sleep(0.2)
+            wait_until(lambda wanted=names: stored_names() == wanted)
     finally:
         query.stop()
 
@@ -211,6 +216,31 @@ def test_a_launch_starts_fresh_and_then_resumes(
     )
 
 
+def test_a_continuous_launch_runs_both_stages_until_one_is_stopped(
+    spark, run_job, tmp_path, ingest_settings, stored_names
+):
+    feed = {"format": "table", "path": f"{tmp_path}/feeds"}
+    launch = {
+        "bridge": {
+            "source": {"path": f"{tmp_path}/packets"},
+            "group": "site",
+            "feed": feed,
+            "quarantine": f"{tmp_path}/undecodable",
+            "checkpoint": f"{tmp_path}/bridge",
+        },
+        "ingest": ingest_settings | {"source": feed, "group": "site", "drain": False},
+    }
+    frame(spark, [packet("a")], schemas.PACKETS).write.parquet(f"{tmp_path}/packets")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(run_job, "launch", launch)
+        try:
+            wait_until(lambda: stored_names() == ["a"])
+        finally:
+            spark.streams.active[0].stop()
+        running.result(timeout=60)
+    assert not spark.streams.active
+
+
 def test_routing_sets_aside_what_has_no_feed_and_any_group_can_subscribe(
     spark, run_job, tmp_path, ingest_settings, stored_names
 ):

@@ -1,4 +1,4 @@
-"""Models without one right answer: judged on held-out data, or on machines with a known truth."""
+"""Models without one right answer: measured on held-out data, or on machines with a known truth."""
 
 import math
 import random

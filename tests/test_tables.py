@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.sources import folders
-from gaugeline.sources.tables import Table
+from gaugeline.sources.tables import ConcurrentWriteError, Table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
 
@@ -56,6 +56,14 @@ def test_a_failed_write_leaves_no_trace(open_table, rows):
     assert_same_rows(open_table().read(), [(2, 6)])
 
 
+def test_a_writer_that_was_overtaken_fails_and_hides_nothing(open_table, rows):
+    overtaken = open_table()
+    open_table().append(rows((1, 5)))
+    with pytest.raises(ConcurrentWriteError):
+        overtaken.overwrite(rows((2, 6)))
+    assert_same_rows(open_table().read(), [(1, 5)])
+
+
 def test_overwriting_partitions_keeps_the_others(open_table, rows):
     open_table().append(rows((1, 1), (2, 2), (3, 3), (None, 4)))
     open_table().overwrite_partitions(rows((1, 10)), also=[("2",)])
