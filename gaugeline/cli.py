@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
             name,
             help=description.splitlines()[0],
             description=description,
-            epilog="\n\n".join(inspect.getdoc(kind) for kind in settings_class.__mro__[:-1]),
+            epilog=settings_class.describe(),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         job.add_argument("settings", help="the job's JSON configuration file")

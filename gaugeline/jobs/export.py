@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeline.jobs.fetch import FetchSettings, fetch_grain, run_fetch
 from gaugeline.jobs.ingest import IngestSettings, run_ingest
-from gaugeline.jobs.rollup import GrainSettings, RollupSettings, run_rollup
+from gaugeline.jobs.rollup import GrainSettings, RollupSettings, rebuild_rollups
 from gaugeline.sources.inputs import Source
 
 
@@ -45,6 +45,6 @@ def run_export(spark: SparkSession, settings: ExportSettings) -> DataFrame:
     )
     fetch = FetchSettings(rollups=rollups, exports=f"{folder}/exports", verbose=settings.verbose)
     run_ingest(spark, ingest)
-    run_rollup(spark, rollup)
+    rebuild_rollups(spark, rollup)
     run_fetch(spark, fetch, settings.grain)
     return fetch_grain(spark, fetch, settings.grain)

@@ -24,6 +24,8 @@ _FIT = ("offset_ms", "drift_ms_per_day", "mean_loss")
 # A fit is finished once a step improves its loss by less than this share.
 _TASK_TOLERANCE = 1e-12
 _PASS_TOLERANCE = 1e-7
+# The multiples of a step that one pass over a large node tries at once.
+_STRIDES = (0, 1, 2, *(4**power for power in range(1, 10)))
 
 
 def clock_drift(
@@ -111,13 +113,10 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
         earlier_line, line, least = line, moved, lower
 
 
-def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
-    """Reweighted least squares with one aggregation per step, until no node's loss still falls."""
+def _refine(samples: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same method on the cluster: one aggregation finds a step, and one how far to take it."""
     node = list(NODE)
-    samples = materialize(samples)
-    offset, drift, loss = map(F.col, _FIT)
-    residual = F.col("y") - offset - drift * F.col("x")
-    capped = F.least(F.abs(residual), F.lit(HUBER_MS))
+    residual = F.col("y") - F.col("offset_ms") - F.col("drift_ms_per_day") * F.col("x")
     weight = HUBER_MS / F.greatest(F.abs(residual), F.lit(HUBER_MS))
     # Days are counted from the node's middle here, so that their variance does not cancel out.
     x = F.col("x") - F.col("middle")
@@ -125,22 +124,32 @@ def _refine(samples: DataFrame, fits: DataFrame) -> DataFrame:
         F.sum(weight * term) / F.sum(weight) for term in (x, x * x, residual, x * residual)
     )
     slope = F.zeroifnull(F.try_divide(mean_xr - mean_x * mean_r, mean_xx - mean_x * mean_x))
+    shift = mean_r - slope * (mean_x + F.col("middle"))
+
+    def trial(stride: int) -> Column:
+        offset = F.col("offset_ms") + stride * F.col("shift")
+        drift = F.col("drift_ms_per_day") + stride * F.col("slope")
+        error = F.abs(F.col("y") - offset - drift * F.col("x"))
+        capped = F.least(error, F.lit(HUBER_MS))
+        loss = F.avg(capped * (error - capped / 2))
+        return F.struct(
+            loss.alias("mean_loss"), offset.alias("offset_ms"), drift.alias("drift_ms_per_day")
+        )
 
-    middles = samples.groupBy(node).agg(F.avg("x").alias("middle"))
-    lines = materialize(fits.join(middles, node).withColumn("mean_loss", F.lit(float("inf"))))
+    trials = F.array(*map(trial, _STRIDES))
+    lines = materialize(lines.join(samples.groupBy(node).agg(F.avg("x").alias("middle")), node))
     while True:
         steps = materialize(
             lookup(samples, lines, node)
-            .groupBy(lines.columns)
-            .agg(
-                F.avg(capped * (F.abs(residual) - capped / 2)).alias("new_loss"),
-                (mean_r - slope * (mean_x + F.col("middle"))).alias("offset_step"),
-                slope.alias("drift_step"),
-            )
+            .groupBy(*node, "middle", "offset_ms", "drift_ms_per_day")
+            .agg(shift.alias("shift"), slope.alias("slope"))
+        )
+        lines = materialize(
+            lookup(samples, steps, node)
+            .groupBy(steps.columns)
+            .agg(trials[0]["mean_loss"].alias("old_loss"), F.array_min(trials).alias("best"))
+            .select(*node, "middle", "old_loss", "best.*")
         )
-        new_loss = F.col("new_loss")
-        still_falls = loss - new_loss > _PASS_TOLERANCE * F.greatest(new_loss, F.lit(1.0))
-        if steps.where(still_falls).isEmpty():
-            return steps.withColumn("mean_loss", new_loss).select(fits.columns)
-        moved = (offset + F.col("offset_step"), drift + F.col("drift_step"), new_loss)
-        lines = steps.withColumns(dict(zip(_FIT, moved))).select(lines.columns)
+        gain = (F.col("old_loss") - F.col("mean_loss")) / F.greatest("mean_loss", F.lit(1.0))
+        if lines.where(gain > _PASS_TOLERANCE).isEmpty():
+            return lines.select(*node, *_FIT)

@@ -32,7 +32,7 @@ def hourly_symptoms(positions: DataFrame, min_readings: int = 5) -> DataFrame:
         F.avg((F.abs(position) > 1).cast("int")),
         F.stddev_pop(position),
         F.abs(F.zeroifnull(correlation(position, elapsed))),
-        1 - F.count_distinct("measure") / F.count("*"),
+        1 - F.approx_count_distinct("measure", 0.07) / F.count("*"),
     )
     hours = (
         positions.withColumn("hour_start", bucket_start("timestamp_rx", "hour"))

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators. They open no tables and compose with ``transform``."""
+"""DataFrame-to-DataFrame operators, which compose with ``transform``.
+
+Most are lazy. Those that iterate, or use a costly result several times, run jobs when they are
+called and keep that result under ``spark.checkpoint.dir``.
+"""

@@ -10,7 +10,7 @@ from gaugeline.functions.topics import segment
 from gaugeline.schemas import READING_COLUMNS
 
 # What identifies a sample, however often it is delivered.
-SAMPLE_IDENTITY = ("device_name", "timestamp")
+SAMPLE_IDENTITY = ("timestamp", "device_name")
 
 
 def is_complete() -> Column:

@@ -56,22 +56,13 @@ class Sequences:
         """Slices of about equal size, for orders in which no range has a natural size limit.
 
         The borders are drawn from a sample whose size depends only on the number of shuffle
-        partitions. They decide how the work is shared, never what the result is.
+        partitions. They decide how the work is shared, never what the result is. The order
+        columns must be whole numbers.
         """
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         depth = (min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES) - 1).bit_length()
         position = F.struct(F.xxhash64(*keys).alias("_key"), *order)
-        sample = (
-            rows.select(position.alias("position"))
-            .orderBy(F.xxhash64("position"))
-            .limit(2**depth * _SAMPLES_PER_SLICE)
-            .agg(F.sort_array(F.collect_list("position")).alias("positions"))
-        )
-        evenly_spaced = F.filter(
-            "positions", lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0)
-        )
-        as_text = sample.select(F.to_json(evenly_spaced)).first()[0]
-        borders = F.from_json(F.lit(as_text), sample.schema["positions"].dataType)
+        borders = _sampled_borders(rows.select(F.inline(F.array(position))), 2**depth)
         # A binary search for the number of borders at or before the row.
         rows = rows.withColumn("_position", computed_once(position)).withColumn(_SLICE, F.lit(0))
         for level in reversed(range(depth)):
@@ -99,8 +90,10 @@ class Sequences:
             runs_out = F.lead(self.order[0], end).over(self._in_slice).isNull()
             return (F.row_number().over(self._in_slice) <= start) | runs_out
 
+        # Rows whose neighbours are cut off are done over the whole key, with the rows they need.
+        reach = before + after
         marked = self.rows.withColumns(
-            {"_cut_off": near_edge(before, after), "_needed": near_edge(*[before + after] * 2)}
+            {"_cut_off": near_edge(before, after), "_needed": near_edge(reach, reach)}
         )
         whole = Window.partitionBy(*self.keys).orderBy(*self.order)
         inner = marked.withColumns(dict(columns(self._in_slice))).where(~F.col("_cut_off"))
@@ -174,7 +167,7 @@ class Sequences:
         """
         folds = {"started_at": F.min, "ended_at": F.max, "point_count": F.sum, **folds}
         keep = F.lit(True) if keep is None else keep
-        window = Window.partitionBy(*self.keys, _SLICE).orderBy("started_at")
+        window = Window.partitionBy(_SLICE, *self.keys).orderBy("started_at")
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
         def join_up(pieces: DataFrame, may_go_on: Column) -> DataFrame:
@@ -212,7 +205,24 @@ class Sequences:
 
     @property
     def _in_slice(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
+
+
+def _sampled_borders(positions: DataFrame, slices: int) -> Column:
+    """A constant, sorted array of rows that cut the positions into so many similar shares.
+
+    Positions are dealt into lots by a hash, and each lot gives one. Unlike a sort with a limit,
+    that does not send something from every input partition to a single task.
+    """
+    draw = F.xxhash64(*positions.columns)
+    sample = (
+        positions.groupBy(F.pmod(draw, slices * _SAMPLES_PER_SLICE))
+        .agg(*(F.min_by(name, draw).alias(name) for name in positions.columns))
+        .agg(F.sort_array(F.collect_list(F.struct(*positions.columns))).alias("drawn"))
+    )
+    spaced = F.filter("drawn", lambda _, index: (index > 0) & (index % _SAMPLES_PER_SLICE == 0))
+    as_text = sample.select(F.to_json(spaced)).first()[0]
+    return F.from_json(F.lit(as_text), sample.schema["drawn"].dataType)
 
 
 def join_as_of(
@@ -232,7 +242,7 @@ def join_as_of(
         rows.select(*instant)
         .where(present(*instant))
         .unionByName(changes.select(*instant, value), allowMissingColumns=True)
-        .groupBy(*instant)
+        .groupBy(time, *keys)
         .agg(F.max(value).alias("_change"))
     )
     answers = Sequences.by_time(timeline, keys, time).with_running(latest={value: F.col("_change")})
@@ -251,9 +261,8 @@ def join_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, **folds: Fol
     folds = {"first_at": F.min, "last_at": F.max, **folds}
     aggregates = [fold(name).alias(name) for name, fold in folds.items()]
     slots = spans.groupBy(*keys, span_slot(max_gap)).agg(*aggregates)
-    return with_span_start(slots, keys, max_gap).groupBy(*keys, "span_start").agg(*aggregates).drop(
-        "span_start"
-    )
+    joined = with_span_start(slots, keys, max_gap).groupBy(*keys, "span_start").agg(*aggregates)
+    return joined.drop("span_start")
 
 
 def span_slot(max_gap: int) -> Column:

@@ -78,9 +78,8 @@ def compress_trend(points: DataFrame, *, chunk_points: int = CHUNK_POINTS) -> Da
     not depend on each other, at the price of two points in every ``chunk_points``.
     """
     points = materialize(points)
-    kept = _walk(
-        points, _describe(points), _swinging_door, ["deviation"], chunk_points, carry=False
-    )
+    series = _describe(points)
+    kept = _walk(points, series, _swinging_door, ["deviation"], chunk_points, carry=False)
     return kept.withColumnRenamed("score", "allowed_error")
 
 
@@ -208,7 +207,8 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
     All chunks are walked at once from a blank state, and each hands its closing state to the next.
     Chunks whose opening state changed are walked again, until none does. The first chunk is right
     from the start and every pass settles at least one more, so the outcome is exact. The rules
-    forget their past quickly on real signals, which then need two passes however long they are.
+    forget their past quickly on a signal that moves or pauses, which then needs two passes however
+    long it is. A stretch that does neither takes one pass for each of its chunks.
     """
 
     def closing_state(chunk: pa.Table) -> pa.Table:

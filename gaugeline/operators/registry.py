@@ -132,7 +132,7 @@ def attribute_history(readings: DataFrame) -> DataFrame:
     device = ["device_name"]
     sightings = (
         readings.where(present("timestamp_rx", *DEVICE_VARIANT))
-        .groupBy(*device, "timestamp_rx")
+        .groupBy("timestamp_rx", *device)
         .agg(F.max(F.struct(*ATTRIBUTES)).alias("attributes"))
     )
     runs = materialize(Sequences.by_time(sightings, device, "timestamp_rx").runs("attributes"))

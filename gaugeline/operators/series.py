@@ -37,8 +37,9 @@ def series_points(readings: DataFrame) -> DataFrame:
 
 def winning_readings(readings: DataFrame, *carried: str) -> DataFrame:
     """The ``timestamp``, ``measure`` and carried columns of the reading that makes each point."""
+    # This aggregate sorts, which is fastest with the most telling key first.
     return (
-        readings.groupBy(*SERIES, "timestamp_rx")
+        readings.groupBy("timestamp_rx", *SERIES)
         .agg(F.max(F.struct("timestamp", "measure", *carried)).alias("winner"))
         .select(*SERIES, "timestamp_rx", "winner.*")
     )
@@ -86,7 +87,7 @@ def chart_points(points: DataFrame, width: timedelta = HOUR) -> DataFrame:
         "is_lowest": F.min_by(point, F.struct(measure, time)),
         "is_highest": F.min_by(point, F.struct(-measure, time)),
     }
-    chosen = points.groupBy(*SERIES, slot_number(time, width)).agg(
+    chosen = points.groupBy(slot_number(time, width), *SERIES).agg(
         *(holder.alias(role) for role, holder in roles.items())
     )
     return chosen.select("*", F.inline(F.array_distinct(F.array(*roles)))).select(
@@ -163,7 +164,7 @@ def smooth(points: DataFrame, half_life: timedelta = timedelta(minutes=10)) -> D
         return (1 - F.zeroifnull(fade(previous, time))) * measure / fade(F.col("slice"), time)
 
     time = F.col("timestamp_rx")
-    in_slice = Window.partitionBy(*SERIES, "slice").orderBy(time)
+    in_slice = Window.partitionBy("slice", *SERIES).orderBy(time)
     previous = F.lag(time).over(in_slice)
     terms = points.withColumn("slice", slot_start(time, width)).withColumn(
         "term", F.when(previous.isNull(), 0.0).otherwise(term(previous, time, F.col("measure")))

@@ -25,7 +25,8 @@ def delivery_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATENCY_SQL = f"""{sql.WITH_READINGS}, node_days AS (
     SELECT {sql.NODE_COLUMNS}, timestamp_rx::DATE AS receive_date, count(*) AS reading_count,
-        list_sort(list(epoch_ms(timestamp_rx) - epoch_ms(timestamp))) AS latencies
+        list_sort(list(epoch_ms(date_trunc('millisecond', timestamp_rx))
+            - epoch_ms(date_trunc('millisecond', timestamp)))) AS latencies
     FROM every_reading
     WHERE timestamp IS NOT NULL AND timestamp_rx IS NOT NULL
         AND group_id IS NOT NULL AND edge_node IS NOT NULL

@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Recording the call site of every column is a large part of a short micro-batch's time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lookups by device leave hot keys to adaptive execution, even where that adds a shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -1,5 +1,6 @@
 """Typed job settings, read from one JSON file per job."""
 
+import inspect
 import json
 from dataclasses import MISSING, dataclass, field, fields, is_dataclass
 from datetime import UTC, datetime
@@ -37,6 +38,13 @@ class JobSettings:
         """
         return _read(cls, Path(path))
 
+    @classmethod
+    def describe(cls) -> str:
+        """The documentation of these settings, of those they extend and of those nested in them."""
+        nested = [option for hint in get_type_hints(cls).values() for option in _options(hint)]
+        kinds = dict.fromkeys(filter(is_dataclass, [*cls.__mro__, *nested]))
+        return "\n\n".join(map(inspect.getdoc, kinds))
+
     def previewed(self, rows: DataFrame) -> DataFrame:
         """The rows, after printing the first few in full if the job is verbose."""
         if self.verbose:
@@ -68,8 +76,12 @@ def _build(kind: type, entries: Any, file: Path) -> Any:
     return kind(**{name: _check(name, hints[name], value, file) for name, value in entries.items()})
 
 
+def _options(hint: Any) -> tuple[Any, ...]:
+    return get_args(hint) if isinstance(hint, UnionType) else (hint,)
+
+
 def _check(name: str, hint: Any, value: Any, file: Path) -> Any:
-    for option in get_args(hint) if isinstance(hint, UnionType) else (hint,):
+    for option in _options(hint):
         if is_dataclass(option) and isinstance(value, str):
             return _read(option, file.parent / value)
         if is_dataclass(option) and value is not None:

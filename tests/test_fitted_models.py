@@ -136,6 +136,13 @@ def test_a_node_too_large_for_one_task_is_fitted_just_as_well(spark):
     assert max(fit["drift_ms_per_day"] for fit in fits) == pytest.approx(48, abs=0.5)
 
 
+def test_a_large_node_follows_a_bare_majority_of_repeated_readings(spark):
+    distinct = [reading(at(hours=step)) for step in range(499)]
+    repeated = [reading(at(hours=step), timestamp=at(hours=step, minutes=30)) for step in (0, 498)]
+    rows = distinct + repeated * 251
+    assert_best_lines(records(clock_drift.clock_drift(frame(spark, rows), max_task_rows=100)), rows)
+
+
 def hourly_means(rows, key):
     return {
         hour: {name: mean_measure(members) for name, members in grouped(in_hour, key).items()}

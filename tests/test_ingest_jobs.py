@@ -8,6 +8,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline import schemas
 from gaugeline.jobs.ingest import IngestSettings, start_ingest
@@ -278,3 +279,12 @@ def test_kafka_records_become_envelopes_packets_or_json_rows(spark):
     assert_same_rows(from_kafka(records, schemas.ENVELOPES), [('{"measure": 2}',)])
     assert_same_rows(from_kafka(records, schemas.PACKETS), [(TOPIC, b'{"measure": 2}', START)])
     assert_same_rows(from_kafka(records, "measure FLOAT, unit STRING"), [(2.0, None)])
+
+
+def test_a_kafka_subscription_is_to_the_topic_of_the_group(spark):
+    broker = Source(format="kafka", path="feeds.", options={"startingOffsets": "latest"})
+    records = frame(spark, [(envelope().encode(),)], "value BINARY")
+    with mock.patch.object(DataStreamReader, "load", return_value=records) as load:
+        assert_same_rows(broker.subscribe(spark, "site"), [(envelope(),)])
+    options = load.call_args.kwargs
+    assert (options["subscribe"], options["startingOffsets"]) == ("feeds.site", "latest")

@@ -4,7 +4,9 @@ import statistics
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import deviation
 from gaugeline.operators import recurrences, series
 from gaugeline.plans.series import load_points, load_ranges
 from tests.support import brute_force
@@ -95,6 +97,15 @@ def test_level_shifts(spark, awkward_dir, all_series, chunk_points):
     )
 
 
+def test_a_constant_series_has_no_deviation_however_its_rows_are_split(spark):
+    rows = spark.range(0, 3001, 1, 7).select(
+        (F.col("id") % 97).alias("series"), (F.col("id") % 97 / 7).alias("level")
+    )
+    assert rows.groupBy("series").agg(
+        deviation("level").alias("spread")
+    ).where("spread > 0").isEmpty()
+
+
 def line_holds(points, first, last, error):
     (start, base), (end, top) = points[first], points[last]
     return all(
