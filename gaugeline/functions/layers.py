@@ -28,12 +28,11 @@ STRING_DATATYPE = 12
 
 _METRIC = "name STRING, timestamp STRING, value STRING"
 _VALUE = "device_type STRING, description STRING, measure FLOAT, unit STRING"
-_FAULT = "_fault"
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is a readable JSON object; never null."""
-    return _is_closed(text) & _parse(text)[_FAULT].isNull()
+    return _read_strictly(text, "STRUCT<unused STRING>").isNotNull()
 
 
 def read_object(text: Column, fields: str) -> Column:
@@ -42,17 +41,15 @@ def read_object(text: Column, fields: str) -> Column:
     Spark reports a mistyped field and broken syntax alike, and may return some fields in both
     cases. Only the few texts with such a fault are read again to tell the two apart.
     """
-    return let(
-        _parse(text, fields),
-        lambda parsed: F.when(
-            _is_flawless(text, parsed) | is_object(text), parsed.dropFields(_FAULT)
-        ),
+    return F.coalesce(
+        _read_strictly(text, f"STRUCT<{fields}>"),
+        F.when(is_object(text), F.from_json(text, fields)),
     )
 
 
 def read_fields(text: Column) -> Column:
     """All fields of a JSON object as a map from name to text, or null if it is unreadable."""
-    return F.when(_is_closed(text), F.from_json(text, "MAP<STRING, STRING>"))
+    return _read_strictly(text, "MAP<STRING, STRING>")
 
 
 def read_envelope(text: ColumnOrName) -> Column:
@@ -73,13 +70,8 @@ def read_payload(text: Column) -> Column:
         F.transform(metric_texts(text), lambda item: read_object(item, _METRIC)).alias("metrics"),
     )
     # Nearly all payloads hold a plain list of metrics, and then one pass reads both layers.
-    fields = let(
-        _parse(text, f"timestamp_rx BIGINT, metrics ARRAY<STRUCT<{_METRIC}>>"),
-        lambda parsed: F.when(_is_flawless(text, parsed), parsed.dropFields(_FAULT)).when(
-            is_object(text), irregular
-        ),
-    )
-    return let(fields, _typed_payload)
+    regular = _read_strictly(text, f"STRUCT<timestamp_rx BIGINT, metrics ARRAY<STRUCT<{_METRIC}>>>")
+    return let(F.coalesce(regular, F.when(is_object(text), irregular)), _typed_payload)
 
 
 def metric_texts(payload_text: Column) -> Column:
@@ -131,18 +123,23 @@ def write_envelope(topic: ColumnOrName, payload: ColumnOrName) -> Column:
     return F.to_json(F.struct(F.array(topic, payload_text).alias("data")))
 
 
-def _parse(text: Column, *fields: str) -> Column:
-    schema = ", ".join([*fields, f"{_FAULT} STRING"])
-    return F.from_json(text, schema, {"columnNameOfCorruptRecord": _FAULT})
+def _read_strictly(text: Column, kind: str) -> Column:
+    """The text as exactly one JSON value of a DDL type, or null if there is any fault.
 
+    Spark ignores whatever follows the first value. So the text is read as the only element of a
+    list, and a marker after that list shows that the reader got to the very end.
+    """
+    framed = F.from_json(
+        F.concat(F.lit('{"items": ['), text, F.lit('], "ended": true}')),
+        f"items ARRAY<{kind}>, ended BOOLEAN, fault STRING",
+        {"columnNameOfCorruptRecord": "fault"},
+    )
 
-def _is_closed(text: Column) -> Column:
-    """Spark reports no fault for blank text, nor for junk after the closing brace."""
-    return text.isNotNull() & (text.endswith("}") | text.rlike(r"\}\s*\z"))
-
+    def only_item(frame: Column) -> Column:
+        flawless = frame["ended"] & frame["fault"].isNull() & (F.array_size(frame["items"]) == 1)
+        return F.when(flawless, F.get(frame["items"], 0))
 
-def _is_flawless(text: Column, parsed: Column) -> Column:
-    return parsed[_FAULT].isNull() & _is_closed(text)
+    return let(framed, only_item)
 
 
 def _typed_payload(payload: Column) -> Column:

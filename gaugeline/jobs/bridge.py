@@ -48,7 +48,7 @@ def start_bridge(spark: SparkSession, settings: BridgeSettings) -> StreamingQuer
             return
         with cached(with_decoded_payload(packets)) as decoded:
             quarantine.append(decoded.where(F.col("status") != "ok"), label)
-            forward(wrap_messages(as_messages(decoded)), label)
+            forward(settings.previewed(wrap_messages(as_messages(decoded))), label)
 
     packets = of_group(settings.source.stream(spark, schemas.PACKETS), settings.group)
     return start_stream(packets, settings, absorb, compacting=[quarantine])
@@ -81,7 +81,8 @@ def run_route(spark: SparkSession, settings: RouteSettings) -> None:
     messages = settings.source.read(spark, schemas.MESSAGES)
     quarantine = Table(spark, settings.quarantine, f"{schemas.MESSAGES}, reason STRING")
     quarantine.append(unroutable_messages(messages), settings.load)
-    _feed_writer(spark, settings.feed)(wrap_messages(spread(messages)), settings.load)
+    forward = _feed_writer(spark, settings.feed)
+    forward(settings.previewed(wrap_messages(spread(messages))), settings.load)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,6 +1,9 @@
 """Running one of the continuous monitors."""
 
-from dataclasses import dataclass
+import inspect
+from dataclasses import dataclass, field
+from datetime import timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,11 +39,14 @@ class MonitorSettings(StreamSettings):
         monitor: One of the names in :data:`MONITORS`.
         folder: Where the monitor keeps its tables.
         devices: The registry, which ``range_alarms`` takes the normal ranges from.
+        options: Further arguments of the monitor's class, with durations in seconds. Examples are
+            ``{"max_silence": 600}`` and ``{"grains": ["hour", "day"]}``.
     """
 
     monitor: str
     folder: str
     devices: Source | None = None
+    options: dict[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         super().__post_init__()
@@ -48,6 +54,20 @@ class MonitorSettings(StreamSettings):
             raise SettingsError(f"unknown monitor {self.monitor!r}; choose from {list(MONITORS)}")
         if MONITORS[self.monitor] is RangeAlarms and self.devices is None:
             raise SettingsError("range alarms need the devices")
+        self.arguments()
+
+    def arguments(self) -> dict[str, Any]:
+        """The options, as the monitor's class takes them."""
+        parameters = inspect.signature(MONITORS[self.monitor]).parameters.values()
+        defaults = {
+            each.name: each.default for each in parameters if each.default is not each.empty
+        }
+        if unknown := self.options.keys() - defaults.keys():
+            raise SettingsError(f"unknown options {sorted(unknown)}; choose from {list(defaults)}")
+        return {
+            name: timedelta(seconds=value) if isinstance(defaults[name], timedelta) else value
+            for name, value in self.options.items()
+        }
 
 
 def open_monitor(spark: SparkSession, settings: MonitorSettings) -> Monitor:
@@ -55,8 +75,8 @@ def open_monitor(spark: SparkSession, settings: MonitorSettings) -> Monitor:
     kind = MONITORS[settings.monitor]
     if kind is RangeAlarms:
         ranges = normal_ranges(settings.devices.read(spark, schemas.DEVICES))
-        return RangeAlarms(spark, settings.folder, ranges)
-    return kind(spark, settings.folder)
+        return RangeAlarms(spark, settings.folder, ranges, **settings.arguments())
+    return kind(spark, settings.folder, **settings.arguments())
 
 
 def run_monitor(spark: SparkSession, settings: MonitorSettings) -> DataFrame:

@@ -13,6 +13,7 @@ checkpoint, a table needs a file system that renames folders atomically.
 
 import re
 import uuid
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple, Self
@@ -224,12 +225,11 @@ class Table:
 
     def _live_commits(self) -> list[_Commit]:
         """The commits that are not hidden as a whole, newest first."""
-        live = []
-        for commit in reversed(self._commits):
-            if not live or commit.number < live[-1].first:
-                live.append(commit)
-            if commit.kind == "whole":
-                break
+        live, remaining = [], len(self._commits)
+        while remaining:
+            commit = self._commits[remaining - 1]
+            live.append(commit)
+            remaining = 0 if commit.kind == "whole" else bisect_left(self._commits, (commit.first,))
         return live
 
     def _live_folders(self) -> dict[Partition, list[str]]:

@@ -66,6 +66,21 @@ def test_result_equals_the_batch_result(spark, awkward_dir, tmp_path, name):
     assert_matches_sql(run_monitor(spark, settings), statement, awkward_dir)
 
 
+def test_a_monitor_takes_its_limits_from_the_settings(spark, run_job, tmp_path):
+    frame(spark, [reading(START), reading(at(seconds=91))]).write.parquet(f"{tmp_path}/inbox")
+    settings = {
+        "monitor": "silence_alerts",
+        "source": {"path": f"{tmp_path}/inbox"},
+        "folder": f"{tmp_path}/tables",
+        "checkpoint": f"{tmp_path}/checkpoint",
+        "drain": True,
+    }
+    with pytest.raises(ValueError, match="max_silence"):
+        run_job("monitor", settings | {"options": {"patience": 2}})
+    alerts = run_job("monitor", settings | {"options": {"max_silence": 90}})
+    assert_same_rows(alerts, [("probe", START, at(seconds=90), at(seconds=91))])
+
+
 def follow(spark, monitor, steps, *columns):
     """Feed the monitor each step's rows, and check some columns of its result after each."""
     for number, (rows, expected) in enumerate(steps):
