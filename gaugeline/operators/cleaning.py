@@ -7,7 +7,9 @@ from gaugeline.functions.columns import present
 from gaugeline.functions.measures import is_finite, nan_as_null
 from gaugeline.functions.times import utc_date
 from gaugeline.functions.topics import segment
+from gaugeline.operators.partitioning import lookup
 from gaugeline.schemas import READING_COLUMNS
+from gaugeline.sources.folders import materialize
 
 # What identifies a sample, however often it is delivered.
 SAMPLE_IDENTITY = ("timestamp", "device_name")
@@ -88,12 +90,14 @@ def unseen_samples(replayed: DataFrame, stored: DataFrame) -> DataFrame:
     """
     precedence = ("timestamp_rx", "envelope_id", "metric_index")
     rest = [name for name in READING_COLUMNS if name not in (*SAMPLE_IDENTITY, *precedence)]
-    known = stored.select(*SAMPLE_IDENTITY).distinct()
-    return (
+    candidates = materialize(
         complete_readings(replayed)
         .groupBy(*SAMPLE_IDENTITY)
         .agg(F.min(F.struct(*precedence, *rest)).alias("first"))
-        .join(known, list(SAMPLE_IDENTITY), "left_anti")
         .select(*SAMPLE_IDENTITY, "first.*")
-        .select(*READING_COLUMNS, "envelope_id")
     )
+    # The table dwarfs most replays. Asked this way, it is only scanned and not shuffled.
+    stored_samples, wanted = (side.select(*SAMPLE_IDENTITY) for side in (stored, candidates))
+    known = lookup(stored_samples, wanted, SAMPLE_IDENTITY, "left_semi").distinct()
+    unseen = candidates.join(known, list(SAMPLE_IDENTITY), "left_anti")
+    return unseen.select(*READING_COLUMNS, "envelope_id")

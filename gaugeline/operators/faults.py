@@ -6,7 +6,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import present
+from gaugeline.functions.columns import any_of, present
 from gaugeline.functions.measures import merged_summary, summary_mean, summary_of
 from gaugeline.functions.times import DAY, HOUR, MINUTE, micros
 from gaugeline.operators.cleaning import finite_readings
@@ -15,7 +15,8 @@ from gaugeline.operators.partitioning import lookup
 
 # Nested bucket widths in microseconds, from single instants up to about 46,000 years.
 _WIDTHS = (1, micros(MINUTE), micros(HOUR), *(micros(DAY) * 64**power for power in (0, 1, 4)))
-_END_OF_TIME = _WIDTHS[-1] - 1
+# An open period must stop short of filling the widest bucket, which has no summary of its own.
+_END_OF_TIME = _WIDTHS[-1] - micros(MINUTE)
 
 
 def usable_reports(reports: DataFrame) -> DataFrame:
@@ -53,6 +54,9 @@ def summarize_periods(readings: DataFrame, periods: DataFrame) -> DataFrame:
         return (start >= F.col("since")) & (end <= F.col("until"))
 
     levels = list(pairwise(_WIDTHS))
+    splits_a_minute = any_of(F.col(end) % micros(MINUTE) != 0 for end in ("since", "until"))
+    if periods.where(splits_a_minute).isEmpty():
+        levels = levels[1:]
     time = F.unix_micros("timestamp_rx")
     nested = [
         F.struct(place(time, *level).alias("place"), floor(time, level[0]).alias("start"))

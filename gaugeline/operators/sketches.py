@@ -77,13 +77,16 @@ def sample_per_device(readings: DataFrame, size: int = 50, seed: int = 0) -> Dat
     distinct = complete_readings(readings).groupBy(*READING_COLUMNS).count()
     population = distinct.groupBy("device_name").agg(F.sum("count").alias("population"))
 
-    def draw_next(waits: Column, drawn: Column) -> Column:
+    def further_wait(drawn: Column) -> Column:
         bits = F.shiftrightunsigned(F.xxhash64(*READING_COLUMNS, drawn, F.lit(seed)), 11)
-        wait = -F.log((bits + 1) / 2.0**53) / (F.col("count") - drawn)
-        return F.array_append(waits, F.zeroifnull(F.try_element_at(waits, F.lit(-1))) + wait)
+        return -F.log((bits + 1) / 2.0**53) / (F.col("count") - drawn)
+
+    def draw_next(waits: Column, drawn: Column) -> Column:
+        return F.array_append(waits, F.element_at(waits, -1) + further_wait(drawn))
 
-    draws = F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)
-    waits = F.aggregate(draws, F.array().cast("array<double>"), draw_next)
+    wanted = F.least("count", F.lit(size)).cast("int")
+    later_draws = F.when(wanted > 1, F.sequence(F.lit(1), wanted - 1)).otherwise(F.array())
+    waits = F.aggregate(later_draws, F.array(further_wait(F.lit(0))), draw_next)
     # Spark keeps only the best few of each task before it shuffles for such a ranking.
     place = F.row_number().over(Window.partitionBy("device_name").orderBy("wait"))
     return (

@@ -26,7 +26,7 @@ from gaugeline.operators.envelopes import decode_envelopes
 from gaugeline.operators.partitioning import spread
 from gaugeline.operators.rollups import STATISTICS, Grains, summarize, with_mean
 from gaugeline.schemas import READING_COLUMNS, ROLLUP_COLUMNS, SERIES, column_names
-from gaugeline.sources.layouts import readings_table, rollups_table
+from gaugeline.sources.layouts import rollups_table
 from gaugeline.sources.tables import Table
 from gaugeline.streaming.monitor import Monitor
 
@@ -108,7 +108,7 @@ class TimelyWindows(Monitor):
             F.when(delay > allowed, "late").when(delay < -allowed, "ahead").otherwise("on_time")
         )
         self.windows = _window_table(spark, f"{folder}/windows", "status STRING")
-        self.diverted = readings_table(spark, f"{folder}/diverted")
+        self.diverted = Table(spark, f"{folder}/diverted", schemas.READINGS)
         self.tables = [self.windows, self.diverted]
 
     def prepare(self, stream: DataFrame) -> DataFrame:

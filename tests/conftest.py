@@ -68,3 +68,15 @@ def run_job(spark, tmp_path):
         return job(spark, settings_class.from_file(file), *arguments)
 
     return run
+
+
+@pytest.fixture
+def dataset(tmp_path):
+    """Writes DataFrames as the tables of a dataset, and gives its folder."""
+
+    def write(**tables):
+        for name, rows in tables.items():
+            rows.write.parquet(f"{tmp_path}/{name}.parquet")
+        return str(tmp_path)
+
+    return write

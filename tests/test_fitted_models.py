@@ -7,8 +7,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from gaugeline.models import anomalies, clock_drift, operating_ranges, virtual_sensor
-from gaugeline.sources.inputs import load
+from gaugeline.models import clock_drift, operating_ranges
+from gaugeline.plans import machines, sensor_health, transport
 from tests.support import brute_force
 from tests.support.brute_force import by_node, grouped, hour_of, mean_measure, series_of
 from tests.support.compare import assert_same_rows, records
@@ -31,7 +31,7 @@ def clipped(readings):
 
 
 def test_clipping_recorded_readings(spark, awkward_dir):
-    found = operating_ranges.clipped_ranges(load(spark, awkward_dir, "readings"))
+    found = sensor_health.clipped_operating_ranges(spark, awkward_dir)
     assert_same_rows(found, clipped(brute_force.table(awkward_dir, "readings")))
 
 
@@ -105,7 +105,7 @@ def assert_best_lines(fits, readings):
 
 
 def test_clock_fits_of_recorded_readings(spark, awkward_dir):
-    fits = records(clock_drift.clock_drift(load(spark, awkward_dir, "readings")))
+    fits = records(transport.clock_drift(spark, awkward_dir))
     assert_best_lines(fits, brute_force.table(awkward_dir, "readings"))
 
 
@@ -172,7 +172,7 @@ def machine_rows(medium_dir):
     return brute_force.table(medium_dir, "readings") + odd_machines()
 
 
-def test_virtual_sensor_is_the_least_squares_fit_of_the_earlier_hours(spark, machine_rows):
+def test_virtual_sensor_is_the_least_squares_fit_of_the_earlier_hours(spark, dataset, machine_rows):
     units, expected = ("A", "V", "m³ per hour"), []
     for node, rows in by_node(brute_force.finite(machine_rows)).items():
         means = hourly_means(rows, lambda row: row["unit"])
@@ -189,10 +189,11 @@ def test_virtual_sensor_is_the_least_squares_fit_of_the_earlier_hours(spark, mac
                 (*node, hour, split, actual, predicted) for hour, actual, predicted in later
             ]
     assert len(expected) > 50
-    assert_same_rows(virtual_sensor.predict_current(frame(spark, machine_rows)), expected, 1e-7)
+    found = machines.virtual_current_sensor(spark, dataset(readings=frame(spark, machine_rows)))
+    assert_same_rows(found, expected, 1e-7)
 
 
-def test_anomaly_scores_are_mahalanobis_distances(spark, machine_rows):
+def test_anomaly_scores_are_mahalanobis_distances(spark, dataset, machine_rows):
     expected = []
     for node, rows in by_node(brute_force.finite(machine_rows)).items():
         means = hourly_means(rows, series_of)
@@ -207,4 +208,5 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, machine_rows):
             for hour, z in zip(hours, (values - values.mean(0)) / values.std(0)):
                 expected.append((*node, hour, len(moving), z @ np.linalg.solve(matrix, z)))
     assert {"constant", "collinear"} < {row[1] for row in expected}
-    assert_same_rows(anomalies.anomaly_scores(frame(spark, machine_rows)), expected, 1e-7)
+    found = machines.multivariate_anomalies(spark, dataset(readings=frame(spark, machine_rows)))
+    assert_same_rows(found, expected, 1e-7)

@@ -4,21 +4,15 @@ import math
 import random
 import statistics
 from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.models import (
-    behaviour,
-    device_types,
-    fault_causes,
-    fault_scoring,
-    forecasting,
-    regimes,
-)
-from gaugeline.plans import sensor_health, series
+from gaugeline.models import behaviour, device_types, fault_scoring, forecasting
+from gaugeline.plans import machines, sensor_health, series
 from gaugeline.sources.inputs import load
 from tests.support import brute_force
 from tests.support.brute_force import grouped, hour_of, mean_measure, series_of
@@ -27,15 +21,32 @@ from tests.support.rows import at, frame, reading
 
 SPLIT = datetime(2024, 3, 1)
 HOUR = timedelta(hours=1)
+ODD_READINGS = [{}, reading(topic=None), reading(measure=math.nan), reading(measure=math.inf)]
 REPORTS = "report_id BIGINT, device_name STRING, started_at TIMESTAMP, ended_at TIMESTAMP"
 
 
+def share_of_wins(cases):
+    return statistics.fmean(
+        abs(row["forecast"] - row["actual"]) < abs(row["previous"] - row["actual"]) for row in cases
+    )
+
+
 def test_forecast_beats_repeating_the_last_hour(spark, large_dir):
-    rows = records(series.forecast_hourly_mean(spark, large_dir))
-    wins = [
-        abs(row["forecast"] - row["actual"]) < abs(row["previous"] - row["actual"]) for row in rows
+    assert share_of_wins(records(series.forecast_hourly_mean(spark, large_dir))) >= 0.56
+
+
+def test_a_forecast_learned_on_one_series_serves_another_of_a_different_size(spark, dataset):
+    chance = random.Random(9)
+    rows = [
+        reading(at(days=day, minutes=5 * step), size * level, device_name=name)
+        for name, day, size in [("trained", 0, 1.0), ("unseen", 70, 1000.0), ("flat", 70, 0.0)]
+        for step, level in enumerate(accumulate(chance.gauss(0, 1) for _ in range(3600)))
     ]
-    assert statistics.fmean(wins) >= 0.56
+    found = series.forecast_hourly_mean(spark, dataset(readings=frame(spark, rows + ODD_READINGS)))
+    cases = grouped(records(found), lambda row: row["device_name"])
+    assert cases.keys() == {"unseen", "flat"}
+    assert share_of_wins(cases["unseen"]) >= 0.6
+    assert {row["forecast"] for row in cases["flat"]} == {0.0}
 
 
 def test_every_hour_after_two_others_is_forecast(spark, awkward_dir):
@@ -73,6 +84,32 @@ def test_suggested_types_mostly_agree_with_the_reported_ones(spark, large_dir):
     assert statistics.fmean(row["predicted_type"] == row["reported_type"] for row in rows) >= 0.85
 
 
+def test_a_type_is_told_from_the_measures_even_if_the_device_claims_another(spark, dataset):
+    chance = random.Random(10)
+    levels = {"volt_probe": 400, "thermo_probe": -8, "level_radar": 2}
+    rows = [
+        reading(
+            at(minutes=step),
+            level * chance.gauss(1, 0.05),
+            device_name=f"{kind} {number}",
+            device_type="claimed",
+        )
+        for kind, level in levels.items()
+        for number in range(12)
+        for step in range(20)
+    ]
+    devices = [
+        {"device_name": f"{kind} {number}", "device_type": kind}
+        for kind in levels
+        for number in range(1, 12)
+    ]
+    data_dir = dataset(
+        readings=frame(spark, rows + ODD_READINGS), devices=frame(spark, devices, schemas.DEVICES)
+    )
+    expected = [(f"{kind} 0", 20, "claimed", kind) for kind in levels]
+    assert_same_rows(sensor_health.classify_device_type(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("registered_type", ["level_radar", None])
 def test_suggestions_with_one_known_type_or_none(spark, registered_type):
     counts = {("known", "x"): 20, ("new", "b"): 10, ("new", "a"): 10, ("quiet", "a"): 19}
@@ -142,6 +179,28 @@ def test_faulty_hours_outscore_sound_ones(spark, large_dir):
     assert (np.sign(faulty[:, None] - sound).mean() + 1) / 2 >= 0.85
 
 
+def test_a_stuck_hour_is_recognised_without_its_own_report(spark, dataset):
+    chance = random.Random(11)
+    hours = [at(days=day, hours=hour) for day in (0, 70) for hour in range(200)]
+    stuck = set(hours[::5])
+    rows = [
+        reading(hour + timedelta(minutes=minute), 0.1 if hour in stuck else chance.gauss(0, 0.3))
+        for hour in hours
+        for minute in range(10)
+    ]
+    reports = [
+        (number, "probe", hour, hour + HOUR) for number, hour in enumerate(stuck) if hour < SPLIT
+    ]
+    device = {"device_name": "probe", "unit": "V", "bounds": [1.0, -1.0]}
+    data_dir = dataset(
+        readings=frame(spark, rows + ODD_READINGS),
+        devices=frame(spark, [device], schemas.DEVICES),
+        fault_reports=frame(spark, reports, REPORTS),
+    )
+    scored = records(sensor_health.detect_faulty_hours(spark, data_dir))
+    assert {row["hour_start"] for row in scored if row["score"] > 0.5} == set(hours[200::5])
+
+
 def test_hours_are_labelled_by_the_closed_reports_that_overlap_them(spark, awkward_dir):
     reports = [
         (row["device_name"], row["started_at"], row["ended_at"])
@@ -174,7 +233,7 @@ def test_without_any_fault_to_learn_from_every_score_is_zero(spark):
     )
 
 
-def test_regimes_are_recovered_despite_noise_spikes_and_a_missing_sensor(spark):
+def test_regimes_are_recovered_despite_noise_spikes_and_a_missing_sensor(spark, dataset):
     chance = random.Random(5)
     cycle = [
         ("light_load", 0.0, 14),
@@ -195,11 +254,11 @@ def test_regimes_are_recovered_despite_noise_spikes_and_a_missing_sensor(spark):
                     spiked = -9999 if minute % 99 == 0 else measure
                     rows.append(reading(at(minutes=minute), spiked, device_name=unit, unit=unit))
         quarter += length
-    found = regimes.operating_regimes(frame(spark, rows))
+    found = machines.segment_operating_regimes(spark, dataset(readings=frame(spark, rows)))
     assert_same_rows(found.select("started_at", "ended_at", "regime", "quarter_hours"), expected)
 
 
-def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark):
+def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark, dataset):
     chance = random.Random(6)
     cause = [chance.gauss(0, 1) + 3 * (100 <= quarter < 104) for quarter in range(203)]
     signals = {
@@ -227,9 +286,12 @@ def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark):
         (2, "unknown", at(), None),
         (3, "victim", None, None),
     ]
-    ranked = fault_causes.rank_fault_causes(
-        frame(spark, reports, REPORTS), frame(spark, rows), frame(spark, devices, schemas.DEVICES)
+    data_dir = dataset(
+        fault_reports=frame(spark, reports, REPORTS),
+        readings=frame(spark, rows + ODD_READINGS),
+        devices=frame(spark, devices, schemas.DEVICES),
     )
+    ranked = sensor_health.rank_fault_causes(spark, data_dir)
     best, *others = sorted(records(ranked), key=lambda row: row["place"])
     assert (best["report_id"], best["candidate"], best["quarter_hours"]) == (1, "cause", 4)
     assert best["lead_correlation"] < -0.95 and best["explained_share"] > 0.95

@@ -60,8 +60,9 @@ def test_result_equals_the_batch_result(spark, awkward_dir, tmp_path, name):
     pq.write_table(earlier, inbox / "1.parquet")
     run_monitor(spark, settings)
     pq.write_table(later, inbox / "2.parquet")
-    with stop_after_commits(1):
-        run_monitor(spark, settings)
+    for _ in range(2):
+        with stop_after_commits(1):
+            run_monitor(spark, settings)
     pq.write_table(held_back, inbox / "3.parquet")
     assert_matches_sql(run_monitor(spark, settings), statement, awkward_dir)
 

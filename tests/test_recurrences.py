@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.measures import deviation
 from gaugeline.operators import recurrences, series
-from gaugeline.plans.series import load_points, load_ranges
+from gaugeline.plans.sensor_health import shift_detection
+from gaugeline.plans.series import (
+    compress_trend,
+    deadband_filter,
+    load_points,
+    load_ranges,
+    smooth_exponential,
+)
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records
 from tests.support.rows import at, frame, reading
 
 RANGES = "device_name STRING, unit STRING, low_bound FLOAT, high_bound FLOAT"
 
-# The second size cuts the longer series into many chunks.
-in_one_chunk_and_in_many = pytest.mark.parametrize("chunk_points", [recurrences.CHUNK_POINTS, 50])
-
 
 @pytest.fixture(scope="module")
 def all_series(awkward_dir):
@@ -35,7 +39,7 @@ def smoothed(points):
 
 def test_smoothing(spark, awkward_dir, all_series):
     expected = [(*key, *point) for key, points in all_series.items() for point in smoothed(points)]
-    assert_same_rows(series.smooth(load_points(spark, awkward_dir)), expected)
+    assert_same_rows(smooth_exponential(spark, awkward_dir), expected)
 
 
 def test_smoothing_remembers_a_huge_measure_for_as_long_as_it_shows(spark):
@@ -47,8 +51,7 @@ def test_smoothing_remembers_a_huge_measure_for_as_long_as_it_shows(spark):
     assert levels == pytest.approx([level for _, _, level in smoothed(points)], rel=1e-9, abs=0)
 
 
-@in_one_chunk_and_in_many
-def test_deadband(spark, awkward_dir, all_series, chunk_points):
+def test_deadband_in_one_chunk_and_in_many(spark, awkward_dir, all_series):
     ranges = brute_force.ranges(brute_force.table(awkward_dir, "devices"))
     expected = []
     for key, points in all_series.items():
@@ -61,8 +64,9 @@ def test_deadband(spark, awkward_dir, all_series, chunk_points):
             ):
                 kept.append((time, measure))
         expected += [(*key, *point) for point in kept]
+    assert_same_rows(deadband_filter(spark, awkward_dir), expected)
     found = recurrences.deadband_filter(
-        load_points(spark, awkward_dir), load_ranges(spark, awkward_dir), chunk_points=chunk_points
+        load_points(spark, awkward_dir), load_ranges(spark, awkward_dir), chunk_points=50
     )
     assert_same_rows(found, expected)
 
@@ -77,8 +81,7 @@ def test_heartbeat_of_a_flat_series_keeps_its_phase_through_every_chunk(spark):
     )
 
 
-@in_one_chunk_and_in_many
-def test_level_shifts(spark, awkward_dir, all_series, chunk_points):
+def test_level_shifts_in_one_chunk_and_in_many(spark, awkward_dir, all_series):
     expected = []
     for key, points in all_series.items():
         measures = [measure for _, measure in points]
@@ -91,10 +94,9 @@ def test_level_shifts(spark, awkward_dir, all_series, chunk_points):
                 expected += signals
                 sums = dict.fromkeys(sums, 0.0)
     assert len(expected) > 10
-    assert_same_rows(
-        recurrences.level_shifts(load_points(spark, awkward_dir), chunk_points=chunk_points),
-        expected,
-    )
+    assert_same_rows(shift_detection(spark, awkward_dir), expected)
+    in_chunks = recurrences.level_shifts(load_points(spark, awkward_dir), chunk_points=50)
+    assert_same_rows(in_chunks, expected)
 
 
 def test_a_constant_series_has_no_deviation_however_its_rows_are_split(spark):
@@ -114,13 +116,15 @@ def line_holds(points, first, last, error):
     )
 
 
-@pytest.mark.parametrize("chunk_points", [recurrences.CHUNK_POINTS, 200])
+def compress_in_chunks(spark, data_dir):
+    return recurrences.compress_trend(load_points(spark, data_dir), chunk_points=200)
+
+
+@pytest.mark.parametrize("compress", [compress_trend, compress_in_chunks])
 def test_compression_stays_within_its_error_and_near_the_greedy_size(
-    spark, awkward_dir, all_series, chunk_points
+    spark, awkward_dir, all_series, compress
 ):
-    found = records(
-        recurrences.compress_trend(load_points(spark, awkward_dir), chunk_points=chunk_points)
-    )
+    found = records(compress(spark, awkward_dir))
     kept = brute_force.grouped(found, brute_force.series_of)
     greedy_size = 0
     for key, points in all_series.items():

@@ -4,9 +4,11 @@ import bisect
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from gaugeline.operators import sketches
+from gaugeline.plans import series, transport
 from gaugeline.sources.inputs import load
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, records, tuples
@@ -21,12 +23,15 @@ def many_readings(spark, count, **columns):
     return copies.repartition(8).withColumns(columns)
 
 
-def test_quantiles_are_real_measures_of_nearly_the_right_rank(spark, medium_dir):
+@pytest.mark.parametrize("folder", ["awkward_dir", "medium_dir"])
+def test_quantiles_are_real_measures_of_nearly_the_right_rank(spark, request, dataset, folder):
+    data_dir = request.getfixturevalue(folder)
     months = brute_force.grouped(
-        brute_force.finite(brute_force.table(medium_dir, "readings")),
+        brute_force.finite(brute_force.table(data_dir, "readings")),
         lambda row: (*brute_force.series_of(row), brute_force.hour_of(row).replace(day=1, hour=0)),
     )
-    found = tuples(sketches.monthly_quantiles(load(spark, medium_dir, "readings").repartition(5)))
+    in_five_files = dataset(readings=load(spark, data_dir, "readings").repartition(5))
+    found = tuples(series.approx_measure_quantiles(spark, in_five_files))
     assert {row[:3] for row in found} == months.keys()
     for name, unit, month, count, *estimates in found:
         measures = sorted(row["measure"] for row in months[name, unit, month])
@@ -47,7 +52,7 @@ def test_active_devices_are_counted_once_per_bucket(spark, awkward_dir):
                 start = start.replace(**cut)
                 names.setdefault((grain, start, row["device_type"]), []).append(row["device_name"])
     expected = [(*key, len(seen), len(set(seen))) for key, seen in names.items()]
-    assert_same_rows(sketches.active_devices(load(spark, awkward_dir, "readings")), expected)
+    assert_same_rows(transport.approx_active_devices(spark, awkward_dir), expected)
 
 
 def test_a_large_fleet_is_estimated_within_five_percent(spark):
@@ -56,13 +61,17 @@ def test_a_large_fleet_is_estimated_within_five_percent(spark):
     assert len(estimates) == 4 and all(abs(estimate - 50_000) <= 2500 for estimate in estimates)
 
 
-def test_heavy_topics_are_found_among_far_more_than_the_sketch_holds(spark):
+def test_heavy_topics_are_found_among_far_more_than_the_sketch_holds(spark, dataset):
     lot = F.col("id") % 1000
     topic = F.when(lot < 300, "").when(lot < 320, "just heavy").when(lot < 329, "light").otherwise(
         F.col("id").cast("string")
     )
     packets = many_readings(spark, 100_000, topic=topic, received_at=F.col("timestamp_rx"))
-    found = {row["topic"]: row for row in records(sketches.chatty_topics(packets))}
+    uncounted = frame(
+        spark, [(None, START), ("light", None)] * 5000, "topic STRING, received_at TIMESTAMP"
+    )
+    data_dir = dataset(wire_packets=packets.select(uncounted.columns).union(uncounted))
+    found = {row["topic"]: row for row in records(transport.approx_chatty_topics(spark, data_dir))}
     assert found.keys() == {"", "just heavy"}
     for name, count in {"": 30_000, "just heavy": 2000}.items():
         assert found[name]["day_count"] == 100_000
@@ -71,7 +80,7 @@ def test_heavy_topics_are_found_among_far_more_than_the_sketch_holds(spark):
 
 def test_samples_have_the_right_size_and_ignore_row_order(spark, awkward_dir):
     readings = load(spark, awkward_dir, "readings")
-    sample = tuples(sketches.sample_per_device(readings))
+    sample = tuples(series.sample_per_device(spark, awkward_dir))
     assert_same_rows(sketches.sample_per_device(readings.orderBy("measure").repartition(3)), sample)
 
     usable = [
