@@ -40,7 +40,7 @@ class BridgeSettings(StreamSettings):
 
 def start_bridge(spark: SparkSession, settings: BridgeSettings) -> StreamingQuery:
     """Start decoding one group's packets and forwarding each in an envelope."""
-    forward = _feed_writer(spark, settings.feed)
+    forward = feed_writer(spark, settings.feed)
     quarantine = Table(spark, settings.quarantine, f"{schemas.PACKETS}, status STRING")
 
     def absorb(packets: DataFrame, label: str) -> None:
@@ -81,7 +81,7 @@ def run_route(spark: SparkSession, settings: RouteSettings) -> None:
     messages = settings.source.read(spark, schemas.MESSAGES)
     quarantine = Table(spark, settings.quarantine, f"{schemas.MESSAGES}, reason STRING")
     quarantine.append(unroutable_messages(messages), settings.load)
-    forward = _feed_writer(spark, settings.feed)
+    forward = feed_writer(spark, settings.feed)
     forward(settings.previewed(wrap_messages(spread(messages))), settings.load)
 
 
@@ -135,8 +135,8 @@ def _start_empty(spark: SparkSession, ingest: IngestSettings) -> None:
         files.overwrite(files.no_rows)
 
 
-def _feed_writer(spark: SparkSession, feed: Source) -> Callable[[DataFrame, str], None]:
-    """A table takes each labelled write exactly once; Kafka takes it at least once."""
+def feed_writer(spark: SparkSession, feed: Source) -> Callable[[DataFrame, str], None]:
+    """Writes labelled envelopes to their feeds: once to a table, at least once to Kafka."""
     if feed.format == "table":
         return feeds_table(spark, feed.path).append
     if feed.format != "kafka":

@@ -9,7 +9,7 @@ from gaugeline.operators.packets import encode_measures, unpublishable_measures
 from gaugeline.operators.partitioning import spread
 from gaugeline.operators.registry import attach_entries
 from gaugeline.schemas import ATTRIBUTES, NODE
-from gaugeline.sources.layouts import readings_table
+from gaugeline.sources.layouts import feeds_table, readings_table
 from gaugeline.sources.tables import Table
 
 
@@ -31,5 +31,5 @@ def run_replay_export(spark: SparkSession, settings: TableSettings) -> DataFrame
 
 def run_envelope_quarantine(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Store and return the envelopes that give incomplete readings, with the layer at fault."""
-    failing = failing_envelopes(spread(settings.source.read(spark)))
+    failing = failing_envelopes(spread(settings.source.read(spark, layout=feeds_table)))
     return settings.previewed(Table.replaced_with(failing, settings.table).read())

@@ -43,7 +43,17 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """
     copies = F.col(count)
     done = F.explode(F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_BLOCK)))
-    blocks = rows.withColumn("_done", done).hint("rebalance")
-    in_block = F.least(copies - F.col("_done"), F.lit(_COPIES_PER_BLOCK)).cast("int")
-    expanded = blocks.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), in_block)))
-    return expanded.drop(count, "_done", "_copy")
+    blocks = (
+        rows.where(copies > _COPIES_PER_BLOCK)
+        .withColumn("_done", done)
+        # A fixed number, because Spark would merge partitions that are this small in bytes.
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn(count, F.least(copies - F.col("_done"), F.lit(_COPIES_PER_BLOCK)))
+        .drop("_done")
+    )
+    return (
+        rows.where(copies <= _COPIES_PER_BLOCK)
+        .union(blocks)
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
+        .drop(count, "_copy")
+    )

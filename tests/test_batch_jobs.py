@@ -115,6 +115,22 @@ def test_a_refresh_weighs_readings_equally_and_counts_a_repeated_load_once(
     assert len(set(first.inputFiles()) & set(table.inputFiles())) == 1
 
 
+def test_a_refresh_opens_only_the_days_of_its_period(spark, run_job, tmp_path, readings):
+    readings.append(frame(spark, [reading(at(hours=hour), hour) for hour in (0, 29, 30, 50, 51)]))
+    # The first day's file is made unreadable for the test.
+    (earlier_file,) = tmp_path.glob("readings/*/receive_date=2024-01-01/*.parquet")
+    earlier_file.write_text("not parquet")
+    settings = {
+        "readings": {"format": "table", "path": readings.path},
+        "rollups": f"{tmp_path}/rollups",
+        "grains": {"year": True},
+        "load": 1,
+        "since": "2024-01-02T07:00+01:00",
+        "until": "2024-01-03T03:00",
+    }
+    assert_same_rows(run_job("rollup-refresh", settings).select("mean_measure"), [(40.0,)])
+
+
 def test_each_request_is_exported_to_its_own_folder(
     spark, run_job, tmp_path, readings, rollup_settings
 ):

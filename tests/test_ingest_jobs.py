@@ -8,9 +8,11 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline import schemas
+from gaugeline.jobs.bridge import feed_writer
 from gaugeline.jobs.ingest import IngestSettings, start_ingest
 from gaugeline.sources import folders
 from gaugeline.sources.inputs import Source, from_kafka
@@ -288,3 +290,12 @@ def test_a_kafka_subscription_is_to_the_topic_of_the_group(spark):
         assert_same_rows(broker.subscribe(spark, "site"), [(envelope(),)])
     options = load.call_args.kwargs
     assert (options["subscribe"], options["startingOffsets"]) == ("feeds.site", "latest")
+
+
+def test_envelopes_for_kafka_are_addressed_to_the_topic_of_their_group(spark):
+    broker = Source(format="kafka", path="feeds.", options={"kafka.acks": "all"})
+    envelopes = frame(spark, [("site", envelope())], schemas.FEEDS)
+    with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
+        feed_writer(spark, broker)(envelopes, "label")
+    (writer,) = save.call_args.args
+    assert_same_rows(writer._df, [("feeds.site", envelope())])

@@ -1,6 +1,7 @@
 """File tables: atomic, repeatable writes that never delete."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -111,3 +112,11 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     folder = folders.scratch_folder(spark, "trial")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert folder.startswith(shared) and folder != folders.scratch_folder(spark, "trial")
+
+
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        folders.scratch_folder(cluster, "trial")
