@@ -1,6 +1,6 @@
 """Tests on measures, and statistics that can be merged without averaging averages."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnOrName, as_column
@@ -55,6 +55,12 @@ def summary_mean(decimals: int | None = None) -> Column:
     return mean if decimals is None else F.round(mean, decimals)
 
 
+def window_mean(window: WindowSpec) -> Column:
+    """The mean of all the measures that the summaries in a window stand for."""
+    total = F.sum("ordinary_sum").over(window) + F.sum("outsized_sum").over(window)
+    return total / F.sum("reading_count").over(window)
+
+
 def deviation(number: ColumnOrName) -> Column:
     """Aggregate for the population standard deviation that is exactly zero for equal values.
 

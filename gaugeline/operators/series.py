@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.measures import summary_mean, summary_of, window_mean
 from gaugeline.functions.times import (
     HOUR,
     micros,
@@ -61,19 +62,18 @@ def daily_trend(readings: DataFrame) -> DataFrame:
     days = (
         finite_readings(readings)
         .groupBy(*SERIES, utc_date("timestamp_rx").alias("receive_date"))
-        .agg(F.count("*").alias("reading_count"), F.sum("measure").alias("total"))
+        .agg(*summary_of())
     )
     by_day = Window.partitionBy(*SERIES).orderBy(F.unix_date("receive_date"))
     day_before, week = by_day.rangeBetween(-1, -1), by_day.rangeBetween(-6, 0)
-    count, total = F.sum("reading_count"), F.sum("total")
     return days.select(
         *SERIES,
         "receive_date",
         "reading_count",
-        (F.col("total") / F.col("reading_count")).alias("mean_measure"),
-        (total.over(day_before) / count.over(day_before)).alias("previous_mean"),
-        count.over(week).alias("week_count"),
-        (total.over(week) / count.over(week)).alias("week_mean"),
+        summary_mean().alias("mean_measure"),
+        window_mean(day_before).alias("previous_mean"),
+        F.sum("reading_count").over(week).alias("week_count"),
+        window_mean(week).alias("week_mean"),
     )
 
 

@@ -61,7 +61,7 @@ def _json_object(text: str) -> str:
     strict = rf"""array_to_string(list_transform(
         regexp_extract_all({text}, '"(?:[^"\\]|\\.)*"|''(?:[^''\\]|\\.)*''|[^"'']+|.'),
         lambda token: CASE WHEN length(token) > 1 AND token[1] IN ('''', '"') THEN {requoted}
-            ELSE replace(token, 'nan', '?') END), '')"""
+            ELSE regexp_replace(token, 'nan|inf', '?') END), '')"""
     return f"CASE WHEN ltrim({text}) LIKE '{{%' THEN try_cast({strict} AS JSON) END"
 
 

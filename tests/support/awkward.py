@@ -111,7 +111,7 @@ class _Generator:
         )
 
     def metric(self) -> dict:
-        content = str(rows.value(measure=self.pick(MEASURES[:10]), **self.attributes()))
+        content = str(rows.value(measure=self.pick(MEASURES), **self.attributes()))
         return {
             "name": self.pick(NAMES),
             "timestamp": self.epoch_ms(),
