@@ -86,17 +86,18 @@ def run_retention(spark: SparkSession, settings: RetentionSettings) -> DataFrame
     anew, and no reading is lost or archived twice. Only the days with old readings are touched.
     """
     table = readings_table(spark, settings.table)
-    sweep = 1 + sum(label.startswith("retention-") for label in table.labels)
     archive = _archive_table(spark, settings.archive)
-    is_old = F.coalesce(F.col("timestamp_rx") < settings.cutoff, F.lit(False))
+    number = 1 + sum(label.startswith("retention-") for label in table.labels)
+    sweep = f"{table.origin}-{number}"
 
-    old_days = table.partitions_of(table.read().where(F.col("timestamp_rx") < settings.cutoff))
+    is_old = F.col("timestamp_rx") < settings.cutoff
+    old_days = table.partitions_of(table.read().where(is_old))
     affected = table.read(old_days)
     expired = affected.where(is_old)
-    if old_days:
+    if old_days or (sweep,) in archive.partitions:
         hours = with_mean(summarize(cleaning.complete_readings(expired), ["hour"]))
-        archive.overwrite_partitions(hours.withColumn("sweep", F.lit(sweep)), also=[(str(sweep),)])
-        table.overwrite_partitions(affected.where(~is_old), f"retention-{sweep}", also=old_days)
+        archive.overwrite_partitions(hours.withColumn("sweep", F.lit(sweep)), also=[(sweep,)])
+        table.overwrite_partitions(affected.where(~is_old), f"retention-{number}", also=old_days)
 
     account = _account_for(
         remaining=table.read(),
@@ -113,7 +114,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _archive_table(spark: SparkSession, path: str) -> Table:
-    schema = f"{schemas.BUCKETS}, {SUMMARY}, mean_measure DOUBLE, sweep INT"
+    schema = f"{schemas.BUCKETS}, {SUMMARY}, mean_measure DOUBLE, sweep STRING"
     return Table(spark, path, schema, partition_by={"sweep": F.col("sweep")})
 
 

@@ -110,6 +110,11 @@ class Table:
         table.overwrite(rows)
         return table
 
+    @property
+    def origin(self) -> str | None:
+        """The label of the first commit, which tells this table from others wherever it is kept."""
+        return self._commits[0].label if self._commits else None
+
     @property
     def partitions(self) -> list[Partition]:
         """The partitions that have a folder. An unpartitioned table has one, ``()``."""

@@ -184,6 +184,16 @@ def test_retention_survives_a_stop_and_a_late_arrival(spark, run_job, tmp_path,
         assert_same_rows(readings_table(spark, readings.path).read(), frame(spark, recent))
 
 
+def test_two_tables_can_share_an_archive(spark, run_job, tmp_path):
+    settings = {"archive": f"{tmp_path}/archive", "cutoff": "2024-02-01"}
+    for site, measure in {"north": 1, "south": 2}.items():
+        table = readings_table(spark, f"{tmp_path}/{site}")
+        table.append(frame(spark, [reading(START, measure)]))
+        run_job("retention", settings | {"table": table.path})
+    archive = read_archive(spark, settings["archive"])
+    assert_same_rows(archive.select("mean_measure", "reading_count"), [(1.5, 2)])
+
+
 def test_a_late_older_edit_does_not_revive_a_removed_device(spark, run_job, tmp_path):
     frame(spark, [("a",), ("b",)], schemas.DEVICES).write.parquet(f"{tmp_path}/devices")
     instalments = [
