@@ -35,7 +35,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9)
 _FULL_PARAGRAPH = 25
-_SIBLING_SHARE = 0.2
+_SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 _MENU_LINK_DENSITY = 0.5
 
 
@@ -67,6 +67,7 @@ class _Scores:
             is_container = block.tag in _CONTAINERS
             self.container.append(block if is_container else self.container[block.parent.number])
         self.parents = {block.parent for block in page.blocks}
+        self.headed = {self.container[each.number] for each in page.blocks if each.tag == "h1"}
 
         for paragraph in self.paragraphs:
             size = len(paragraph.text)
@@ -74,25 +75,35 @@ class _Scores:
             self.link_length[paragraph.block.number] += paragraph.link_length
             commas = sum(map(paragraph.text.count, ",，、،"))
             points = min(size / _FULL_PARAGRAPH, 1) + min(size / 100, 3) + commas
+            points *= 1 - paragraph.link_length / size
             for share, container in zip(_SHARE_BY_LEVEL, self._containers(paragraph.block)):
                 self.points[container.number] += share * points
                 self.own_points[container.number] += points * (share == 1)
+
+        # A menu is mostly links, without counting the menus inside it.
+        self.menus: set[Block] = set()
+        excess = [links - _MENU_LINK_DENSITY * n for links, n in zip(self.link_length, self.length)]
         for block in reversed(page.blocks[1:]):
             self.length[block.parent.number] += self.length[block.number]
             self.link_length[block.parent.number] += self.link_length[block.number]
+            if excess[block.number] > 0 and (block.tag in _CONTAINERS or block.tag in _LISTS):
+                self.menus.add(block)
+            else:
+                excess[block.parent.number] += excess[block.number]
 
     def article(self) -> str:
         """The text of the best container, the first of equals, and of its kept siblings."""
         best = max(self.blocks, key=self._score)
-        if not self._score(best) or self._is_menu(best):
+        if not self._score(best) or best in self.menus:
             return ""
         whole = self._widened(best)
         kept = [False] * len(self.blocks)
         for block in self.blocks:
-            if block is whole or (block.parent is whole.parent and self._goes_on(block, whole, best)):
+            is_sibling = block.parent is whole.parent
+            if block is whole or (is_sibling and self._goes_on(block, whole, best)):
                 kept[block.number] = True
             elif block.parent is not None:
-                kept[block.number] = kept[block.parent.number] and not self._is_menu(block)
+                kept[block.number] = kept[block.parent.number] and block not in self.menus
         return "\n".join(each.text for each in self.paragraphs if kept[each.block.number])
 
     def _furniture(self, page: Page) -> list[bool]:
@@ -104,19 +115,25 @@ class _Scores:
         holds_main = [False] * len(page.blocks)
         for block in reversed(page.blocks[1:]):
             prose[block.parent.number] += prose[block.number]
-            holds_main[block.parent.number] |= holds_main[block.number] or block.tag in ("main", "h1")
+            is_main = block.tag in ("main", "h1")
+            holds_main[block.parent.number] |= holds_main[block.number] or is_main
 
-        marks, in_article = [False], [False]
+        marks, in_article, in_header = [False], [False], [False]
         for block in page.blocks[1:]:
             number, parent = block.number, block.parent.number
             signs = (self.names[number] & _FURNITURE_WORDS) | ({block.tag} & _FURNITURE_TAGS)
-            is_header = signs == {"header"}
-            # Neither an article's own headline nor a wrapper of the whole page is furniture.
-            is_wrapper = not is_header and 2 * prose[number] > prose[0]
-            excused = holds_main[number] and (is_wrapper or (is_header and in_article[parent]))
-            marks.append(marks[parent] or (bool(signs) and not excused))
+            if signs != {"header"} and holds_main[number] and 2 * prose[number] > prose[0]:
+                # Whatever it is called, this wraps the whole page.
+                signs = set()
+            is_own_header = signs == {"header"} and in_article[parent]
+            marks.append(marks[parent] or (bool(signs) and not is_own_header))
+            in_header.append(in_header[parent] or is_own_header)
             in_article.append(in_article[parent] or block.tag in ("article", "main"))
-        return marks
+        # Of an article's own header, the headline stays.
+        return [
+            is_marked or (is_in_header and block.tag not in HEADINGS)
+            for block, is_marked, is_in_header in zip(page.blocks, marks, in_header)
+        ]
 
     def _containers(self, block: Block) -> Iterator[Block]:
         """The containers around a paragraph. A ``div`` of nothing but text is the paragraph."""
@@ -128,10 +145,11 @@ class _Scores:
     def _score(self, block: Block) -> float:
         is_named = bool(self.names[block.number] & _ARTICLE_WORDS) or block.tag == "main"
         bonus = 3 if block.tag == "article" else 1.5 if is_named else 1
+        bonus *= 1.5 if block in self.headed else 1
         return self.points[block.number] * bonus * (1 - self._link_density(block))
 
     def _widened(self, best: Block) -> Block:
-        """The ``article`` or table that the best container is part of, or its outermost wrapper."""
+        """The ``article`` that the best container is part of, or its outermost wrapper."""
         for outer in islice(_ancestors(best), len(_SHARE_BY_LEVEL)):
             if outer.tag == "article" and best.tag != "article":
                 return outer
@@ -149,17 +167,15 @@ class _Scores:
             if sibling.tag == whole.tag and style and sibling.attributes.get("class") == style:
                 return True
             # Points from further in do not count: many small containers are a thread, not a text.
-            is_strong = self.own_points[sibling.number] >= max(10, _SIBLING_SHARE * self._score(best))
-            return is_strong or sibling.tag == whole.tag == "section"
+            needed = max(_SIBLING_POINTS, _SIBLING_SHARE * self._score(best))
+            return self.own_points[
+                sibling.number
+            ] >= needed or sibling.tag == whole.tag == "section"
         if whole.tag in ("article", "main"):
             return False
         is_long = self.length[sibling.number] > 3 * _FULL_PARAGRAPH
         return is_long or (sibling.tag in HEADINGS and sibling.number < whole.number)
 
-    def _is_menu(self, block: Block) -> bool:
-        is_group = block.tag in _CONTAINERS or block.tag in _LISTS
-        return is_group and self._link_density(block) > _MENU_LINK_DENSITY
-
     def _link_density(self, block: Block) -> float:
         return self.link_length[block.number] / max(self.length[block.number], 1)
 
