@@ -24,13 +24,19 @@ _WINDOW_WORDS = 16
 # Zstandard stores a block as it is unless that loses several bytes. Blanks after each window
 # always save that much, so that even a single match shows in the length.
 _BLANK_WORDS = 2
-_DICTIONARY_BYTES = 2**16
+_DICTIONARY_BYTES = 2**17
+# Without it, codes that happen to be neighbours in one dictionary would match more cheaply there.
+_SEPARATOR = b"\xff" * 8
 _MIN_TRAINER_SAMPLES = 8
 _MIN_ENRICHMENT = 6
-_CHANCE_CODES = 20
 _COMMON_CODES = 64
 _FOLDS = 5
-_THRESHOLD_CHOICES = (4, 6, 8, 10, 12, 16, 20, 24, 32)
+# What each window takes off a passage's saving, so that stray matches in a long text do not add up.
+_WINDOW_COST = 1.0
+# What calibration chooses from: how many codes may pass for telling by chance, and how many bytes
+# make a window suspect.
+_CHANCE_CODE_CHOICES = (1, 20)
+_MIN_SAVING_CHOICES = (6, 8, 10, 14, 18, 22, 30)
 
 
 @dataclass(frozen=True)
@@ -62,7 +68,7 @@ class ToxicityModel:
     Attributes:
         dictionaries: What windows are compressed with.
         min_saving: The bytes that the toxic dictionary must save for a window to be suspect.
-        coefficients: A logistic model of the label, given a text's suspect and other windows.
+        coefficients: A logistic model of the label, given a text's worst passage and length.
     """
 
     dictionaries: Dictionaries
@@ -100,20 +106,22 @@ class ToxicityModel:
         sample = _without_near_copies(sample)
         vocabulary = _Vocabulary(sample)
         folds = np.arange(len(sample.texts)) % _FOLDS
-        trials = [
-            vocabulary.train(folds != fold).savings(sample.texts[fold::_FOLDS])
-            for fold in np.unique(folds)
-        ]
-        savings, counts = map(np.concatenate, zip(*trials))
         order = np.argsort(folds, kind="stable")
-        fits = {
-            least: _logistic_fit(
-                _features(savings >= least, counts), sample.labels[order], sample.weights[order]
+        labels, weights, fits = sample.labels[order], sample.weights[order], []
+        for chance_codes in _CHANCE_CODE_CHOICES:
+            trials = (
+                vocabulary.train(folds != fold, chance_codes).savings(sample.texts[fold::_FOLDS])
+                for fold in np.unique(folds)
             )
-            for least in _THRESHOLD_CHOICES
-        }
-        best = min(fits, key=lambda least: fits[least][0])
-        return cls(vocabulary.train(folds >= 0), best, fits[best][1])
+            savings, counts = map(np.concatenate, zip(*trials))
+            for least in _MIN_SAVING_CHOICES:
+                loss, fit = _logistic_fit(_features(savings, counts, least), labels, weights)
+                fits.append((loss, chance_codes, least, fit))
+        # Of thresholds that do about equally well, the middle one has the widest margins.
+        best_loss, chance_codes, *_ = min(fits)
+        as_good = [each for each in fits if each[1] == chance_codes and each[0] <= best_loss + 1]
+        _, _, least, fit = as_good[len(as_good) // 2]
+        return cls(vocabulary.train(folds >= 0, chance_codes), least, fit)
 
     def score(self, text: ColumnOrName = "text") -> Column:
         """The probability that a text is toxic. An empty one is a single harmless window."""
@@ -121,7 +129,7 @@ class ToxicityModel:
 
     def score_texts(self, texts: list[str]) -> np.ndarray:
         savings, counts = self.dictionaries.savings(texts)
-        return sigmoid(_features(savings >= self.min_saving, counts) @ self.coefficients)
+        return sigmoid(_features(savings, counts, self.min_saving) @ self.coefficients)
 
 
 class _Vocabulary:
@@ -136,7 +144,7 @@ class _Vocabulary:
         self.codes = _distinct(np.concatenate(distinct))
         self.texts = [np.searchsorted(self.codes, codes).astype(np.int32) for codes in distinct]
 
-    def train(self, used: np.ndarray) -> Dictionaries:
+    def train(self, used: np.ndarray, chance_codes: int) -> Dictionaries:
         """Both dictionaries, from the texts that are marked as used."""
         ordinary, toxic = (
             [self.texts[number] for number in np.flatnonzero(used & (self.labels == label))]
@@ -146,8 +154,10 @@ class _Vocabulary:
         in_both = np.minimum(in_ordinary, in_toxic)
         common = in_both > np.sort(np.append(in_both, 0))[-_COMMON_CODES - 1 :][0]
         return Dictionaries(
-            self._dictionary(ordinary, common | _telling_codes(in_ordinary, in_toxic)),
-            self._dictionary(toxic, common | _telling_codes(in_toxic, in_ordinary)),
+            self._dictionary(
+                ordinary, common | _telling_codes(in_ordinary, in_toxic, chance_codes)
+            ),
+            self._dictionary(toxic, common | _telling_codes(in_toxic, in_ordinary, chance_codes)),
         )
 
     def _counts(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -161,7 +171,7 @@ class _Vocabulary:
         for text in texts:
             # The trainer would crowd out rare codes with stretches of those that it has already.
             if len(codes := text[missing[text]]):
-                samples.append(bytes(8) + _spell(self.codes[codes]).tobytes() + bytes(8))
+                samples.append(_SEPARATOR.join([b"", *_spell(self.codes[codes]), b""]))
                 missing[codes] = False
         if len(samples) < _MIN_TRAINER_SAMPLES:
             return b"".join(samples)[:_DICTIONARY_BYTES]
@@ -169,12 +179,13 @@ class _Vocabulary:
         return trained.as_bytes()
 
 
-def _telling_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _telling_codes(own: np.ndarray, other: np.ndarray, chance_codes: int) -> np.ndarray:
     """Marks the codes that one kind of text has far more often than chance would have it.
 
     Args:
         own: In how many texts of that kind each code occurs.
         other: In how many texts of the other kind it occurs.
+        chance_codes: About the most codes that may be marked by chance.
     """
     share = (own.sum() + 1) / (own.sum() + other.sum() + 2)
     telling = (own >= 2) & (own / share >= _MIN_ENRICHMENT * other / (1 - share))
@@ -183,7 +194,7 @@ def _telling_codes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     log_likelihood_ratios = np.sum(counts * np.log(counts / expected), axis=1)
     # The more codes are tested, the more of them look telling by chance.
     tested = np.sum(own + other >= 4)
-    telling[telling] = log_likelihood_ratios >= np.log1p(tested / _CHANCE_CODES)
+    telling[telling] = log_likelihood_ratios >= np.log1p(tested / chance_codes)
     return telling
 
 
@@ -233,25 +244,29 @@ def _windows(words: Words) -> tuple[list[bytes], np.ndarray]:
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     # A target length makes the fast strategy skip entropy coding, which cannot shorten codes.
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=17, window_log=17
+        strategy=zstandard.STRATEGY_FAST, target_length=1, min_match=7, hash_log=17, window_log=18
     )
     content = zstandard.ZstdCompressionDict(dictionary or bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
 
 
-def _features(is_suspect: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    suspects = np.add.reduceat(is_suspect.astype(np.int64), offsets_of(counts)[:-1])
-    # Length only discounts suspect windows, as a longer text has more of them by chance.
-    found = suspects > 0
-    return np.stack([np.ones(len(counts)), found, np.log1p(suspects), found * np.log(counts)], 1)
+def _features(savings: np.ndarray, counts: np.ndarray, min_saving: int) -> np.ndarray:
+    """Describes each text by its worst passage: the run of windows with the highest net saving."""
+    suspect = np.where(savings >= min_saving, savings, 0)
+    net, starts = suspect - _WINDOW_COST, offsets_of(counts)[:-1]
+    # Each text starts lower than any before it, so that no run reaches across two.
+    after = np.cumsum(net) - np.repeat(np.arange(len(counts)), counts) * np.abs(net).sum()
+    best = np.maximum.reduceat(after - np.minimum.accumulate(after - net), starts) + _WINDOW_COST
+    found, strength = best > 0, np.log(np.maximum(best / min_saving, 1))
+    return np.stack([np.ones(len(counts)), found, strength, found * np.log(counts)], axis=1)
 
 
 def _logistic_fit(
     features: np.ndarray, labels: np.ndarray, weights: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The loss and the coefficients of a ridge logistic regression, by Newton's method."""
-    ridge = np.diag([0.01, 0.1, 0.3, 1.0])
+    ridge = np.diag([0.01, 0.01, 0.3, 1.0])
     coefficients = np.zeros(features.shape[1])
     for _ in range(30):
         scores = sigmoid(features @ coefficients)
