@@ -60,7 +60,7 @@ class LeakSearch:
     """
 
     min_words: int = 5
-    min_cosine: float = 0.5
+    min_cosine: float = 0.35
     min_coverage: float = 0.5
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.35

@@ -110,7 +110,7 @@ class LatentSpace:
         return np.sqrt(np.sum((2 * repeats + 1) * self.idf[terms] ** 2, axis=1)) + 1e-9
 
     def _times_gram_matrix(self, passages: DataFrame) -> np.ndarray:
-        """``A.T @ A @ basis`` for the matrix A of the passages, of which each task does its rows."""
+        """``A.T @ A @ basis`` for the matrix A of the passages. Each task does some rows."""
         shared = passages.sparkSession.sparkContext.broadcast((self.idf, self.basis))
 
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
