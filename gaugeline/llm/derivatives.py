@@ -56,7 +56,9 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = 2**27) -> DataF
         )
         return warc.in_batches(rows, schema)
 
-    complete = F.filter("headers", lambda each: each["name"].isNotNull() & each["value"].isNotNull())
+    complete = F.filter(
+        "headers", lambda each: each["name"].isNotNull() & each["value"].isNotNull()
+    )
     pairs = F.to_json(F.transform(complete, lambda each: F.array(each["name"], each["value"])))
     return (
         records.where(F.lower(warc.header("WARC-Type")) == "response")

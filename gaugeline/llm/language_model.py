@@ -160,7 +160,7 @@ def _slot(keys: np.ndarray) -> np.ndarray:
 
 
 def _keys(texts: list[str], order: int) -> tuple[_Keys, _Keys]:
-    """The keys of the texts' tokens, of which the end is an empty word, and those of their bytes."""
+    """The keys of the texts' tokens, with the end as an empty word, and those of their bytes."""
     words = [spaced_words(text) for text in texts]
     plain = [b" ".join(each) for each in words]
     tokens = chain.from_iterable([*each, b""] for each in words)

@@ -39,7 +39,7 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     sizes = ranges.groupBy("range").count()
     earlier = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("range")) - F.col("count")
     position = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order))
-    weight = F.get(F.lit([float(each) for each in cycle]), ((position - 1) % len(cycle)).cast("int"))
+    weight = F.get(F.lit(list(map(float, cycle))), ((position - 1) % len(cycle)).cast("int"))
     offsets = F.broadcast(sizes.select("range", earlier.alias("earlier")))
     return ranges.join(offsets, "range").select("source", weight.alias("weight"))
 
@@ -103,7 +103,9 @@ def with_copies(docs: DataFrame, recipe: DataFrame) -> DataFrame:
     Documents without tokens are taken once.
     """
     outputs = ["source_size", "target", "rate"]
-    steps = recipe.select(F.col("cell").alias("_cell"), F.struct(*outputs, "last_lot").alias("_step"))
+    steps = recipe.select(
+        F.col("cell").alias("_cell"), F.struct(*outputs, "last_lot").alias("_step")
+    )
     step = F.col("_step")
     rows = docs.select(_cell().alias("_cell"), F.struct("*").alias("_row"), _lot().alias("_lot"))
     copies = F.floor(step["rate"]) + (F.col("_lot") <= step["last_lot"]).cast("int")
@@ -139,7 +141,8 @@ def _targets(cells: DataFrame, weights: DataFrame, budget: float, max_copies: in
     while True:
         is_capped = F.col("weight") * level >= most
         rest = F.sum(budget * F.col("source_size") - F.when(is_capped, most).otherwise(0))
-        (raised,) = sources.agg(F.try_divide(rest, F.sum(F.when(~is_capped, F.col("weight"))))).first()
+        free_weight = F.sum(F.when(~is_capped, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(rest, free_weight)).first()
         if raised is None or raised <= level:
             return sources.withColumn("target", F.least(F.col("weight") * level, most))
         level = raised

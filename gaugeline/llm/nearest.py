@@ -240,7 +240,9 @@ def _solve_tile(queries: pa.Table, data: pa.Table, k: int, skip_own_id: bool) ->
             exact = vectors[allowed].astype(np.int64 if most < 2**62 else object) @ query
             exact = exact.clip(_BIGINT.min, _BIGINT.max).astype(np.int64)
             best = np.argsort(~exact, kind="stable")[:k]
-            found.append(np.stack([np.full(len(best), query_id), ids[allowed][best], exact[best]], 1))
+            found.append(
+                np.stack([np.full(len(best), query_id), ids[allowed][best], exact[best]], 1)
+            )
     return pa.table(list(np.concatenate(found).T), ["query_id", "vec_id", "score"])
 
 

@@ -84,7 +84,9 @@ def drop_near_duplicates(
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
     kept = lookup(rows, others, ["doc_id"], "left_anti")
     if not (repeated := others.where("leads")).isEmpty():
-        kept = kept.union(lookup(rows, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"]))
+        kept = kept.union(
+            lookup(rows, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])
+        )
     return kept.select("row.*")
 
 

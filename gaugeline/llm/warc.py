@@ -55,6 +55,7 @@ def write_warc(records: DataFrame, path: str, compression_level: int | None = 6)
     """Write one archive per partition into a new folder, through Spark's own commit protocol.
 
     ``Content-Length`` is set from the block, a null block is empty, and null headers are left out.
+    The files keep Spark's names, which end in ``.txt``. Readers tell gzip by the content.
 
     Args:
         records: Has ``headers`` and ``block``.
@@ -63,9 +64,8 @@ def write_warc(records: DataFrame, path: str, compression_level: int | None = 6)
     """
     block = F.coalesce("block", F.lit(b""))
     given = F.filter("headers", lambda each: F.lower(each["name"]) != "content-length")
-    lines = F.transform(
-        given, lambda h: F.regexp_replace(F.concat(h["name"], F.lit(": "), h["value"]), "[\r\n]", " ")
-    )
+    lines = F.transform(given, lambda each: F.concat(each["name"], F.lit(": "), each["value"]))
+    lines = F.transform(lines, lambda line: F.regexp_replace(line, "[\r\n]", " "))
     length = F.concat(F.lit("Content-Length: "), F.length(block).cast("string"), F.lit("\r\n\r\n"))
     record = F.concat(F.concat_ws("\r\n", F.lit("WARC/1.1"), lines, length).cast("binary"), block)
 
