@@ -1,18 +1,20 @@
 """Scoring each machine-hour by how unusual its combination of sensor values is."""
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import floor_div
 from gaugeline.functions.times import HOUR, micros
 from gaugeline.operators.machines import machine_readings
+from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.series import slot_means
 from gaugeline.schemas import NODE, SERIES
 from gaugeline.sources.folders import materialize
 
+_HOURS_PER_BLOCK = 2048
+
 
 def anomaly_scores(
     readings: DataFrame, *, core_percent: int = 80, min_hours: int = 12, ridge: float = 0.1
@@ -20,8 +22,8 @@ def anomaly_scores(
     """The squared Mahalanobis distance of each full hour from its machine's usual behaviour.
 
     An hour's vector ``z`` holds the standardised hourly means of the machine's core series. With
-    ``R`` their correlation matrix, the ``score`` is ``z' (R + ridge * I)^-1 z``. Spark sums up
-    ``R``; only the inversion of that one small matrix per machine happens in Python.
+    ``R`` their correlation matrix, the ``score`` is ``z' (R + ridge * I)^-1 z``. Matrices are
+    kept as one row per series. They are summed up, and applied, in blocks of a machine's hours.
 
     Args:
         readings: The readings table.
@@ -31,32 +33,48 @@ def anomaly_scores(
     """
     means = materialize(slot_means(machine_readings(readings), [*NODE, *SERIES], HOUR))
     vectors = _standardised_vectors(_full_hours(means, core_percent), min_hours)
-    products = F.flatten(F.transform("z", lambda one: F.transform("z", lambda other: one * other)))
+    vectors = vectors.withColumn("block", floor_div("slot", _HOURS_PER_BLOCK))
+    node, block = vectors.select(*NODE).schema.toDDL(), [*NODE, "block"]
+    matrix_rows = f"{node}, row BIGINT, hours BIGINT, cells ARRAY<DOUBLE>"
+
+    def multiply(hours: pa.Table) -> pa.Table:
+        z = _matrix(hours["z"])
+        rows = hours.select(NODE).take(np.zeros(z.shape[1], np.int64))
+        rows = rows.append_column("row", [np.arange(len(rows))])
+        rows = rows.append_column("hours", [np.full(len(rows), len(z))])
+        return rows.append_column("cells", [list(z.T @ z)])
+
+    def invert(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("row")
+        correlations = _matrix(rows["cells"]) / rows["hours"][0].as_py()
+        inverse = np.linalg.inv(correlations + ridge * np.eye(len(rows)))
+        return rows.drop_columns("cells").append_column("cells", [list(inverse)])
 
-    @F.arrow_udf("array<double>")
-    def invert(matrices: pa.Array) -> pa.Array:
-        inverses = []
-        for cells in matrices:
-            size = math.isqrt(len(cells))
-            matrix = cells.values.to_numpy().reshape(size, size)
-            inverses.append(np.linalg.inv(matrix + ridge * np.eye(size)).ravel())
-        return pa.array(inverses, pa.list_(pa.float64()))
+    def score(hours: pa.Table, rows: pa.Table) -> pa.Table:
+        z, precision = _matrix(hours["z"]), _matrix(rows.sort_by("row")["cells"])
+        scored = hours.select([*NODE, "slot"])
+        scored = scored.append_column("series_count", [np.full(len(z), len(rows), np.int32)])
+        return scored.append_column("score", [np.sum(z @ precision * z, axis=1)])
 
+    zeros = F.array_repeat(F.lit(0.0), F.max(F.array_size("cells")))
+    total = F.aggregate(F.collect_list("cells"), zeros, lambda a, b: F.zip_with(a, b, F.try_add))
     precisions = (
-        vectors.select(*NODE, F.posexplode(products).alias("cell", "product"))
-        .groupBy(*NODE, "cell")
-        .agg(F.avg("product").alias("correlation"))
+        vectors.groupBy(block)
+        .applyInArrow(multiply, matrix_rows)
+        .groupBy(*NODE, "row")
+        .agg(F.sum("hours").alias("hours"), total.alias("cells"))
         .groupBy(*NODE)
-        .agg(_listed_by("correlation", "cell").alias("matrix"))
-        .select(*NODE, invert("matrix").alias("precision"))
-    )
-    terms = F.zip_with(products, "precision", lambda product, weight: product * weight)
-    return vectors.join(precisions, list(NODE)).select(
-        *NODE,
-        F.timestamp_micros(F.col("slot") * micros(HOUR)).alias("hour_start"),
-        F.array_size("z").alias("series_count"),
-        F.aggregate(terms, F.lit(0.0), lambda total, term: total + term).alias("score"),
+        .applyInArrow(invert, matrix_rows)
     )
+    per_block = materialize(lookup(precisions, vectors.select(block).distinct(), NODE))
+    both = vectors.groupBy(block).cogroup(per_block.groupBy(block))
+    scores = both.applyInArrow(score, f"{node}, slot BIGINT, series_count INT, score DOUBLE")
+    hour_start = F.timestamp_micros(F.col("slot") * micros(HOUR)).alias("hour_start")
+    return scores.select(*NODE, hour_start, "series_count", "score")
+
+
+def _matrix(rows: pa.ChunkedArray) -> np.ndarray:
+    return rows.combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
 
 def _full_hours(means: DataFrame, core_percent: int) -> DataFrame:

@@ -5,6 +5,7 @@ that is far behind, pulls on the line no harder than one that is slightly off.
 """
 
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from gaugeline.sources.folders import materialize
 HUBER_MS = 500.0
 
 _FIT = ("offset_ms", "drift_ms_per_day", "mean_loss")
-# A fit is finished once a step improves its loss by less than this share.
-_TASK_TOLERANCE = 1e-12
-_PASS_TOLERANCE = 1e-7
-# The multiples of a step that one pass over a large node tries at once.
+# A node's fit is finished once a pass improves its loss by less than this share.
+_TOLERANCE = 1e-7
+# The same for a starting line. Steps within a task are cheap, and save passes.
+_START_TOLERANCE = 1e-12
+# The multiples of a step that one pass tries at once.
 _STRIDES = (0, 1, 2, *(4**power for power in range(1, 10)))
 
 
@@ -33,9 +35,8 @@ def clock_drift(
 ) -> DataFrame:
     """Each node's clock offset at its first reading, its drift per day and the fit's mean loss.
 
-    One task fits a node with at most ``max_task_rows`` readings. A larger node is dealt into
-    parts of about that size. The average of their fits is only a start, which passes over all of
-    the node's readings then refine.
+    Each node's readings are dealt into parts of about ``max_task_rows``. The average of the parts'
+    lines is only a start, which aggregations over all of the node's readings then refine.
 
     Args:
         readings: Readings; only their topic and their two times matter.
@@ -55,41 +56,34 @@ def clock_drift(
         .where("first_rx < last_rx")
         .drop("last_rx")
     )
-    samples = lookup(usable, nodes, node).select(
-        *node,
-        "reading_count",
-        (micros_between("first_rx", "timestamp_rx") / micros(DAY)).alias("x"),
-        (error / 1000).alias("y"),
+    x, y = micros_between("first_rx", "timestamp_rx") / micros(DAY), error / 1000
+    samples = materialize(
+        lookup(usable, nodes, node).select(*node, "reading_count", x.alias("x"), y.alias("y"))
     )
-
-    is_large = F.col("reading_count") > max_task_rows
-    fits = _fit_parts(samples.where(~is_large), F.lit(0))
-    if not nodes.where(is_large).isEmpty():
-        large = materialize(samples.where(is_large))
-        part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("reading_count") / max_task_rows))
-        part_fits = _fit_parts(large.distinct(), part)
-        starts = part_fits.groupBy(node).agg(*(F.avg(name).alias(name) for name in _FIT))
-        fits = fits.unionByName(_refine(large, starts))
-    return nodes.join(fits, node)
+    part = F.pmod(F.xxhash64("x", "y"), F.ceil(F.col("reading_count") / max_task_rows))
+    starts = _fit_parts(samples, part).groupBy(node).agg(
+        *(F.avg(each).alias(each) for each in _FIT)
+    )
+    return nodes.join(_refine(samples, starts), node)
 
 
 def _fit_parts(samples: DataFrame, part: Column) -> DataFrame:
     def fit_part(rows: pa.Table) -> pa.Table:
-        fit = dict(zip(_FIT, _fit_line(rows["x"].to_numpy(), rows["y"].to_numpy())))
+        fit = dict(zip(_FIT, _fit_line(*(rows[name].to_numpy() for name in ("x", "y", "count")))))
         return pa.Table.from_pylist([{name: rows[name][0].as_py() for name in NODE} | fit])
 
     schema = ", ".join([*(f"{name} STRING" for name in NODE), *(f"{name} DOUBLE" for name in _FIT)])
-    parts = samples.select(*NODE, "x", "y", part.alias("part")).groupBy(*NODE, "part")
+    parts = samples.groupBy(*NODE, "x", "y", part.alias("part")).count().groupBy(*NODE, "part")
     return parts.applyInArrow(fit_part, schema)
 
 
-def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
+def _fit_line(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float, float]:
     """Reweighted least squares. Each step is doubled while that helps, as plain ones can crawl."""
 
     def loss(line: np.ndarray) -> float:
         error = np.abs(y - line[0] - line[1] * x)
         capped = np.minimum(error, HUBER_MS)
-        return float(np.mean(capped * (error - capped / 2)))
+        return float(np.average(capped * (error - capped / 2), weights=counts))
 
     def along(line: np.ndarray, least: float, step: np.ndarray) -> tuple[np.ndarray, float]:
         while (further := loss(line + step)) < least:
@@ -100,7 +94,7 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
     least = loss(line)
     while True:
         residual = y - line[0] - line[1] * x
-        weight = HUBER_MS / np.maximum(np.abs(residual), HUBER_MS)
+        weight = counts * HUBER_MS / np.maximum(np.abs(residual), HUBER_MS)
         centre = np.average(x, weights=weight)
         leverage = weight * (x - centre)
         slope = (leverage * residual).sum() / (leverage * (x - centre)).sum() if np.ptp(x) else 0.0
@@ -108,7 +102,7 @@ def _fit_line(x: np.ndarray, y: np.ndarray) -> tuple[float, float, float]:
         # Going on in the direction of the last two steps together cuts across any zigzag.
         moved, lower = along(line, least, step)
         moved, lower = along(moved, lower, moved - earlier_line)
-        if least - lower <= _TASK_TOLERANCE * max(least, 1.0):
+        if least - lower <= _START_TOLERANCE * max(least, 1.0):
             return *moved.tolist(), lower
         earlier_line, line, least = line, moved, lower
 
@@ -138,6 +132,7 @@ def _refine(samples: DataFrame, lines: DataFrame) -> DataFrame:
 
     trials = F.array(*map(trial, _STRIDES))
     lines = materialize(lines.join(samples.groupBy(node).agg(F.avg("x").alias("middle")), node))
+    finished = []
     while True:
         steps = materialize(
             lookup(samples, lines, node)
@@ -151,5 +146,6 @@ def _refine(samples: DataFrame, lines: DataFrame) -> DataFrame:
             .select(*node, "middle", "old_loss", "best.*")
         )
         gain = (F.col("old_loss") - F.col("mean_loss")) / F.greatest("mean_loss", F.lit(1.0))
-        if lines.where(gain > _PASS_TOLERANCE).isEmpty():
-            return lines.select(*node, *_FIT)
+        finished.append(lines.where(gain <= _TOLERANCE))
+        if (lines := lines.where(gain > _TOLERANCE)).isEmpty():
+            return reduce(DataFrame.union, finished).select(*node, *_FIT)

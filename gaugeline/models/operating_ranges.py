@@ -1,11 +1,7 @@
 """Deriving each series' normal range from its readings, by sigma clipping."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.partitioning import lookup
@@ -20,62 +16,15 @@ _RANGE = (
 _TIE_MARGIN = 1 + 1e-9
 
 
-def clipped_ranges(
-    readings: DataFrame, sigmas: float = 3.0, max_task_values: int = 1_000_000
-) -> DataFrame:
+def clipped_ranges(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """What remains of each series after removing outliers again and again until there are none.
 
-    An outlier is more than ``sigmas`` standard deviations from the mean of what remains. A series
-    is first reduced to its distinct measures. If there are at most about ``max_task_values``, one
-    task clips them; otherwise every pass is an aggregation over the cluster.
+    An outlier is more than ``sigmas`` standard deviations from the mean of what remains. That is
+    always an interval, so each pass aggregates the distinct measures of the series that are not
+    settled yet, and narrows their intervals.
     """
     series, reach = list(SERIES), sigmas * _TIE_MARGIN
-    measures = finite_readings(readings)
-    histograms = measures.groupBy(*series, "measure").count()
-    wide_series = materialize(
-        measures.groupBy(series)
-        .agg(F.approx_count_distinct("measure").alias("values"))
-        .where(F.col("values") > max_task_values)
-        .select(series)
-    )
-    if wide_series.isEmpty():
-        return _clip_in_tasks(histograms, reach)
-    narrow, wide = (lookup(histograms, wide_series, series, how) for how in ("anti", "semi"))
-    return _clip_in_tasks(narrow, reach).unionByName(_clip_in_passes(wide, reach))
-
-
-def _clip_in_tasks(histograms: DataFrame, reach: float) -> DataFrame:
-    spark_type = DataType.fromDDL(_RANGE)
-    arrow_type = to_arrow_type(spark_type)
-
-    @F.arrow_udf(spark_type)
-    def clip(batch: pa.Array) -> pa.Array:
-        columns = (histogram.values.flatten() for histogram in batch)
-        return pa.array([_clip(*map(np.asarray, pair), reach) for pair in columns], arrow_type)
-
-    bins = F.sort_array(F.collect_list(F.struct(F.col("measure").cast("double"), "count")))
-    collected = histograms.groupBy(*SERIES).agg(bins.alias("bins"))
-    return collected.withColumn("range", clip("bins")).select(*SERIES, "range.*")
-
-
-def _clip(measures: np.ndarray, counts: np.ndarray, reach: float) -> tuple:
-    total, rounds = counts.sum(), 0
-    while True:
-        # Offsets from one of the measures make the deviation of a constant series exactly zero.
-        origin = measures[len(measures) // 2]
-        offsets = measures - origin
-        shift = np.average(offsets, weights=counts)
-        deviation = np.sqrt(np.average((offsets - shift) ** 2, weights=counts))
-        stays = np.abs(offsets - shift) <= reach * deviation
-        if stays.all():
-            return total, counts.sum(), rounds, origin + shift, deviation, measures[0], measures[-1]
-        measures, counts, rounds = measures[stays], counts[stays], rounds + 1
-
-
-def _clip_in_passes(histograms: DataFrame, reach: float) -> DataFrame:
-    """What remains is always an interval, so a pass only has to narrow one interval per series."""
-    series = list(SERIES)
-    histograms = materialize(histograms)
+    histograms = materialize(finite_readings(readings).groupBy(*series, "measure").count())
     measure, count = F.col("measure").cast("double"), F.col("count")
     unsettled = histograms.groupBy(series).agg(
         F.sum(count).alias("reading_count"),

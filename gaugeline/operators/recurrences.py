@@ -6,10 +6,11 @@ series: those are cut into chunks of about :data:`CHUNK_POINTS` points.
 
 import json
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import timedelta
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ Outcome = tuple[dict[int, float], State]
 Rule = Callable[..., Outcome]
 
 _CHUNK = (*SERIES, "chunk")
+# The leeway of kept points that must stay: those next to a chunk's ends, and those further in.
+_BESIDE_END, _INSIDE = -1.0, -2.0
 
 
 def deadband_filter(
@@ -50,7 +53,8 @@ def deadband_filter(
     points = materialize(points)
     series = _describe(points).join(ranges, list(SERIES), "left")
     rule = partial(_report_by_exception, heartbeat=micros(heartbeat))
-    return _walk(points, series, rule, [F.zeroifnull(deadband)], chunk_points).drop("score")
+    states = partial(_chained_deadband_states, heartbeat=micros(heartbeat))
+    return _walk(points, series, rule, [F.zeroifnull(deadband)], chunk_points, states).drop("score")
 
 
 def level_shifts(
@@ -63,7 +67,8 @@ def level_shifts(
     points = materialize(points)
     series = _describe(points).where("deviation > 0")
     rule = partial(_cumulative_sums, slack=slack, limit=limit)
-    return _walk(points, series, rule, ["mean", "deviation"], chunk_points).select(
+    states = partial(_settled_states, rule=rule)
+    return _walk(points, series, rule, ["mean", "deviation"], chunk_points, states).select(
         *SERIES,
         "timestamp_rx",
         F.when(F.col("score") > 0, "up").otherwise("down").alias("direction"),
@@ -74,13 +79,24 @@ def level_shifts(
 def compress_trend(points: DataFrame, *, chunk_points: int = CHUNK_POINTS) -> DataFrame:
     """Enough points that straight lines between them miss no other by more than ``allowed_error``.
 
-    That error is the series' standard deviation. Each chunk keeps its own two ends, so chunks do
-    not depend on each other, at the price of two points in every ``chunk_points``.
+    That error is the series' standard deviation. Chunks are compressed on their own, and then the
+    points at their ends go too where a line across the seam keeps the error.
     """
     points = materialize(points)
-    series = _describe(points)
-    kept = _walk(points, series, _swinging_door, ["deviation"], chunk_points, carry=False)
-    return kept.withColumnRenamed("score", "allowed_error")
+    series = materialize(_describe(points))
+    kept = _walk(points, series, _compress_chunk, ["deviation"], chunk_points)
+    kept = materialize(kept.withColumn("timestamp_rx", F.unix_micros("timestamp_rx")))
+
+    def stitch(edges: pa.Table) -> pa.Table:
+        edges = edges.sort_by("timestamp_rx")
+        columns = edges["timestamp_rx"], edges["measure"], edges["score"]
+        return edges.take(_swinging_door(*(column.to_pylist() for column in columns)))
+
+    is_inside = F.col("score") == _INSIDE
+    stitched = kept.where(~is_inside).groupBy(*SERIES).applyInArrow(stitch, kept.schema)
+    errors = series.select(*SERIES, F.col("deviation").alias("allowed_error"))
+    needed = lookup(kept.where(is_inside).union(stitched).drop("score"), errors, SERIES)
+    return needed.withColumn("timestamp_rx", F.timestamp_micros("timestamp_rx"))
 
 
 def _report_by_exception(
@@ -116,10 +132,27 @@ def _cumulative_sums(
     return signals, [up, down]
 
 
-def _swinging_door(
+def _compress_chunk(
     times: list[int], values: list[float], state: State | None, error: float
 ) -> Outcome:
-    """Track the slopes that a line from the last kept point may have, given the points since."""
+    """The kept points, each with its leeway: by how much a line across a seam may miss it."""
+
+    def leeway(first: int, last: int) -> float:
+        elapsed = np.subtract(times[first : last + 1], times[first])
+        line = np.interp(elapsed, elapsed[[0, -1]], [values[first], values[last]])
+        return max(error - np.abs(line - values[first : last + 1]).max(), 0.0)
+
+    kept = _swinging_door(times, values, [error] * len(times))
+    opening, closing = kept[:2], kept[-2:]
+    scores = dict.fromkeys(kept, _INSIDE) | dict.fromkeys(opening + closing, _BESIDE_END)
+    return scores | {0: leeway(0, opening[-1]), kept[-1]: leeway(closing[0], kept[-1])}, []
+
+
+def _swinging_door(times: list[int], values: list[float], errors: list[float]) -> list[int]:
+    """Track the slopes that a line from the last kept point may have, given the points since.
+
+    A point whose error is negative allows no slope, and so is always kept.
+    """
     kept, anchor = [0, len(times) - 1], 0
     flattest, steepest = -math.inf, math.inf
     for position in range(1, len(times)):
@@ -128,9 +161,9 @@ def _swinging_door(
             anchor, flattest, steepest = position - 1, -math.inf, math.inf
             kept.append(anchor)
         rise, elapsed = values[position] - values[anchor], times[position] - times[anchor]
-        flattest = max(flattest, (rise - error) / elapsed)
-        steepest = min(steepest, (rise + error) / elapsed)
-    return dict.fromkeys(kept, error), []
+        flattest = max(flattest, (rise - errors[position]) / elapsed)
+        steepest = min(steepest, (rise + errors[position]) / elapsed)
+    return sorted(set(kept))
 
 
 def _describe(points: DataFrame) -> DataFrame:
@@ -147,7 +180,7 @@ def _walk(
     rule: Rule,
     parameters: list[ColumnOrName],
     chunk_points: int,
-    carry: bool = True,
+    opening_states: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The points that a rule chooses, with its ``score``.
 
@@ -157,7 +190,8 @@ def _walk(
         rule: The rule.
         parameters: What the rule needs to know of a series, as columns of ``series``.
         chunk_points: About how many points one task may hold.
-        carry: Whether a chunk starts in the state that the one before it ended in.
+        opening_states: Gives the ``state``, as JSON, in which a walk over the whole series enters
+            each later chunk, from the points of the chunks that have a successor.
     """
     named = [as_column(value).alias(f"parameter_{at}") for at, value in enumerate(parameters)]
     series = materialize(series.select(*SERIES, "size", *named))
@@ -170,8 +204,9 @@ def _walk(
         chunks = chunks.drop("chunk").withColumn("minute", floor_div("time", micros(MINUTE)))
         later = _later_chunks(lookup(chunks, long_series, SERIES, "left_semi"), chunk_points)
         chunks = lookup(chunks, later, [*SERIES, "minute"], "left").fillna({"chunk": 0})
-        if carry:
-            states = _opening_states(chunks.drop("state"), later, rule)
+        if opening_states:
+            followed = later.select(*SERIES, (F.col("chunk") - 1).alias("chunk")).distinct()
+            states = opening_states(chunks.drop("state").join(followed, list(_CHUNK), "left_semi"))
             chunks = chunks.drop("state").join(states, list(_CHUNK), "left")
 
     output = timed.columns
@@ -201,14 +236,13 @@ def _later_chunks(points: DataFrame, chunk_points: int) -> DataFrame:
     )
 
 
-def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> DataFrame:
-    """The ``state``, as JSON, in which a walk over the whole series would enter each later chunk.
+def _settled_states(chunks: DataFrame, rule: Rule) -> DataFrame:
+    """The opening states for a rule that soon forgets its past.
 
     All chunks are walked at once from a blank state, and each hands its closing state to the next.
     Chunks whose opening state changed are walked again, until none does. The first chunk is right
-    from the start and every pass settles at least one more, so the outcome is exact. The rules
-    forget their past quickly on a signal that moves or pauses, which then needs two passes however
-    long it is. A stretch that does neither takes one pass for each of its chunks.
+    from the start and every pass settles at least one more, so the outcome is exact. A signal
+    that moves then needs two passes however long it is.
     """
 
     def closing_state(chunk: pa.Table) -> pa.Table:
@@ -218,8 +252,8 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
 
     key = list(_CHUNK)
     schema = f"{chunks.select(key).schema.toDDL()}, closing STRING"
-    followed = later_chunks.select(*SERIES, (F.col("chunk") - 1).alias("chunk")).distinct()
-    walked = materialize(chunks.join(followed, key, "left_semi"))
+    walked = materialize(chunks)
+    followed = walked.select(key).distinct()
     states = followed.withColumns({"state": F.lit(None).cast("string"), "changed": F.lit(True)})
     while not (pending := states.where("changed")).isEmpty():
         handed_on = (
@@ -238,6 +272,76 @@ def _opening_states(chunks: DataFrame, later_chunks: DataFrame, rule: Rule) -> D
     return states.drop("changed")
 
 
+def _chained_deadband_states(chunks: DataFrame, heartbeat: int) -> DataFrame:
+    """The opening states for a deadband, in one pass although a quiet series never forgets.
+
+    Whatever came before, a chunk's first kept point lies within a heartbeat of its start. So each
+    chunk says, for each of those points, which would then be its last kept one. One short walk
+    over these summaries of a series then hands the state from chunk to chunk.
+    """
+
+    def summarize(chunk: pa.Table) -> pa.Table:
+        chunk = chunk.sort_by("time")
+        times, values = chunk["time"].to_numpy(), chunk["measure"].to_numpy()
+        head = slice(np.searchsorted(times, times[0] + heartbeat) + 1)
+        last = _last_kept(times, values, chunk["parameter_0"][0].as_py(), heartbeat)[head]
+        summary = chunk.select([*_CHUNK, "parameter_0"]).slice(0, 1)
+        for name, array in zip(arrays, (times[head], values[head], times[last], values[last])):
+            summary = summary.append_column(name, pa.array([array]))
+        return summary
+
+    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            states = []
+            for row, known in enumerate(batch.select(["chunk", "parameter_0"]).to_pylist()):
+                times, values, last_times, last_values = (
+                    batch[name][row].values.to_numpy() for name in arrays
+                )
+                if known["chunk"] == 0:
+                    due, level = times[0], 0.0
+                has_moved = np.abs(values - np.float64(level)) > known["parameter_0"]
+                for first in np.flatnonzero(has_moved | (times >= due))[:1]:
+                    due, level = int(last_times[first]) + heartbeat, float(last_values[first])
+                states.append(json.dumps([due, level]))
+            yield batch.select(_CHUNK).append_column("state", pa.array(states, pa.string()))
+
+    arrays = {"times": "BIGINT", "values": "FLOAT", "last_times": "BIGINT", "last_values": "FLOAT"}
+    key = chunks.select(*_CHUNK).schema.toDDL()
+    listed = ", ".join(f"`{name}` ARRAY<{kind}>" for name, kind in arrays.items())
+    return (
+        chunks.groupBy(*_CHUNK)
+        .applyInArrow(summarize, f"{key}, parameter_0 DOUBLE, {listed}")
+        .repartition(*SERIES)
+        .sortWithinPartitions(*_CHUNK)
+        .mapInArrow(chain, f"{key}, state STRING")
+        .withColumn("chunk", F.col("chunk") + 1)
+        .transform(materialize)
+    )
+
+
+def _last_kept(
+    times: np.ndarray, values: np.ndarray, deadband: float, heartbeat: int
+) -> np.ndarray:
+    """For each point, the position of the last point that is kept if that one is."""
+    size, levels = len(times), values.astype(np.float64)
+    # The extremes of the 1, 2, 4 and so on points from each position.
+    extremes = [(values, values)]
+    while (width := 2 ** (len(extremes) - 1)) < size:
+        low, high = extremes[-1]
+        low, high = np.minimum(low, np.roll(low, -width)), np.maximum(high, np.roll(high, -width))
+        extremes.append((low, high))
+    following, due = np.arange(1, size + 1), np.searchsorted(times, times + heartbeat)
+    while extremes:
+        low, high = (each.take(following, mode="clip") for each in extremes.pop())
+        width = 2 ** len(extremes)
+        is_quiet = (high - levels <= deadband) & (levels - low <= deadband)
+        following += width * (is_quiet & (following + width <= due))
+    last = np.where(following < size, following, np.arange(size))
+    for _ in range(size.bit_length()):
+        last = last[last]
+    return last
+
+
 def _apply(rule: Rule, chunk: pa.Table) -> Outcome:
     times, values = (chunk[name].to_numpy().tolist() for name in ("time", "measure"))
     (first,) = chunk.slice(0, 1).to_pylist()

@@ -2,6 +2,7 @@
 
 import statistics
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,22 @@ def test_compression_stays_within_its_error_and_near_the_greedy_size(
                 anchors.append(end - 1)
         greedy_size += len({*anchors, len(points) - 1})
     assert len(found) <= 1.1 * greedy_size
+
+
+@pytest.mark.parametrize("slope", [0, 1])
+def test_a_straight_series_keeps_only_its_ends_however_many_chunks_it_has(spark, slope):
+    rows = [reading(at(minutes=step), slope * step) for step in range(600)]
+    kept = recurrences.compress_trend(series.series_points(frame(spark, rows)), chunk_points=50)
+    assert_same_rows(kept.select("timestamp_rx"), [(at(),), (at(minutes=599),)])
+
+
+def test_a_quiet_series_takes_no_more_passes_for_more_chunks(spark):
+    rows = [reading(at(minutes=7 * step), step % 3) for step in range(400)]
+    points = series.series_points(frame(spark, rows))
+    ranges, passes = frame(spark, [("probe", "V", 0, 80)], RANGES), []
+    for chunk_points in (200, 5):
+        with mock.patch.object(recurrences, "materialize", wraps=recurrences.materialize) as spy:
+            kept = recurrences.deadband_filter(points, ranges, chunk_points=chunk_points)
+        assert_same_rows(kept.select("timestamp_rx"), [(row["timestamp_rx"],) for row in rows[::9]])
+        passes.append(spy.call_count)
+    assert passes[0] == passes[1]
