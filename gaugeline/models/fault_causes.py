@@ -2,11 +2,11 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
-from gaugeline.functions.measures import correlation
+from gaugeline.functions.measures import clamp
 from gaugeline.functions.times import shifted, slot_number
 from gaugeline.models.signals import quarter_hour_signals
 from gaugeline.operators.cleaning import finite_readings
@@ -17,32 +17,30 @@ from gaugeline.operators.rollups import in_common_units
 from gaugeline.schemas import NODE, SERIES
 from gaugeline.sources.folders import materialize
 
+_NO_END = 2**62
+
 
 def rank_fault_causes(
-    reports: DataFrame,
-    readings: DataFrame,
-    devices: DataFrame,
-    *,
-    onset: timedelta = timedelta(hours=2),
-    min_shared: int = 12,
+    reports: DataFrame, readings: DataFrame, devices: DataFrame, *, min_shared: int = 12
 ) -> DataFrame:
     """For each report, the machine's other sensors in order of how much of the fault they explain.
 
-    Over their whole history, a candidate's level has some ``lead_correlation`` with the reported
-    device's level a quarter hour later, and so predicts it. ``explained_share`` is the part of the
-    device's squared departure from its usual level, during the fault's onset, that this prediction
-    accounts for. If no candidate gets far above zero, the sensor itself is the likely culprit.
+    Before the fault, a candidate's level had some ``lead_correlation`` with the reported device's
+    level a quarter hour later, and so predicts it. ``explained_share`` is the part of the device's
+    squared departure from its earlier level, over the whole fault, that this prediction accounts
+    for. If no candidate gets far above zero, the sensor itself is the likely culprit. A report
+    for which nothing can be ranked has one row, with the ``reason``.
 
     Args:
         reports: The fault reports.
         readings: The readings table.
         devices: The registry, which says what machine a device belongs to.
-        onset: How much of the beginning of a fault is to be explained.
         min_shared: The fewest quarter hours that a correlation may rest on.
     """
     reports = usable_reports(reports)
     signals = materialize(
         quarter_hour_signals(in_common_units(finite_readings(readings)), SERIES)
+        .where(present("z"))
         .groupBy("device_name", "slot")
         .agg(F.avg("z").alias("z"))
         .join(devices.select("device_name", *NODE), "device_name")
@@ -53,27 +51,73 @@ def rank_fault_causes(
         F.col("device_name").alias("candidate"),
         F.col("z").alias("lead"),
     )
-    pair = ["device_name", "candidate"]
-    aligned = (
+    aligned = materialize(
         signals.join(reports.select("device_name").distinct(), "device_name", "left_semi")
         .join(earlier, [*NODE, "slot"])
         .where("device_name <> candidate")
     )
-    couplings = (
-        aligned.groupBy(pair)
-        .agg(correlation("z", "lead").alias("lead_correlation"), F.count("*").alias("shared"))
-        .where(present("lead_correlation") & (F.col("shared") >= min_shared))
-    )
-
-    onset_end = shifted(F.least("ended_at", shifted("started_at", onset)), -timedelta.resolution)
-    slots = F.sequence(*(slot_number(end, QUARTER_HOUR) for end in ("started_at", onset_end)))
-    onsets = reports.select("report_id", "device_name", F.explode(slots).alias("slot"))
-    z, predicted = F.col("z"), F.col("lead_correlation") * F.col("lead")
-    explained = F.zeroifnull(1 - F.try_divide(F.sum((z - predicted) ** 2), F.sum(z**2)))
+    correlation, explained = _fit(F.col("before"), F.col("during"))
     ranking = Window.partitionBy("report_id").orderBy(F.desc("explained_share"), "candidate")
-    return (
-        lookup(onsets.join(aligned, ["device_name", "slot"]), couplings, pair)
-        .groupBy("report_id", *pair, "lead_correlation")
-        .agg(F.count("*").alias("quarter_hours"), explained.alias("explained_share"))
+    ranked = (
+        _sums_around(reports, aligned)
+        .where((F.col("before.n") >= min_shared) & (F.col("during.n") > 0) & present(correlation))
+        .select(
+            "report_id",
+            "candidate",
+            correlation.alias("lead_correlation"),
+            F.col("during.n").alias("quarter_hours"),
+            explained.alias("explained_share"),
+        )
         .withColumn("place", F.row_number().over(ranking))
     )
+    placed = lookup(reports, devices.select("device_name", *NODE), ["device_name"], "left")
+    reason = F.when(~present(*NODE), "the registry places the device on no machine").when(
+        F.isnull("place"), "no other sensor reported alongside it before and during the fault"
+    )
+    return placed.join(ranked, "report_id", "left").select(
+        "report_id", "device_name", *ranked.columns[1:], reason.alias("reason")
+    )
+
+
+def _sums_around(reports: DataFrame, aligned: DataFrame) -> DataFrame:
+    """For each report and candidate, the sums of both signals ``before`` and ``during`` the fault.
+
+    They are read off running sums, so a device's many or long reports cost only two rows each.
+    """
+    pair, z, lead = ["device_name", "candidate"], F.col("z"), F.col("lead")
+    terms = {"n": F.lit(1), "z": z, "l": lead, "zz": z * z, "zl": z * lead, "ll": lead * lead}
+    last_slot = slot_number(shifted("ended_at", -timedelta.resolution), QUARTER_HOUR)
+    ends = F.array(
+        slot_number("started_at", QUARTER_HOUR), F.coalesce(last_slot + 1, F.lit(_NO_END))
+    )
+    marks = lookup(reports, aligned.select(pair).distinct(), ["device_name"]).select(
+        "report_id", *pair, F.posexplode(ends).alias("is_end", "slot")
+    )
+    earlier = Window.partitionBy(pair).orderBy("slot").rangeBetween(Window.unboundedPreceding, -1)
+    so_far = (
+        aligned.select(*pair, "slot", *(term.alias(name) for name, term in terms.items()))
+        .unionByName(marks.select(*pair, "slot").distinct(), allowMissingColumns=True)
+        .withColumn("sums", F.struct(*(F.sum(name).over(earlier).alias(name) for name in terms)))
+        .where(F.isnull("n"))
+    )
+    before, after = (F.max(F.when(F.col("is_end") == end, F.col("sums"))) for end in (0, 1))
+    during = F.struct(*((after[name] - before[name]).alias(name) for name in terms))
+    marked = lookup(marks, so_far, [*pair, "slot"]).groupBy("report_id", "candidate")
+    return marked.agg(before.alias("before"), during.alias("during"))
+
+
+def _fit(before: Column, during: Column) -> tuple[Column, Column]:
+    """The correlation before a fault, and the share of the fault that its regression explains."""
+
+    def centred(sums: Column, one: str, other: str) -> Column:
+        mean_one, mean_other = before[one] / before["n"], before[other] / before["n"]
+        crossed = mean_one * sums[other] + mean_other * sums[one]
+        return sums[one + other] - crossed + sums["n"] * mean_one * mean_other
+
+    zz, zl, ll = (centred(before, *names) for names in ("zz", "zl", "ll"))
+    correlation = F.when(
+        F.least(zz, ll) > 1e-9 * before["n"], clamp(zl / F.sqrt(zz * ll), -1.0, 1.0)
+    )
+    slope = F.try_divide(zl, ll)
+    gain = 2 * slope * centred(during, "z", "l") - slope**2 * centred(during, "l", "l")
+    return correlation, F.zeroifnull(F.try_divide(gain, centred(during, "z", "z")))

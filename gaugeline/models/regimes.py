@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import present
 from gaugeline.functions.measures import correlation
 from gaugeline.functions.times import micros, shifted
 from gaugeline.models.signals import quarter_hour_signals
@@ -16,10 +17,17 @@ _MIN_SHARED_SLOTS = 8
 _MIN_CORRELATION = 0.3
 # A load within this share of the way around the middle between the two levels is a changeover.
 _CHANGEOVER_BAND = 0.15
+# A sensor that moves by less than this share of its level tells nothing about the load.
+_MIN_SWING = 0.005
+# Cutting pure noise in two gives levels about 1.7 typical steps apart. Real ones are further.
+_MIN_SEPARATION_IN_STEPS = 3
 
 
 def operating_regimes(readings: DataFrame) -> DataFrame:
-    """One row per unbroken stretch that a machine spent in one ``regime``, with its mean load."""
+    """One row per unbroken stretch that a machine spent in one ``regime``, with its mean load.
+
+    A machine that shows no two distinct levels is ``steady`` whenever it runs.
+    """
     labelled = with_regime(machine_load(readings)).withColumn(
         "slot_start", F.timestamp_micros(F.col("slot") * micros(QUARTER_HOUR))
     )
@@ -41,15 +49,16 @@ def machine_load(readings: DataFrame) -> DataFrame:
 
     The motor current says which way is up; without one, the sensor that reports most does. Every
     sensor that follows it, in either direction, votes with the weight of its correlation, so the
-    estimate survives a faulty or missing sensor.
+    estimate survives a faulty or missing sensor. Where none votes, the load is null.
     """
     node, node_series = list(NODE), [*NODE, *SERIES]
     signals = materialize(
-        quarter_hour_signals(in_common_units(machine_readings(readings)), node_series)
+        quarter_hour_signals(in_common_units(machine_readings(readings)), node_series, _MIN_SWING)
     )
     preference = F.struct(F.col("unit") == "A", "count", *SERIES)
     anchors = (
-        signals.groupBy(node_series)
+        signals.where(present("z"))
+        .groupBy(node_series)
         .count()
         .groupBy(node)
         .agg(F.max_by(F.struct(*SERIES), preference).alias("series"))
@@ -66,7 +75,7 @@ def machine_load(readings: DataFrame) -> DataFrame:
         .where((F.col("shared") >= _MIN_SHARED_SLOTS) & (F.abs(weight) >= _MIN_CORRELATION))
     )
     return (
-        signals.join(weights, node_series)
+        signals.join(weights, node_series, "left")
         .groupBy(*node, "slot")
         .agg((F.sum(weight * F.col("z")) / F.sum(F.abs(weight))).alias("load"))
     )
@@ -84,20 +93,26 @@ def with_regime(loads: DataFrame) -> DataFrame:
     def sides(aggregate: Column) -> tuple[Column, Column]:
         return aggregate.over(lighter), aggregate.over(machine) - aggregate.over(lighter)
 
-    (light_count, full_count), (light_sum, full_sum) = sides(F.count("*")), sides(F.sum("load"))
-    light, full = light_sum / light_count, F.try_divide(full_sum, full_count)
+    (light_count, full_count), (light_sum, full_sum) = sides(F.count("load")), sides(F.sum("load"))
+    light, full = F.try_divide(light_sum, light_count), F.try_divide(full_sum, full_count)
     separation = light_count * full_count * (full - light) ** 2
     cut = F.struct(separation.alias("separation"), light.alias("light"), full.alias("full"))
+    step = F.abs(F.col("load") - F.lag("load").over(machine.orderBy("slot")))
 
     levels = F.col("levels")
     way = F.try_divide(F.col("load") - levels["light"], levels["full"] - levels["light"])
+    gap = levels["full"] - levels["light"]
+    has_two_levels = gap > _MIN_SEPARATION_IN_STEPS * F.col("usual_step")
     regime = (
-        F.when(way < 0.5 - _CHANGEOVER_BAND, "light_load")
+        F.when(~has_two_levels.eqNullSafe(True), "steady")
+        .when(way < 0.5 - _CHANGEOVER_BAND, "light_load")
         .when(way <= 0.5 + _CHANGEOVER_BAND, "changeover")
         .otherwise("full_load")
     )
     return (
-        loads.withColumn("cut", cut)
+        loads.withColumns({"cut": cut, "step": step})
         .withColumn("levels", F.max("cut").over(machine))
+        .withColumn("usual_step", F.percentile("step", 0.5).over(machine))
         .select(*loads.columns, regime.alias("regime"))
+        .where(present("load") | (F.col("regime") == "steady"))
     )

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import present
 from gaugeline.functions.measures import clamp
 from gaugeline.functions.times import slot_number
 from gaugeline.operators.machines import QUARTER_HOUR
@@ -15,11 +14,13 @@ _DECILE_SPAN = 2.563
 _MAX_DEVIATIONS = 4.0
 
 
-def quarter_hour_signals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def quarter_hour_signals(
+    readings: DataFrame, keys: Sequence[str], min_swing: float = 0.0
+) -> DataFrame:
     """Each series' level per quarter hour (``slot``), as ``z``: deviations from its usual level.
 
     Medians and deciles are used throughout, so that spikes and faults do not set the scale. A
-    series that hardly ever moves has no scale and gives no rows.
+    series that moves by no more than ``min_swing`` of its level has no scale, and a null ``z``.
     """
     levels = readings.groupBy(*keys, slot_number("timestamp_rx", QUARTER_HOUR).alias("slot")).agg(
         F.percentile_approx(F.col("measure").cast("double"), 0.5).alias("level")
@@ -27,8 +28,5 @@ def quarter_hour_signals(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     deciles = F.percentile("level", [0.1, 0.5, 0.9]).over(Window.partitionBy(*keys))
     low, usual, high = (F.col("deciles")[index] for index in range(3))
     z = F.try_divide(F.col("level") - usual, (high - low) / _DECILE_SPAN)
-    return (
-        levels.withColumn("deciles", deciles)
-        .select(*keys, "slot", clamp(z, -_MAX_DEVIATIONS, _MAX_DEVIATIONS).alias("z"))
-        .where(present("z"))
-    )
+    z = F.when(high - low > min_swing * F.abs(usual), clamp(z, -_MAX_DEVIATIONS, _MAX_DEVIATIONS))
+    return levels.withColumn("deciles", deciles).select(*keys, "slot", z.alias("z"))

@@ -258,6 +258,36 @@ def test_regimes_are_recovered_despite_noise_spikes_and_a_missing_sensor(spark,
     assert_same_rows(found.select("started_at", "ended_at", "regime", "quarter_hours"), expected)
 
 
+@pytest.mark.parametrize("noise", [0, 0.01, 2])
+def test_a_steady_machine_has_one_stretch(spark, dataset, noise):
+    chance = random.Random(2)
+    rows = [reading(at(minutes=5 * step), chance.gauss(20, noise), unit="A") for step in range(288)]
+    found = machines.segment_operating_regimes(spark, dataset(readings=frame(spark, rows)))
+    assert_same_rows(found.select("regime", "quarter_hours"), [("steady", 96)])
+
+
+def test_a_whole_open_fault_is_explained_by_a_fit_on_the_time_before_it(spark, dataset):
+    chance = random.Random(7)
+    cause = [chance.gauss(0, 1) for _ in range(201)]
+    # The coupling turns round when the fault begins, which a fit on all readings would follow.
+    victim = [level if quarter < 50 else -level for quarter, level in enumerate(cause)]
+    rows = [
+        reading(at(minutes=15 * quarter), level, device_name=name)
+        for name, levels in (("cause", cause[1:]), ("victim", victim[:200]))
+        for quarter, level in enumerate(levels)
+    ]
+    reports = [(1, "victim", at(minutes=15 * 50), None), (2, "victim", at(), None)]
+    data_dir = dataset(
+        fault_reports=frame(spark, reports, REPORTS),
+        readings=frame(spark, rows),
+        devices=frame(spark, [(name, "g", "n") for name in ("cause", "victim")], schemas.DEVICES),
+    )
+    ranked, too_early = records(sensor_health.rank_fault_causes(spark, data_dir).sort("report_id"))
+    assert ranked["quarter_hours"] == 150 and ranked["lead_correlation"] == pytest.approx(1)
+    assert ranked["explained_share"] < 0 and ranked["reason"] is None
+    assert too_early["candidate"] is None and "before" in too_early["reason"]
+
+
 def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark, dataset):
     chance = random.Random(6)
     cause = [chance.gauss(0, 1) + 3 * (100 <= quarter < 104) for quarter in range(203)]
@@ -292,7 +322,9 @@ def test_the_sensor_that_leads_a_fault_ranks_above_one_that_follows_it(spark, da
         devices=frame(spark, devices, schemas.DEVICES),
     )
     ranked = sensor_health.rank_fault_causes(spark, data_dir)
-    best, *others = sorted(records(ranked), key=lambda row: row["place"])
+    (unranked,) = records(ranked.where("place IS NULL"))
+    assert unranked["report_id"] == 2 and "registry" in unranked["reason"]
+    best, *others = sorted(records(ranked.where("report_id = 1")), key=lambda row: row["place"])
     assert (best["report_id"], best["candidate"], best["quarter_hours"]) == (1, "cause", 4)
     assert best["lead_correlation"] < -0.95 and best["explained_share"] > 0.95
     assert {row["candidate"] for row in others} == {"follower", "bystander"}
