@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import present
-from gaugeline.functions.times import HOUR, MINUTE, micros, micros_between, millis, utc_date
+from gaugeline.functions.times import (
+    HOUR,
+    MINUTE,
+    micros,
+    micros_between,
+    millis,
+    slot_number,
+    utc_date,
+)
+from gaugeline.functions.topics import segment
+from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.packets import SEQUENCE_LENGTH
 from gaugeline.operators.partitioning import lookup
@@ -127,46 +137,55 @@ def online_sessions(messages: DataFrame) -> DataFrame:
     )
 
 
-def availability(sessions: DataFrame) -> DataFrame:
+def availability(messages: DataFrame) -> DataFrame:
     """Per device, the share of the time from its first birth to its last ending that it was online.
 
-    ``crash_count`` counts the sessions that ended in a node's rebirth, so without any farewell.
-
-    Args:
-        sessions: The result of :func:`online_sessions`. Those still open have no length yet.
+    A session that is still open counts up to its node's last message. ``crash_count`` counts the
+    sessions that ended in a node's rebirth, so without any farewell.
     """
-    start, end = F.col("start_ms").cast("double"), F.col("end_ms").cast("double")
+    last_heard = _node_messages(messages).groupBy(*NODE).agg(F.max("sent_ms").alias("last_ms"))
+    sessions = lookup(online_sessions(messages), last_heard, NODE)
+    start, end = F.col("start_ms").cast("double"), F.coalesce("end_ms", "last_ms").cast("double")
     online = F.sum(end - start)
     return sessions.groupBy(*NODE, "device_name").agg(
         F.count("*").alias("session_count"),
         F.count_if(F.col("ended_by") == "NBIRTH").alias("crash_count"),
-        F.bool_or(end.isNull()).alias("is_online"),
-        (F.zeroifnull(online) / millis(HOUR)).alias("online_hours"),
+        F.bool_or(F.isnull("end_ms")).alias("is_online"),
+        (online / millis(HOUR)).alias("online_hours"),
         F.try_divide(online, F.max(end) - F.min(start)).alias("availability"),
     )
 
 
-def reporting_cadence(points: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
+def reporting_cadence(readings: DataFrame, max_silence: timedelta = MAX_GAP) -> DataFrame:
     """Each series' usual time between reports, and how many reports it seems to have skipped.
 
-    The usual interval is the median, rounded up to tenths of a second. An interval about n times
-    as long stands for n - 1 missed reports. A pause longer than ``max_gap`` means that the machine
-    was off, and counts for neither.
+    The usual interval is the median of all, rounded up to tenths of a second. An interval about n
+    times as long stands for n - 1 missed reports. Time in which the machine was off is not missed:
+    that is when a node with several series was silent as a whole for over ``max_silence``.
     """
     tenth = micros(timedelta(seconds=0.1))
-    linked = in_time_order(points).with_neighbours(
-        lambda window: {"gap": micros_between(F.lag("timestamp_rx").over(window), "timestamp_rx")},
+    node = F.struct(*(segment(name).alias(name) for name in NODE))
+    instants = finite_readings(readings).groupBy("timestamp_rx", *SERIES)
+    points = instants.agg(F.max(node).alias("node"))
+    linked = in_time_order(_with_time_off(points, max_silence)).with_neighbours(
+        lambda window: {
+            "gap": micros_between(F.lag("timestamp_rx").over(window), "timestamp_rx"),
+            "off": F.col("time_off") - F.lag("time_off").over(window),
+            "same_node": F.col("node") == F.lag("node").over(window),
+        },
         before=1,
     )
-    # There are only so many tenths in max_gap, which bounds this histogram for any series.
+    running = F.col("gap") - F.when(F.col("same_node"), F.col("off")).otherwise(0)
+    # A series' intervals add up to its length, so few of them can differ.
     intervals = (
-        linked.where(F.col("gap") <= micros(max_gap))
-        .groupBy(*SERIES, F.ceil(F.col("gap") / tenth).alias("tenths"))
+        linked.where(present("gap"))
+        .groupBy(*SERIES, F.ceil(F.col("gap") / tenth), F.ceil(running / tenth))
         .count()
+        .toDF(*SERIES, "tenths", "running", "count")
     )
     series, count = Window.partitionBy(*SERIES), F.sum("count")
     is_past_half = 2 * count.over(series.orderBy("tenths")) >= count.over(series)
-    skipped = F.greatest(F.floor(F.col("tenths") / F.col("usual") - 0.5), F.lit(0))
+    skipped = F.greatest(F.floor(F.col("running") / F.col("usual") - 0.5), F.lit(0))
     return (
         intervals.withColumn("candidate", F.when(is_past_half, F.col("tenths")))
         .withColumn("usual", F.min("candidate").over(series))
@@ -175,6 +194,26 @@ def reporting_cadence(points: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFr
     )
 
 
+def _with_time_off(points: DataFrame, max_silence: timedelta) -> DataFrame:
+    """Add ``time_off``: the microseconds that each point's ``node`` has been off until then."""
+    # A key that cannot be null adds no filter to either side of the join, so both share one scan.
+    points = points.withColumn("slot", F.zeroifnull(slot_number("timestamp_rx", max_silence)))
+    series = F.xxhash64(*SERIES)
+    slots = points.groupBy("node", "slot").agg(
+        *(end("timestamp_rx").alias(name) for name, end in (("first", F.min), ("last", F.max))),
+        *(end(series).alias(name) for name, end in (("one", F.min), ("other", F.max))),
+    )
+    node = Window.partitionBy("node")
+    silence = micros_between(F.lag("last").over(node.orderBy("slot")), "first")
+    has_several = F.min("one").over(node) != F.max("other").over(node)
+    is_known = present("node.group_id", "node.edge_node")
+    is_off = is_known & has_several & (silence > micros(max_silence))
+    totals = slots.withColumn("off", F.when(is_off, silence).otherwise(0)).select(
+        "node", "slot", F.sum("off").over(node.orderBy("slot")).alias("time_off")
+    )
+    return lookup(points, totals, ["node", "slot"])
+
+
 def _node_messages(messages: DataFrame) -> DataFrame:
     timed = messages.withColumn("sent_ms", F.col("payload.timestamp")).where(present("sent_ms"))
     return with_segments(with_node(timed), "message_type", "device_name")

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from gaugeline.models import clock_drift as clocks
 from gaugeline.operators import sketches, transport
 from gaugeline.plans import sql_fragments as sql
-from gaugeline.plans.series import load_points
 from gaugeline.sources.inputs import load
 
 _WITH_SENT = f"""
@@ -91,33 +90,55 @@ GROUP BY ALL
 
 def device_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long and how reliably each device has been online."""
-    return transport.availability(online_sessions(spark, data_dir))
+    return transport.availability(load(spark, data_dir, "bridge_messages"))
 
 
 AVAILABILITY_SQL = f"""
 SELECT group_id, edge_node, device_name, count(*) AS session_count,
     count(*) FILTER (ended_by = 'NBIRTH') AS crash_count, count(end_ms) < count(*) AS is_online,
-    coalesce(sum(end_ms::DOUBLE - start_ms), 0) / 3600000 AS online_hours,
-    sum(end_ms::DOUBLE - start_ms) / nullif(max(end_ms)::DOUBLE - min(start_ms), 0) AS availability
-FROM ({ONLINE_SESSIONS_SQL}) GROUP BY ALL
+    sum(until_ms - start_ms) / 3600000 AS online_hours,
+    sum(until_ms - start_ms) / nullif(max(until_ms) - min(start_ms), 0) AS availability
+FROM (
+    SELECT *, coalesce(end_ms, last_ms)::DOUBLE AS until_ms
+    FROM ({ONLINE_SESSIONS_SQL})
+    JOIN ({_WITH_SENT} SELECT group_id, edge_node, max(sent_ms) AS last_ms FROM sent GROUP BY ALL)
+        USING (group_id, edge_node))
+GROUP BY ALL
 """
 
 
 def reporting_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' usual time between reports, and the reports that it seems to have missed."""
-    return transport.reporting_cadence(load_points(spark, data_dir))
+    return transport.reporting_cadence(load(spark, data_dir, "readings"))
 
 
-CADENCE_SQL = f"""{sql.WITH_READINGS}, intervals AS (
-    SELECT *, ceil((epoch_us(timestamp_rx) - epoch_us(lag(timestamp_rx) OVER series)) / 100000)
-        AS tenths
-    FROM points {sql.SERIES_WINDOW} QUALIFY tenths <= 18000
+CADENCE_SQL = f"""{sql.WITH_READINGS}, placed AS (
+    SELECT device_name, unit, epoch_us(timestamp_rx) AS time, {sql.NODE_COLUMNS} FROM finite
+    QUALIFY row_number() OVER (
+        PARTITION BY device_name, unit, time ORDER BY group_id DESC, edge_node DESC) = 1
+), silences AS (
+    SELECT *, time - lag(time) OVER (node ORDER BY time) AS silence,
+        count(DISTINCT (device_name, unit)) OVER node > 1
+            AND group_id || edge_node IS NOT NULL AS can_tell
+    FROM placed WINDOW node AS (PARTITION BY group_id, edge_node)
+), clocked AS (
+    SELECT *, sum(if(can_tell AND silence > 1800000000, silence, 0)) OVER (
+        PARTITION BY group_id, edge_node ORDER BY time) AS time_off,
+        group_id || '/' || edge_node AS node
+    FROM silences
+), intervals AS (
+    SELECT *, ceil((time - lag(time) OVER series) / 100000) AS tenths,
+        ceil((time - lag(time) OVER series
+            - if(node = lag(node) OVER series, time_off - lag(time_off) OVER series, 0)) / 100000)
+            AS running
+    FROM clocked WINDOW series AS (PARTITION BY device_name, unit ORDER BY time)
+    QUALIFY tenths IS NOT NULL
 ), compared AS (
     SELECT *, quantile_disc(tenths, 0.5) OVER (PARTITION BY device_name, unit) AS usual
     FROM intervals
 )
 SELECT device_name, unit, usual / 10 AS usual_seconds, count(*) AS interval_count,
-    sum(greatest(round(tenths / usual) - 1, 0))::BIGINT AS missed_reports
+    sum(greatest(round(running / usual) - 1, 0))::BIGINT AS missed_reports
 FROM compared GROUP BY ALL
 """
 
