@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.models import forecasting
+from gaugeline.models import cycles, forecasting
 from gaugeline.operators import recurrences, series, sketches
 from gaugeline.operators.registry import normal_ranges
 from gaugeline.plans import sql_fragments as sql
@@ -127,3 +127,8 @@ def forecast_hourly_mean(
 ) -> DataFrame:
     """Forecasts of the hourly means from ``split_at`` on, by a model trained on those before."""
     return forecasting.backtest(load(spark, data_dir, "readings"), split_at)
+
+
+def dominant_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' strongest cycle, such as a daily swing, and how much of it that explains."""
+    return cycles.dominant_cycles(load(spark, data_dir, "readings"))

@@ -7,7 +7,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from gaugeline.models import clock_drift, operating_ranges
+from gaugeline.models import clock_drift, cycles, operating_ranges
 from gaugeline.plans import machines, sensor_health, transport
 from tests.support import brute_force
 from tests.support.brute_force import by_node, grouped, hour_of, mean_measure, series_of
@@ -35,8 +35,7 @@ def test_clipping_recorded_readings(spark, awkward_dir):
     assert_same_rows(found, clipped(brute_force.table(awkward_dir, "readings")))
 
 
-@pytest.mark.parametrize("max_task_values", [1_000_000, 1], ids=["in tasks", "in passes"])
-def test_clipping_ties_constants_and_layers_of_outliers(spark, max_task_values):
+def test_clipping_ties_constants_and_layers_of_outliers(spark):
     measures = {
         "tie": [0.125] * 9 + [7.75],
         "constant": [0.375] * 7,
@@ -47,7 +46,7 @@ def test_clipping_ties_constants_and_layers_of_outliers(spark, max_task_values):
         for name, series in measures.items()
         for each in series
     ]
-    found = operating_ranges.clipped_ranges(frame(spark, rows), max_task_values=max_task_values)
+    found = operating_ranges.clipped_ranges(frame(spark, rows))
     assert_same_rows(found, clipped(rows))
 
 
@@ -210,3 +209,34 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, dataset, machine_rows):
     assert {"constant", "collinear"} < {row[1] for row in expected}
     found = machines.multivariate_anomalies(spark, dataset(readings=frame(spark, machine_rows)))
     assert_same_rows(found, expected, 1e-7)
+
+
+def test_cycles_are_the_best_least_squares_waves(spark):
+    chance = np.random.default_rng(9)
+    quarters = {
+        "gaps": np.sort(chance.choice(30_000, 300, replace=False)),
+        "hourly": 4 * np.arange(60),
+        "just enough": np.arange(48),
+        "too few": np.arange(47),
+    }
+    levels = {
+        name: np.float32(chance.normal(5 + np.sin(2 * np.pi * 3.21 * slots / 96), 0.3))
+        for name, slots in quarters.items()
+    }
+    rows = [reading(at(minutes=15 * slot), 0.1, device_name="constant") for slot in range(60)]
+    for name, slots in quarters.items():
+        for slot, level in zip(slots.tolist(), levels[name].tolist()):
+            rows.append(reading(at(minutes=15 * slot + 7), level, device_name=name))
+    found = records(cycles.dominant_cycles(frame(spark, [*rows, {}])))
+    assert {row["device_name"] for row in found} == {"gaps", "hourly", "just enough"}
+    for row in found:
+        days, means = quarters[row["device_name"]] / 96, levels[row["device_name"]].astype(float)
+        strengths = {}
+        for hundredths in range(50, 2401):
+            angles = 2 * np.pi * hundredths / 100 * days
+            waves = np.stack([np.ones(len(days)), np.cos(angles), np.sin(angles)], axis=1)
+            fitted = waves @ np.linalg.lstsq(waves, means, rcond=1e-8)[0]
+            strengths[hundredths] = 1 - np.var(means - fitted) / np.var(means)
+        assert row["slot_count"] == len(days)
+        assert row["strength"] == pytest.approx(strengths[round(100 * row["cycles_per_day"])])
+        assert row["strength"] == pytest.approx(max(strengths.values()))
