@@ -5,7 +5,19 @@ import inspect
 import logging
 from collections.abc import Sequence
 
-from gaugeline.jobs import bridge, export, fetch, ingest, messages, monitor, query, rollup, upkeep
+from gaugeline.jobs import (
+    bridge,
+    export,
+    fetch,
+    ingest,
+    lifecycle,
+    messages,
+    monitor,
+    query,
+    retention,
+    rollup,
+    upkeep,
+)
 from gaugeline.session import build_session
 
 JOBS = {
@@ -27,8 +39,10 @@ JOBS = {
     "quarantine": (messages.run_envelope_quarantine, upkeep.TableSettings),
     "clean": (upkeep.run_clean, upkeep.SplitSettings),
     "dedupe": (upkeep.run_dedupe, upkeep.TableSettings),
-    "retention": (upkeep.run_retention, upkeep.RetentionSettings),
+    "retention": (retention.run_retention, retention.RetentionSettings),
+    "cycle": (lifecycle.run_cycle, lifecycle.CycleSettings),
     "registry-merge": (upkeep.run_registry_merge, upkeep.RegistrySettings),
+    "discover": (upkeep.run_discovery, upkeep.TableSettings),
     "query": (query.run_query, query.QuerySettings),
 }
 

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import ColumnOrName, as_column
 
 # What is kept of a set of measures. Summaries of disjoint sets merge into that of their union.
-SUMMARY = (
-    "maximum_measure FLOAT, minimum_measure FLOAT, reading_count BIGINT, "
-    "ordinary_sum DOUBLE, outsized_sum DOUBLE"
-)
+SUMS = "reading_count BIGINT, ordinary_sum DOUBLE, outsized_sum DOUBLE"
+SUMMARY = f"maximum_measure FLOAT, minimum_measure FLOAT, {SUMS}"
 
 # Failing sensors report values such as ±3.4e38, which would swallow every ordinary measure added
 # to them, and differently in each row order. Measures of this size and more are summed apart.

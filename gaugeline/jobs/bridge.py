@@ -1,6 +1,6 @@
 """Carrying device messages to the feed of their group, and launching bridge and ingest together."""
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,9 +17,15 @@ from gaugeline.settings import JobSettings, SettingsError
 from gaugeline.sources import folders
 from gaugeline.sources.database import DatabaseTable
 from gaugeline.sources.inputs import Source
-from gaugeline.sources.layouts import feeds_table, readings_table
+from gaugeline.sources.layouts import RECEIVE_DATE, bridged_feeds, feed_partition, feeds_table
 from gaugeline.sources.tables import Table
-from gaugeline.streaming.runner import StreamSettings, cached, start_stream, supervise
+from gaugeline.streaming.runner import (
+    StreamSettings,
+    start_file_sink,
+    start_previews,
+    start_stream,
+    supervise,
+)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -37,21 +43,23 @@ class BridgeSettings(StreamSettings):
     feed: Source
     quarantine: str
 
+    def __post_init__(self) -> None:
+        _check_feed(self.feed)
 
-def start_bridge(spark: SparkSession, settings: BridgeSettings) -> StreamingQuery:
-    """Start decoding one group's packets and forwarding each in an envelope."""
-    forward = feed_writer(spark, settings.feed)
-    quarantine = Table(spark, settings.quarantine, f"{schemas.PACKETS}, status STRING")
-
-    def absorb(packets: DataFrame, label: str) -> None:
-        if packets.isEmpty():
-            return
-        with cached(with_decoded_payload(packets)) as decoded:
-            quarantine.append(decoded.where(F.col("status") != "ok"), label)
-            forward(settings.previewed(wrap_messages(as_messages(decoded))), label)
 
+def start_bridge(spark: SparkSession, settings: BridgeSettings) -> Iterator[StreamingQuery]:
+    """Start decoding one group's packets and forwarding each in an envelope."""
     packets = of_group(settings.source.stream(spark, schemas.PACKETS), settings.group)
-    return start_stream(packets, settings, absorb, compacting=[quarantine])
+    decoded, feed = with_decoded_payload(packets), settings.feed
+    envelopes = wrap_messages(as_messages(decoded))
+    if feed.format == "kafka":
+        yield start_stream(envelopes, settings, lambda batch, _: publish_to_kafka(batch, feed))
+    else:
+        folder = f"{feed.path.rstrip('/')}/{feed_partition(spark, settings.group)}"
+        yield start_file_sink(envelopes.select("value"), settings, folder, "text")
+    undecodable = decoded.where(F.col("status") != "ok").select(*packets.columns, "status")
+    yield start_file_sink(undecodable, settings.for_side_output("quarantine"), settings.quarantine)
+    yield from start_previews(envelopes, settings)
 
 
 def run_bridge(spark: SparkSession, settings: BridgeSettings) -> None:
@@ -75,14 +83,25 @@ class RouteSettings(JobSettings):
     quarantine: str
     load: str
 
+    def __post_init__(self) -> None:
+        _check_feed(self.feed)
+
 
 def run_route(spark: SparkSession, settings: RouteSettings) -> None:
     """Wrap decoded messages in envelopes and add each to the feed named after its group."""
     messages = settings.source.read(spark, schemas.MESSAGES)
     quarantine = Table(spark, settings.quarantine, f"{schemas.MESSAGES}, reason STRING")
     quarantine.append(unroutable_messages(messages), settings.load)
-    forward = feed_writer(spark, settings.feed)
-    forward(settings.previewed(wrap_messages(spread(messages))), settings.load)
+    envelopes, feed = settings.previewed(wrap_messages(spread(messages))), settings.feed
+    if feed.format == "kafka":
+        publish_to_kafka(envelopes, feed)
+        return
+    feeds = feeds_table(spark, feed.path)
+    if (bridged := bridged_feeds(spark, feed.path)) and bridged & feeds.partitions_of(envelopes):
+        raise SettingsError(
+            f"subscribers would not see what is added to a bridge's feed: {feed.path}"
+        )
+    feeds.append(envelopes, settings.load)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -108,11 +127,19 @@ class LaunchSettings(JobSettings):
 def run_launch(spark: SparkSession, settings: LaunchSettings) -> None:
     """Run bridge and ingest together, from binary packets to the readings table.
 
-    A launch is fresh if the ingest has no checkpoint yet. It then reads the feed from the start,
-    so it begins with an empty table. Otherwise both stages resume.
+    A stage that has a checkpoint resumes. One that has none reads its input from the start, so it
+    begins with empty outputs; what an earlier launch wrote is moved to ``<folder>.expired``.
     """
-    if not folders.exists(spark, settings.ingest.checkpoint):
-        _start_empty(spark, settings.ingest)
+    bridge, ingest = settings.bridge, settings.ingest
+    bridge_is_fresh = not folders.exists(spark, bridge.checkpoint)
+    if not folders.exists(spark, ingest.checkpoint):
+        _start_empty(spark, ingest)
+    elif bridge_is_fresh:
+        raise SettingsError("a fresh bridge would forward again what the resumed ingest has stored")
+    if bridge_is_fresh:
+        _set_output_aside(spark, bridge.quarantine)
+        if bridge.feed.format == "table":
+            folders.set_aside(spark, bridge.feed.path, [feed_partition(spark, bridge.group)])
     if settings.bridge.drain:
         run_bridge(spark, settings.bridge)
         run_ingest(spark, settings.ingest)
@@ -124,26 +151,28 @@ def run_launch(spark: SparkSession, settings: LaunchSettings) -> None:
         )
 
 
+def publish_to_kafka(envelopes: DataFrame, feed: Source) -> None:
+    """Write envelopes, at least once, to the topics of their groups."""
+    records = envelopes.select(F.concat(F.lit(feed.path), "feed").alias("topic"), "value")
+    records.write.format("kafka").options(**feed.options).save()
+
+
 def _start_empty(spark: SparkSession, ingest: IngestSettings) -> None:
-    """Hide the rows of an earlier launch. A database cannot hide rows, so there it is refused."""
-    if ingest.database:
-        table = DatabaseTable(spark, ingest.database, ingest.table, schemas.READINGS)
-        table.create()
-        if not table.is_empty():
-            raise SettingsError(f"a fresh launch needs an empty table, but {ingest.table} has rows")
-    elif (files := readings_table(spark, ingest.table)).labels:
-        files.overwrite(files.no_rows)
-
-
-def feed_writer(spark: SparkSession, feed: Source) -> Callable[[DataFrame, str], None]:
-    """Writes labelled envelopes to their feeds: once to a table, at least once to Kafka."""
-    if feed.format == "table":
-        return feeds_table(spark, feed.path).append
-    if feed.format != "kafka":
-        raise SettingsError(f"feeds are kept in a table or on kafka, not in {feed.format}")
+    """Set the rows of an earlier launch aside. A database cannot, so there it is refused."""
+    if not ingest.database:
+        _set_output_aside(spark, ingest.table)
+        return
+    table = DatabaseTable(spark, ingest.database, ingest.table, schemas.READINGS)
+    table.create()
+    if not table.is_empty():
+        raise SettingsError(f"a fresh launch needs an empty table, but {ingest.table} has rows")
 
-    def publish(envelopes: DataFrame, label: str) -> None:
-        records = envelopes.select(F.concat(F.lit(feed.path), "feed").alias("topic"), "value")
-        records.write.format("kafka").options(**feed.options).save()
 
-    return publish
+def _set_output_aside(spark: SparkSession, path: str) -> None:
+    names = folders.child_names(spark, path, (f"{RECEIVE_DATE}=", "part-", "_"))
+    folders.set_aside(spark, path, names)
+
+
+def _check_feed(feed: Source) -> None:
+    if feed.format not in ("table", "kafka"):
+        raise SettingsError(f"feeds are kept in a table or on kafka, not in {feed.format}")

@@ -10,7 +10,7 @@ from gaugeline.operators.rollup_store import as_json_records, of_grain
 from gaugeline.settings import JobSettings
 from gaugeline.sources.database import Database, DatabaseTable
 from gaugeline.sources.inputs import Source
-from gaugeline.sources.layouts import export_table, grain_partitions, rollups_table
+from gaugeline.sources.layouts import export_table, read_grain
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ def run_fetch(spark: SparkSession, settings: FetchSettings, grain: str) -> DataF
     """Write one JSON line per rollup of a grain, or one error record, and return the lines."""
     export = export_table(spark, settings.exports, grain)
     export.overwrite(as_json_records(fetch_grain(spark, settings, grain)))
-    logger.info("exported %r to %s", grain, *export.current_folders())
+    logger.info("exported %r to %s", grain, export.path)
     return settings.previewed(export.read())
 
 
@@ -45,8 +45,7 @@ def fetch_grain(spark: SparkSession, settings: FetchSettings, grain: str) -> Dat
         table = DatabaseTable(spark, settings.database, source.path, schemas.KEYED_ROLLUPS)
         rollups = table.read(batch=grain) if grain.isalpha() else table.read()
     elif source.format == "table":
-        table = rollups_table(spark, source.path)
-        rollups = table.read(grain_partitions(table, grain))
+        rollups = read_grain(spark, source.path, grain)
     else:
         rollups = source.read(spark)
     return of_grain(rollups, grain)

@@ -9,7 +9,7 @@ from gaugeline.operators.packets import encode_measures, unpublishable_measures
 from gaugeline.operators.partitioning import spread
 from gaugeline.operators.registry import attach_entries
 from gaugeline.schemas import ATTRIBUTES, NODE
-from gaugeline.sources.layouts import feeds_table, readings_table
+from gaugeline.sources.layouts import read_feeds
 from gaugeline.sources.tables import Table
 
 
@@ -24,12 +24,14 @@ def run_publish(spark: SparkSession, settings: RegistrySettings) -> DataFrame:
 
 def run_replay_export(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Write readings as text files of envelopes that the ingest can read, and return the lines."""
-    readings = settings.source.read(spark, schemas.READINGS, readings_table)
+    readings = settings.source.read(spark, schemas.READINGS)
     envelopes = encode_readings(spread(readings))
     return settings.previewed(Table.replaced_with(envelopes, settings.table, "text").read())
 
 
 def run_envelope_quarantine(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Store and return the envelopes that give incomplete readings, with the layer at fault."""
-    failing = failing_envelopes(spread(settings.source.read(spark, layout=feeds_table)))
+    source = settings.source
+    envelopes = read_feeds(spark, source.path) if source.format == "table" else source.read(spark)
+    failing = failing_envelopes(spread(envelopes))
     return settings.previewed(Table.replaced_with(failing, settings.table).read())

@@ -49,7 +49,6 @@ class MonitorSettings(StreamSettings):
     options: dict[str, Any] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        super().__post_init__()
         if self.monitor not in MONITORS:
             raise SettingsError(f"unknown monitor {self.monitor!r}; choose from {list(MONITORS)}")
         if MONITORS[self.monitor] is RangeAlarms and self.devices is None:
@@ -81,5 +80,5 @@ def open_monitor(spark: SparkSession, settings: MonitorSettings) -> Monitor:
 
 def run_monitor(spark: SparkSession, settings: MonitorSettings) -> DataFrame:
     """Keep a monitor's result current until stopped or drained, and then return it."""
-    supervise(settings, lambda: open_monitor(spark, settings).start(spark, settings))
+    supervise(settings, lambda: [open_monitor(spark, settings).start(spark, settings)])
     return settings.previewed(open_monitor(spark, settings).result())

@@ -1,17 +1,12 @@
-"""Keeping the stored tables in order: cleaning, deduplication, retention and registry edits."""
+"""Keeping the stored tables in order: cleaning, deduplication and the device registry."""
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
-from gaugeline.functions.measures import SUMMARY, merged_summary
-from gaugeline.functions.times import utc_date
 from gaugeline.operators import cleaning, registry
-from gaugeline.operators.rollups import summarize, with_mean
-from gaugeline.schemas import column_names
 from gaugeline.settings import JobSettings
 from gaugeline.sources.inputs import Source
 from gaugeline.sources.layouts import readings_table
@@ -47,89 +42,27 @@ def run_clean(spark: SparkSession, settings: SplitSettings) -> DataFrame:
 
     Returns both as written, told apart by ``kept``.
     """
-    readings = settings.source.read(spark, schemas.READINGS, readings_table)
     clean = readings_table(spark, settings.table)
-    clean.overwrite(cleaning.complete_readings(readings))
+    clean.recover()
+    readings = settings.source.read(spark, schemas.READINGS)
     quarantine = Table.replaced_with(cleaning.incomplete_readings(readings), settings.quarantine)
+    clean.overwrite(cleaning.complete_readings(readings))
     kept = clean.read().withColumns({"kept": F.lit(True), "missing": F.lit("")})
     return settings.previewed(kept.unionByName(quarantine.read().withColumn("kept", F.lit(False))))
 
 
 def run_dedupe(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Write the readings without repeated deliveries of the same sample, and return them."""
-    readings = settings.source.read(spark, schemas.READINGS, readings_table)
     table = readings_table(spark, settings.table, f"{schemas.READINGS}, copies BIGINT")
-    table.overwrite(cleaning.first_deliveries(readings))
+    table.recover()
+    table.overwrite(cleaning.first_deliveries(settings.source.read(spark, schemas.READINGS)))
     return settings.previewed(table.read())
 
 
-@dataclass(frozen=True, kw_only=True)
-class RetentionSettings(JobSettings):
-    """Settings of retention.
-
-    Attributes:
-        table: The folder of the readings table.
-        archive: The folder of the hourly archive.
-        cutoff: Readings received before this time leave the table.
-    """
-
-    table: str
-    archive: str
-    cutoff: datetime
-
-
-def run_retention(spark: SparkSession, settings: RetentionSettings) -> DataFrame:
-    """Replace old readings by hourly rollups, and return an account of every row per date.
-
-    The archive is written first, into a partition for this sweep. The sweep counts as done only
-    once the readings are removed, so a rerun after a stop in between writes the same partition
-    anew, and no reading is lost or archived twice. Only the days with old readings are touched.
-    """
-    table = readings_table(spark, settings.table)
-    archive = _archive_table(spark, settings.archive)
-    number = 1 + sum(label.startswith("retention-") for label in table.labels)
-    sweep = f"{table.origin}-{number}"
-
-    is_old = F.col("timestamp_rx") < settings.cutoff
-    old_days = table.partitions_of(table.read().where(is_old))
-    affected = table.read(old_days)
-    expired = affected.where(is_old)
-    if old_days or (sweep,) in archive.partitions:
-        hours = with_mean(summarize(cleaning.complete_readings(expired), ["hour"]))
-        archive.overwrite_partitions(hours.withColumn("sweep", F.lit(sweep)), also=[(sweep,)])
-        table.overwrite_partitions(affected.where(~is_old), f"retention-{number}", also=old_days)
-
-    account = _account_for(
-        remaining=table.read(),
-        archived=read_archive(spark, settings.archive),
-        discarded=expired.where(~cleaning.is_complete()),
-    )
-    return settings.previewed(account)
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The hourly archive, with the shares of one hour that different sweeps added combined."""
-    hours = _archive_table(spark, path).read().groupBy(*column_names(schemas.BUCKETS))
-    return with_mean(hours.agg(*merged_summary())).select(*schemas.ROLLUP_COLUMNS, "reading_count")
-
-
-def _archive_table(spark: SparkSession, path: str) -> Table:
-    schema = f"{schemas.BUCKETS}, {SUMMARY}, mean_measure DOUBLE, sweep STRING"
-    return Table(spark, path, schema, partition_by={"sweep": F.col("sweep")})
-
-
-def _account_for(remaining: DataFrame, archived: DataFrame, discarded: DataFrame) -> DataFrame:
-    date, one = utc_date("timestamp_rx").alias("receive_date"), F.lit(1).cast("long")
-    entries = remaining.select(date, one.alias("raw_rows"))
-    for more in (
-        archived.select(
-            date, one.alias("archive_rows"), F.col("reading_count").alias("archived_readings")
-        ),
-        discarded.select(date, one.alias("discarded_rows")),
-    ):
-        entries = entries.unionByName(more, allowMissingColumns=True)
-    totals = [F.zeroifnull(F.sum(name)).alias(name) for name in entries.columns[1:]]
-    return entries.groupBy("receive_date").agg(*totals)
+def run_discovery(spark: SparkSession, settings: TableSettings) -> DataFrame:
+    """Write an inventory of the devices that announce themselves in decoded birth messages."""
+    devices = registry.announced_devices(settings.source.read(spark, schemas.MESSAGES))
+    return settings.previewed(Table.replaced_with(devices, settings.table).read())
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -147,15 +80,17 @@ def run_registry_merge(spark: SparkSession, settings: RegistrySettings) -> DataF
     """Apply a log of edits to the device registry, and return the devices that it then holds.
 
     ``devices`` is only read the first time; later instalments build on the merged table. The
-    deciding edits, removals included, are kept beside it in ``<table>/edits``.
+    deciding edits, removals included, are kept beside it in ``<table>.edits``.
     """
     updates = settings.source.read(spark, schemas.DEVICE_UPDATES)
     quarantine = Table(spark, settings.quarantine, schemas.DEVICE_UPDATES)
     invalid = updates.where(~registry.is_valid_update())
     quarantine.append(invalid.join(quarantine.read(), "update_id", "left_anti"))
 
-    edits = Table(spark, f"{settings.table}/edits", schemas.DEVICE_UPDATES)
-    known = edits.read() if edits.labels else settings.devices.read(spark, schemas.DEVICES)
+    edits = Table(spark, f"{settings.table.rstrip('/')}.edits", schemas.DEVICE_UPDATES)
+    edits.recover()
+    if (known := edits.read()).isEmpty():
+        known = settings.devices.read(spark, schemas.DEVICES)
     edits.overwrite(registry.latest_entries(known, updates))
     merged = Table.replaced_with(registry.current_registry(edits.read()), settings.table)
     return settings.previewed(merged.read())

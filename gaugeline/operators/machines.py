@@ -37,6 +37,7 @@ MAIN_SENSORS = {
     "glycol_temperature": ("Glycol return", "°C"),
     "cooling_flow": ("Cooling loop", "m³ per hour"),
 }
+_OUTLETS_PER_LOT = 64
 
 
 def machine_readings(readings: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def pressure_lift(gauges: DataFrame, max_apart: timedelta = MINUTE) -> DataFrame
     """Each outlet reading less each inlet reading of its machine that is at most so far apart.
 
     An outlet without a partner stays, with nulls. Repeated pairs are counted in ``copies``. The
-    join is on time slots, so an outlet only ever meets the inlets of the minutes around it.
+    join is on time slots, so an outlet only ever meets the inlets of the minutes around it. The
+    outlets of a busy slot are dealt into lots, each of which meets those inlets in its own task.
     """
 
     def side(name: str, is_outlet: bool) -> DataFrame:
@@ -146,7 +148,13 @@ def pressure_lift(gauges: DataFrame, max_apart: timedelta = MINUTE) -> DataFrame
     first_slot = slot_number(shifted("inlet_rx", -max_apart), width)
     inlets = side("inlet", False).withColumn("slot", F.explode(F.array(first_slot, first_slot + 1)))
     outlets = side("outlet", True).withColumn("slot", slot_number("outlet_rx", width))
-    matches = [F.col(f"outlet.{name}") == F.col(f"inlet.{name}") for name in (*NODE, "slot")]
+    slot = [*NODE, "slot"]
+    lots = outlets.groupBy(*slot).agg(F.ceil(F.count("*") / _OUTLETS_PER_LOT).alias("lots"))
+    own_lot = F.pmod(F.xxhash64("outlet_rx", "outlet_measure"), "lots")
+    every_lot = F.explode(F.sequence(F.lit(0), F.col("lots") - 1))
+    outlets = lookup(outlets, lots, slot).withColumn("lot", own_lot)
+    inlets = lookup(inlets, lots, slot).withColumn("lot", every_lot)
+    matches = [F.col(f"outlet.{name}") == F.col(f"inlet.{name}") for name in (*slot, "lot")]
     matches.append(F.abs(micros_between("inlet_rx", "outlet_rx")) <= micros(max_apart))
     return (
         outlets.alias("outlet")

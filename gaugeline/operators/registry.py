@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import any_of, present
+from gaugeline.functions.columns import any_of, computed_once, present
+from gaugeline.functions.layers import read_value
 from gaugeline.functions.measures import is_finite
 from gaugeline.operators.ordered import Sequences, join_as_of
 from gaugeline.operators.partitioning import lookup
-from gaugeline.schemas import ATTRIBUTES, DEVICE_COLUMNS, DEVICE_VARIANT, SERIES
+from gaugeline.operators.topics import with_node, with_segments
+from gaugeline.schemas import ATTRIBUTES, DEVICE_COLUMNS, DEVICE_VARIANT, NODE, SERIES
 from gaugeline.sources.folders import materialize
 
 
@@ -150,3 +152,28 @@ def attribute_history(readings: DataFrame) -> DataFrame:
         F.col("ended_at").alias("last_seen"),
         "valid_to",
     )
+
+
+def announced_devices(messages: DataFrame, profile_metric: str = "ATTR/profile") -> DataFrame:
+    """Every device that has sent a birth message, with the attributes that it announced last.
+
+    The latest readable profile decides as a whole; ties go to the higher ``message_id``, which is
+    the ``birth_id``, and then to the later metric. ``first_ms`` and ``last_ms`` span all births.
+    """
+    sent = F.col("payload.timestamp")
+    births = with_segments(with_node(messages.where(present(sent))), "message_type", "device_name")
+    births = births.where((F.col("message_type") == "DBIRTH") & present("device_name"))
+    named = F.filter("payload.metrics", lambda metric: metric["name"] == profile_metric)
+    readable = F.array_compact(F.transform(named, lambda metric: read_value(metric["value"])))
+    announced = (F.col("profile")[name].alias(name) for name in ATTRIBUTES)
+    entry = F.when(present("profile"), F.struct(sent, "message_id", *announced))
+    return (
+        births.withColumn("profile", computed_once(F.try_element_at(readable, F.lit(-1))))
+        .groupBy(*NODE, "device_name")
+        .agg(
+            *(F.max(entry)[name].alias(name) for name in ATTRIBUTES),
+            F.max(entry)["message_id"].alias("birth_id"),
+            F.min(sent).alias("first_ms"),
+            F.max(sent).alias("last_ms"),
+        )
+    )

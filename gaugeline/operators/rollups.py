@@ -6,6 +6,7 @@ aggregate is partial before the shuffle, so a chatty device costs no more than i
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,24 @@ from pyspark.sql.types import TimestampNTZType
 
 from gaugeline.functions import times
 from gaugeline.functions.columns import present
-from gaugeline.functions.measures import merged_summary, summary_mean, summary_of
+from gaugeline.functions.measures import SUMMARY, merged_summary, summary_mean, summary_of
 from gaugeline.functions.times import STANDARD_GRAINS, bucket_start, chosen_grains, utc_date
 from gaugeline.operators.cleaning import complete_readings, finite_readings
 from gaugeline.operators.topics import with_node
-from gaugeline.schemas import ATTRIBUTES, DEVICE_VARIANT, NODE, ROLLUP_COLUMNS
+from gaugeline.schemas import (
+    ATTRIBUTES,
+    BUCKETS,
+    DEVICE_VARIANT,
+    NODE,
+    ROLLUP_COLUMNS,
+    column_names,
+)
+from gaugeline.sources.folders import materialize
 
 Grains = Iterable[str] | Mapping[str, bool]
 
 MEAN_DECIMALS = 3
+SUB_HOUR_GRAINS = ("second", "minute")
 STATISTICS = ("maximum_measure", "mean_measure", "minimum_measure")
 
 # For each unit that devices switch to: the common unit, and how to get there.
@@ -57,6 +67,36 @@ def summarize(
     return bucketed.groupBy(time, *keys, "batch").agg(*summary_of(measure))
 
 
+def coarsened(summaries: DataFrame, grains: Grains) -> DataFrame:
+    """Summaries of devices merged into those at grains that are no finer than their own."""
+    return merged(at_grains(summaries.drop("batch"), grains, "timestamp_rx"))
+
+
+def merged(*summaries: DataFrame) -> DataFrame:
+    """One summary for each grain, bucket and device that occurs in any of the tables."""
+    columns = column_names(f"{BUCKETS}, {SUMMARY}")
+    together = reduce(DataFrame.union, (table.select(*columns) for table in summaries))
+    return together.groupBy(*column_names(BUCKETS)).agg(*merged_summary())
+
+
+def summarize_once(
+    readings: DataFrame, grains: Grains, earlier_hours: DataFrame | None = None
+) -> DataFrame:
+    """Summaries of complete readings that can be used many times, from a single scan.
+
+    Only seconds, minutes and hours are taken from the readings. Longer grains are merged from the
+    hours, to which ``earlier_hours`` adds those of readings that are no longer there.
+    """
+    grains = chosen_grains(grains)
+    short = [grain for grain in grains if grain in SUB_HOUR_GRAINS]
+    long = [grain for grain in grains if grain not in SUB_HOUR_GRAINS]
+    scanned = materialize(summarize(complete_readings(readings), [*short, "hour"]))
+    summaries, hours = scanned.where("batch <> 'hour'"), scanned.where("batch = 'hour'")
+    if earlier_hours is not None:
+        hours = hours.unionByName(earlier_hours.select(hours.columns))
+    return summaries.unionByName(coarsened(hours, long)) if long else summaries
+
+
 def with_mean(summaries: DataFrame, decimals: int | None = MEAN_DECIMALS) -> DataFrame:
     """Add ``mean_measure`` to summaries; unrounded if ``decimals`` is None."""
     return summaries.withColumn("mean_measure", summary_mean(decimals))

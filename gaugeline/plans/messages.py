@@ -14,7 +14,7 @@ from gaugeline.operators.partitioning import spread
 from gaugeline.plans import sql_fragments as sql
 from gaugeline.sources.folders import scratch_folder
 from gaugeline.sources.inputs import Source, dataset_source, load
-from gaugeline.sources.layouts import feeds_table
+from gaugeline.sources.layouts import read_feeds
 
 
 def decode_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,7 @@ def route_group_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_feeds(spark: SparkSession, path: str) -> DataFrame:
     """The envelopes in a table of feeds, each with its feed and the header read back from it."""
-    described = envelopes.describe_envelopes(feeds_table(spark, path).read())
+    described = envelopes.describe_envelopes(read_feeds(spark, path))
     # A group whose name is unfit for a folder is filed under a hash; its topics still spell it.
     group = F.when(F.col("feed").contains("."), segment("group_id")).otherwise(F.col("feed"))
     return described.withColumn("feed", group)

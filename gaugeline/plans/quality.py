@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs import upkeep
+from gaugeline.jobs import retention, upkeep
 from gaugeline.operators import cleaning
 from gaugeline.plans import sql_fragments as sql
 from gaugeline.sources.folders import scratch_folder
@@ -55,11 +55,11 @@ def retention_compaction(
 ) -> DataFrame:
     """Per date, what became of a copy of the readings once those before ``cutoff`` expired."""
     folder = scratch_folder(spark, "retention")
-    settings = upkeep.RetentionSettings(
+    settings = retention.RetentionSettings(
         table=f"{folder}/readings", archive=f"{folder}/archive", cutoff=cutoff
     )
     readings_table(spark, settings.table).append(load(spark, data_dir, "readings"))
-    return upkeep.run_retention(spark, settings)
+    return retention.run_retention(spark, settings)
 
 
 RETENTION_ACCOUNT_SQL = f"""{sql.WITH_READINGS}, fates AS (

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeline.jobs.upkeep import RegistrySettings, run_registry_merge
+from gaugeline.jobs.upkeep import RegistrySettings, TableSettings, run_discovery, run_registry_merge
 from gaugeline.operators import registry
 from gaugeline.plans import sql_fragments as sql
 from gaugeline.sources.folders import scratch_folder
@@ -127,3 +127,36 @@ ATTRIBUTE_HISTORY_SQL = f"""{sql.WITH_READINGS}, sightings AS (
 SELECT *, lead(valid_from) OVER (PARTITION BY device_name ORDER BY version) AS valid_to
 FROM versions
 """
+
+
+def discover_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An inventory of devices from their own birth messages, without a hand-kept registry."""
+    source = dataset_source(data_dir, "bridge_messages")
+    return run_discovery(
+        spark, TableSettings(source=source, table=scratch_folder(spark, "devices"))
+    )
+
+
+ANNOUNCED_DEVICES_SQL = f"""
+WITH births AS (
+    SELECT message_id, payload.timestamp AS sent_ms, payload.metrics AS metrics, {sql.NODE_COLUMNS},
+        nullif(split_part(topic, '/', 5), '') AS device_name
+    FROM bridge_messages
+    WHERE split_part(topic, '/', 3) = 'DBIRTH' AND sent_ms IS NOT NULL
+        AND group_id || edge_node || device_name IS NOT NULL
+), listed AS (
+    SELECT *, unnest(metrics) AS metric, generate_subscripts(metrics, 1) AS position FROM births
+), parsed AS (
+    SELECT *, {sql.json_object("metric.value")} AS profile
+    FROM listed WHERE metric.name = 'ATTR/profile'
+), latest AS (
+    SELECT * FROM parsed WHERE profile IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY group_id, edge_node, device_name
+        ORDER BY sent_ms DESC, message_id DESC, position DESC) = 1
+)
+SELECT group_id, edge_node, device_name, profile ->> '$.device_type' AS device_type,
+    profile ->> '$.description' AS description, profile ->> '$.unit' AS unit,
+    latest.message_id AS birth_id, min(births.sent_ms) AS first_ms, max(births.sent_ms) AS last_ms
+FROM births LEFT JOIN latest USING (group_id, edge_node, device_name)
+GROUP BY ALL
+"""

@@ -1,5 +1,6 @@
 """Queries on the keyed rollup table: exporting it, merging into it and checking it."""
 
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.jobs.fetch import FetchSettings, run_fetch
+from gaugeline.jobs.lifecycle import CycleSettings, run_cycle
 from gaugeline.jobs.rollup import run_upsert
 from gaugeline.operators import rollup_store
 from gaugeline.plans import sql_fragments as sql
@@ -38,8 +40,8 @@ def fetch_grain_json(
 def rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the stored rollups after merging fresh ones in, with each row's outcome."""
     settings = rollup_settings(spark, data_dir)
-    copy = rollups_table(spark, settings.rollups, schemas.KEYED_ROLLUPS)
-    copy.append(load(spark, data_dir, "stored_rollups"))
+    copy = rollups_table(spark, settings.rollups, schemas.ROLLUPS)
+    copy.overwrite_partitions(load(spark, data_dir, "stored_rollups"))
     return run_upsert(spark, settings)
 
 
@@ -118,3 +120,32 @@ SELECT timestamp_rx, device_type, unit, (row_number() OVER (
     device_name, swing
 FROM swings QUALIFY place <= 3
 """
+
+
+def store_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rollups of a store that took in the readings and then the envelopes, expiring old ones.
+
+    ``raw_count`` says how many of each rollup's readings the raw table still holds.
+    """
+    folder = scratch_folder(spark, "store")
+    store = {name: f"{folder}/{name}" for name in ("readings", "rollups", "exports")}
+    for table, month in (("readings", 2), ("envelopes", 3)):
+        cycle = CycleSettings(
+            source=dataset_source(data_dir, table),
+            load=table,
+            decode=table == "envelopes",
+            cutoff=datetime(2024, month, 1, tzinfo=UTC),
+            **store,
+        )
+        rollups = run_cycle(spark, cycle)
+    return rollups
+
+
+_COUNTS = """, count(*) AS reading_count,
+    count(*) FILTER (r.timestamp_rx >= TIMESTAMP '2024-03-01') AS raw_count"""
+
+LASTING_ROLLUPS_SQL = sql.rollups_of(
+    f"""(({sql.WITH_READINGS} SELECT {sql.READING_COLUMNS} FROM complete)
+    UNION ALL ({sql.WITH_DECODED} SELECT {sql.READING_COLUMNS} FROM complete))""",
+    more=_COUNTS,
+)

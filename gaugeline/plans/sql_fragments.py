@@ -52,7 +52,7 @@ def rollups_of(readings: str, grains: str = SIX_GRAINS, more: str = "") -> str:
     GROUP BY ALL"""
 
 
-def _json_object(text: str) -> str:
+def json_object(text: str) -> str:
     """The text as strict JSON if it is an object once single quotes are doubled; else null."""
     requoted = r"""'"' || array_to_string(list_transform(
         regexp_extract_all(token[2:-2], '\\.|"|[^\\"]+'),
@@ -78,7 +78,7 @@ WITH opened AS (
         try_cast(value AS JSON) ->> '$.data[1]' AS payload_text
     FROM envelopes
 ), payloads AS (
-    SELECT *, {_json_object("payload_text")} AS payload FROM opened
+    SELECT *, {json_object("payload_text")} AS payload FROM opened
 ), metric_lists AS (
     SELECT *, CASE
         WHEN json_type(payload, '$.metrics') = 'OBJECT' THEN [payload -> '$.metrics']
@@ -89,7 +89,7 @@ WITH opened AS (
     SELECT *, unnest(listed) AS metric, generate_subscripts(listed, 1) AS metric_index
     FROM metric_lists
 ), contents AS (
-    SELECT *, {_json_object("(metric ->> '$.value')")} AS content FROM metrics
+    SELECT *, {json_object("(metric ->> '$.value')")} AS content FROM metrics
 ), decoded AS (
     SELECT *,
         {_instant("(metric ->> '$.timestamp')")} AS timestamp,

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +27,7 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+def child_names(spark: SparkSession, path: str, prefix: str | tuple[str, ...]) -> list[str]:
     """The sorted names in a folder that start with ``prefix``; none if the folder is missing."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
@@ -34,23 +36,33 @@ def child_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
     return sorted(name for name in names if name.startswith(prefix))
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder and its parents."""
-    file_system, location = _resolve(spark, path)
-    file_system.mkdirs(location)
+def matching(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """What a glob matches inside a folder, relative to that folder."""
+    file_system, location = _resolve(spark, f"{path}/{pattern}")
+    found = (each.getPath().toString() for each in file_system.globStatus(location) or ())
+    return ["/".join(name.split("/")[-1 - pattern.count("/") :]) for name in found]
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file, and say whether this call was the first to do so."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file and its folder, unless it exists."""
     file_system, location = _resolve(spark, path)
-    return file_system.createNewFile(location)
+    file_system.createNewFile(location)
 
 
-def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a finished folder its final name, which must be free."""
-    file_system, location = _resolve(spark, path)
-    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
-        raise OSError(f"could not publish {draft} as {path}")
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is still free."""
+    (file_system, old), (_, new) = _resolve(spark, path), _resolve(spark, new_path)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
+def set_aside(spark: SparkSession, table: str, names: Iterable[str]) -> None:
+    """Move those of a table's subfolders that exist to ``<table>.expired``, where they are kept."""
+    table, move = table.rstrip("/"), uuid.uuid4().hex
+    for name in names:
+        if exists(spark, f"{table}/{name}"):
+            rename(spark, f"{table}/{name}", f"{table}.expired/{move}/{name}")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -62,6 +74,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that is removed when the work with it has succeeded, and otherwise stays."""
+    path = f"{parent}/draft-{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them as Parquet in a scratch folder, which outlives any executor.
 
@@ -74,6 +96,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows that feed several writes. A lost executor's share is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():

@@ -1,6 +1,5 @@
 """Where a job's input comes from: files, a table of this library, or a Kafka broker."""
 
-from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +8,14 @@ from pyspark.sql.types import DataType
 
 from gaugeline import schemas
 from gaugeline.sources import folders
-from gaugeline.sources.layouts import feed_pattern
+from gaugeline.sources.layouts import feed_partition
 from gaugeline.sources.tables import Table
 
 # A backlog is worked off in micro-batches of this size unless the options say otherwise.
 _FILE_DEFAULTS = {"maxBytesPerTrigger": str(64 * 2**30)}
 _KAFKA_DEFAULTS = {"maxOffsetsPerTrigger": "100000000", "startingOffsets": "earliest"}
+# By default Spark passes over files that are a week older than the newest one it has seen.
+_ANY_AGE = {"maxFileAge": "36500000d"}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -32,31 +33,25 @@ class Source:
     path: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(
-        self,
-        spark: SparkSession,
-        schema: str | None = None,
-        layout: Callable[[SparkSession, str], Table] | None = None,
-    ) -> DataFrame:
-        """All rows. ``layout`` opens the path if the format is ``table``."""
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """All rows. A ``table`` needs a schema, and is empty until it is first written."""
         if self.format == "table":
-            return (layout(spark, self.path) if layout else Table(spark, self.path, schema)).read()
+            return Table(spark, self.path, schema).read()
         reader = spark.read.format(self.format).options(**self.options)
         if self.format == "kafka":
             return from_kafka(reader.option("subscribe", self.path).load(), schema)
         return reader.load(self.path, schema=schema)
 
     def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows as they arrive. Of a ``table``, these are the rows appended to it."""
+        """The rows as they arrive. Rows of a ``table`` that are rewritten arrive again."""
         if self.format == "kafka":
             options = _KAFKA_DEFAULTS | self.options
             records = spark.readStream.format("kafka").load(subscribe=self.path, **options)
             return from_kafka(records, schema)
         limit = {} if "maxFilesPerTrigger" in self.options else _FILE_DEFAULTS
-        reader = spark.readStream.schema(schema).options(**(limit | self.options))
+        reader = spark.readStream.schema(schema).options(**(limit | _ANY_AGE | self.options))
         if self.format == "table":
-            appended = f"{self.path.rstrip('/')}/commit={'[0-9]' * 10}.append.*"
-            return reader.option("recursiveFileLookup", "true").parquet(appended)
+            return reader.option("recursiveFileLookup", "true").parquet(self.path)
         path = self.path
         if folders.is_file(spark, path):
             # A file stream refuses the path of one file, but takes a glob that matches only it.
@@ -73,7 +68,9 @@ class Source:
         if self.format == "kafka":
             return replace(self, path=self.path + group).stream(spark, schemas.ENVELOPES)
         if self.format == "table":
-            lines = replace(self, format="text", path=feed_pattern(spark, self.path, group))
+            folder = f"{self.path.rstrip('/')}/{feed_partition(spark, group)}"
+            options = self.options | {"recursiveFileLookup": "true"}
+            lines = Source(format="text", path=folder, options=options)
             return lines.stream(spark, schemas.ENVELOPES)
         return self.stream(spark, schemas.FEEDS).where(F.col("feed") == group).drop("feed")
 

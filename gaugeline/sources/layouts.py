@@ -1,37 +1,41 @@
 """How readings, rollups and feeds are laid out in folders."""
 
-from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.functions.columns import folder_name
+from gaugeline.functions.measures import SUMS
 from gaugeline.functions.times import KNOWN_GRAINS, utc_date
-from gaugeline.sources.tables import Partition, Table
+from gaugeline.sources import folders
+from gaugeline.sources.tables import Table, is_stream_output
 
+RECEIVE_DATE = "receive_date"
+# With its count and sums, a stored rollup can take in further readings.
+STORED_ROLLUPS = f"{schemas.ROLLUPS}, {SUMS}"
 _UNKNOWN_GRAIN = "other"
 
 
-def readings_table(spark: SparkSession, path: str, schema: str = schemas.READINGS) -> Table:
+def readings_table(
+    spark: SparkSession, path: str, schema: str = schemas.READINGS, keeps_labels: bool = True
+) -> Table:
     """Readings by receive date. Those without one are kept in the null partition."""
-    return Table(spark, path, schema, partition_by={"receive_date": utc_date("timestamp_rx")})
+    layout = {RECEIVE_DATE: utc_date("timestamp_rx")}
+    return Table(spark, path, schema, partition_by=layout, keeps_labels=keeps_labels)
 
 
 def received_between(readings: Table, since: datetime | None, until: datetime | None) -> DataFrame:
     """The days of a readings table that overlap a period, which may be open at either end."""
     first, last = (time and time.astimezone(UTC).date().isoformat() for time in (since, until))
-    return readings.read(
-        {(day,) for (day,) in readings.partitions if (first or day) <= day <= (last or day)}
-    )
+    day = F.col(RECEIVE_DATE)
+    return readings.with_partition_columns().where(day.between(first or day, last or day))
 
 
 def rollups_table(
-    spark: SparkSession,
-    path: str,
-    schema: str = schemas.ROLLUPS,
-    merge: Callable[[DataFrame], DataFrame] | None = None,
+    spark: SparkSession, path: str, schema: str = STORED_ROLLUPS, keeps_labels: bool = True
 ) -> Table:
     """Rollups by grain and period, so a fetch reads one grain and a refresh rewrites a few days.
 
@@ -45,13 +49,20 @@ def rollups_table(
         .when(grain == "hour", F.trunc(date, "month"))
         .otherwise(F.trunc(date, "year")),
     }
-    return Table(spark, path, schema, partition_by=layout, merge=merge)
+    return Table(
+        spark, path, schema, partition_by=layout, in_loads=False, keeps_labels=keeps_labels
+    )
 
 
-def grain_partitions(rollups: Table, grain: str) -> set[Partition]:
-    """The partitions of a rollup table that can hold rows of a grain, given in any case."""
-    wanted = grain.lower() if grain.lower() in KNOWN_GRAINS else _UNKNOWN_GRAIN
-    return {partition for partition in rollups.partitions if partition[0] == wanted}
+def read_grain(spark: SparkSession, path: str, grain: str) -> DataFrame:
+    """The part of a rollup table that can hold a grain, given in any case.
+
+    The columns are taken from the files, so that a table which lacks one fails to be read.
+    """
+    partition = f"grain={grain.lower() if grain.lower() in KNOWN_GRAINS else _UNKNOWN_GRAIN}"
+    if not folders.child_names(spark, f"{path}/{partition}", "period="):
+        return rollups_table(spark, path, schemas.ROLLUPS).no_rows
+    return spark.read.parquet(f"{path}/{partition}").select(*schemas.ROLLUP_COLUMNS)
 
 
 def feeds_table(spark: SparkSession, path: str) -> Table:
@@ -60,9 +71,26 @@ def feeds_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schemas.FEEDS, partition_by=layout, file_format="text")
 
 
-def feed_pattern(spark: SparkSession, path: str, group: str) -> str:
-    """The glob that matches one group's folders in a table of feeds."""
-    return f"{path.rstrip('/')}/commit=*/feed={_evaluate(spark, folder_name(F.lit(group)))}"
+def feed_partition(spark: SparkSession, group: str) -> str:
+    """The name of one group's folder in a table of feeds."""
+    return f"feed={_evaluate(spark, folder_name(F.lit(group)))}"
+
+
+def bridged_feeds(spark: SparkSession, path: str) -> set[str]:
+    """The folders in a table of feeds that a bridge writes, and nothing else may."""
+    feeds = folders.child_names(spark, path, "feed=")
+    return {feed for feed in feeds if is_stream_output(spark, f"{path}/{feed}")}
+
+
+def read_feeds(spark: SparkSession, path: str) -> DataFrame:
+    """The envelopes of all feeds, without files that a bridge left unfinished when it stopped."""
+    bridged = bridged_feeds(spark, path)
+    routed = feeds_table(spark, path).read(set(folders.child_names(spark, path, "feed=")) - bridged)
+    logged = (
+        spark.read.text(f"{path}/{feed}").select(F.lit(feed.removeprefix("feed=")), "value")
+        for feed in sorted(bridged)
+    )
+    return reduce(DataFrame.union, logged, routed)
 
 
 def export_table(spark: SparkSession, path: str, request: str) -> Table:

@@ -1,84 +1,53 @@
-"""File tables whose writes are all-or-nothing and safe to repeat.
+"""Tables as plain partitioned folders, written by Spark's partition overwrite.
 
-Spark's save modes leave a folder half-written when a job stops, and ``overwrite`` destroys the
-rows that a merge is still reading. Here each write goes to a folder of its own, which gets its
-name only once it is complete::
+Any reader of Parquet sees exactly a table's rows, and every write here is safe to repeat:
 
-    <table>/commit=0000000007.append.<label>/<partition folders>/part-*.parquet
+- Appended rows go into a ``load`` partition named by a label, so a repeat adds nothing.
+- Rows that are computed from the table itself are saved in ``_pending`` first and copied from
+  there. If the job stops while it copies, the next write finishes that first.
 
-Nothing is deleted: an overwrite only hides older folders. A table has one writer at a time; a
-writer that has been overtaken fails instead of hiding rows it has not seen. Like a streaming
-checkpoint, a table needs a file system that renames folders atomically.
+A table's own folder is never overwritten, and a partition that loses all its rows is not deleted
+but moved to ``<table>.expired``. Appends may run at any time; other writes, one at a time.
 """
 
 import re
 import uuid
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping
-from typing import NamedTuple, Self
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.sources import folders
 
-# The values of a partition's columns, as they are written in its folder names.
-Partition = tuple[str, ...]
+LOAD = "load"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job has written to the table since it was opened. Running again is safe."""
+_PENDING, _SEALED, _LAST = "_pending", "_sealed-", "_last-"
 
 
 def check_label(label: str | None) -> str:
     """The label of a write if it is a plain name; a unique one if there is none."""
-    if label is not None and not re.fullmatch(r"[\w.-]{1,200}", label, re.ASCII):
+    if label is not None and not re.fullmatch(r"[A-Za-z0-9][\w.-]{0,199}", label, re.ASCII):
         raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
-    return label or uuid.uuid4().hex
+    return label or f"load-{uuid.uuid4().hex}"
 
 
-class _Commit(NamedTuple):
-    """One write. Its ``kind`` says which older folders it hides.
-
-    That is none for ``append``, all for ``whole``, those of the same partitions for ``partitions``,
-    and the commits from number N on for ``compact-N``.
-    """
-
-    number: int
-    kind: str
-    label: str
-
-    @classmethod
-    def parse(cls, folder: str) -> Self:
-        number, kind, label = folder.removeprefix("commit=").split(".", 2)
-        return cls(int(number), kind, label)
-
-    @property
-    def folder(self) -> str:
-        return f"commit={self.number:010d}.{self.kind}.{self.label}"
-
-    @property
-    def first(self) -> int:
-        """The number of the first commit whose rows this one holds."""
-        return int(self.kind.partition("-")[2] or self.number)
+def is_stream_output(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's streaming file sink keeps a log of the folder's files."""
+    return folders.exists(spark, f"{path}/_spark_metadata")
 
 
 class Table:
-    """A table as it stood when it was opened, plus what has been written through this object.
-
-    A write may carry a label. A write whose label the table already has is skipped, which is what
-    makes a replayed micro-batch or a repeated load harmless.
+    """A folder of files. A *partition* is the relative path of a subfolder, such as ``day=3``.
 
     Args:
         spark: The session to read with.
-        path: The table's folder.
+        path: The table's folder. While it does not exist, the table is empty.
         schema: The columns, as DDL.
-        partition_by: Partition folders, as expressions over the columns. Their values must be
-            plain names, numbers or dates.
-        merge: Combines rows of one partition that describe the same thing. It is applied on
-            reading to partitions that span several commits; each commit must be merged already.
+        partition_by: Partition columns, as expressions over the others. Their values must be plain
+            names, numbers or dates.
+        in_loads: Whether the table takes appends, and so is also partitioned by ``load``.
+        keeps_labels: Whether to remember every write's label, or only the last as a stream needs.
         file_format: ``parquet``, or ``text`` for a table with one string column.
     """
 
@@ -89,180 +58,164 @@ class Table:
         schema: str,
         *,
         partition_by: Mapping[str, Column] | None = None,
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        in_loads: bool = True,
+        keeps_labels: bool = True,
         file_format: str = "parquet",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.no_rows = spark.createDataFrame([], schema).limit(0)
-        self._partition_by = dict(partition_by or {})
-        self._merge = merge
+        self._layout = dict(partition_by or {}) | ({LOAD: F.lit("all")} if in_loads else {})
+        self._keeps_labels = keeps_labels
         self._file_format = file_format
-        self._commits = self._list_commits()
-        self._listings: dict[_Commit, dict[Partition, str]] = {}
-        self.labels = {commit.label for commit in self._commits}
 
     @classmethod
     def replaced_with(cls, rows: DataFrame, path: str, file_format: str = "parquet") -> Self:
-        """The unpartitioned table at the path, after overwriting it with these rows."""
+        """The table of one partition at the path, after overwriting it with these rows."""
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
         table = cls(rows.sparkSession, path, schema, file_format=file_format)
         table.overwrite(rows)
         return table
 
     @property
-    def origin(self) -> str | None:
-        """The label of the first commit, which tells this table from others wherever it is kept."""
-        return self._commits[0].label if self._commits else None
+    def labels(self) -> list[str]:
+        """The labels of the finished writes, if the table keeps them."""
+        return folders.child_names(self.spark, f"{self.path}/_labels", "")
 
-    @property
-    def partitions(self) -> list[Partition]:
-        """The partitions that have a folder. An unpartitioned table has one, ``()``."""
-        return list(self._live_folders())
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows, or those of some partitions; the files of the others are not even listed."""
+        paths = [self.path] if partitions is None else self._folders(partitions)
+        return self._scan(paths).select(*self.no_rows.columns)
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that these rows belong in."""
-        values = [
-            F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
-            for value in self._partition_by.values()
-        ]
-        return {tuple(partition) for partition in rows.select(*values).distinct().collect()}
+    def with_partition_columns(self) -> DataFrame:
+        """The rows with their partition columns as text, on which a filter skips whole folders."""
+        return self._scan([self.path])
 
-    def read(
-        self,
-        partitions: Collection[Partition] | None = None,
-        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> DataFrame:
-        """The current rows.
-
-        Args:
-            partitions: The partitions to read. Files in the others are not even listed.
-            narrow: Drops unwanted rows before the cost of merging them is paid.
-        """
-        settled, scattered = [], []
-        for partition, paths in self._live_folders().items():
-            if partitions is None or partition in partitions:
-                (scattered if self._merge and len(paths) > 1 else settled).extend(paths)
-        rows = narrow(self._scan(settled))
-        return rows.unionByName(self._merge(narrow(self._scan(scattered)))) if scattered else rows
+    def partition_name(self) -> Column:
+        """The partition of a row that has the partition columns."""
+        values = {name: F.coalesce(name, F.lit(NULL_PARTITION)) for name in self._layout}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), values[name]) for name in values))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows."""
-        self._commit(rows, "append", label)
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that these rows belong in."""
+        names = self._laid_out(rows).select(self.partition_name()).distinct()
+        return {name for (name,) in names.collect()}
 
-    def overwrite(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows once. No file is ever replaced, so a stream can follow the table."""
+        label = check_label(label)
+        self._check_writable()
+        if self._has(label):
+            return
+        rows = self._laid_out(rows.withColumn(LOAD, F.lit(label)))
+        pattern = "*=*/" * (len(self._layout) - 1) + f"{LOAD}={label}"
+        if written := folders.matching(self.spark, self.path, pattern):
+            rows = rows.where(~self.partition_name().isin(written))
+        self._write(rows)
+        self._remember(label)
+
+    def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows. The new ones may be computed from the old."""
-        self._commit(rows, "whole", label)
-
-    def overwrite_partitions(
-        self, rows: DataFrame, label: str | None = None, *, also: Collection[Partition] = ()
+        self.recover()
+        pattern = "/".join(f"{name}=*" for name in self._layout)
+        if stored := folders.matching(self.spark, self.path, pattern):
+            self.replace_partitions(stored, rows)
+        elif list(self._layout) == [LOAD]:
+            # Unlike a partitioned write, this leaves a file with the columns if there are no rows.
+            rows.to(self.no_rows.schema).write.save(f"{self.path}/{LOAD}=all", self._file_format)
+        else:
+            self._write(self._laid_out(rows))
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall in. They must not come from this table."""
+        self.recover()
+        self._write(self._laid_out(rows))
+
+    def replace_partitions(
+        self, partitions: Collection[str], rows: DataFrame, label: str | None = None
     ) -> None:
-        """Replace the partitions that the rows fall in, and ``also`` these if they get no rows."""
-        self._commit(rows, "partitions", label, also)
-
-    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Merge rows into their partitions now, so that readers need not."""
-        if label in self.labels:
-            return
-        if self._commits:
-            rows = folders.materialize(rows)
-            rows = self._merge(self.read(self.partitions_of(rows)).unionByName(rows))
-        self.overwrite_partitions(rows, label)
-
-    def compact(self, fan_in: int) -> None:
-        """Combine the latest appends into one commit, once ``fan_in`` of equal rank have piled up.
-
-        Appends have the lowest rank, and combining raises it by one. So a stream that calls this
-        after every append keeps few commits, yet rewrites each row only a few times.
-        """
-        while True:
-            latest = self._live_commits()[:fan_in]
-            lengths = [commit.number - commit.first + 1 for commit in latest]
-            overwrites = any(commit.kind in ("whole", "partitions") for commit in latest)
-            if len(latest) < fan_in or overwrites or max(lengths) >= fan_in * min(lengths):
-                return
-            rows = self._scan([path for each in latest for path in self._folders_in(each).values()])
-            self._commit(self._merge(rows) if self._merge else rows, f"compact-{latest[-1].first}")
-
-    def current_folders(self) -> list[str]:
-        """The folders whose files make up the table, for readers outside this library."""
-        return [path for paths in self._live_folders().values() for path in paths]
-
-    def hidden_folders(self) -> list[str]:
-        """The folders whose files may be expired. Commit folders must stay, for their labels."""
-        written = {path for commit in self._commits for path in self._folders_in(commit).values()}
-        return sorted(written.difference(self.current_folders()))
-
-    def _commit(
-        self, rows: DataFrame, kind: str, label: str | None = None, also: Collection[Partition] = ()
+        """Put rows, which may be computed from this table, in the place of some partitions."""
+        label = check_label(label) if label else ""
+        names = F.explode(F.split(F.lit("\n".join(partitions)), "\n")).alias("_replaced")
+        replaced = self.spark.range(1, numPartitions=1).select(names)
+        change = self._laid_out(rows).unionByName(replaced, allowMissingColumns=True)
+        with folders.draft_folder(self.spark, f"{self.path}/{_PENDING}") as draft:
+            change.write.mode("append").parquet(draft)
+            folders.touch(self.spark, seal := f"{draft}/{_SEALED}{label}")
+            self._apply(self.spark.read.schema(change.schema).parquet(draft), label, partitions)
+            folders.rename(self.spark, seal, f"{draft}/_applied")
+
+    def upsert(
+        self, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], label: str
     ) -> None:
-        label = check_label(label)
-        if label in self.labels:
+        """Rewrite, once, the partitions that rows fall in as ``merge(stored rows, rows)``."""
+        self.recover()
+        if self._has(label):
+            return
+        if not folders.child_names(self.spark, self.path, f"{next(iter(self._layout))}="):
+            self.replace_partitions((), merge(self.no_rows, rows), label)
             return
-        draft = f"{self.path}/_drafts/{uuid.uuid4().hex}"
-        self._write(rows, draft)
-        for partition in also:
-            names = [f"{name}={value}" for name, value in zip(self._partition_by, partition)]
-            folders.make_folder(self.spark, "/".join([draft, *names]))
-        commit = _Commit(self._claim_number(), kind, label)
-        folders.publish_folder(self.spark, draft, f"{self.path}/{commit.folder}")
-        self._commits.append(commit)
-        self.labels.add(label)
-
-    def _list_commits(self) -> list[_Commit]:
-        return list(map(_Commit.parse, folders.child_names(self.spark, self.path, "commit=")))
-
-    def _claim_number(self) -> int:
-        """The next free number. One that a stopped job claimed but never used is skipped."""
-        number = self._commits[-1].number + 1 if self._commits else 1
-        while not folders.claim(self.spark, f"{self.path}/_claims/{number}"):
-            if self._list_commits() != self._commits:
-                raise ConcurrentWriteError(f"another job has written to {self.path}")
-            number += 1
-        return number
-
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows = rows.to(self.no_rows.schema)
-        if self._partition_by:
-            # Rebalancing gives few files per folder, yet splits a hot partition over many tasks.
-            rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
-        rows.write.format(self._file_format).partitionBy(*self._partition_by).save(path)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The commits that are not hidden as a whole, newest first."""
-        live, remaining = [], len(self._commits)
-        while remaining:
-            commit = self._commits[remaining - 1]
-            live.append(commit)
-            remaining = 0 if commit.kind == "whole" else bisect_left(self._commits, (commit.first,))
-        return live
-
-    def _live_folders(self) -> dict[Partition, list[str]]:
-        live, replaced = defaultdict(list), set()
-        for commit in self._live_commits():
-            written = self._folders_in(commit)
-            for partition in sorted(written.keys() - replaced):
-                live[partition].append(written[partition])
-            if commit.kind == "partitions":
-                replaced.update(written)
-        return live
-
-    def _folders_in(self, commit: _Commit) -> dict[Partition, str]:
-        """A commit's folder for each partition. Commits never change, so each is listed once."""
-        if commit in self._listings:
-            return self._listings[commit]
-        found = {(): f"{self.path}/{commit.folder}"}
-        for column in self._partition_by:
-            found = {
-                (*partition, name.partition("=")[2]): f"{path}/{name}"
-                for partition, path in found.items()
-                for name in folders.child_names(self.spark, path, f"{column}=")
-            }
-        self._listings[commit] = found
-        return found
+        with folders.cached(rows):
+            if touched := self.partitions_of(rows):
+                self.replace_partitions(touched, merge(self.read(touched), rows), label)
+            else:
+                self._remember(label)
+
+    def recover(self) -> None:
+        """Finish the last change if it was stopped. Do this before computing the next one."""
+        self._check_writable()
+        for seal in folders.matching(self.spark, self.path, f"{_PENDING}/*/{_SEALED}*"):
+            draft, _, label = seal.partition(f"/{_SEALED}")
+            change = self.spark.read.parquet(f"{self.path}/{draft}")
+            replaced = change.where("_replaced <> ''").select("_replaced").collect()
+            self._apply(change, label, [name for (name,) in replaced])
+            folders.set_aside(self.spark, self.path, [draft])
+
+    def _apply(self, change: DataFrame, label: str, replaced: Collection[str]) -> None:
+        rows = change.where("_replaced IS NULL").drop("_replaced")
+        self._write(rows)
+        if replaced:
+            folders.set_aside(self.spark, self.path, set(replaced) - self.partitions_of(rows))
+        if label and not self._keeps_labels:
+            for older in folders.child_names(self.spark, self.path, _LAST):
+                if older != _LAST + label:
+                    folders.rename(self.spark, f"{self.path}/{older}", self._mark(label))
+            folders.touch(self.spark, self._mark(label))
+        elif label:
+            self._remember(label)
+
+    def _check_writable(self) -> None:
+        if is_stream_output(self.spark, self.path):
+            raise ValueError(f"only its stream may write to {self.path}, as it is no shared table")
+
+    def _mark(self, label: str) -> str:
+        """An empty file that says that a write is finished."""
+        return f"{self.path}/{'_labels/' if self._keeps_labels else _LAST}{label}"
+
+    def _has(self, label: str) -> bool:
+        return folders.exists(self.spark, self._mark(label))
+
+    def _remember(self, label: str) -> None:
+        if self._keeps_labels:
+            folders.touch(self.spark, self._mark(label))
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """The table's columns and the partition columns. Rows that have a load stay in it."""
+        layout = self._layout | ({LOAD: F.col(LOAD)} if LOAD in rows.columns else {})
+        places = (layout[name].cast("string").alias(name) for name in self._layout)
+        stored = (field for field in self.no_rows.schema if field.name not in self._layout)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in stored), *places)
+
+    def _write(self, rows: DataFrame) -> None:
+        # Rebalancing gives few files per folder, yet splits a hot partition over many tasks.
+        writer = rows.hint("rebalance", *self._layout).write.partitionBy(*self._layout)
+        writer.save(self.path, self._file_format, "overwrite", partitionOverwriteMode="dynamic")
+
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        return [f"{self.path}/{name}" for name in sorted(partitions)]
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
-            return self.no_rows
-        reader = self.spark.read.format(self._file_format).schema(self.no_rows.schema)
-        return reader.option("basePath", self.path).load(paths).select(*self.no_rows.columns)
+        no_rows = self._laid_out(self.no_rows)
+        if not (paths := [path for path in paths if folders.exists(self.spark, path)]):
+            return no_rows
+        return self.spark.read.load(paths, self._file_format, no_rows.schema, basePath=self.path)

@@ -10,9 +10,9 @@ from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.sensor_health import range_side
 from gaugeline.operators.series import in_time_order, winning_readings
 from gaugeline.schemas import SERIES
-from gaugeline.streaming.ledger import FOREVER_MS, MONTH, Ledger, earliest_per_key
+from gaugeline.sources.folders import cached
 from gaugeline.streaming.monitor import Monitor
-from gaugeline.streaming.runner import cached
+from gaugeline.streaming.timelines import BUCKETS, FOREVER_MS, MONTH, Timelines, earliest_per_key
 
 _SERIES = "device_name STRING, unit STRING"
 
@@ -29,28 +29,38 @@ class RangeAlarms(Monitor):
         folder: Where to keep the tables.
         ranges: ``low_bound`` and ``high_bound`` per series. Other series raise no alarms.
         patience: How many points in a row raise or clear an alarm.
+        buckets: Into how many parts the series are divided on storage.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, ranges: DataFrame, patience: int = 3
+        self,
+        spark: SparkSession,
+        folder: str,
+        ranges: DataFrame,
+        patience: int = 3,
+        buckets: int = BUCKETS,
     ) -> None:
         self.ranges = ranges
         self.patience = patience
-        self.points = Ledger(
+        self.points = Timelines(
             spark,
             f"{folder}/points",
             f"{_SERIES}, timestamp_rx TIMESTAMP, timestamp TIMESTAMP, measure FLOAT, "
             "outside BOOLEAN, needed_until TIMESTAMP",
+            SERIES,
+            buckets,
             _or_forever("needed_until"),
         )
-        self.alarms = Ledger(
+        self.alarms = Timelines(
             spark,
             f"{folder}/alarms",
             f"{_SERIES}, raised_at TIMESTAMP, measure FLOAT, cleared_at TIMESTAMP",
+            SERIES,
+            buckets,
             _or_forever("cleared_at"),
             MONTH,
         )
-        self.tables = [self.points.table, self.alarms.table]
+        self.tables = [self.points, self.alarms]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return finite_readings(stream).select(*SERIES, "timestamp_rx", "timestamp", "measure")
@@ -68,7 +78,7 @@ class RangeAlarms(Monitor):
                 self.points.revise(old_points, points, label)
 
     def result(self) -> DataFrame:
-        return self.alarms.read().drop("copies")
+        return self.alarms.read()
 
     def _linked(self, readings: DataFrame) -> DataFrame:
         """One point per instant, knowing whether it is a trigger and how long others need it."""

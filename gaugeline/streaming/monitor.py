@@ -16,6 +16,7 @@ class Monitor(ABC):
 
     That holds after every micro-batch, in whatever order rows arrive and across restarts.
     Subclasses take the session and the folder for their tables as their first two arguments.
+    Those that keep :class:`~gaugeline.streaming.timelines.Timelines` also take their ``buckets``.
     """
 
     input_schema: str = schemas.READINGS
@@ -36,7 +37,7 @@ class Monitor(ABC):
 
     def start(self, spark: SparkSession, settings: StreamSettings) -> StreamingQuery:
         """Start following the source, or resume from the checkpoint."""
+        for table in self.tables:
+            table.recover()
         stream = self.prepare(settings.source.stream(spark, self.input_schema))
-        return start_stream(
-            stream, settings, self.absorb, output_mode=self.output_mode, compacting=self.tables
-        )
+        return start_stream(stream, settings, self.absorb, output_mode=self.output_mode)

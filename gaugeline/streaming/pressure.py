@@ -9,48 +9,58 @@ from gaugeline.functions.times import MINUTE, shifted
 from gaugeline.operators.machines import gauge_readings, pressure_lift
 from gaugeline.operators.partitioning import repeat_rows
 from gaugeline.schemas import NODE
-from gaugeline.streaming.ledger import MONTH, Ledger, earliest_per_key
+from gaugeline.sources.folders import cached
 from gaugeline.streaming.monitor import Monitor
-from gaugeline.streaming.runner import cached
+from gaugeline.streaming.timelines import BUCKETS, Timelines, earliest_per_key
 
 
 class PressureLift(Monitor):
     """Pairs outlet and inlet readings of one machine that were received at most so far apart.
 
-    An outlet without a partner is written at once, and withdrawn if a partner turns up later. A
-    new inlet can change the outlets within ``max_apart``, whose other partners lie within twice
-    that; so only the gauge readings that recent are read back.
+    A micro-batch makes only the pairs that one of its own readings is in. An outlet without a
+    partner is written at once, and gives way to its pairs if a partner turns up later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_apart: timedelta = MINUTE) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_apart: timedelta = MINUTE,
+        buckets: int = BUCKETS,
+    ) -> None:
         self.max_apart = max_apart
         node = "group_id STRING, edge_node STRING"
-        self.gauges = Ledger(
+        self.gauges = Timelines(
             spark,
             f"{folder}/gauges",
-            f"{node}, is_outlet BOOLEAN, timestamp_rx TIMESTAMP, measure FLOAT",
-            F.unix_millis(shifted("timestamp_rx", 2 * max_apart)),
+            f"{node}, is_outlet BOOLEAN, timestamp_rx TIMESTAMP, measure FLOAT, copies BIGINT",
+            NODE,
+            buckets,
+            F.unix_millis(shifted("timestamp_rx", max_apart)),
         )
-        self.pairs = Ledger(
+        self.pairs = Timelines(
             spark,
             f"{folder}/pairs",
             f"{node}, outlet_rx TIMESTAMP, inlet_rx TIMESTAMP, outlet_measure FLOAT, "
             "inlet_measure FLOAT, lift DOUBLE",
+            NODE,
+            buckets,
             F.unix_millis("outlet_rx"),
-            MONTH,
         )
-        self.tables = [self.gauges.table, self.pairs.table]
+        self.tables = [self.gauges, self.pairs]
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         with cached(gauge_readings(batch)) as fresh:
             earliest = earliest_per_key(fresh, NODE, F.unix_millis("timestamp_rx"))
-            before = self.gauges.reopen(earliest)
-            after = fresh.unionByName(before)
-            # The oldest of these outlets may lack partners, but equally in both, which cancels.
-            self.pairs.revise(
-                pressure_lift(before, self.max_apart), pressure_lift(after, self.max_apart), label
-            )
-            self.gauges.table.append(fresh, label)
+            stored, is_outlet = self.gauges.reopen(earliest), F.col("is_outlet")
+            of_new_outlets = pressure_lift(fresh.union(stored.where(~is_outlet)), self.max_apart)
+            of_old_outlets = pressure_lift(
+                stored.where(is_outlet).union(fresh.where(~is_outlet)), self.max_apart
+            ).where("inlet_rx IS NOT NULL")
+            no_partner = dict.fromkeys(["inlet_rx", "inlet_measure", "lift"], F.lit(None))
+            pairs = repeat_rows(of_new_outlets.union(of_old_outlets), "copies")
+            self.pairs.revise(of_old_outlets.withColumns(no_partner).distinct(), pairs, label)
+            self.gauges.upsert(fresh, DataFrame.union, label)
 
     def result(self) -> DataFrame:
-        return repeat_rows(self.pairs.read(), "copies")
+        return self.pairs.read()

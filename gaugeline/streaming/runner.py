@@ -2,18 +2,19 @@
 
 import logging
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
-from itertools import cycle
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
+from typing import Self
 
-from pyspark.errors import StreamingQueryException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeline.settings import JobSettings, SettingsError
+from gaugeline.sources import folders
 from gaugeline.sources.inputs import Source
-from gaugeline.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +30,6 @@ class StreamSettings(JobSettings):
         checkpoint: A shared folder in which Spark records how far the job has got.
         interval_seconds: The time from one micro-batch to the next.
         drain: Whether to stop once the input that was there at the start is worked off.
-        compact_every: After how many micro-batches a table's small files are combined.
         retries: How often in a row to reconnect after a failure before giving up.
         retry_seconds: The wait before the first reconnection. It doubles each time.
     """
@@ -38,13 +38,12 @@ class StreamSettings(JobSettings):
     checkpoint: str
     interval_seconds: float = 1.0
     drain: bool = False
-    compact_every: int = 100
     retries: int = 0
     retry_seconds: float = 1.0
 
-    def __post_init__(self) -> None:
-        if self.compact_every < 2:
-            raise SettingsError("compact_every must be at least 2")
+    def for_side_output(self, name: str) -> Self:
+        """These settings for a further stream of the same job, which needs its own checkpoint."""
+        return replace(self, checkpoint=f"{self.checkpoint.rstrip('/')}/{name}")
 
 
 def start_stream(
@@ -53,7 +52,6 @@ def start_stream(
     absorb: Callable[[DataFrame, str], None],
     *,
     output_mode: str = "append",
-    compacting: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Hand each micro-batch to ``absorb``, with a label that is the same if it is replayed.
 
@@ -64,48 +62,70 @@ def start_stream(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        absorb(batch, f"{query_id}-{batch_id}")
-        for table in compacting:
-            table.compact(settings.compact_every)
+        absorb(batch, f"stream-{query_id}-{batch_id}")
 
-    interval = f"{round(settings.interval_seconds * 1000)} milliseconds"
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", settings.checkpoint)
-        .trigger(**({"availableNow": True} if settings.drain else {"processingTime": interval}))
-        .foreachBatch(on_batch)
-        .start()
-    )
+    return _writer(rows, settings).outputMode(output_mode).foreachBatch(on_batch).start()
 
 
-def supervise(settings: StreamSettings, *starters: Callable[[], StreamingQuery]) -> None:
-    """Run streams together until one ends. If one fails, all start again from their checkpoints.
+def start_file_sink(
+    rows: DataFrame,
+    settings: StreamSettings,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Append each row exactly once to a folder that only this stream writes to.
 
-    Only failures in a row count against ``retries``: completing a micro-batch resets the count.
+    The sink skips the micro-batch numbers that its folder already has, so a start from a new
+    checkpoint would silently lose rows. That is refused.
+    """
+    spark = rows.sparkSession
+    if not folders.exists(spark, settings.checkpoint) and folders.child_names(spark, path, ""):
+        raise SettingsError(f"a stream with a new checkpoint needs an empty folder, not {path}")
+    writer = _writer(rows, settings).format(file_format)
+    return (writer.partitionBy(*partition_by) if partition_by else writer).start(path)
+
+
+def start_previews(rows: DataFrame, settings: StreamSettings) -> Iterable[StreamingQuery]:
+    """If the job is verbose, a stream that prints the first rows of micro-batches that have any."""
+
+    def show(batch: DataFrame, label: str) -> None:
+        if not batch.isEmpty():
+            settings.previewed(batch)
+
+    if settings.verbose:
+        yield start_stream(rows, settings.for_side_output("preview"), show)
+
+
+def supervise(settings: StreamSettings, *starters: Callable[[], Iterable[StreamingQuery]]) -> None:
+    """Run streams until all are drained or one is stopped. If one fails, all start again.
+
+    That includes a failure to start, as when a source is not there yet. Only failures in a row
+    count against ``retries``: completing a micro-batch resets the count.
     """
     failures = 0
     while True:
         with ExitStack() as running:
-            queries = []
-            for start in starters:
-                queries.append(start())
-                running.callback(queries[-1].stop)
+            queries, watched = [], None
             try:
-                for query in cycle(queries):
-                    if query.awaitTermination(1):
-                        return
-            except StreamingQueryException as error:
-                failures = 1 if query.recentProgress else failures + 1
+                for query in (query for start in starters for query in start()):
+                    running.callback(query.stop)
+                    queries.append(query)
+                while queries:
+                    if not (watched := queries.pop(0)).awaitTermination(1):
+                        queries.append(watched)
+                    elif not settings.drain:
+                        break
+                return
+            except (PySparkException, Py4JJavaError) as error:
+                failures = 1 if watched and watched.recentProgress else failures + 1
                 if failures > settings.retries:
                     raise
                 logger.warning("stream failed, attempt %d to reconnect: %s", failures, error)
         time.sleep(min(settings.retry_seconds * 2 ** (failures - 1), _MAX_RETRY_SECONDS))
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that feed several writes. A lost executor's share is computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def _writer(rows: DataFrame, settings: StreamSettings) -> DataStreamWriter:
+    interval = f"{round(settings.interval_seconds * 1000)} milliseconds"
+    trigger = {"availableNow": True} if settings.drain else {"processingTime": interval}
+    return rows.writeStream.option("checkpointLocation", settings.checkpoint).trigger(**trigger)

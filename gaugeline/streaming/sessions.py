@@ -1,8 +1,8 @@
 """Monitors that group events into spans separated by pauses.
 
 Each keeps the spans, not the events. A micro-batch reopens the spans that it can reach, joins its
-own events to them, and records what changed. The result is written before the state that it is
-derived from, so a replay after a stop between the two starts from the same state.
+own events to them, and puts the outcome in their place. The result is written before the state
+that it is derived from, so a replay after a stop between the two starts from the same state.
 """
 
 from datetime import timedelta
@@ -17,35 +17,43 @@ from gaugeline.operators.ordered import join_spans, span_slot, with_span_start
 from gaugeline.operators.partitioning import lookup
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE
-from gaugeline.streaming.ledger import FOREVER_MS, MONTH, Ledger, earliest_per_key
+from gaugeline.sources.folders import cached
 from gaugeline.streaming.monitor import Monitor
-from gaugeline.streaming.runner import cached
+from gaugeline.streaming.timelines import BUCKETS, FOREVER_MS, MONTH, Timelines, earliest_per_key
 
 
 class NodeSessions(Monitor):
     """Each edge node's working runs: readings at most ``max_pause`` apart."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_pause: timedelta = timedelta(minutes=20)
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_pause: timedelta = timedelta(minutes=20),
+        buckets: int = BUCKETS,
     ) -> None:
         self.max_pause = micros(max_pause)
         node = "group_id STRING, edge_node STRING"
         # One row per session and device, so that merging two sessions counts no device twice.
-        self.members = Ledger(
+        self.members = Timelines(
             spark,
             f"{folder}/members",
             f"{node}, first_at BIGINT, last_at BIGINT, device_name STRING, reading_count BIGINT",
+            NODE,
+            buckets,
             _in_ms(F.col("last_at") + self.max_pause),
         )
-        self.sessions = Ledger(
+        self.sessions = Timelines(
             spark,
             f"{folder}/sessions",
             f"{node}, started_at TIMESTAMP, ended_at TIMESTAMP, reading_count BIGINT, "
             "device_count BIGINT",
+            NODE,
+            buckets,
             F.unix_millis("ended_at"),
             MONTH,
         )
-        self.tables = [self.members.table, self.sessions.table]
+        self.tables = [self.members, self.sessions]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return with_node(stream.where(present("timestamp_rx"))).select(
@@ -60,7 +68,7 @@ class NodeSessions(Monitor):
                 self.members.revise(before, after, label)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("copies")
+        return self.sessions.read()
 
     def _per_slot(self, members: DataFrame) -> DataFrame:
         slots = members.groupBy(*NODE, span_slot(self.max_pause), "device_name")
@@ -103,24 +111,32 @@ class SilenceAlerts(Monitor):
     _DEVICE = ("device_name",)
 
     def __init__(
-        self, spark: SparkSession, folder: str, max_silence: timedelta = timedelta(minutes=30)
+        self,
+        spark: SparkSession,
+        folder: str,
+        max_silence: timedelta = timedelta(minutes=30),
+        buckets: int = BUCKETS,
     ) -> None:
         self.max_silence = micros(max_silence)
         # A span of activity also stands for the silence after it, up to the next span's start.
-        self.spans = Ledger(
+        self.spans = Timelines(
             spark,
             f"{folder}/spans",
             "device_name STRING, first_at BIGINT, last_at BIGINT, next_at BIGINT, alerted BOOLEAN",
+            self._DEVICE,
+            buckets,
             F.coalesce(_in_ms("next_at"), F.lit(FOREVER_MS)),
         )
-        self.alerts = Ledger(
+        self.alerts = Timelines(
             spark,
             f"{folder}/alerts",
             "device_name STRING, last_seen TIMESTAMP, alert_at TIMESTAMP, resumed_at TIMESTAMP",
+            self._DEVICE,
+            buckets,
             F.unix_millis("alert_at"),
             MONTH,
         )
-        self.tables = [self.spans.table, self.alerts.table]
+        self.tables = [self.spans, self.alerts]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         signs_of_life = stream.where(present("device_name", "timestamp_rx"))
@@ -143,7 +159,7 @@ class SilenceAlerts(Monitor):
             self.spans.revise(before, after, label)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().drop("copies")
+        return self.alerts.read()
 
     def _alerts(self, spans: DataFrame) -> DataFrame:
         return spans.where("alerted").select(
@@ -165,15 +181,21 @@ class RedeliveryFilter(Monitor):
     input_schema = schemas.MESSAGES
     _IDENTITY = ("topic", "payload_ms", "seq")
 
-    def __init__(self, spark: SparkSession, folder: str, memory: timedelta = HOUR) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, memory: timedelta = HOUR, buckets: int = BUCKETS
+    ) -> None:
         self.memory = millis(memory)
         message = (
             "message_id BIGINT, topic STRING, payload_ms BIGINT, seq BIGINT, timestamp_rx BIGINT"
         )
-        forgotten_at = F.coalesce(F.try_add("last_at", F.lit(self.memory)), F.lit(FOREVER_MS))
-        self.bursts = Ledger(spark, f"{folder}/bursts", f"{message}, last_at BIGINT", forgotten_at)
-        self.passed = Ledger(spark, f"{folder}/passed", message, F.col("timestamp_rx"), MONTH)
-        self.tables = [self.bursts.table, self.passed.table]
+        reach = F.coalesce(F.try_add("last_at", F.lit(self.memory)), F.lit(FOREVER_MS))
+        self.bursts = Timelines(
+            spark, f"{folder}/bursts", f"{message}, last_at BIGINT", ["topic"], buckets, reach
+        )
+        self.passed = Timelines(
+            spark, f"{folder}/passed", message, ["topic"], buckets, F.col("timestamp_rx")
+        )
+        self.tables = [self.bursts, self.passed]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         sent = F.col("payload.timestamp").alias("payload_ms")
@@ -185,7 +207,7 @@ class RedeliveryFilter(Monitor):
         deliveries = batch.where(identified).withColumn("last_at", received)
         before = self.bursts.reopen(earliest_per_key(deliveries, self._IDENTITY, received))
 
-        pieces = deliveries.unionByName(before.drop("copies")).withColumns(
+        pieces = deliveries.unionByName(before).withColumns(
             {"first_at": received, "opener": F.struct(received, "message_id")}
         )
         bursts = join_spans(pieces, self._IDENTITY, self.memory, opener=F.min)
@@ -195,7 +217,7 @@ class RedeliveryFilter(Monitor):
             self.bursts.revise(before, after, label)
 
     def result(self) -> DataFrame:
-        return self.passed.read().drop("copies")
+        return self.passed.read()
 
 
 def _instant() -> list[Column]:

@@ -1,14 +1,12 @@
 """Running statistics over time windows, and each device's newest reading.
 
 No window is ever closed to late readings. Holding them all in Spark's state store would make it
-grow without end, so each micro-batch adds mergeable summaries to the table instead. The table
-combines those of one window when it is read, and for good when it is compacted.
+grow without end, so each micro-batch merges its summaries into the days of the table it touches.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
@@ -24,13 +22,15 @@ from gaugeline.functions.times import (
 from gaugeline.operators.cleaning import complete_readings, finite_readings
 from gaugeline.operators.envelopes import decode_envelopes
 from gaugeline.operators.partitioning import spread
-from gaugeline.operators.rollups import STATISTICS, Grains, summarize, with_mean
+from gaugeline.operators.rollups import STATISTICS, Grains, merged, summarize, with_mean
 from gaugeline.schemas import READING_COLUMNS, ROLLUP_COLUMNS, SERIES, column_names
+from gaugeline.sources.folders import cached
 from gaugeline.sources.layouts import rollups_table
 from gaugeline.sources.tables import Table
 from gaugeline.streaming.monitor import Monitor
 
 FIVE_MINUTES = timedelta(minutes=5)
+_DEVICE_BUCKETS = 16
 
 
 class LiveRollups(Monitor):
@@ -40,17 +40,16 @@ class LiveRollups(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str, grains: Grains = STANDARD_GRAINS) -> None:
         self.grains = chosen_grains(grains)
-        self.rollups = rollups_table(
-            spark, f"{folder}/rollups", f"{schemas.BUCKETS}, {SUMMARY}", _merge_by(schemas.BUCKETS)
-        )
+        self.rollups = rollups_table(spark, f"{folder}/rollups", keeps_labels=False)
         self.tables = [self.rollups]
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         readings = complete_readings(decode_envelopes(spread(batch)))
-        self.rollups.append(summarize(readings, self.grains), label)
+        fresh = with_mean(summarize(readings, self.grains))
+        self.rollups.upsert(fresh, lambda *both: with_mean(merged(*both)), label)
 
     def result(self) -> DataFrame:
-        return with_mean(self.rollups.read()).select(*ROLLUP_COLUMNS, "reading_count")
+        return self.rollups.read().select(*ROLLUP_COLUMNS, "reading_count")
 
 
 class SlidingStats(Monitor):
@@ -80,10 +79,10 @@ class SlidingStats(Monitor):
         window = F.window("step_start", length, step)
         windows = steps.groupBy(*SERIES, window).agg(*merged_summary())
         ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self.windows.append(windows.withColumns(ends), label)
+        self.windows.upsert(with_mean(windows.withColumns(ends), None), _merge_windows, label)
 
     def result(self) -> DataFrame:
-        return with_mean(self.windows.read(), None).select(
+        return self.windows.read().select(
             *SERIES, "window_start", "window_end", "reading_count", *STATISTICS
         )
 
@@ -108,7 +107,7 @@ class TimelyWindows(Monitor):
             F.when(delay > allowed, "late").when(delay < -allowed, "ahead").otherwise("on_time")
         )
         self.windows = _window_table(spark, f"{folder}/windows", "status STRING")
-        self.diverted = Table(spark, f"{folder}/diverted", schemas.READINGS)
+        self.diverted = Table(spark, f"{folder}/diverted", schemas.READINGS, keeps_labels=False)
         self.tables = [self.windows, self.diverted]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,26 +115,25 @@ class TimelyWindows(Monitor):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         on_time = self.status == "on_time"
-        self.windows.append(self._summarize(batch.where(on_time)), label)
+        self.windows.upsert(self._summarize(batch.where(on_time)), _merge_windows, label)
         self.diverted.append(batch.where(~on_time), label)
 
     def result(self) -> DataFrame:
         """The on-time windows, and the diverted readings summarized in the same way."""
         summaries = self.windows.read().unionByName(self._summarize(self.diverted.read()))
-        return with_mean(summaries, None).select(
-            *SERIES, "window_start", "status", "reading_count", "mean_measure"
-        )
+        return summaries.select(*SERIES, "window_start", "status", "reading_count", "mean_measure")
 
     def _summarize(self, readings: DataFrame) -> DataFrame:
         start = slot_start("timestamp", self.length).alias("window_start")
-        return readings.groupBy(*SERIES, start, self.status.alias("status")).agg(*summary_of())
+        windows = readings.groupBy(*SERIES, start, self.status.alias("status"))
+        return with_mean(windows.agg(*summary_of()), None)
 
 
 class LatestReadings(Monitor):
     """Each device's newest complete reading, which an older one arriving late never replaces.
 
-    This is a plain streaming aggregation, as its state is one row per device. The devices that
-    changed are written out after every micro-batch.
+    This is a plain streaming aggregation, as its state is one row per device. After every
+    micro-batch, those of the table's buckets in which a device changed are written anew.
     """
 
     output_mode = "update"
@@ -144,7 +142,8 @@ class LatestReadings(Monitor):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"{schemas.READINGS}, reading_count BIGINT, first_rx TIMESTAMP"
-        self.devices = Table(spark, f"{folder}/devices", schema, merge=self._last_update)
+        bucket = F.pmod(F.xxhash64("device_name"), _DEVICE_BUCKETS)
+        self.devices = _live_table(spark, f"{folder}/devices", schema, bucket=bucket)
         self.tables = [self.devices]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -161,26 +160,31 @@ class LatestReadings(Monitor):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        if label in self.devices.labels:
+        # Spark fails to cache the rows of a sorted streaming aggregate as they are.
+        with cached(batch.repartition("device_name")) as changed:
             # Spark saves its state only as the rows are read, so a replay must read them too.
-            batch.write.format("noop").mode("append").save()
-        else:
-            self.devices.append(batch, label)
+            changed.count()
+            self.devices.upsert(changed, self._updated, label)
 
     def result(self) -> DataFrame:
         return self.devices.read()
 
     @staticmethod
-    def _last_update(updates: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*updates.columns), "reading_count").alias("latest")
-        return updates.groupBy("device_name").agg(latest).select("latest.*")
+    def _updated(stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return changed.unionByName(stored.join(changed, "device_name", "left_anti"))
+
+
+def _live_table(spark: SparkSession, path: str, schema: str, **layout: Column) -> Table:
+    return Table(spark, path, schema, partition_by=layout, in_loads=False, keeps_labels=False)
 
 
 def _window_table(spark: SparkSession, path: str, further_keys: str) -> Table:
     keys = f"device_name STRING, unit STRING, window_start TIMESTAMP, {further_keys}"
-    layout = {"window_date": utc_date("window_start")}
-    return Table(spark, path, f"{keys}, {SUMMARY}", partition_by=layout, merge=_merge_by(keys))
+    schema = f"{keys}, {SUMMARY}, mean_measure DOUBLE"
+    return _live_table(spark, path, schema, window_date=utc_date("window_start"))
 
 
-def _merge_by(keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda summaries: summaries.groupBy(*column_names(keys)).agg(*merged_summary())
+def _merge_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    keys = stored.drop(*column_names(SUMMARY), "mean_measure").columns
+    both = stored.union(fresh.select(stored.columns))
+    return with_mean(both.groupBy(*keys).agg(*merged_summary()), None)

@@ -3,25 +3,33 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
 import pytest
-
-from gaugeline.sources import folders
+from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
 def stop_after_commits(commits: int) -> Iterator[None]:
-    """Expect the enclosed job to die right after it has made so many commits to file tables."""
-    publish, made = folders.publish_folder, count(1)
+    """Expect the enclosed job to die right after Spark has made so many writes to file tables."""
+    save, made = DataFrameWriter.save, count(1)
 
-    def publish_then_stop(*arguments):
-        publish(*arguments)
+    def save_then_stop(*arguments, **options):
+        save(*arguments, **options)
         if next(made) == commits:
             raise OSError("stopped by the test")
 
     with (
-        mock.patch.object(folders, "publish_folder", publish_then_stop),
+        mock.patch.object(DataFrameWriter, "save", save_then_stop),
         pytest.raises(Exception, match="stopped by the test"),
     ):
         yield
+
+
+def forget_last_micro_batch(checkpoint: str) -> None:
+    """Leave a checkpoint as if its stream had died between its last write and the note of it."""
+    commits = Path(checkpoint, "commits")
+    last = max(int(file.name) for file in commits.glob("[0-9]*"))
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)

@@ -2,11 +2,15 @@
 
 import json
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from gaugeline import schemas
-from gaugeline.jobs.upkeep import read_archive
+from gaugeline.jobs.retention import read_archive
+from gaugeline.operators.envelopes import encode_readings
+from gaugeline.sources.inputs import Source
 from gaugeline.sources.layouts import readings_table, rollups_table
 from gaugeline.sources.tables import Table
 from tests.support.compare import assert_same_rows, tuples
@@ -67,7 +71,7 @@ def test_an_upsert_keeps_history_and_sets_conflicts_aside(
         return (at(days=day), "probe", "old", "old", 9.0, 9.0, 9.0, "old", batch)
 
     history = [stored(-400, "day"), stored(0, "Day"), stored(0, "day"), stored(1, "day")]
-    rollups_table(spark, rollup_settings["rollups"], schemas.KEYED_ROLLUPS).append(
+    rollups_table(spark, rollup_settings["rollups"], schemas.ROLLUPS).overwrite_partitions(
         frame(spark, history, schemas.KEYED_ROLLUPS)
     )
     readings.append(
@@ -87,7 +91,8 @@ def test_an_upsert_keeps_history_and_sets_conflicts_aside(
         ],
     )
     assert_same_rows(Table(spark, settings["conflicts"], "unit STRING").read(), [("V",), ("mV",)])
-    assert_same_rows(run_job("rollup-upsert", settings).drop("outcome"), merged.drop("outcome"))
+    stored_rows = tuples(merged.drop("outcome"))
+    assert_same_rows(run_job("rollup-upsert", settings).drop("outcome"), stored_rows)
 
 
 def test_a_refresh_weighs_readings_equally_and_counts_a_repeated_load_once(
@@ -118,7 +123,7 @@ def test_a_refresh_weighs_readings_equally_and_counts_a_repeated_load_once(
 def test_a_refresh_opens_only_the_days_of_its_period(spark, run_job, tmp_path, readings):
     readings.append(frame(spark, [reading(at(hours=hour), hour) for hour in (0, 29, 30, 50, 51)]))
     # The first day's file is made unreadable for the test.
-    (earlier_file,) = tmp_path.glob("readings/*/receive_date=2024-01-01/*.parquet")
+    (earlier_file,) = tmp_path.glob("readings/receive_date=2024-01-01/*/*.parquet")
     earlier_file.write_text("not parquet")
     settings = {
         "readings": {"format": "table", "path": readings.path},
@@ -165,7 +170,7 @@ def test_the_export_gives_the_same_after_a_stop_at_any_stage(run_job, tmp_path):
     assert all("grain=hour" in file for file in hours.inputFiles())
 
 
-@pytest.mark.parametrize("commits", [1, 2], ids=["after archiving", "after removing"])
+@pytest.mark.parametrize("commits", [1, 2, 3], ids=["planned", "archived", "half removed"])
 def test_retention_survives_a_stop_and_a_late_arrival(spark, run_job, tmp_path, readings, commits):
     recent = [reading(at(minutes=30)), reading(None)]
     readings.append(frame(spark, [reading(START, 1), reading(at(days=-3), None), *recent]))
@@ -251,3 +256,100 @@ def test_measures_that_cannot_be_published_are_kept_with_the_reason(spark, run_j
             (5, "no edge node"),
         ],
     )
+
+
+def test_the_whole_rollup_job_reads_each_reading_once(spark, run_job, rollup_settings):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = frame(spark, [reading(), reading(unit="mV"), reading(at(days=40))])
+    with mock.patch.object(Source, "read", return_value=rows.mapInArrow(count, rows.schema)):
+        assert run_job("rollup", rollup_settings).count() == 17
+    assert seen.value == 3
+    assert spark.read.parquet(rollup_settings["conflicts"]).count() == 6
+
+
+def test_a_rollup_after_retention_loses_no_bucket_and_takes_in_a_late_reading(
+    spark, run_job, tmp_path, readings, rollup_settings
+):
+    months = [reading(at(days=day), measure) for day, measure in ((0, 10), (31, 20), (60, 90))]
+    readings.append(frame(spark, months))
+    before = tuples(run_job("rollup", rollup_settings))
+    retention = {"table": readings.path, "archive": f"{tmp_path}/archive", "cutoff": "2024-03-01"}
+    run_job("retention", retention)
+    assert_same_rows(spark.read.parquet(readings.path).select("measure"), [(90.0,)])
+    assert_same_rows(run_job("rollup", rollup_settings), before)
+
+    readings.append(frame(spark, [reading(at(minutes=5), 80)]))
+    for _ in range(2):
+        run_job("rollup", rollup_settings)
+        plain = spark.read.parquet(rollup_settings["rollups"])
+        assert plain.count() == len(before) + 2
+        assert_same_rows(plain.where("batch = 'year'").select("mean_measure"), [(50.0,)])
+
+
+@pytest.mark.parametrize("job", ["rollup", "rollup-upsert", "rollup-refresh", "monitor"])
+def test_every_rollup_table_exports_one_record_per_bucket_with_its_mean(
+    spark, run_job, tmp_path, readings, rollup_settings, job
+):
+    for load, measure in enumerate((1, 4)):
+        rows = frame(spark, [reading(START, measure)])
+        readings.append(rows)
+        rows.write.parquet(f"{tmp_path}/load{load}")
+        encode_readings(rows).write.mode("append").text(f"{tmp_path}/inbox")
+        settings = {
+            "rollup-refresh": {
+                "readings": {"path": f"{tmp_path}/load{load}"},
+                "rollups": rollup_settings["rollups"],
+                "load": load,
+            },
+            "monitor": {
+                "monitor": "rollups",
+                "source": {"format": "text", "path": f"{tmp_path}/inbox"},
+                "folder": str(tmp_path),
+                "checkpoint": f"{tmp_path}/checkpoint",
+                "drain": True,
+            },
+        }
+        run_job(job, settings.get(job, rollup_settings))
+    rollups = {"format": "table", "path": rollup_settings["rollups"]}
+    exported = run_job("fetch", {"rollups": rollups, "exports": f"{tmp_path}/exports"}, "day")
+    assert [json.loads(record)["MEAN_MEASURE"] for (record,) in tuples(exported)] == [2.5]
+
+
+def test_a_table_without_means_is_not_exported(spark, run_job, tmp_path):
+    table = rollups_table(spark, f"{tmp_path}/rollups", schemas.BUCKETS)
+    table.overwrite_partitions(frame(spark, [(START, "a", "b", "c", "d", "day")], schemas.BUCKETS))
+    settings = {"rollups": {"format": "table", "path": table.path}, "exports": f"{tmp_path}/out"}
+    with pytest.raises(AnalysisException, match="_measure"):
+        run_job("fetch", settings, "day")
+
+
+def test_a_store_keeps_its_history_through_stopped_and_repeated_cycles(spark, run_job, tmp_path):
+    store = {name: f"{tmp_path}/{name}" for name in ("readings", "rollups", "exports")}
+    store |= {"cutoff": "2024-01-02T12:00", "grains": {"second": True, "year": True}}
+
+    def delivery(name, rows):
+        frame(spark, rows).write.parquet(f"{tmp_path}/{name}")
+        return store | {"source": {"path": f"{tmp_path}/{name}"}, "load": name}
+
+    run_job("cycle", delivery("first", [reading(START, 1), reading(at(hours=36), 2)]))
+    late = delivery("late", [reading(START, 6), reading(at(hours=35), None), reading(None)])
+    # Each attempt first repeats the write that it was stopped after, and then gets one further.
+    for commits in (1, 2, 2, 2):
+        with stop_after_commits(commits):
+            run_job("cycle", late)
+    for settings in (late, store):
+        rollups = run_job("cycle", settings)
+        assert_same_rows(
+            rollups.select("batch", "mean_measure", "reading_count", "raw_count"),
+            [("second", 3.5, 2, 0), ("second", 2.0, 1, 1), ("year", 3.0, 3, 1)],
+        )
+    raw = spark.read.parquet(store["readings"])
+    assert_same_rows(raw.select("timestamp_rx"), [(at(hours=36),), (None,)])
+    exported = spark.read.json(store["exports"])
+    assert_same_rows(exported.select("MEAN_MEASURE"), [(3.5,), (2.0,), (3.0,)])

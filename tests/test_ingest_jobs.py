@@ -1,26 +1,26 @@
 """Bridge, ingest and backfill, run from their configuration files, with stops and restarts."""
 
 import json
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
 
 from gaugeline import schemas
-from gaugeline.jobs.bridge import feed_writer
+from gaugeline.jobs.bridge import publish_to_kafka
 from gaugeline.jobs.ingest import IngestSettings, start_ingest
-from gaugeline.sources import folders
 from gaugeline.sources.inputs import Source, from_kafka
-from gaugeline.sources.layouts import feeds_table, readings_table
+from gaugeline.sources.layouts import readings_table
 from gaugeline.sources.tables import Table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, START_MS, TOPIC, at, envelope, frame, metric, payload, reading
-from tests.support.stops import stop_after_commits
+from tests.support.stops import forget_last_micro_batch, stop_after_commits
 
 
 @pytest.fixture
@@ -62,15 +62,55 @@ def wait_until(condition):
         time.sleep(0.2)
 
 
-def test_a_restart_neither_loses_nor_doubles_rows(run_job, deliver, ingest_settings, stored_names):
-    deliver("a", "a")
-    run_job("ingest", ingest_settings)
-    deliver("b")
-    with stop_after_commits(1):
+@pytest.mark.parametrize("shared_table", [False, True])
+def test_a_restart_neither_loses_nor_doubles_rows(
+    spark, run_job, deliver, ingest_settings, stored_names, shared_table
+):
+    ingest_settings["shared_table"] = shared_table
+    for names in ("aa", "b"):
+        deliver(*names)
         run_job("ingest", ingest_settings)
+    forget_last_micro_batch(ingest_settings["checkpoint"])
     deliver("c")
     run_job("ingest", ingest_settings)
     assert stored_names() == ["a", "a", "b", "c"]
+    assert spark.read.parquet(ingest_settings["table"]).count() == 4
+
+
+def test_an_old_file_that_arrives_after_a_restart_is_ingested(
+    run_job, tmp_path, deliver, ingest_settings, stored_names
+):
+    deliver("new")
+    run_job("ingest", ingest_settings)
+    deliver("old")
+    os.utime(tmp_path / "inbox" / "1.txt", (time.time() - 31 * 86_400,) * 2)
+    run_job("ingest", ingest_settings)
+    assert stored_names() == ["new", "old"]
+
+
+def test_writes_that_the_log_of_a_file_sink_would_hide_are_refused(
+    run_job, tmp_path, deliver, ingest_settings
+):
+    deliver("a")
+    run_job("ingest", ingest_settings)
+    with pytest.raises(ValueError, match="empty folder"):
+        run_job("ingest", ingest_settings | {"checkpoint": f"{tmp_path}/other"})
+    retention = {"archive": f"{tmp_path}/archive", "cutoff": "2024-02-01"}
+    with pytest.raises(ValueError, match="shared table"):
+        run_job("retention", retention | {"table": ingest_settings["table"]})
+
+
+def test_a_source_that_is_missing_at_the_start_is_waited_for(
+    run_job, tmp_path, deliver, ingest_settings, stored_names
+):
+    deliver("a")
+    ingest_settings["source"]["path"] = f"{tmp_path}/later"
+    with pytest.raises(AnalysisException):
+        run_job("ingest", ingest_settings)
+    with mock.patch("gaugeline.streaming.runner.time") as clock:
+        clock.sleep.side_effect = lambda _: (tmp_path / "inbox").rename(tmp_path / "later")
+        run_job("ingest", ingest_settings | {"retries": 3})
+    assert stored_names() == ["a"]
 
 
 def test_an_empty_micro_batch_is_neither_written_nor_shown(
@@ -78,7 +118,8 @@ def test_an_empty_micro_batch_is_neither_written_nor_shown(
 ):
     deliver()
     run_job("ingest", ingest_settings | {"verbose": True})
-    assert capsys.readouterr().out == "" and not Path(ingest_settings["table"]).exists()
+    assert capsys.readouterr().out == ""
+    assert not list(Path(ingest_settings["table"]).rglob("*.parquet"))
     deliver("a name that is far longer than the twenty characters of a usual preview")
     run_job("ingest", ingest_settings | {"verbose": True})
     assert "twenty characters of a usual preview" in capsys.readouterr().out
@@ -88,7 +129,7 @@ def test_a_running_ingest_picks_up_new_files(
     spark, tmp_path, deliver, ingest_settings, stored_names
 ):
     source = Source(**ingest_settings["source"])
-    query = start_ingest(
+    (query,) = start_ingest(
         spark, IngestSettings(**ingest_settings | {"source": source, "drain": False})
     )
     try:
@@ -103,10 +144,15 @@ def test_the_ingest_reconnects_until_its_retries_are_used_up(
     run_job, deliver, ingest_settings, stored_names
 ):
     deliver("a")
-    outages = [OSError("unreachable")] * 4 + [mock.DEFAULT]
-    with mock.patch.object(
-        folders, "publish_folder", wraps=folders.publish_folder, side_effect=outages
-    ):
+    ingest_settings["shared_table"] = True
+    append, outages = Table.append, [OSError("unreachable")] * 4
+
+    def append_when_reachable(*arguments):
+        if outages:
+            raise outages.pop()
+        append(*arguments)
+
+    with mock.patch.object(Table, "append", append_when_reachable):
         with pytest.raises(StreamingQueryException):
             run_job("ingest", ingest_settings | {"retries": 1, "retry_seconds": 0.01})
         run_job("ingest", ingest_settings | {"retries": 2, "retry_seconds": 0.01})
@@ -122,9 +168,7 @@ def test_a_backfill_loads_each_file_once(run_job, tmp_path, deliver, stored_name
     run_job("backfill", settings)
     run_job("backfill", settings | {"archive": f"file://{tmp_path}/inbox/"})
     assert stored_names() == ["a", "a", "b"]
-    assert (
-        {path.name for path in tmp_path.glob("readings/commit=*/*/")} == {"receive_date=2024-01-01"}
-    )
+    assert {path.name for path in tmp_path.glob("readings/*=*")} == {"receive_date=2024-01-01"}
 
 
 def test_a_replay_adds_a_sample_once(spark, run_job, tmp_path, stored_names):
@@ -152,8 +196,9 @@ def test_the_ingest_reads_an_exported_replay(spark, run_job, tmp_path, ingest_se
     assert_same_rows(readings_table(spark, ingest_settings["table"]).read(), readings)
 
 
-def test_a_monitor_can_follow_the_ingested_table_through_its_compaction(
-    spark, run_job, tmp_path, deliver, ingest_settings
+@pytest.mark.parametrize("shared_table", [False, True])
+def test_a_monitor_can_follow_the_ingested_table_through_a_replay_and_the_clean_table(
+    run_job, tmp_path, deliver, ingest_settings, shared_table
 ):
     follower = {
         "monitor": "latest_readings",
@@ -164,9 +209,16 @@ def test_a_monitor_can_follow_the_ingested_table_through_its_compaction(
     }
     for _ in range(2):
         deliver("a")
-        run_job("ingest", ingest_settings | {"compact_every": 2})
+        run_job("ingest", ingest_settings | {"shared_table": shared_table})
+        forget_last_micro_batch(ingest_settings["checkpoint"])
         latest = run_job("monitor", follower)
-    assert len(readings_table(spark, ingest_settings["table"]).current_folders()) == 1
+    assert_same_rows(latest.select("device_name", "reading_count"), [("a", 2)])
+
+    clean = {"format": "table", "path": f"{tmp_path}/clean"}
+    split = {"table": clean["path"], "quarantine": f"{tmp_path}/incomplete"}
+    run_job("clean", split | {"source": follower["source"]})
+    folders = {"folder": f"{tmp_path}/second", "checkpoint": f"{tmp_path}/second-follower"}
+    latest = run_job("monitor", follower | folders | {"source": clean})
     assert_same_rows(latest.select("device_name", "reading_count"), [("a", 2)])
 
 
@@ -208,12 +260,18 @@ def test_a_launch_starts_fresh_and_then_resumes(
     )
     run_job("launch", launch)
     assert stored_names() == ["a"]
-    for commits, name in enumerate("bcd", start=1):
+    for name, stage in zip("bcd", ("bridge", "bridge/quarantine", "ingest")):
+        forget_last_micro_batch(f"{tmp_path}/{stage}")
         send(packet(name))
-        with stop_after_commits(commits):
-            run_job("launch", launch)
         run_job("launch", launch)
     assert stored_names() == ["a", "b", "c", "d"]
+
+    afresh = {"bridge": bridge | {"checkpoint": f"{tmp_path}/new-bridge"}, "ingest": "ingest.json"}
+    with pytest.raises(ValueError, match="fresh bridge"):
+        run_job("launch", afresh)
+    subscription = {"source": feed, "group": "site", "checkpoint": f"{tmp_path}/new-ingest"}
+    run_job("launch", afresh | {"ingest": ingest_settings | subscription})
+    assert stored_names() == ["a", "b", "c", "d"]
     assert_same_rows(
         Table(spark, bridge["quarantine"], "status STRING").read(), [("malformed",), ("missing",)]
     )
@@ -267,7 +325,7 @@ def test_routing_sets_aside_what_has_no_feed_and_any_group_can_subscribe(
     run_job("route", route)
     run_job("ingest", ingest_settings | {"source": feed, "group": "Süd *"})
     assert stored_names() == ["Süd *"]
-    assert len(feeds_table(spark, feed["path"]).current_folders()) == 2
+    assert len(list(Path(feed["path"]).glob("feed=*/load=*"))) == 2
     aside = Table(spark, route["quarantine"], "message_id BIGINT, reason STRING").read()
     assert_same_rows(aside, [(3, "no group"), (4, "no payload")])
 
@@ -296,6 +354,6 @@ def test_envelopes_for_kafka_are_addressed_to_the_topic_of_their_group(spark):
     broker = Source(format="kafka", path="feeds.", options={"kafka.acks": "all"})
     envelopes = frame(spark, [("site", envelope())], schemas.FEEDS)
     with mock.patch.object(DataFrameWriter, "save", autospec=True) as save:
-        feed_writer(spark, broker)(envelopes, "label")
+        publish_to_kafka(envelopes, broker)
     (writer,) = save.call_args.args
     assert_same_rows(writer._df, [("feeds.site", envelope())])

@@ -1,4 +1,4 @@
-"""Micro-batch boundaries, the order of arrival, stops and compaction change no monitor's result."""
+"""Micro-batch boundaries, the order of arrival and stops change no monitor's result."""
 
 import random
 
@@ -6,7 +6,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from gaugeline.jobs.monitor import MonitorSettings, run_monitor
+from gaugeline.jobs.monitor import MonitorSettings, open_monitor, run_monitor
 from gaugeline.plans import monitors
 from gaugeline.sources.inputs import Source, dataset_source
 from gaugeline.streaming.alarms import RangeAlarms
@@ -54,14 +54,14 @@ def test_result_equals_the_batch_result(spark, awkward_dir, tmp_path, name):
         folder=str(tmp_path / "tables"),
         checkpoint=str(tmp_path / "checkpoint"),
         drain=True,
-        compact_every=2,
     )
     earlier, later, held_back = deliveries(pq.read_table(f"{awkward_dir}/{table}.parquet"))
     pq.write_table(earlier, inbox / "1.parquet")
     run_monitor(spark, settings)
     pq.write_table(later, inbox / "2.parquet")
-    for _ in range(2):
-        with stop_after_commits(1):
+    # A restart first repeats the write that was stopped, so this stops in each table's write.
+    for commits in range(1, len(open_monitor(spark, settings).tables) + 1):
+        with stop_after_commits(commits):
             run_monitor(spark, settings)
     pq.write_table(held_back, inbox / "3.parquet")
     assert_matches_sql(run_monitor(spark, settings), statement, awkward_dir)
@@ -146,6 +146,37 @@ def test_a_micro_batch_does_not_read_days_that_it_cannot_affect(spark, tmp_path)
     assert len(monitor.members.open_at(START_MS + 18 * 86_400_000).inputFiles()) == 2
 
 
+def test_a_late_row_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    def batch(*rows):
+        readings = [reading(at(days=day), topic=f"n/g/t/{node}") for day, node in rows]
+        return monitor.prepare(frame(spark, readings))
+
+    monitor = NodeSessions(spark, str(tmp_path))
+    monitor.absorb(batch(*((day, node) for day in range(3) for node in range(20))), "history")
+    stored = set(tmp_path.glob("members/bucket*/*/*.parquet"))
+    late = frame(
+        spark, [("g", "0", START_MS)], "group_id STRING, edge_node STRING, since_ms BIGINT"
+    )
+    assert (len(stored), len(monitor.members.reopen(late).inputFiles())) == (12, 3)
+    monitor.absorb(batch((0, 0)), "late")
+    assert len(stored - set(tmp_path.glob("members/bucket*/*/*.parquet"))) == 3
+    assert spark.read.parquet(f"{tmp_path}/sessions").count() == 60
+    with pytest.raises(ValueError, match="buckets"):
+        NodeSessions(spark, str(tmp_path), buckets=5)
+
+
+def test_a_busy_pair_of_gauges_is_paired_completely_across_micro_batches(spark, tmp_path):
+    def gauge(description, tenths):
+        return [reading(at(seconds=n / 10), description=description, unit="kPa") for n in tenths]
+
+    steps = [
+        (gauge("Discharge header", range(200)) + gauge("Suction header", range(5)), 200 * 5),
+        (gauge("Discharge header", range(100)) + gauge("Suction header", range(2)), 300 * 7),
+    ]
+    expected = [(rows, [(0.0,)] * pairs) for rows, pairs in steps]
+    follow(spark, PressureLift(spark, str(tmp_path)), expected, "lift")
+
+
 def test_a_lone_outlet_gives_way_to_its_pairs(spark, tmp_path):
     def gauge(description, measure, seconds):
         return reading(at(seconds=seconds), measure, description=description, unit="kPa")

@@ -1,111 +1,104 @@
-"""File tables: atomic, repeatable writes that never delete."""
+"""File tables: any reader sees their rows, and writes can be stopped and repeated."""
 
-from pathlib import Path
 from unittest import mock
 
+import duckdb
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from gaugeline.sources import folders
-from gaugeline.sources.tables import ConcurrentWriteError, Table
+from gaugeline.sources.tables import Table
 from tests.support.compare import assert_same_rows
 from tests.support.rows import frame
+from tests.support.stops import stop_after_commits
 
-SCHEMA = "day INT, amount BIGINT"
+SCHEMA = "name STRING, amount BIGINT"
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda **options: Table(
-        spark, str(tmp_path), SCHEMA, partition_by={"part": F.col("day")}, **options
-    )
+    layout = {"initial": F.substring("name", 1, 1)}
+    return lambda **more: Table(spark, f"{tmp_path}/table", SCHEMA, partition_by=layout, **more)
 
 
 @pytest.fixture
 def rows(spark):
-    return lambda *entries: frame(spark, entries, SCHEMA)
+    return lambda *pairs: frame(spark, pairs, SCHEMA)
 
 
-def add_up(entries):
-    return entries.groupBy("day").agg(F.sum("amount").alias("amount"))
+@pytest.fixture
+def assert_stored(spark, open_table):
+    def check(*expected):
+        assert_same_rows(spark.read.parquet(open_table().path).select("name", "amount"), expected)
 
+    return check
 
-def test_a_table_without_commits_is_empty_but_has_its_columns(open_table):
-    assert open_table().read().columns == ["day", "amount"]
-    assert open_table().read().isEmpty()
 
+def add_up(stored, fresh):
+    return stored.union(fresh).groupBy("name").agg(F.sum("amount").alias("amount"))
 
-def test_a_labelled_write_counts_once(open_table, rows):
-    for label in ("first", "second", "first", None):
-        open_table().append(rows((1, 5)), label)
-    assert_same_rows(open_table().read(), [(1, 5)] * 3)
 
+def test_a_table_without_a_folder_is_empty_but_has_its_columns(open_table):
+    assert open_table().read().columns == ["name", "amount"] and open_table().read().isEmpty()
 
-def test_labels_cannot_leave_the_folder(open_table, rows):
-    with pytest.raises(ValueError):
-        open_table().append(rows(), "../elsewhere")
 
+def test_a_labelled_append_counts_once_and_replaces_no_file(open_table, rows, assert_stored):
+    with stop_after_commits(1):
+        open_table().append(rows(("a", 1)), "load")
+    (first_file,) = open_table().read().inputFiles()
+    for _ in range(2):
+        open_table().append(rows(("a", 1), (None, 2)), "load")
+    open_table().append(rows(("a", 1)))
+    assert_stored(("a", 1), ("a", 1), (None, 2))
+    assert first_file in open_table().read().inputFiles()
 
-def test_a_failed_write_leaves_no_trace(open_table, rows):
-    open_table().append(rows((1, 5)))
-    with pytest.raises(Exception, match="stopped"):
-        open_table().overwrite(
-            rows((2, 6)).withColumn("amount", F.raise_error(F.lit("stopped")).cast("long")), "again"
-        )
-    assert_same_rows(open_table().read(), [(1, 5)])
-    open_table().overwrite(rows((2, 6)), "again")
-    assert_same_rows(open_table().read(), [(2, 6)])
 
+def test_labels_cannot_leave_the_folder(open_table, rows):
+    with pytest.raises(ValueError, match="label"):
+        open_table().append(rows(), "../up")
 
-def test_a_writer_that_was_overtaken_fails_and_hides_nothing(open_table, rows):
-    overtaken = open_table()
-    open_table().append(rows((1, 5)))
-    with pytest.raises(ConcurrentWriteError):
-        overtaken.overwrite(rows((2, 6)))
-    assert_same_rows(open_table().read(), [(1, 5)])
 
+def test_a_failed_write_changes_nothing(open_table, rows, assert_stored):
+    open_table().append(rows(("a", 1)))
+    failing = rows(("a", 2)).withColumn("amount", F.raise_error("made up for the test"))
+    for write in (open_table().append, open_table().overwrite):
+        with pytest.raises(PySparkException):
+            write(failing)
+    open_table().recover()
+    assert_stored(("a", 1))
 
-def test_overwriting_partitions_keeps_the_others(open_table, rows):
-    open_table().append(rows((1, 1), (2, 2), (3, 3), (None, 4)))
-    open_table().overwrite_partitions(rows((1, 10)), also=[("2",)])
-    open_table().append(rows((1, 11)))
-    table = open_table()
-    assert_same_rows(table.read(), [(1, 10), (1, 11), (3, 3), (None, 4)])
-    assert_same_rows(table.read(table.partitions_of(rows((3, 0), (None, 0)))), [(3, 3), (None, 4)])
+
+def test_overwriting_partitions_keeps_the_others(open_table, rows, assert_stored):
+    table = open_table(in_loads=False)
+    table.overwrite_partitions(rows(("a", 1), ("b", 2), (None, 3)))
+    table.overwrite_partitions(rows(("ab", 4), (None, 5)))
+    assert_stored(("ab", 4), ("b", 2), (None, 5))
 
 
-def test_an_overwrite_hides_files_without_disturbing_their_readers(open_table, rows):
+def test_an_overwrite_may_read_the_table_and_deletes_no_folder(
+    tmp_path, open_table, rows, assert_stored
+):
     table = open_table()
-    table.append(rows((1, 1), (2, 2)))
-    before = table.read()
-    table.overwrite(before.where("day = 1"))
-    assert_same_rows(table.read(), [(1, 1)])
-    assert_same_rows(before, [(1, 1), (2, 2)])
-    assert [Path(folder).name for folder in table.hidden_folders()] == ["part=1", "part=2"]
-
-
-def test_merging_on_read_on_write_and_by_compaction_agree(open_table, rows):
-    table = open_table(merge=add_up)
-    table.append(rows((1, 1), (2, 2), (3, 3)))
-    table.append(rows((1, 10)))
-    assert_same_rows(table.read(), [(1, 11), (2, 2), (3, 3)])
-    table.compact(2)
-    table.upsert(rows((2, 20)))
-    assert len(table.current_folders()) == 3
-    assert_same_rows(open_table().read(), [(1, 11), (2, 22), (3, 3)])
-
-
-def test_compaction_combines_only_commits_of_equal_rank_and_revives_nothing(open_table, rows):
-    open_table().append(rows((1, -1)))
-    open_table().overwrite_partitions(rows(), also=[("1",)])
-    folder_counts = []
-    for amount in range(10):
-        table = open_table()
-        table.append(rows((1, amount)))
-        table.compact(3)
-        folder_counts.append(len(table.current_folders()) - 1)
-    assert folder_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
-    assert_same_rows(open_table().read(), [(1, amount) for amount in range(10)])
+    table.append(rows(("a", 1), ("b", 2)))
+    (foreign := tmp_path / "table" / "_notes.txt").write_text("not ours")
+    table.overwrite(table.read().where("name = 'a'"))
+    assert_stored(("a", 1))
+    assert foreign.exists() and list(tmp_path.glob("table.expired/*/initial=b/*/*.parquet"))
+    table.overwrite(rows())
+    assert table.read().isEmpty()
+
+
+@pytest.mark.parametrize("keeps_labels", [True, False])
+def test_a_stopped_merge_is_finished_and_counts_once(open_table, rows, assert_stored, keeps_labels):
+    table = open_table(in_loads=False, keeps_labels=keeps_labels)
+    table.upsert(rows(("a", 1), ("b", 1)), add_up, "first")
+    with stop_after_commits(1):
+        table.upsert(rows(("a", 10)), add_up, "second")
+    for label in ("second", "second", "third"):
+        table.upsert(rows(("a", 10)), add_up, label)
+    assert_stored(("a", 21), ("b", 1))
+    assert duckdb.sql(f"SELECT sum(amount) FROM '{table.path}/**/*.parquet'").fetchall() == [(22,)]
 
 
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
