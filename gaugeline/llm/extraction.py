@@ -6,6 +6,7 @@ that is links. The best container is kept, with those of its siblings that go on
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnOrName
 from gaugeline.llm.batches import per_text
-from gaugeline.llm.markup import HEADINGS, Block, Page, read_page
+from gaugeline.llm.markup import HEADINGS, Block, Page, Paragraph, read_page
 
 _CONTAINERS = frozenset("article body center div form main section td".split())
 _LISTS = frozenset("dl ol table ul".split())
@@ -37,6 +38,7 @@ _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9)
 _FULL_PARAGRAPH = 25
 _SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 _MENU_LINK_DENSITY = 0.5
+_LONGEST_POST = 4
 
 
 def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -57,7 +59,7 @@ class _Scores:
     def __init__(self, page: Page) -> None:
         self.blocks = page.blocks
         self.names = [_name_words(block) for block in page.blocks]
-        is_furniture = self._furniture(page)
+        is_furniture = _furniture(page, self.names)
         self.paragraphs = [each for each in page.paragraphs if not is_furniture[each.block.number]]
         self.points, self.own_points, self.length, self.link_length = (
             [0.0] * len(page.blocks) for _ in range(4)
@@ -94,7 +96,7 @@ class _Scores:
     def article(self) -> str:
         """The text of the best container, the first of equals, and of its kept siblings."""
         best = max(self.blocks, key=self._score)
-        if not self._score(best) or best in self.menus:
+        if not self._score(best):
             return ""
         whole = self._widened(best)
         kept = [False] * len(self.blocks)
@@ -106,35 +108,6 @@ class _Scores:
                 kept[block.number] = kept[block.parent.number] and block not in self.menus
         return "\n".join(each.text for each in self.paragraphs if kept[each.block.number])
 
-    def _furniture(self, page: Page) -> list[bool]:
-        """Which blocks lie in a menu, a notice, a comment or the like."""
-        prose = [0] * len(page.blocks)
-        for paragraph in page.paragraphs:
-            if paragraph.block.tag not in HEADINGS:
-                prose[paragraph.block.number] += len(paragraph.text) - paragraph.link_length
-        holds_main = [False] * len(page.blocks)
-        for block in reversed(page.blocks[1:]):
-            prose[block.parent.number] += prose[block.number]
-            is_main = block.tag in ("main", "h1")
-            holds_main[block.parent.number] |= holds_main[block.number] or is_main
-
-        marks, in_article, in_header = [False], [False], [False]
-        for block in page.blocks[1:]:
-            number, parent = block.number, block.parent.number
-            signs = (self.names[number] & _FURNITURE_WORDS) | ({block.tag} & _FURNITURE_TAGS)
-            if signs != {"header"} and holds_main[number] and 2 * prose[number] > prose[0]:
-                # Whatever it is called, this wraps the whole page.
-                signs = set()
-            is_own_header = signs == {"header"} and in_article[parent]
-            marks.append(marks[parent] or (bool(signs) and not is_own_header))
-            in_header.append(in_header[parent] or is_own_header)
-            in_article.append(in_article[parent] or block.tag in ("article", "main"))
-        # Of an article's own header, the headline stays.
-        return [
-            is_marked or (is_in_header and block.tag not in HEADINGS)
-            for block, is_marked, is_in_header in zip(page.blocks, marks, in_header)
-        ]
-
     def _containers(self, block: Block) -> Iterator[Block]:
         """The containers around a paragraph. A ``div`` of nothing but text is the paragraph."""
         around = block.parent if block.tag == "div" and block not in self.parents else block
@@ -145,8 +118,10 @@ class _Scores:
     def _score(self, block: Block) -> float:
         is_named = bool(self.names[block.number] & _ARTICLE_WORDS) or block.tag == "main"
         bonus = 3 if block.tag == "article" else 1.5 if is_named else 1
-        bonus *= 1.5 if block in self.headed else 1
-        return self.points[block.number] * bonus * (1 - self._link_density(block))
+        points = self.points[block.number]
+        if block in self.headed:
+            points += 2 * self.own_points[block.number]
+        return 0 if block in self.menus else points * bonus * (1 - self._link_density(block))
 
     def _widened(self, best: Block) -> Block:
         """The ``article`` that the best container is part of, or its outermost wrapper."""
@@ -168,9 +143,8 @@ class _Scores:
                 return True
             # Points from further in do not count: many small containers are a thread, not a text.
             needed = max(_SIBLING_POINTS, _SIBLING_SHARE * self._score(best))
-            return self.own_points[
-                sibling.number
-            ] >= needed or sibling.tag == whole.tag == "section"
+            is_strong = self.own_points[sibling.number] >= needed
+            return is_strong or sibling.tag == whole.tag == "section"
         if whole.tag in ("article", "main"):
             return False
         is_long = self.length[sibling.number] > 3 * _FULL_PARAGRAPH
@@ -180,6 +154,58 @@ class _Scores:
         return self.link_length[block.number] / max(self.length[block.number], 1)
 
 
+def _furniture(page: Page, names: list[set[str]]) -> list[bool]:
+    """Which blocks lie in a menu, a notice, a comment or the like."""
+    prose = [0] * len(page.blocks)
+    for paragraph in page.paragraphs:
+        if paragraph.block.tag not in HEADINGS:
+            prose[paragraph.block.number] += len(paragraph.text) - paragraph.link_length
+    holds_main = [False] * len(page.blocks)
+    for block in reversed(page.blocks[1:]):
+        prose[block.parent.number] += prose[block.number]
+        is_main = block.tag in ("main", "h1")
+        holds_main[block.parent.number] |= holds_main[block.number] or is_main
+
+    posts = _signed_posts(page)
+    marks, in_article, in_header = [False], [False], [False]
+    for block in page.blocks[1:]:
+        number, parent = block.number, block.parent.number
+        signs = (names[number] & _FURNITURE_WORDS) | ({block.tag} & _FURNITURE_TAGS)
+        if signs != {"header"} and holds_main[number] and 2 * prose[number] > prose[0]:
+            # Whatever it is called, this wraps the whole page.
+            signs = set()
+        is_own_header = signs == {"header"} and in_article[parent]
+        is_post = block in posts and not holds_main[number]
+        marks.append(marks[parent] or is_post or (bool(signs) and not is_own_header))
+        in_header.append(in_header[parent] or is_own_header)
+        in_article.append(in_article[parent] or block.tag in ("article", "main"))
+    # Of an article's own header, the headline stays.
+    return [
+        is_marked or (is_in_header and block.tag not in HEADINGS)
+        for block, is_marked, is_in_header in zip(page.blocks, marks, in_header)
+    ]
+
+
+def _signed_posts(page: Page) -> set[Block]:
+    """Comments and teasers that nothing marks: a row of like containers that each have a byline."""
+    lines: dict[Block, list[Paragraph]] = defaultdict(list)
+    for paragraph in page.paragraphs:
+        for block in (paragraph.block, paragraph.block.parent):
+            if block is not None and block.tag == "div":
+                lines[block].append(paragraph)
+
+    def is_signed(first: Paragraph, *rest: Paragraph) -> bool:
+        if not 0 < len(rest) <= _LONGEST_POST or len(first.text) > 2 * _FULL_PARAGRAPH:
+            return False
+        return first.link_length > 0 or (first.block.tag == "div" and rest[0].block.tag == "p")
+
+    rows: dict[tuple, list[Block]] = defaultdict(list)
+    for block in lines:
+        rows[block.parent, block.attributes.get("class")].append(block)
+    signed = (row for row in rows.values() if all(is_signed(*lines[block]) for block in row))
+    return {block for row in signed if len(row) > 1 for block in row}
+
+
 def _name_words(block: Block) -> set[str]:
     if not block.attributes:
         return set()

@@ -31,6 +31,10 @@ PAGES = {
         f"<div>{THREAD * 3}</div></div><div>We use cookies.</div>",
         ["Flood", ONE, TWO, ONE, TWO, "Yes."],
     ),
+    "short, above a long thread": (
+        f"<div><p>{CHAT}</div><div><h1>Flood</h1><p>{ONE}</div><div>{THREAD * 30}</div>",
+        ["Flood", ONE],
+    ),
     "split in siblings": (
         f'<div class="a">{STORY * 3}</div><div>{MENU}</div><div class="a"><p>End.</div>'
         f"<div>{STORY * 2}</div><div><p>Buy now</div>",
