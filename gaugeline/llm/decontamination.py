@@ -11,7 +11,7 @@ bounded sample of the corpus. A large benchmark is searched for in blocks, one s
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -34,11 +34,13 @@ from gaugeline.operators.partitioning import lookup
 from gaugeline.sources.folders import materialize
 
 _PASSAGE_WORDS = 2 * WINDOW
-_CLOSING_WORDS, _ANSWER_WORDS = 3, 64
+_CLOSING_WORDS = 3
 # Fewer words than this in order are no sign of a leak, unless they are all that a passage has.
 _MIN_COMMON_WORDS = 8
 _CELLS_AT_ONCE = 2**21
 _PASSAGES = "array<struct<words: array<long>, terms: array<int>>>"
+# An answer of any length is kept as the sum of its words' hashes, so their order is free.
+_ANSWER = "struct<length: long, total: long>"
 _LEAKS = """array<struct<item_id: long, cosine: double, overlap: double, has_answer: boolean,
     start: long, end: long>>"""
 
@@ -191,7 +193,7 @@ class _Index:
             halves = self.space.project(windows.halves[rows[0] : rows[-1] + 2])
             vectors = halves[rows - rows[0]] + halves[rows - rows[0] + 1]
             cosines = (vectors / norms[at : at + step, None]) @ self.vectors
-            window, passage = np.nonzero(cosines >= self.thresholds)
+            window, passage = divmod(np.flatnonzero(cosines >= self.thresholds), cosines.shape[1])
             columns = windows.text[at + window], windows.start[at + window], passage
             yield from zip(*(each.tolist() for each in (*columns, cosines[window, passage])))
 
@@ -209,8 +211,9 @@ class _Index:
         for place, word in enumerate(wanted):
             places[word] = places.get(word, 0) | 1 << place
         common = common_subsequence(places, len(wanted), near)
-        answer = self.passages["answer"][passage].values.to_numpy()
-        has_answer = answer.tobytes() in text[start : end + WINDOW + len(answer)].tobytes()
+        length, total = self.passages["answer"][passage].as_py().values()
+        sums = np.cumsum(np.append(0, text[start : end + WINDOW + length]))
+        has_answer = bool(np.any(sums[length:] - sums[:-length] == total))
         needed = self.search.min_overlap_with_answer if has_answer else self.search.min_overlap
         if common < max(needed * len(wanted), min(_MIN_COMMON_WORDS, len(wanted))):
             return None
@@ -224,7 +227,7 @@ class _Index:
 
 
 def _benchmark_passages(benchmark: DataFrame, min_words: int) -> DataFrame:
-    """The items cut into passages of equal length, as hashes of their words and their answer's."""
+    """The items cut into passages of equal length, as hashes of their words, and the answers."""
 
     def hashed(texts: list[str]) -> list[np.ndarray]:
         words = Words(texts)
@@ -240,15 +243,18 @@ def _benchmark_passages(benchmark: DataFrame, min_words: int) -> DataFrame:
             for hashes in hashed(texts)
         ]
 
+    def as_answers(texts: list[str], last_words: int = 0) -> list[tuple[int, int]]:
+        answers = (hashes[-last_words:] for hashes in hashed(texts))
+        return [(len(answer), int(answer.sum())) for answer in answers]
+
     given = F.col("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("long"),
         per_text("text", cut, _PASSAGES).alias("passages"),
-        F.slice(per_text(given, hashed, "array<long>"), 1, _ANSWER_WORDS).alias("given"),
-    ).where(F.size("passages") > 0)
-    last_passage = F.element_at("passages", -1)["words"]
-    closing = F.reverse(F.slice(F.reverse(last_passage), 1, _CLOSING_WORDS))
-    answer = F.when(F.size("given") > 0, F.col("given")).otherwise(closing)
+        per_text(given, as_answers, _ANSWER).alias("given"),
+        per_text("text", partial(as_answers, last_words=_CLOSING_WORDS), _ANSWER).alias("closing"),
+    )
+    answer = F.when(F.col("given.length") > 0, F.col("given")).otherwise(F.col("closing"))
     return items.select("item_id", answer.alias("answer"), F.inline("passages")).distinct()
 
 
