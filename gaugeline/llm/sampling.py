@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.sources.folders import materialize
@@ -12,18 +12,14 @@ from gaugeline.sources.folders import materialize
 _LOTS = 2**53
 
 
-def draw(key: str) -> Column:
-    """A number from 0 to 1 that looks random and depends only on the key."""
-    return F.pmod(F.xxhash64(key), _LOTS) / _LOTS
-
-
 def hash_sample(rows: DataFrame, key: str, size: int, row_count: int) -> DataFrame:
-    """At most ``size`` of the ``row_count`` rows: those whose keys have the lowest draws.
+    """At most ``size`` of the ``row_count`` rows: those whose keys have the lowest hashes.
 
     A filter leaves about twice as many rows for the sort, however many partitions there are.
     """
     share = (2 * size + 32) / max(row_count, 1)
-    return rows.where(draw(key) < share).orderBy(draw(key)).limit(size)
+    draw = F.pmod(F.xxhash64(key), _LOTS) / _LOTS
+    return rows.where(draw < share).orderBy(draw).limit(size)
 
 
 @dataclass(frozen=True)

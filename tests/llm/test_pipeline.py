@@ -19,8 +19,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, large_dir):
     labelled = recorded.join(load(spark, large_dir, "labels"), "doc_id")
     good = labelled.where("quality = 1 AND toxic = 0 AND lang = 'en' AND n_chars > 1500")
     items = [text for _, text in tuples(load(spark, large_dir, "benchmark"))]
-    clean = [text for (text,) in tuples(good.sort("doc_id").select("text").limit(24))]
-    clean = [text for text in clean if not any(item in text for item in items)]
+    first = tuples(good.sort("doc_id").select("text").limit(24))
+    without_copies = {text[100:120]: text for (text,) in first}.values()
+    clean = [text for text in without_copies if not any(item in text for item in items)]
     # The junk and the insults are made up for the test.
     planted = {
         "quality": "buy$$$ now### cheap%%% " * 50,
