@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.operators.partitioning import lookup
+from gaugeline.sources.folders import materialize
 
 MAX_ORDER = 6
 _SYMBOLS = 256
@@ -67,12 +68,19 @@ def build_trie(grams: DataFrame, order: int) -> DataFrame:
 
 
 def log_probabilities(grams: DataFrame, trie: DataFrame, order: int) -> DataFrame:
-    """For each distinct ``key`` of full length, seen or not, its last byte's ``log_probability``."""
+    """The ``log_probability`` of the last byte of each ``key`` of full length, seen or not."""
+    direct = grams.select("key").distinct().join(trie, "key", "left")
+    direct = materialize(direct.select("key", "log_probability"))
+    is_seen = F.isnotnull("log_probability")
+    return direct.where(is_seen).union(_after_escapes(direct.where(~is_seen), trie, order))
+
+
+def _after_escapes(grams: DataFrame, trie: DataFrame, order: int) -> DataFrame:
     lengths = range(1, order + 2)
     # Steps 1, 2 and so on look up the byte in ever longer contexts, and -1, -2 those contexts.
     nodes = {n: _suffix(n) for n in lengths} | {-n: F.shiftright(_suffix(n), 8) for n in lengths}
     steps = (F.struct(F.lit(n).alias("step"), node.alias("node")) for n, node in nodes.items())
-    probes = grams.select("key").distinct().select("key", F.inline(F.array(*steps)))
+    probes = grams.select("key", F.inline(F.array(*steps)))
     found = lookup(probes, trie.withColumnRenamed("key", "node"), ["node"], "left")
 
     def at(step: int, weight: str) -> Column:
