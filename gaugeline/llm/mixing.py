@@ -15,12 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import ColumnOrName
+from gaugeline.functions.columns import ColumnOrName, floor_div
 from gaugeline.operators.partitioning import lookup
 from gaugeline.sources.folders import materialize
 
 # Documents of one source and size are dealt into so many lots, which get extra copies in turn.
-_LOTS = 2**16
+_LOTS, _LOTS_PER_SHELF = 2**16, 2**8
 _TOLERANCE = 1e-5
 _MAX_STEPS = 100
 
@@ -86,14 +86,7 @@ def mixing_recipe(
         .withColumn("extra", F.col("so_far") - F.lag("so_far", default=0.0).over(by_size))
         .select("cell", "source_size", "target", "rate", "extra")
     )
-    dealt = F.sum("count").over(Window.partitionBy("cell").orderBy("lot")) - F.col("count") / 2
-    last_lot = F.max(F.when(F.col("dealt") < F.col("extra"), F.col("lot")).otherwise(-1))
-    return materialize(
-        lots.withColumn("dealt", dealt)
-        .join(rounded, "cell")
-        .groupBy("cell", "source_size", "target", "rate")
-        .agg(last_lot.alias("last_lot"))
-    )
+    return materialize(_with_last_lot(rounded, lots))
 
 
 def with_copies(docs: DataFrame, recipe: DataFrame) -> DataFrame:
@@ -184,6 +177,35 @@ def _fit_tilts(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFra
     raise ArithmeticError(f"the rates did not settle in {_MAX_STEPS} steps")
 
 
+def _with_last_lot(cells: DataFrame, lots: DataFrame) -> DataFrame:
+    """Replace each cell's number of ``extra`` copies by the ``last_lot`` that gets one.
+
+    First the shelf of lots is found and then the lot, so that no task sees all of a crowded cell.
+    """
+    count, kept = F.col("count"), cells.drop("extra").columns
+    lots = lots.withColumn("shelf", floor_div("lot", _LOTS_PER_SHELF))
+    before = F.sum(count).over(Window.partitionBy("cell").orderBy("shelf")) - count
+    last_shelves = (
+        lots.groupBy("cell", "shelf")
+        .agg(F.sum(count).alias("count"))
+        .withColumn("before", before)
+        .join(cells, "cell")
+        .where("before <= extra")
+        .groupBy(*cells.columns)
+        .agg(F.max("shelf").alias("shelf"), F.max("before").alias("before"))
+    )
+    on_shelf = F.sum(count).over(Window.partitionBy("cell", "shelf").orderBy("lot"))
+    gets_extra = F.col("before") + F.col("on_shelf") - count / 2 < F.col("extra")
+    last_lot = F.when(gets_extra, F.col("lot")).otherwise(F.col("shelf") * _LOTS_PER_SHELF - 1)
+    return (
+        lots.withColumn("on_shelf", on_shelf)
+        .join(last_shelves, ["cell", "shelf"])
+        .groupBy(*kept, "shelf")
+        .agg(F.max(last_lot).alias("last_lot"))
+        .drop("shelf")
+    )
+
+
 def _tilted_rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
