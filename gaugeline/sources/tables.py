@@ -118,13 +118,15 @@ class Table:
         """Replace all rows. The new ones may be computed from the old."""
         self.recover()
         pattern = "/".join(f"{name}=*" for name in self._layout)
+        is_whole, only_partition = list(self._layout) == [LOAD], f"{self.path}/{LOAD}=all"
         if stored := folders.matching(self.spark, self.path, pattern):
             self.replace_partitions(stored, rows)
-        elif list(self._layout) == [LOAD]:
-            # Unlike a partitioned write, this leaves a file with the columns if there are no rows.
-            rows.to(self.no_rows.schema).write.save(f"{self.path}/{LOAD}=all", self._file_format)
-        else:
+            rows = self.no_rows
+        elif not is_whole:
             self._write(self._laid_out(rows))
+        if is_whole and not folders.exists(self.spark, only_partition):
+            # Unlike a partitioned write, this leaves a file with the columns if there are no rows.
+            rows.to(self.no_rows.schema).write.save(only_partition, self._file_format)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. They must not come from this table."""

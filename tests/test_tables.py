@@ -89,6 +89,12 @@ def test_an_overwrite_may_read_the_table_and_deletes_no_folder(
     assert table.read().isEmpty()
 
 
+def test_a_table_that_was_replaced_by_no_rows_can_still_be_read(open_table, rows, assert_stored):
+    for pairs in ([], [("a", 1)], [("b", 2)], []):
+        Table.replaced_with(rows(*pairs), open_table().path)
+        assert_stored(*pairs)
+
+
 @pytest.mark.parametrize("keeps_labels", [True, False])
 def test_a_stopped_merge_is_finished_and_counts_once(open_table, rows, assert_stored, keeps_labels):
     table = open_table(in_loads=False, keeps_labels=keeps_labels)
