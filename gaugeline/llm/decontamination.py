@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeline.llm.batches import per_text
+from gaugeline.llm.joins import lookup_in_place
 from gaugeline.llm.latent_space import (
     BLANK,
     WINDOW,
@@ -124,7 +125,7 @@ def decontaminate(
     key = F.struct("doc_id").alias("key")
     leaking = materialize(find_leaks(docs, benchmark, search).select(key).distinct())
     rows = docs.select(key, F.struct("*").alias("row"))
-    return lookup(rows, leaking, ["key"], "left_anti").select("row.*")
+    return lookup_in_place(rows, leaking, ["key"], "left_anti").select("row.*")
 
 
 def common_subsequence(places: dict[int, int], length: int, words: Sequence[int]) -> int:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnOrName, floor_div
+from gaugeline.llm.joins import lookup_in_place
 from gaugeline.operators.partitioning import lookup
 from gaugeline.sources.folders import materialize
 
@@ -103,7 +104,7 @@ def with_copies(docs: DataFrame, recipe: DataFrame) -> DataFrame:
     rows = docs.select(_cell().alias("_cell"), F.struct("*").alias("_row"), _lot().alias("_lot"))
     copies = F.floor(step["rate"]) + (F.col("_lot") <= step["last_lot"]).cast("int")
     kept = [name for name in docs.columns if name.lower() not in [*outputs, "copies"]]
-    return lookup(rows, steps, ["_cell"]).select(
+    return lookup_in_place(rows, steps, ["_cell"]).select(
         *(F.col("_row")[name].alias(name) for name in kept),
         *(step[name].alias(name) for name in outputs),
         copies.cast("int").alias("copies"),

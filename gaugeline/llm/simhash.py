@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import ColumnOrName
 from gaugeline.llm.batches import per_text
+from gaugeline.llm.joins import lookup_in_place
 from gaugeline.llm.words import spaced_words
 from gaugeline.operators.components import component_leaders
 from gaugeline.operators.partitioning import lookup
@@ -82,7 +83,7 @@ def drop_near_duplicates(
         .where("NOT leads OR rows > 1")
     )
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", F.struct("*").alias("row"))
-    kept = lookup(rows, others, ["doc_id"], "left_anti")
+    kept = lookup_in_place(rows, others, ["doc_id"], "left_anti")
     if not (repeated := others.where("leads")).isEmpty():
         kept = kept.union(
             lookup(rows, repeated, ["doc_id"], "left_semi").dropDuplicates(["doc_id"])

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 import xxhash
 
-from gaugeline.llm import queries, simhash
+from gaugeline.llm import joins, queries, simhash
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, prose
 from tests.support import brute_force
 from tests.support.compare import assert_same_rows, tuples
@@ -57,7 +57,9 @@ def test_splitting_crowded_buckets_loses_no_link(spark, max_distance, max_bucket
     assert set(tuples(simhash.close_pairs(classes, max_distance, max_bucket))) == expected
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10**6])
+def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(joins, "_MAX_BROADCAST_ROWS", max_broadcast_rows)
     copies = [(doc_id, prose(1).upper() if doc_id % 2 else prose(2)) for doc_id in range(10, 3000)]
     rows = [*copies, (1, None), (2, ""), (3, "x"), (3, "x"), (None, "y")]
     docs = frame(spark, rows, "doc_id BIGINT, text STRING, row INT, component_id INT")
