@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 
 from gaugeline.functions.columns import ColumnOrName
 from gaugeline.llm.batches import per_text, run_slices
-from gaugeline.llm.sampling import LabelledSample, sigmoid
+from gaugeline.llm.sampling import LabelledSample, sigmoid, train_on_sample
 from gaugeline.llm.words import Words, enumerate_pieces, offsets_of
 
 _PASSAGE_CHARACTERS = 512
@@ -127,7 +127,7 @@ class QualityModel:
             max_documents: The most documents in the sample.
             max_bytes: The most text in the sample.
         """
-        return cls.from_sample(LabelledSample.draw(docs, labels, label, max_documents, max_bytes))
+        return cls(*train_on_sample(cls.from_sample, docs, labels, label, max_documents, max_bytes))
 
     @classmethod
     def from_sample(cls, sample: LabelledSample, steps: int = 1000) -> Self:

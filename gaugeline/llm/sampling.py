@@ -1,9 +1,12 @@
 """Bounded, repeatable samples to fit models on."""
 
-from dataclasses import dataclass
-from typing import Self
+import pickle
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass
+from typing import Any, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,39 +39,6 @@ class LabelledSample:
     labels: np.ndarray
     weights: np.ndarray
 
-    @classmethod
-    def draw(
-        cls, docs: DataFrame, labels: DataFrame, label: str, max_documents: int, max_bytes: int
-    ) -> Self:
-        """Sample documents, giving each label half of both bounds so that a rare one is seen.
-
-        Labels other than 0 and 1, and rows without a ``doc_id``, are ignored. A text that would
-        overrun the bytes is passed over, never cut.
-        """
-        marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-        marks = marks.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        totals = np.array(marks.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
-        zeros, ones = (
-            hash_sample(marks.where(F.col("label") == n), "doc_id", max_documents // 2, int(total))
-            for n, total in enumerate(totals)
-        )
-        text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
-        drawn = materialize(
-            docs.select("doc_id", "text")
-            .join(F.broadcast(zeros.union(ones).distinct()), "doc_id")
-            .select(F.xxhash64(text, "label").alias("key"), "label", text.alias("text"))
-        )
-
-        sizes = drawn.select("key", "label", F.octet_length("text")).distinct()
-        room, keys = [max_bytes // 2] * 2, []
-        for key, mark, size in sizes.orderBy("key").limit(max_documents).collect():
-            if size <= room[mark]:
-                room[mark] -= size
-                keys.append((key,))
-        chosen = F.broadcast(docs.sparkSession.createDataFrame(keys, "key long"))
-        table = drawn.join(chosen, "key").dropDuplicates(["key"]).toArrow().sort_by("key")
-        return cls.of(table["text"].to_pylist(), table["label"].to_numpy(), totals)
-
     @classmethod
     def of(cls, texts: list[str], labels: np.ndarray, totals: np.ndarray) -> Self:
         """The sample that stands for so many documents of each label in total."""
@@ -86,6 +56,53 @@ class LabelledSample:
         return float(np.log(ones / zeros))
 
 
+def train_on_sample(
+    train: Callable[[LabelledSample], Any],
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str,
+    max_documents: int,
+    max_bytes: int,
+) -> tuple:
+    """The fields of the dataclass that ``train`` makes, in a task, of a bounded sample.
+
+    Each label gets half of both bounds, so that a rare one is seen. A text that would overrun the
+    bytes is passed over, never cut. Labels other than 0 and 1, and rows without an id, are ignored.
+    """
+    marks = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    marks = marks.where("doc_id IS NOT NULL AND label IN (0, 1)")
+    totals = np.array(marks.agg(*(F.count_if(F.col("label") == n) for n in (0, 1))).first())
+    zeros, ones = (
+        hash_sample(marks.where(F.col("label") == n), "doc_id", max_documents // 2, int(total))
+        for n, total in enumerate(totals)
+    )
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    drawn = materialize(
+        docs.select("doc_id", "text")
+        .join(F.broadcast(zeros.union(ones).distinct()), "doc_id")
+        .select(F.xxhash64(text, "label").alias("key"), "label", text.alias("text"))
+    )
+
+    sizes = drawn.select("key", "label", F.octet_length("text")).distinct()
+    room, keys = [max_bytes // 2] * 2, []
+    for key, mark, size in sizes.orderBy("key").limit(max_documents).collect():
+        if size <= room[mark]:
+            room[mark] -= size
+            keys.append(key)
+    if not keys:
+        return astuple(train(LabelledSample.of([], np.zeros(0, np.int32), totals)))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches).sort_by("key")
+        sample = LabelledSample.of(rows["text"].to_pylist(), rows["label"].to_numpy(), totals)
+        yield pa.record_batch([pa.array([pickle.dumps(astuple(train(sample)))])], ["fields"])
+
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": keys})))
+    sample = drawn.join(chosen, "key").dropDuplicates(["key"]).repartition(1)
+    ((fields,),) = sample.mapInArrow(run, "fields binary").collect()
+    return pickle.loads(fields)
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """The probabilities that have these log odds."""
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
