@@ -4,7 +4,7 @@ The SVD is the subspace iteration of Halko, Martinsson and Tropp, "Finding Struc
 Randomness" (2011). Terms are hashed, so every table here has a fixed size whatever the corpus.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -87,10 +87,14 @@ class LatentSpace:
         passages = passages.select("terms", "weight").repartition(_SVD_TASKS)
         shape = _DIMENSIONS, rank + _OVERSAMPLING
         basis = np.random.default_rng(0).standard_normal(shape, np.float32)
+
+        def leading_vectors(product: np.ndarray, basis: np.ndarray) -> np.ndarray:
+            _, rotation = np.linalg.eigh(basis.T @ product)
+            return basis @ rotation[:, ::-1][:, :rank]
+
         for _ in range(_POWER_PASSES):
-            basis = _orthonormal(cls(idf, basis)._times_gram_matrix(passages))
-        _, rotation = np.linalg.eigh(basis.T @ cls(idf, basis)._times_gram_matrix(passages))
-        return cls(idf, np.ascontiguousarray(basis @ rotation[:, ::-1][:, :rank], np.float32))
+            basis = cls(idf, basis)._next_basis(passages, lambda product, _: _orthonormal(product))
+        return cls(idf, cls(idf, basis)._next_basis(passages, leading_vectors))
 
     def project(self, terms: np.ndarray) -> np.ndarray:
         """The coordinates of passages. They add up when passages are put together."""
@@ -109,8 +113,10 @@ class LatentSpace:
         # The odd numbers up to a term's count add up to the square of that count.
         return np.sqrt(np.sum((2 * repeats + 1) * self.idf[terms] ** 2, axis=1)) + 1e-9
 
-    def _times_gram_matrix(self, passages: DataFrame) -> np.ndarray:
-        """``A.T @ A @ basis`` for the matrix A of the passages. Each task does some rows."""
+    def _next_basis(
+        self, passages: DataFrame, finish: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    ) -> np.ndarray:
+        """``finish(A.T @ A @ basis, basis)``, with the rows of the passages' matrix A in tasks."""
         shared = passages.sparkSession.sparkContext.broadcast((self.idf, self.basis))
 
         def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,11 +132,18 @@ class LatentSpace:
                     product[dimensions] += np.outer(values, values @ space.basis[dimensions])
             yield pa.record_batch([pa.array([product.tobytes()])], ["product"])
 
-        total = np.zeros(self.basis.shape)
-        for part in passages.mapInArrow(multiply, "product binary").toArrow()["product"]:
-            total += np.frombuffer(part.as_buffer(), np.float32).reshape(total.shape)
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (part.as_buffer() for batch in batches for part in batch["product"])
+            if arrays := [np.frombuffer(part, np.float32) for part in parts]:
+                _, basis = shared.value
+                result = finish(sum(arrays).reshape(basis.shape).astype(np.float64), basis)
+                yield pa.record_batch([pa.array([np.float32(result).tobytes()])], ["product"])
+
+        schema = "product binary"
+        found = passages.mapInArrow(multiply, schema).repartition(1).mapInArrow(add_up, schema)
+        cells = b"".join(result for (result,) in found.collect())
         shared.destroy()
-        return total
+        return np.frombuffer(cells, np.float32).reshape(_DIMENSIONS, -1)
 
 
 def inverse_frequencies(docs: DataFrame) -> np.ndarray:
