@@ -141,7 +141,7 @@ class LatentSpace:
 
         schema = "product binary"
         found = passages.mapInArrow(multiply, schema).repartition(1).mapInArrow(add_up, schema)
-        cells = b"".join(result for (result,) in found.collect())
+        cells = b"".join(found.toArrow()["product"].to_pylist())
         shared.destroy()
         return np.frombuffer(cells, np.float32).reshape(_DIMENSIONS, -1)
 

@@ -88,7 +88,7 @@ def train_on_sample(
     for key, mark, size in sizes.orderBy("key").limit(max_documents).collect():
         if size <= room[mark]:
             room[mark] -= size
-            keys.append(key)
+            keys.append((key,))
     if not keys:
         return astuple(train(LabelledSample.of([], np.zeros(0, np.int32), totals)))
 
@@ -97,7 +97,7 @@ def train_on_sample(
         sample = LabelledSample.of(rows["text"].to_pylist(), rows["label"].to_numpy(), totals)
         yield pa.record_batch([pa.array([pickle.dumps(astuple(train(sample)))])], ["fields"])
 
-    chosen = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": keys})))
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(keys, "key long"))
     sample = drawn.join(chosen, "key").dropDuplicates(["key"]).repartition(1)
     ((fields,),) = sample.mapInArrow(run, "fields binary").collect()
     return pickle.loads(fields)
