@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gaugeline.functions.columns import present
 from gaugeline.functions.measures import correlation
 from gaugeline.functions.times import (
+    HOUR,
     MINUTE,
     bucket_start,
     micros,
@@ -19,8 +20,7 @@ from gaugeline.functions.times import (
 )
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.components import component_leaders
-from gaugeline.operators.ordered import join_as_of
-from gaugeline.operators.partitioning import lookup
+from gaugeline.operators.partitioning import lookup, repeat_rows
 from gaugeline.operators.series import slot_means, time_weighted_means
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import NODE, SERIES
@@ -70,25 +70,38 @@ def hourly_overview(
 def apparent_power(readings: DataFrame, max_age: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Each current reading times the latest voltage of the same machine and description.
 
-    A voltage older than ``max_age`` is not used, and a later one never is.
+    A voltage older than ``max_age`` is not used, and a later one never is. So one window for each
+    circuit and hour is enough, if a voltage also goes to the hours that it is still valid in.
+    Repeated readings pass through that window as one row.
     """
-    circuit = [*NODE, "description"]
-    electrical = machine_readings(readings)
-    currents = electrical.where(F.col("unit") == "A")
-    voltages = electrical.where(F.col("unit") == "V").withColumn(
-        "voltage", F.struct("timestamp", "measure", "timestamp_rx")
-    )
+    circuit, is_voltage = [*NODE, "description"], F.col("unit") == "V"
+    valid_until = F.when(is_voltage, shifted("timestamp_rx", max_age))
+    times = "timestamp_rx", F.greatest("timestamp_rx", valid_until)
+    hours = F.sequence(*(slot_number(time, HOUR) for time in times))
+    offered = F.when(is_voltage, F.struct("timestamp_rx", "timestamp", "measure"))
+    so_far = Window.partitionBy(*circuit, "hour").orderBy("timestamp_rx")
     is_recent = micros_between("voltage.timestamp_rx", "timestamp_rx") <= micros(max_age)
     voltage = F.when(is_recent, F.col("voltage"))
-    return join_as_of(currents, voltages, circuit, "timestamp_rx", "voltage").select(
-        *NODE,
-        "device_name",
-        "timestamp_rx",
-        F.col("measure").alias("amperes"),
-        voltage["timestamp_rx"].alias("voltage_rx"),
-        voltage["measure"].alias("volts"),
-        (F.col("measure").cast("double") * voltage["measure"]).alias("volt_amperes"),
+    power = (
+        machine_readings(readings.where(F.col("unit").isin("A", "V")))
+        .withColumn("timestamp", F.when(is_voltage, F.col("timestamp")))
+        .groupBy(*circuit, "unit", "device_name", "timestamp_rx", "timestamp", "measure")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("hour", F.explode(hours))
+        .withColumn("voltage", F.max(offered).over(so_far))
+        .where(~is_voltage)
+        .select(
+            *NODE,
+            "device_name",
+            "timestamp_rx",
+            F.col("measure").alias("amperes"),
+            voltage["timestamp_rx"].alias("voltage_rx"),
+            voltage["measure"].alias("volts"),
+            (F.col("measure").cast("double") * voltage["measure"]).alias("volt_amperes"),
+            "copies",
+        )
     )
+    return repeat_rows(power, "copies")
 
 
 def daily_energy(power: DataFrame) -> DataFrame:

@@ -222,6 +222,13 @@ def test_power_uses_the_latest_voltage_of_the_last_ten_minutes(check):
     check(machines.apparent_power, "amperes volt_amperes", expected, readings=volts + amperes)
 
 
+def test_a_voltage_serves_repeated_currents_in_the_next_hour(check):
+    volts = points((55, 100), (55, 100), (120, 300))
+    amperes = points((59, 1), (60, 2), (60, 2), (65, 3), (66, 4), (119, 5), unit="A")
+    expected = [(1.0, 100.0), (2.0, 200.0), (2.0, 200.0), (3.0, 300.0), (4.0, None), (5.0, None)]
+    check(machines.apparent_power, "amperes volt_amperes", expected, readings=volts + amperes)
+
+
 def test_energy_holds_each_power_for_half_an_hour_at_most(check):
     rows = points((0, 1000), (45, 1000)) + points((0, 2), (45, 4), unit="A", device_name="clamp")
     columns = "active_hours kva_hours peak_hour_kva"
