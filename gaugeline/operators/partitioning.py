@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeline.functions.columns import floor_div
+
 _COPIES_PER_BLOCK = 10_000
+_ROWS_PER_RUN = 4096
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -13,10 +16,25 @@ def spread(rows: DataFrame) -> DataFrame:
 
     An input that already has as many partitions as there are cores is not shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or not leaves_cores_idle(rows):
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def leaves_cores_idle(rows: DataFrame) -> bool:
+    """Whether a table has fewer partitions than the cluster has cores."""
+    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
+
+
+def spread_in_runs(rows: DataFrame, position: Column) -> DataFrame:
+    """Deal runs of neighbouring rows to the cores in turn.
+
+    Neighbours in a log were mostly received on the same day. Keeping them together spares every
+    task from writing a small file for every day.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    core = F.pmod(floor_div(position, _ROWS_PER_RUN), cores)
+    return rows.repartitionById(cores, core.cast("int"))
 
 
 def lookup(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from gaugeline import schemas
+from gaugeline.operators.partitioning import leaves_cores_idle, spread_in_runs
 from gaugeline.sources import folders
 from gaugeline.sources.layouts import feed_partition
 from gaugeline.sources.tables import Table
@@ -42,8 +43,12 @@ class Source:
             return from_kafka(reader.option("subscribe", self.path).load(), schema)
         return reader.load(self.path, schema=schema)
 
-    def stream(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The rows as they arrive. Rows of a ``table`` that are rewritten arrive again."""
+    def stream(self, spark: SparkSession, schema: str, *, spread: bool = False) -> DataFrame:
+        """The rows as they arrive. Rows of a ``table`` that are rewritten arrive again.
+
+        With ``spread``, a log recorded in one Parquet file is shared among all cores even if it is
+        too small to be split. The micro-batches of a folder or a broker are never shuffled.
+        """
         if self.format == "kafka":
             options = _KAFKA_DEFAULTS | self.options
             records = spark.readStream.format("kafka").load(subscribe=self.path, **options)
@@ -53,11 +58,15 @@ class Source:
         if self.format == "table":
             return reader.option("recursiveFileLookup", "true").parquet(self.path)
         path = self.path
-        if folders.is_file(spark, path):
+        if is_file := folders.is_file(spark, path):
             # A file stream refuses the path of one file, but takes a glob that matches only it.
             folder, separator, name = path.rpartition("/")
             path = f"{folder}{separator}{{{name}}}"
-        return reader.load(path, format=self.format).select(*DataType.fromDDL(schema).names)
+        rows = reader.load(path, format=self.format)
+        is_recording = is_file and self.format == "parquet"
+        if spread and is_recording and leaves_cores_idle(self.read(spark, schema)):
+            rows = spread_in_runs(rows, F.col("_metadata.row_index"))
+        return rows.select(*DataType.fromDDL(schema).names)
 
     def subscribe(self, spark: SparkSession, group: str) -> DataFrame:
         """The envelopes of one group's feed, as they arrive.
@@ -72,7 +81,8 @@ class Source:
             options = self.options | {"recursiveFileLookup": "true"}
             lines = Source(format="text", path=folder, options=options)
             return lines.stream(spark, schemas.ENVELOPES)
-        return self.stream(spark, schemas.FEEDS).where(F.col("feed") == group).drop("feed")
+        feeds = self.stream(spark, schemas.FEEDS, spread=True)
+        return feeds.where(F.col("feed") == group).drop("feed")
 
 
 def from_kafka(records: DataFrame, schema: str) -> DataFrame:

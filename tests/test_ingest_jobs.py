@@ -7,6 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrameWriter
@@ -357,3 +359,20 @@ def test_envelopes_for_kafka_are_addressed_to_the_topic_of_their_group(spark):
         publish_to_kafka(envelopes, broker)
     (writer,) = save.call_args.args
     assert_same_rows(writer._df, [("feeds.site", envelope())])
+
+
+def test_a_log_in_one_file_is_decoded_by_several_tasks_into_few_files(
+    spark, run_job, ingest_settings, tmp_path
+):
+    times = [START_MS + minute * 60_000 for minute in range(10 * 24 * 60)]
+    log = pa.table({"value": [envelope(payload(timestamp_rx=time_ms)) for time_ms in times]})
+    pq.write_table(log, tmp_path / "log.parquet")
+    settings = ingest_settings | {"source": {"path": f"{tmp_path}/log.parquet"}}
+    run_job("ingest", settings)
+    run_job("ingest", settings)
+
+    stored = spark.read.parquet(settings["table"])
+    received = stored.selectExpr("unix_millis(timestamp_rx)").collect()
+    assert sorted(time_ms for (time_ms,) in received) == times
+    tasks = [Path(file).name.split("-")[1] for file in stored.inputFiles()]
+    assert len(set(tasks)) == min(4, spark.sparkContext.defaultParallelism) and len(tasks) <= 13
