@@ -11,7 +11,7 @@ bounded sample of the corpus. A large benchmark is searched for in blocks, one s
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -38,7 +38,7 @@ _PASSAGE_WORDS = 2 * WINDOW
 _CLOSING_WORDS = 3
 # Fewer words than this in order are no sign of a leak, unless they are all that a passage has.
 _MIN_COMMON_WORDS = 8
-_CELLS_AT_ONCE = 2**21
+_CELLS_AT_ONCE, _MIN_WINDOWS_AT_ONCE = 2**16, 128
 _PASSAGES = "array<struct<words: array<long>, terms: array<int>>>"
 # An answer of any length is kept as the sum of its words' hashes, so their order is free.
 _ANSWER = "struct<length: long, total: long>"
@@ -188,15 +188,28 @@ class _Index:
     def _candidates(self, windows: Windows) -> Iterator[tuple[int, int, int, float]]:
         """The text, first word, passage and cosine of each pair that passes its threshold."""
         norms = self.space.norms(windows.terms).astype(np.float32)
-        step = max(1, _CELLS_AT_ONCE // max(*self.vectors.shape, 1))
+        step = max(_MIN_WINDOWS_AT_ONCE, _CELLS_AT_ONCE // max(*self.vectors.shape, 1))
+        lowest = self.thresholds.min(initial=np.inf)
         for at in range(0, len(norms), step):
-            rows = windows.first_half[at : at + step]
-            halves = self.space.project(windows.halves[rows[0] : rows[-1] + 2])
-            vectors = halves[rows - rows[0]] + halves[rows - rows[0] + 1]
-            cosines = (vectors / norms[at : at + step, None]) @ self.vectors
-            window, passage = divmod(np.flatnonzero(cosines >= self.thresholds), cosines.shape[1])
-            columns = windows.text[at + window], windows.start[at + window], passage
-            yield from zip(*(each.tolist() for each in (*columns, cosines[window, passage])))
+            rows, own_norms = windows.first_half[at : at + step], norms[at : at + step]
+            halves = self._products(windows.halves[rows[0] : rows[-1] + 2])
+            products, rows = halves[:-1] + halves[1:], rows - rows[0]
+            near = np.flatnonzero(products.max(axis=1, initial=-np.inf)[rows] / own_norms >= lowest)
+            cosines = products[rows[near]] / own_norms[near, None]
+            hit, passage = np.nonzero(cosines >= self.thresholds)
+            columns = windows.text[at + near[hit]], windows.start[at + near[hit]], passage
+            yield from zip(*(each.tolist() for each in (*columns, cosines[hit, passage])))
+
+    def _products(self, terms: np.ndarray) -> np.ndarray:
+        """The latent inner product of each row of terms with each passage."""
+        if len(self.passages) <= self.space.basis.shape[1]:
+            return self._passage_space.project(terms)
+        return self.space.project(terms) @ self.vectors
+
+    @cached_property
+    def _passage_space(self) -> LatentSpace:
+        """The basis times the passages: the cheaper order of multiplying if they are few."""
+        return LatentSpace(self.space.idf, self.space.basis @ self.vectors)
 
     def _match(self, passage: int, text: np.ndarray, start: int) -> tuple | None:
         """The overlap, whether the answer is near, and the first and last word, if it is a leak."""
