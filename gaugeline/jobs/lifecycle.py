@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline import schemas
+from gaugeline.functions.times import HOUR, slot_number
 from gaugeline.jobs.rollup import GrainSettings
 from gaugeline.operators.cleaning import complete_readings
 from gaugeline.operators.envelopes import decode_envelopes
-from gaugeline.operators.partitioning import spread
+from gaugeline.operators.partitioning import spread, task_count
 from gaugeline.operators.rollup_store import as_json_records
-from gaugeline.operators.rollups import merged, summarize, summarize_once, with_mean
+from gaugeline.operators.rollups import (
+    SUB_HOUR_GRAINS,
+    Grains,
+    merged_in_order,
+    summarize_in_tasks,
+    summarize_once,
+    with_mean,
+)
 from gaugeline.settings import SettingsError
 from gaugeline.sources.inputs import Source
 from gaugeline.sources.layouts import readings_table, received_between, rollups_table
@@ -29,7 +37,7 @@ class CycleSettings(GrainSettings):
         decode: Whether the delivery holds envelopes instead of readings.
         readings: The folder of the raw table.
         rollups: The folder of the rollup table.
-        exports: The folder for one JSON record per rollup.
+        exports: The folder for one JSON record per rollup, in gzipped text files.
         cutoff: Readings received before this time leave the raw table.
     """
 
@@ -65,7 +73,7 @@ def run_cycle(spark: SparkSession, settings: CycleSettings) -> DataFrame:
     for load in sorted(set(loads) - set(rollups.labels)):
         readings = raw.with_partition_columns().where(F.col(LOAD) == load)
         fresh = with_mean(summarize_once(readings, settings.grains))
-        rollups.upsert(fresh, lambda *both: with_mean(merged(*both)), load)
+        rollups.upsert(fresh, _added_up, load, arranged=True)
 
     is_old = F.col("timestamp_rx") < settings.cutoff
     old_days = received_between(raw, None, settings.cutoff).where(F.col(LOAD).isin(loads))
@@ -74,13 +82,33 @@ def run_cycle(spark: SparkSession, settings: CycleSettings) -> DataFrame:
         raw.replace_partitions(affected, staying)
 
     stored = rollups.read()
-    Table.replaced_with(as_json_records(stored), settings.exports, "text")
+    exports = Table(
+        spark, settings.exports, "record STRING", file_format="text", compression="gzip"
+    )
+    exports.overwrite_partitions(as_json_records(stored), arranged=True)
+    counted = _with_raw_count(stored, raw.read(), settings.grains)
+    return settings.previewed(counted.select(*schemas.ROLLUP_COLUMNS, "reading_count", "raw_count"))
+
+
+def _added_up(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    return with_mean(merged_in_order(stored.unionByName(fresh)))
+
+
+def _with_raw_count(rollups: DataFrame, raw: DataFrame, grains: Grains) -> DataFrame:
     buckets = list(schemas.column_names(schemas.BUCKETS))
-    still_raw = summarize(complete_readings(raw.read()), settings.grains)
-    still_raw = still_raw.select(*buckets, F.col("reading_count").alias("raw"))
-    counted = stored.join(still_raw, buckets, "left")
-    raw_count = F.zeroifnull("raw").alias("raw_count")
-    return settings.previewed(counted.select(*schemas.ROLLUP_COLUMNS, "reading_count", raw_count))
+    tasks, hour = task_count(raw), slot_number("timestamp_rx", HOUR)
+    counts = summarize_in_tasks(complete_readings(raw), grains, tasks)
+    counts = counts.select(*buckets, F.col("reading_count").alias("raw_count"))
+    # Most of a store is seconds and minutes from before its first raw reading. They need no join.
+    is_earlier = hour < F.lit(raw.agg(F.min(hour)).first()[0])
+    is_past = (F.col("batch").isin(*SUB_HOUR_GRAINS) & is_earlier).eqNullSafe(True)
+    return (
+        rollups.where(~is_past)
+        .repartition(tasks, *buckets)
+        .join(counts.repartition(tasks, *buckets), buckets, "left")
+        .unionByName(rollups.where(is_past), allowMissingColumns=True)
+        .withColumn("raw_count", F.zeroifnull("raw_count"))
+    )
 
 
 def _delivery(spark: SparkSession, settings: CycleSettings) -> DataFrame:

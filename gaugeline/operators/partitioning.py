@@ -1,14 +1,44 @@
 """Spreading work evenly over tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeline.functions.columns import floor_div
 
 _COPIES_PER_BLOCK = 10_000
 _ROWS_PER_RUN = 4096
+_ROWS_PER_TASK = 250_000
+_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 2**23, "spark.sql.files.openCostInBytes": 2**18}
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def task_count(rows: DataFrame) -> int:
+    """Count the rows, and say how many tasks can each group or sort their share in memory."""
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(-(-count // _ROWS_PER_TASK), min(count // _ROWS_PER_RUN, cores), 2)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, shuffle_partitions: int = 1) -> Iterator[None]:
+    """Meanwhile, scan files in small pieces and shuffle into at least so many partitions.
+
+    Readings take over ten times as much room in memory as in Parquet, so a task that sorts or
+    groups a piece of the usual size spills it. The session's settings are put back afterwards.
+    """
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    before = {name: spark.conf.get(name) for name in (*_SCAN_BYTES, _SHUFFLE_PARTITIONS)}
+    try:
+        for name, most in _SCAN_BYTES.items():
+            spark.conf.set(name, min(as_bytes(before[name]), most))
+        partitions = max(int(before[_SHUFFLE_PARTITIONS]), shuffle_partitions)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def spread(rows: DataFrame) -> DataFrame:

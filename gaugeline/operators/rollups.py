@@ -1,7 +1,8 @@
 """Maximum, mean and minimum per calendar bucket.
 
-All grains come from one scan, so they describe the same rows even while the table grows. Every
-aggregate is partial before the shuffle, so a chatty device costs no more than its buckets.
+All grains come from one scan, so they describe the same rows even while the table grows. Rows are
+either aggregated before a shuffle or shuffled in slices of at most an hour, so no task gets all
+the readings of a chatty device.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -17,6 +18,7 @@ from gaugeline.functions.columns import present
 from gaugeline.functions.measures import SUMMARY, merged_summary, summary_mean, summary_of
 from gaugeline.functions.times import STANDARD_GRAINS, bucket_start, chosen_grains, utc_date
 from gaugeline.operators.cleaning import complete_readings, finite_readings
+from gaugeline.operators.partitioning import small_tasks, task_count
 from gaugeline.operators.topics import with_node
 from gaugeline.schemas import (
     ATTRIBUTES,
@@ -33,6 +35,8 @@ Grains = Iterable[str] | Mapping[str, bool]
 MEAN_DECIMALS = 3
 SUB_HOUR_GRAINS = ("second", "minute")
 STATISTICS = ("maximum_measure", "mean_measure", "minimum_measure")
+# A rollup's key, in an order that keeps each folder of the rollup table together.
+TABLE_ORDER = ("_grain", "_day", "device_name", "timestamp_rx")
 
 # For each unit that devices switch to: the common unit, and how to get there.
 UNIT_CONVERSIONS = {
@@ -67,6 +71,35 @@ def summarize(
     return bucketed.groupBy(time, *keys, "batch").agg(*summary_of(measure))
 
 
+def summarize_in_tasks(
+    rows: DataFrame,
+    grains: Grains,
+    tasks: int,
+    *,
+    time: str = "timestamp_rx",
+    keys: Sequence[str] = DEVICE_VARIANT,
+    measure: str = "measure",
+) -> DataFrame:
+    """What :func:`summarize` gives in UTC, with the buckets shared among so many tasks.
+
+    Where most rows have a bucket to themselves, aggregating during the scan saves nothing and
+    fills the memory. So the rows are first dealt out by hour, and longer grains merged from those.
+    """
+    short, long = _split_grains(grains, (*SUB_HOUR_GRAINS, "hour"))
+    hour = times.slot_number(time, times.HOUR).alias("_hour")
+    dealt = rows.select(time, *keys, measure, hour).repartition(tasks, "_hour", *keys)
+
+    def in_place(grains: Grains) -> DataFrame:
+        summaries = summarize(dealt, grains, time=time, keys=["_hour", *keys], measure=measure)
+        return summaries.drop("_hour")
+
+    parts = [in_place(short)] if short else []
+    if long:
+        hours = at_grains(in_place(["hour"]).drop("batch").repartition(tasks, *keys), long, time)
+        parts.append(hours.groupBy(time, *keys, "batch").agg(*merged_summary()))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def coarsened(summaries: DataFrame, grains: Grains) -> DataFrame:
     """Summaries of devices merged into those at grains that are no finer than their own."""
     return merged(at_grains(summaries.drop("batch"), grains, "timestamp_rx"))
@@ -79,22 +112,50 @@ def merged(*summaries: DataFrame) -> DataFrame:
     return together.groupBy(*column_names(BUCKETS)).agg(*merged_summary())
 
 
+def in_table_order(rollups: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Add the columns of :data:`TABLE_ORDER`, and give each task one range of them.
+
+    Grouping by them needs no further shuffle, and neither does writing to the rollup table.
+    """
+    placed = rollups.withColumns({"_grain": F.lower("batch"), "_day": utc_date("timestamp_rx")})
+    if tasks is None:
+        return placed.repartitionByRange(*TABLE_ORDER)
+    return placed.repartitionByRange(tasks, *TABLE_ORDER)
+
+
+def merged_in_order(summaries: DataFrame, *more: Column) -> DataFrame:
+    """Like :func:`merged`, with ``more`` aggregates, and arranged for the rollup table."""
+    ordered = in_table_order(summaries, task_count(summaries))
+    buckets = ordered.groupBy(*TABLE_ORDER, *ATTRIBUTES, "batch").agg(*merged_summary(), *more)
+    return buckets.sortWithinPartitions(*TABLE_ORDER).drop("_grain", "_day")
+
+
 def summarize_once(
     readings: DataFrame, grains: Grains, earlier_hours: DataFrame | None = None
 ) -> DataFrame:
     """Summaries of complete readings that can be used many times, from a single scan.
 
-    Only seconds, minutes and hours are taken from the readings. Longer grains are merged from the
-    hours, to which ``earlier_hours`` adds those of readings that are no longer there.
+    There are nearly as many seconds and minutes as readings, and their rows are wider. So it is the
+    readings that are shuffled, once, and the summaries come out arranged for the rollup table.
+    Longer grains are merged from them and from ``earlier_hours``, whose readings are gone.
     """
-    grains = chosen_grains(grains)
-    short = [grain for grain in grains if grain in SUB_HOUR_GRAINS]
-    long = [grain for grain in grains if grain not in SUB_HOUR_GRAINS]
-    scanned = materialize(summarize(complete_readings(readings), [*short, "hour"]))
-    summaries, hours = scanned.where("batch <> 'hour'"), scanned.where("batch = 'hour'")
-    if earlier_hours is not None:
-        hours = hours.unionByName(earlier_hours.select(hours.columns))
-    return summaries.unionByName(coarsened(hours, long)) if long else summaries
+    short, long = _split_grains(grains, SUB_HOUR_GRAINS)
+    usable = complete_readings(readings).select("timestamp_rx", *DEVICE_VARIANT, "measure")
+    # Finding even ranges takes passes of its own, which must not go to a live source.
+    usable = materialize(usable, "zstd") if short else usable
+    tasks, parts = task_count(usable) if short else 1, []
+    with small_tasks(readings.sparkSession, tasks):
+        if short:
+            parts.append(_saved_in_order(_summarize_minutes(usable, short, tasks), "_minute"))
+            finer = parts[0].where(F.col("batch") == max(short, key=SUB_HOUR_GRAINS.index))
+        else:
+            finer = summarize(usable, ["hour"])
+        if long:
+            if earlier_hours is not None:
+                columns = column_names(f"{BUCKETS}, {SUMMARY}")
+                finer = finer.select(*columns).union(earlier_hours.select(*columns))
+            parts.append(_saved_in_order(in_table_order(coarsened(finer, long))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def with_mean(summaries: DataFrame, decimals: int | None = MEAN_DECIMALS) -> DataFrame:
@@ -233,3 +294,25 @@ def roll_up_in_common_units(readings: DataFrame) -> DataFrame:
         .agg(*summary_of(), F.count_if("converted").alias("converted_count"))
     )
     return with_mean(summaries, None).select(*keys, "reading_count", "converted_count", *STATISTICS)
+
+
+def _split_grains(grains: Grains, short: Sequence[str]) -> tuple[list[str], list[str]]:
+    """The chosen grains that are among the short ones, and the others."""
+    grains = chosen_grains(grains)
+    long = [grain for grain in grains if grain not in short]
+    return [grain for grain in grains if grain in short], long
+
+
+def _summarize_minutes(readings: DataFrame, grains: Grains, tasks: int) -> DataFrame:
+    """Summaries at grains of up to a minute, from tasks that have a range of days and devices."""
+    minute = times.slot_number("timestamp_rx", times.MINUTE)
+    placed = readings.withColumns({"_day": utc_date("timestamp_rx"), "_minute": minute})
+    dealt = placed.repartitionByRange(tasks, "_day", "device_name", "_minute")
+    summaries = summarize(dealt, grains, keys=[*DEVICE_VARIANT, "_day", "_minute"])
+    return summaries.withColumn("_grain", F.col("batch"))
+
+
+def _saved_in_order(summaries: DataFrame, *dealt_by: str) -> DataFrame:
+    """Keep summaries that are dealt out by columns of the table's order and perhaps by others."""
+    ordered = summaries.sortWithinPartitions(*TABLE_ORDER)
+    return materialize(ordered.drop("_grain", "_day", *dealt_by), "zstd")

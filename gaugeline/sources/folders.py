@@ -84,7 +84,7 @@ def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and keep them as Parquet in a scratch folder, which outlives any executor.
 
     This cuts the lineage like a checkpoint. In addition Spark then knows the true size of the rows
@@ -92,7 +92,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

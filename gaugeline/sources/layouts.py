@@ -50,7 +50,13 @@ def rollups_table(
         .otherwise(F.trunc(date, "year")),
     }
     return Table(
-        spark, path, schema, partition_by=layout, in_loads=False, keeps_labels=keeps_labels
+        spark,
+        path,
+        schema,
+        partition_by=layout,
+        in_loads=False,
+        keeps_labels=keeps_labels,
+        compression="zstd",
     )
 
 
