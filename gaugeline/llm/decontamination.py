@@ -4,8 +4,8 @@ Every window of every document is compared with the benchmark's passages by thei
 latent semantic space. That only proposes candidates. The words decide: a passage has leaked if
 most of them stand in order near the window, or if a good part does and the item's answer is there.
 
-Term weights come from the whole corpus. The space is an index, fitted on the benchmark and a
-bounded sample of the corpus. A large benchmark is searched for in blocks, one scan for each.
+Term weights come from the whole corpus. The space is fitted on the benchmark and a sketch of every
+window of the corpus. A large benchmark is searched for in blocks, one scan for each.
 """
 
 from bisect import bisect_left
@@ -27,9 +27,9 @@ from gaugeline.llm.latent_space import (
     LatentSpace,
     Windows,
     inverse_frequencies,
+    sketch,
     terms_of,
 )
-from gaugeline.llm.sampling import hash_sample
 from gaugeline.llm.words import Words
 from gaugeline.operators.partitioning import lookup
 from gaugeline.sources.folders import materialize
@@ -58,7 +58,7 @@ class LeakSearch:
         min_overlap: The share of a passage's words that must be there in order.
         min_overlap_with_answer: The same where the item's answer is there too.
         rank: The dimensions of the latent space.
-        sample_documents: The most documents that give the fit of that space one window each.
+        sketch_rows: The rows that the corpus's windows are summed into for the fit of that space.
         block_passages: About the most benchmark passages that a task holds at once.
     """
 
@@ -68,7 +68,7 @@ class LeakSearch:
     min_overlap: float = 0.6
     min_overlap_with_answer: float = 0.35
     rank: int = 256
-    sample_documents: int = 4096
+    sketch_rows: int = 256
     block_passages: int = 16_384
 
 
@@ -92,13 +92,14 @@ def find_leaks(
     passages = materialize(_benchmark_passages(benchmark, search.min_words))
     blocks = max(1, -(-passages.count() // search.block_passages))
     idf = inverse_frequencies(docs)
-    background = materialize(_sampled_windows(docs, search.sample_documents))
+    background = materialize(sketch(docs, idf, search.sketch_rows))
     found = []
     for number in range(blocks):
         block = passages.where(F.pmod(F.xxhash64("item_id", "words"), blocks) == number)
         # The corpus shapes the space, but must not crowd the benchmark out of it.
-        rows = block.select("terms", F.lit(1.0).alias("weight")).union(
-            background.withColumn("weight", F.lit(search.rank / search.sample_documents / 4))
+        rows = block.select("terms", F.lit(1.0).alias("weight")).unionByName(
+            background.withColumn("weight", F.lit(search.rank / search.sketch_rows / 4)),
+            allowMissingColumns=True,
         )
         index = _Index(LatentSpace.fit(rows, idf, search.rank), block.toArrow(), search)
         leaks = docs.select("doc_id", per_text("text", index.leaks, _LEAKS).alias("leaks"))
@@ -270,16 +271,3 @@ def _benchmark_passages(benchmark: DataFrame, min_words: int) -> DataFrame:
     )
     answer = F.when(F.col("given.length") > 0, F.col("given")).otherwise(F.col("closing"))
     return items.select("item_id", answer.alias("answer"), F.inline("passages")).distinct()
-
-
-def _sampled_windows(docs: DataFrame, size: int) -> DataFrame:
-    """The ``terms`` of the middle window of each of a bounded number of documents."""
-
-    def middles(texts: list[str]) -> list[np.ndarray]:
-        words = Words(texts)
-        windows = Windows.of(words.hashes(), words.offsets)
-        counts = np.bincount(windows.text)
-        return list(windows.terms[np.cumsum(counts) - 1 - counts // 2])
-
-    sample = hash_sample(docs.select("doc_id", "text"), "doc_id", size, docs.count())
-    return sample.select(per_text("text", middles, "array<int>").alias("terms"))

@@ -2,6 +2,8 @@
 
 The SVD is the subspace iteration of Halko, Martinsson and Tropp, "Finding Structure with
 Randomness" (2011). Terms are hashed, so every table here has a fixed size whatever the corpus.
+A corpus enters by the one-pass sketch of Clarkson and Woodruff, "Low Rank Approximation and
+Regression in Input Sparsity Time" (2013), to which each of its windows adds.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -25,6 +27,8 @@ _DIMENSIONS = 2**13
 _OVERSAMPLING, _POWER_PASSES = 16, 2
 _SVD_TASKS = 6
 _ROWS_AT_ONCE = 32
+# A sketch sums whole numbers, so the order of the windows does not matter. This is a length of 1.
+_SKETCH_UNIT = 256
 
 
 def terms_of(hashes: np.ndarray) -> np.ndarray:
@@ -80,11 +84,12 @@ class LatentSpace:
         """The space of the leading singular vectors of the passages' TF-IDF matrix.
 
         Args:
-            passages: Has ``terms`` and the ``weight`` that is the squared length of their row.
+            passages: Has ``terms`` or else the ``cells`` of a row of a :func:`sketch`, and the
+                ``weight`` that is the squared length of their row.
             idf: Each term's weight.
             rank: The most singular vectors to keep.
         """
-        passages = passages.select("terms", "weight").repartition(_SVD_TASKS)
+        passages = passages.select("terms", "cells", "weight").repartition(_SVD_TASKS)
         shape = _DIMENSIONS, rank + _OVERSAMPLING
         basis = np.random.default_rng(0).standard_normal(shape, np.float32)
 
@@ -107,11 +112,7 @@ class LatentSpace:
 
     def norms(self, terms: np.ndarray) -> np.ndarray:
         """The lengths of the passages' TF-IDF vectors, but never quite 0."""
-        terms = np.sort(terms, axis=1)
-        places = np.arange(terms.shape[1], dtype=np.int16)
-        repeats = places - np.maximum.accumulate(_is_new(terms) * places, axis=1)
-        # The odd numbers up to a term's count add up to the square of that count.
-        return np.sqrt(np.sum((2 * repeats + 1) * self.idf[terms] ** 2, axis=1)) + 1e-9
+        return _norms(terms, self.idf)
 
     def _next_basis(
         self, passages: DataFrame, finish: Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -123,7 +124,14 @@ class LatentSpace:
             space = LatentSpace(*shared.value)
             product = np.zeros_like(space.basis)
             for batch in batches:
-                for row, weight in zip(batch["terms"], batch["weight"].to_pylist()):
+                sums = batch.filter(batch["cells"].is_valid())
+                if len(sums):
+                    rows = _as_matrix(sums["cells"])
+                    lengths = np.linalg.norm(rows, axis=1) + 1e-9
+                    rows *= (np.sqrt(sums["weight"].to_numpy()) / lengths)[:, None]
+                    product += rows.T @ (rows @ space.basis)
+                single = batch.filter(batch["cells"].is_null())
+                for row, weight in zip(single["terms"], single["weight"].to_pylist()):
                     terms, counts = np.unique(row.values.to_numpy(), return_counts=True)
                     values = counts * space.idf[terms]
                     values *= np.sqrt(weight) / (np.linalg.norm(values) + 1e-9)
@@ -168,6 +176,53 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return idf
 
 
+def sketch(docs: DataFrame, idf: np.ndarray, size: int) -> DataFrame:
+    """The TF-IDF matrix of all windows of all ``text``, folded into at most ``size`` rows.
+
+    A hash of its terms gives each window a row and a sign, with which its unit vector is added to
+    that row's ``cells``. Directions that many windows share thus stay the leading ones.
+    """
+    factors = np.random.default_rng(0).integers(2**64, size=WINDOW, dtype=np.uint64)
+
+    def filled_rows(sums: np.ndarray) -> pa.RecordBatch:
+        rows = np.flatnonzero(sums.any(axis=1))
+        cells = pa.array([sums[row].astype(np.float32).tobytes() for row in rows], pa.binary())
+        return pa.record_batch([rows, cells], ["row", "cells"])
+
+    def fold(runs: Iterator[list[str]]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(size * _DIMENSIONS)
+        for texts in runs:
+            words = Words(texts)
+            terms = Windows.of(words.hashes(), words.offsets).terms
+            draws = (terms.astype(np.uint64) @ factors >> np.uint64(32)).astype(np.int64)
+            scales = (draws % 2 * 2 - 1) * _SKETCH_UNIT / _norms(terms, idf)
+            places = (draws // 2 % size * _DIMENSIONS)[:, None] + terms % _DIMENSIONS
+            np.add.at(sums, places.ravel(), np.rint(idf[terms] * scales[:, None]).ravel())
+        yield filled_rows(sums.reshape(size, _DIMENSIONS))
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((size, _DIMENSIONS))
+        for batch in batches:
+            for row, cells in zip(batch["row"].to_pylist(), batch["cells"]):
+                sums[row] += np.frombuffer(cells.as_buffer(), np.float32)
+        yield filled_rows(sums)
+
+    schema = "row long, cells binary"
+    return per_partition(docs, "text", fold, schema).repartition("row").mapInArrow(add_up, schema)
+
+
+def _as_matrix(cells: pa.Array) -> np.ndarray:
+    return np.stack([np.frombuffer(row.as_buffer(), np.float32) for row in cells])
+
+
+def _norms(terms: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    terms = np.sort(terms, axis=1)
+    places = np.arange(terms.shape[1], dtype=np.int16)
+    repeats = places - np.maximum.accumulate(_is_new(terms) * places, axis=1)
+    # The odd numbers up to a term's count add up to the square of that count.
+    return np.sqrt(np.sum((2 * repeats + 1) * idf[terms] ** 2, axis=1)) + 1e-9
+
+
 def _is_new(sorted_terms: np.ndarray) -> np.ndarray:
     is_new = np.ones(sorted_terms.shape, bool)
     is_new[:, 1:] = sorted_terms[:, 1:] != sorted_terms[:, :-1]

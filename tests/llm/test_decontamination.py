@@ -3,6 +3,7 @@
 import random
 import re
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -13,6 +14,7 @@ from gaugeline.llm.decontamination import (
     decontaminate,
     find_leaks,
 )
+from gaugeline.llm.latent_space import LatentSpace, terms_of
 from gaugeline.llm.words import Words
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_TEXTS, documents, prose
 from tests.support import brute_force
@@ -81,6 +83,21 @@ def test_recall_holds_when_the_benchmark_far_exceeds_the_rank_and_one_block(spar
     assert all(doc_id == item_id for doc_id, item_id in found) and len(found) >= 0.9 * len(texts)
 
 
+def test_the_space_is_shaped_by_the_end_of_every_document_of_a_large_corpus(spark, monkeypatch):
+    fit, spaces = LatentSpace.fit, []
+
+    def fit_and_keep(*arguments):
+        spaces.append(fit(*arguments))
+        return spaces[-1]
+
+    monkeypatch.setattr(LatentSpace, "fit", fit_and_keep)
+    endings = [" ".join(f"rare{number}x{place}" for place in range(16)) for number in range(12)]
+    texts = [prose(1, 96)] * 6000 + [f"{prose(1, 96)} {ending}" for ending in endings]
+    assert find_leaks(documents(spark, texts), frame(spark, [(1, prose(2))], BENCHMARK)).isEmpty()
+    (space,), terms = spaces, terms_of(Words(endings).hashes()).reshape(len(endings), -1)
+    assert np.all(np.linalg.norm(space.project(terms), axis=1) > 0.5 * space.norms(terms))
+
+
 def test_leaking_rows_go_whatever_their_id_and_other_columns(spark):
     item = prose(101, 40)
     clean = [(2, prose(2), None, 5, 6)] * 2 + [(3, None, None, None, None)]
