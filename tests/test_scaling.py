@@ -69,3 +69,23 @@ def test_a_cycle_shuffles_stored_rollups_once_and_compresses_its_export(
     assert sorted(json.loads(line)["MEAN_MEASURE"] for line in lines) == [2.0, 7.0]
     assert shuffles(writes, store["exports"]) == [0, 0]
     assert shuffles(writes, store["rollups"]) == [0, 0, 1, 0]
+
+
+def test_an_upsert_merges_in_one_shuffle_and_joins_nothing(run_job, tmp_path, delivery, writes):
+    settings = {name: f"{tmp_path}/{name}" for name in ("rollups", "conflicts")}
+    settings |= {"grains": {"second": True}}
+    loads = {
+        "first": [reading(START, 1), reading(at(seconds=1), 2)],
+        "second": [
+            *(reading(time, 5) for time in (START, at(seconds=1), at(seconds=2), at(days=1))),
+            reading(at(seconds=1), unit="mV"),
+        ],
+    }
+    for name, rows in loads.items():
+        table = run_job("rollup-upsert", settings | {"readings": delivery(name, rows)})
+    assert_same_rows(
+        table.select("mean_measure", "outcome"),
+        [(5.0, "replaced"), (2.0, "kept"), (5.0, "inserted"), (5.0, "inserted")],
+    )
+    assert shuffles(writes, settings["rollups"])[-2:] == [1, 0]
+    assert not any("Join" in plan for _, plan in writes)
