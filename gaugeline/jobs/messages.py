@@ -6,7 +6,7 @@ from gaugeline import schemas
 from gaugeline.jobs.upkeep import RegistrySettings, TableSettings
 from gaugeline.operators.envelopes import encode_readings, failing_envelopes
 from gaugeline.operators.packets import encode_measures, unpublishable_measures
-from gaugeline.operators.partitioning import spread
+from gaugeline.operators.partitioning import small_tasks, spread
 from gaugeline.operators.registry import attach_entries
 from gaugeline.schemas import ATTRIBUTES, NODE
 from gaugeline.sources.layouts import read_feeds
@@ -23,10 +23,13 @@ def run_publish(spark: SparkSession, settings: RegistrySettings) -> DataFrame:
 
 
 def run_replay_export(spark: SparkSession, settings: TableSettings) -> DataFrame:
-    """Write readings as text files of envelopes that the ingest can read, and return the lines."""
+    """Write readings as gzipped lines of envelopes that the ingest can read, and return those."""
     readings = settings.source.read(spark, schemas.READINGS)
     envelopes = encode_readings(spread(readings))
-    return settings.previewed(Table.replaced_with(envelopes, settings.table, "text").read())
+    # Only one task can read a gzipped file, so the files are kept small.
+    with small_tasks(spark):
+        table = Table.replaced_with(envelopes, settings.table, "text", "gzip")
+    return settings.previewed(table.read())
 
 
 def run_envelope_quarantine(spark: SparkSession, settings: TableSettings) -> DataFrame:

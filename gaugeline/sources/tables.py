@@ -78,10 +78,18 @@ class Table:
         self._options = {"compression": compression} if compression else {}
 
     @classmethod
-    def replaced_with(cls, rows: DataFrame, path: str, file_format: str = "parquet") -> Self:
+    def replaced_with(
+        cls,
+        rows: DataFrame,
+        path: str,
+        file_format: str = "parquet",
+        compression: str | None = None,
+    ) -> Self:
         """The table of one partition at the path, after overwriting it with these rows."""
         schema = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-        table = cls(rows.sparkSession, path, schema, file_format=file_format)
+        table = cls(
+            rows.sparkSession, path, schema, file_format=file_format, compression=compression
+        )
         table.overwrite(rows)
         return table
 

@@ -89,3 +89,15 @@ def test_an_upsert_merges_in_one_shuffle_and_joins_nothing(run_job, tmp_path, de
     )
     assert shuffles(writes, settings["rollups"])[-2:] == [1, 0]
     assert not any("Join" in plan for _, plan in writes)
+
+
+def test_a_replay_is_compressed_and_the_ingest_reads_it(spark, run_job, tmp_path, delivery):
+    rows = [reading(at(seconds=second), second) for second in range(1000)]
+    settings = {"source": delivery("stored", rows), "table": f"{tmp_path}/replay"}
+    lines = run_job("replay-export", settings).collect()
+    size = sum(file.stat().st_size for file in tmp_path.glob("replay/*/part-*"))
+    assert 0 < size < sum(len(line) for (line,) in lines) / 5
+    ingest = {name: f"{tmp_path}/{name}" for name in ("table", "checkpoint")}
+    source = {"format": "text", "path": f"{tmp_path}/replay/load=all"}
+    run_job("ingest", ingest | {"source": source, "drain": True})
+    assert_same_rows(spark.read.parquet(ingest["table"]).select(*rows[0]), frame(spark, rows))
