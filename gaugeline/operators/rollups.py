@@ -184,7 +184,8 @@ def roll_up_series(
     usable = rows.where(present(time, *keys, measure) & ~F.isnan(measure))
     if isinstance(rows.schema[time].dataType, TimestampNTZType):
         usable = usable.withColumn(time, times.taken_as_utc(time))
-    summaries = summarize(usable, grains, time=time, keys=keys, measure=measure)
+    tasks = task_count(rows)
+    summaries = summarize_in_tasks(usable, grains, tasks, time=time, keys=keys, measure=measure)
     return with_mean(summaries, decimals).select(
         F.col(time).alias("bucket_start"), *keys, "batch", *STATISTICS
     )

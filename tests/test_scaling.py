@@ -5,8 +5,9 @@ import json
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from gaugeline.operators import partitioning
+from gaugeline.operators import partitioning, rollups
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, at, frame, reading
 
@@ -41,6 +42,13 @@ def delivery(spark, tmp_path):
     return write
 
 
+@pytest.fixture
+def fleet(monkeypatch):
+    """Ten readings, an hour apart, from each of 200 devices: enough for 40 shrunken tasks."""
+    monkeypatch.setattr(partitioning, "_ROWS_PER_TASK", 50)
+    return [reading(at(hours=n % 10), n, device_name=f"probe{n // 10}") for n in range(2000)]
+
+
 def shuffles(writes, folder):
     """How many shuffles each write into the folder took."""
     return [plan.count("Exchange") for path, plan in writes if path.startswith(folder)]
@@ -101,3 +109,12 @@ def test_a_replay_is_compressed_and_the_ingest_reads_it(spark, run_job, tmp_path
     source = {"format": "text", "path": f"{tmp_path}/replay/load=all"}
     run_job("ingest", ingest | {"source": source, "drain": True})
     assert_same_rows(spark.read.parquet(ingest["table"]).select(*rows[0]), frame(spark, rows))
+
+
+def test_the_buckets_of_any_series_are_shared_among_tasks_by_their_number(spark, fleet):
+    rows, names = frame(spark, fleet), {"time": "timestamp_rx", "keys": ["device_name"]}
+    found = rollups.roll_up_series(rows, **names, measure="measure")
+    plain = rollups.with_mean(rollups.summarize(rows, **names))
+    assert_same_rows(found, plain.select("timestamp_rx", *found.columns[1:]))
+    shares = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(shares) < sum(shares) / 20
