@@ -118,3 +118,14 @@ def test_the_buckets_of_any_series_are_shared_among_tasks_by_their_number(spark,
     assert_same_rows(found, plain.select("timestamp_rx", *found.columns[1:]))
     shares = [row["count"] for row in found.groupBy(F.spark_partition_id()).count().collect()]
     assert max(shares) < sum(shares) / 20
+
+
+def test_rollups_reach_their_table_without_a_shuffle_and_in_few_files(
+    run_job, tmp_path, delivery, writes
+):
+    rows = [reading(at(days=n % 10), device_name=f"probe{n // 10}") for n in range(500)]
+    settings = {name: f"{tmp_path}/{name}" for name in ("rollups", "conflicts")}
+    table = run_job("rollup", settings | {"readings": delivery("readings", rows)})
+    assert table.count() == 4 * 500 + 2 * 50
+    assert shuffles(writes, settings["rollups"]) == [0]
+    assert len(list(tmp_path.glob("rollups/grain=second/*/*.parquet"))) <= 11
