@@ -129,3 +129,14 @@ def test_rollups_reach_their_table_without_a_shuffle_and_in_few_files(
     assert table.count() == 4 * 500 + 2 * 50
     assert shuffles(writes, settings["rollups"]) == [0]
     assert len(list(tmp_path.glob("rollups/grain=second/*/*.parquet"))) <= 11
+
+
+def test_a_refresh_shuffles_rollups_only_where_they_meet_stored_ones(
+    run_job, tmp_path, delivery, writes
+):
+    settings = {"rollups": f"{tmp_path}/rollups", "grains": {"minute": True}}
+    for load, day in enumerate((0, 1, 1)):
+        readings = delivery(f"load{load}", [reading(at(days=day), load)])
+        table = run_job("rollup-refresh", settings | {"readings": readings, "load": load})
+    assert_same_rows(table.select("mean_measure", "refreshed"), [(0.0, False), (1.5, True)])
+    assert shuffles(writes, settings["rollups"]) == [0, 0, 0, 0, 1, 0]
