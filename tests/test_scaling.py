@@ -2,12 +2,13 @@
 
 import gzip
 import json
+import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gaugeline.operators import partitioning, rollups
+from gaugeline.operators import partitioning, rollup_store, rollups
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, at, frame, reading
 
@@ -54,6 +55,12 @@ def shuffles(writes, folder):
     return [plan.count("Exchange") for path, plan in writes if path.startswith(folder)]
 
 
+def is_dealt_out_first(plan, tasks):
+    """Whether scanned rows are shuffled to so many tasks before anything holds them in memory."""
+    scanning = plan.rpartition("Exchange")[2]
+    return f", {tasks}), REPARTITION" in scanning and not re.search("Aggregate|Sort", scanning)
+
+
 def test_small_tasks_only_tighten_the_session_and_put_it_back_after_a_failure(spark):
     names = ("spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions")
     before = list(map(spark.conf.get, names))
@@ -140,3 +147,14 @@ def test_a_refresh_shuffles_rollups_only_where_they_meet_stored_ones(
         table = run_job("rollup-refresh", settings | {"readings": readings, "load": load})
     assert_same_rows(table.select("mean_measure", "refreshed"), [(0.0, False), (1.5, True)])
     assert shuffles(writes, settings["rollups"]) == [0, 0, 0, 0, 1, 0]
+
+
+def test_key_conflicts_are_found_in_small_tasks_and_only_they_are_shuffled_again(
+    spark, fleet, writes, capsys
+):
+    rows = frame(spark, [*fleet, reading(at(seconds=1), device_name="probe0", unit="mV")])
+    found = rollup_store.key_conflicts(rows, ["second", "minute", "day"])
+    assert_same_rows(found.select("batch", "reading_count"), [("minute", 2), ("day", 11)])
+    assert is_dealt_out_first(next(plan for _, plan in writes if "Aggregate" in plan), 41)
+    found.explain("formatted")
+    assert f"EqualTo({rollups.SHARES_KEY},true)" in capsys.readouterr().out
