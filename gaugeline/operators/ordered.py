@@ -7,7 +7,7 @@ of the single window.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from typing import Self
 
@@ -71,6 +71,14 @@ class Sequences:
             rows = rows.withColumn(_SLICE, F.when(is_past, further).otherwise(F.col(_SLICE)))
         return cls(rows.drop("_position"), keys, order)
 
+    def without_ties(self, tasks: int, *aggregates: Column) -> Self:
+        """Deal the slices to so many tasks, and there aggregate the rows that tie into one.
+
+        Windows over the slices then need no further shuffle.
+        """
+        dealt = self.rows.repartition(tasks, _SLICE, *self.keys)
+        return replace(self, rows=dealt.groupBy(_SLICE, *self.keys, *self.order).agg(*aggregates))
+
     def with_neighbours(
         self,
         columns: Callable[[WindowSpec], Mapping[str, Column]],

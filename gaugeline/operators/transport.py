@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeline.functions.columns import present
+from gaugeline.functions.columns import computed_once, present
 from gaugeline.functions.times import (
     HOUR,
     MINUTE,
@@ -19,7 +19,7 @@ from gaugeline.functions.topics import segment
 from gaugeline.operators.cleaning import finite_readings
 from gaugeline.operators.ordered import Sequences
 from gaugeline.operators.packets import SEQUENCE_LENGTH
-from gaugeline.operators.partitioning import lookup
+from gaugeline.operators.partitioning import lookup, task_count
 from gaugeline.operators.series import MAX_GAP, in_time_order
 from gaugeline.operators.topics import with_node, with_segments
 from gaugeline.schemas import NODE, SERIES
@@ -165,22 +165,39 @@ def reporting_cadence(readings: DataFrame, max_silence: timedelta = MAX_GAP) ->
     """
     tenth = micros(timedelta(seconds=0.1))
     node = F.struct(*(segment(name).alias(name) for name in NODE))
-    instants = finite_readings(readings).groupBy("timestamp_rx", *SERIES)
-    points = instants.agg(F.max(node).alias("node"))
-    linked = in_time_order(_with_time_off(points, max_silence)).with_neighbours(
+    reports = finite_readings(readings).select("timestamp_rx", *SERIES, node.alias("node"))
+    tasks = task_count(readings)
+    points = in_time_order(reports).without_ties(tasks, F.max("node").alias("node"))
+    linked = points.with_neighbours(
         lambda window: {
-            "gap": micros_between(F.lag("timestamp_rx").over(window), "timestamp_rx"),
-            "off": F.col("time_off") - F.lag("time_off").over(window),
+            "previous": F.lag("timestamp_rx").over(window),
             "same_node": F.col("node") == F.lag("node").over(window),
         },
         before=1,
     )
-    running = F.col("gap") - F.when(F.col("same_node"), F.col("off")).otherwise(0)
-    # A series' intervals add up to its length, so few of them can differ.
+    gap = micros_between("previous", "timestamp_rx")
+    # Only a long interval can hold time off. The others are counted by length and need no join.
+    is_long = F.col("same_node") & (gap > micros(max_silence))
+    gaps = linked.where(present("previous")).select(
+        *SERIES,
+        utc_date("timestamp_rx").alias("day"),
+        F.when(is_long, gap).otherwise(F.ceil(gap / tenth) * tenth).alias("gap"),
+        F.when(is_long, F.col("node")).alias("node"),
+        F.when(is_long, slot_number("previous", max_silence)).alias("start"),
+        F.when(is_long, slot_number("timestamp_rx", max_silence)).alias("end"),
+    )
+    gaps = gaps.repartition(tasks, *SERIES, "day").groupBy(gaps.columns).count()
+    gaps = gaps.withColumn("is_long", computed_once(present("start")))
+    long, time_off = gaps.where("is_long"), _time_off(points.rows, max_silence)
+    for slot in ("start", "end"):
+        long = lookup(long, time_off.toDF("node", slot, f"off_at_{slot}"), ["node", slot], "left")
+    running = F.col("gap") - F.zeroifnull(F.col("off_at_end") - F.col("off_at_start"))
+    # A day's intervals add up to about its length, so few of them can differ.
     intervals = (
-        linked.where(present("gap"))
+        long.unionByName(gaps.where("NOT is_long"), allowMissingColumns=True)
+        .repartition(tasks, *SERIES)
         .groupBy(*SERIES, F.ceil(F.col("gap") / tenth), F.ceil(running / tenth))
-        .count()
+        .agg(F.sum("count"))
         .toDF(*SERIES, "tenths", "running", "count")
     )
     series, count = Window.partitionBy(*SERIES), F.sum("count")
@@ -194,8 +211,8 @@ def reporting_cadence(readings: DataFrame, max_silence: timedelta = MAX_GAP) ->
     )
 
 
-def _with_time_off(points: DataFrame, max_silence: timedelta) -> DataFrame:
-    """Add ``time_off``: the microseconds that each point's ``node`` has been off until then."""
+def _time_off(points: DataFrame, max_silence: timedelta) -> DataFrame:
+    """For each ``node`` and ``slot`` with a point, the microseconds of ``time_off`` until then."""
     # A key that cannot be null adds no filter to either side of the join, so both share one scan.
     points = points.withColumn("slot", F.zeroifnull(slot_number("timestamp_rx", max_silence)))
     series = F.xxhash64(*SERIES)
@@ -208,10 +225,9 @@ def _with_time_off(points: DataFrame, max_silence: timedelta) -> DataFrame:
     has_several = F.min("one").over(node) != F.max("other").over(node)
     is_known = present("node.group_id", "node.edge_node")
     is_off = is_known & has_several & (silence > micros(max_silence))
-    totals = slots.withColumn("off", F.when(is_off, silence).otherwise(0)).select(
+    return slots.withColumn("off", F.when(is_off, silence).otherwise(0)).select(
         "node", "slot", F.sum("off").over(node.orderBy("slot")).alias("time_off")
     )
-    return lookup(points, totals, ["node", "slot"])
 
 
 def _node_messages(messages: DataFrame) -> DataFrame:

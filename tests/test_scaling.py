@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from gaugeline.operators import partitioning, rollup_store, rollups
+from gaugeline.operators import partitioning, rollup_store, rollups, transport
 from tests.support.compare import assert_same_rows
 from tests.support.rows import START, at, frame, reading
 
@@ -158,3 +158,10 @@ def test_key_conflicts_are_found_in_small_tasks_and_only_they_are_shuffled_again
     assert is_dealt_out_first(next(plan for _, plan in writes if "Aggregate" in plan), 41)
     found.explain("formatted")
     assert f"EqualTo({rollups.SHARES_KEY},true)" in capsys.readouterr().out
+
+
+def test_reports_are_dealt_out_before_their_intervals_are_measured(spark, fleet, capsys):
+    found = transport.reporting_cadence(frame(spark, fleet))
+    found.explain()
+    assert is_dealt_out_first(capsys.readouterr().out, 40)
+    assert_same_rows(found.drop("device_name", "unit"), [(3600.0, 9, 0)] * 200)
