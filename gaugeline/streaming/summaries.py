@@ -5,6 +5,7 @@ grow without end, so each micro-batch merges its summaries into the days of the
 """
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +17,13 @@ from gaugeline.functions.times import (
     chosen_grains,
     micros,
     micros_between,
+    shifted,
     slot_start,
     utc_date,
 )
 from gaugeline.operators.cleaning import complete_readings, finite_readings
 from gaugeline.operators.envelopes import decode_envelopes
-from gaugeline.operators.partitioning import spread
+from gaugeline.operators.partitioning import spread, task_count
 from gaugeline.operators.rollups import STATISTICS, Grains, merged, summarize, with_mean
 from gaugeline.schemas import READING_COLUMNS, ROLLUP_COLUMNS, SERIES, column_names
 from gaugeline.sources.folders import cached
@@ -69,17 +71,25 @@ class SlidingStats(Monitor):
         self.tables = [self.windows]
 
     def absorb(self, batch: DataFrame, label: str) -> None:
+        tasks = task_count(batch)
         # Readings are summarized once per step; only the summaries go to several windows.
         steps = (
             finite_readings(batch)
-            .groupBy(*SERIES, slot_start("timestamp_rx", self.step).alias("step_start"))
+            .select(*SERIES, slot_start("timestamp_rx", self.step).alias("step_start"), "measure")
+            .repartition(tasks, *SERIES, "step_start")
+            .groupBy(*SERIES, "step_start")
             .agg(*summary_of())
         )
-        length, step = (f"{micros(span)} microseconds" for span in (self.length, self.step))
-        window = F.window("step_start", length, step)
-        windows = steps.groupBy(*SERIES, window).agg(*merged_summary())
-        ends = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        self.windows.upsert(with_mean(windows.withColumns(ends), None), _merge_windows, label)
+        last, step = F.unix_micros("step_start"), micros(self.step)
+        starts = F.sequence(last - micros(self.length) + step, last, F.lit(step))
+        windows = (
+            steps.repartition(tasks, *SERIES)
+            .withColumn("start", F.explode(starts))
+            .groupBy(*SERIES, F.timestamp_micros("start").alias("window_start"))
+            .agg(*merged_summary())
+            .withColumn("window_end", shifted("window_start", self.length))
+        )
+        self.windows.upsert(with_mean(windows, None), partial(_merge_windows, tasks=tasks), label)
 
     def result(self) -> DataFrame:
         return self.windows.read().select(
@@ -184,7 +194,10 @@ def _window_table(spark: SparkSession, path: str, further_keys: str) -> Table:
     return _live_table(spark, path, schema, window_date=utc_date("window_start"))
 
 
-def _merge_windows(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def _merge_windows(stored: DataFrame, fresh: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One summary per window. ``tasks`` says how many the fresh ones need, if that is known."""
     keys = stored.drop(*column_names(SUMMARY), "mean_measure").columns
     both = stored.union(fresh.select(stored.columns))
+    if tasks:
+        both = both.repartition(max(tasks, task_count(stored)), *keys)
     return with_mean(both.groupBy(*keys).agg(*merged_summary()), None)

@@ -165,3 +165,13 @@ def test_reports_are_dealt_out_before_their_intervals_are_measured(spark, fleet,
     found.explain()
     assert is_dealt_out_first(capsys.readouterr().out, 40)
     assert_same_rows(found.drop("device_name", "unit"), [(3600.0, 9, 0)] * 200)
+
+
+def test_a_large_micro_batch_gets_more_tasks_for_its_sliding_windows(
+    run_job, tmp_path, delivery, fleet, writes
+):
+    settings = {name: f"{tmp_path}/{name}" for name in ("folder", "checkpoint")}
+    settings |= {"monitor": "sliding_stats", "source": delivery("readings", fleet), "drain": True}
+    assert run_job("monitor", settings).count() == 3 * len(fleet)
+    (plan,) = (plan for _, plan in writes if "Aggregate" in plan)
+    assert is_dealt_out_first(plan, 40) and "ENSURE_REQUIREMENTS" not in plan
