@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gaugeline import schemas
 from gaugeline.operators import cleaning, registry
+from gaugeline.operators.partitioning import small_tasks, task_count
 from gaugeline.settings import JobSettings
 from gaugeline.sources.inputs import Source
 from gaugeline.sources.layouts import readings_table
@@ -55,7 +56,10 @@ def run_dedupe(spark: SparkSession, settings: TableSettings) -> DataFrame:
     """Write the readings without repeated deliveries of the same sample, and return them."""
     table = readings_table(spark, settings.table, f"{schemas.READINGS}, copies BIGINT")
     table.recover()
-    table.overwrite(cleaning.first_deliveries(settings.source.read(spark, schemas.READINGS)))
+    readings = settings.source.read(spark, schemas.READINGS)
+    # Most samples come only once, so a task holds nearly every row that it gets.
+    with small_tasks(spark, task_count(readings)):
+        table.overwrite(cleaning.first_deliveries(readings))
     return settings.previewed(table.read())
 
 

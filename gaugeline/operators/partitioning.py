@@ -11,7 +11,11 @@ from gaugeline.functions.columns import floor_div
 _COPIES_PER_BLOCK = 10_000
 _ROWS_PER_RUN = 4096
 _ROWS_PER_TASK = 250_000
-_SCAN_BYTES = {"spark.sql.files.maxPartitionBytes": 2**23, "spark.sql.files.openCostInBytes": 2**18}
+_TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 2**23,
+    "spark.sql.files.openCostInBytes": 2**18,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2**24,
+}
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -23,15 +27,15 @@ def task_count(rows: DataFrame) -> int:
 
 @contextmanager
 def small_tasks(spark: SparkSession, shuffle_partitions: int = 1) -> Iterator[None]:
-    """Meanwhile, scan files in small pieces and shuffle into at least so many partitions.
+    """Meanwhile, read files and shuffles in small pieces, with at least so many partitions.
 
     Readings take over ten times as much room in memory as in Parquet, so a task that sorts or
     groups a piece of the usual size spills it. The session's settings are put back afterwards.
     """
     as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
-    before = {name: spark.conf.get(name) for name in (*_SCAN_BYTES, _SHUFFLE_PARTITIONS)}
+    before = {name: spark.conf.get(name) for name in (*_TASK_BYTES, _SHUFFLE_PARTITIONS)}
     try:
-        for name, most in _SCAN_BYTES.items():
+        for name, most in _TASK_BYTES.items():
             spark.conf.set(name, min(as_bytes(before[name]), most))
         partitions = max(int(before[_SHUFFLE_PARTITIONS]), shuffle_partitions)
         spark.conf.set(_SHUFFLE_PARTITIONS, partitions)

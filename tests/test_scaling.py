@@ -175,3 +175,10 @@ def test_a_large_micro_batch_gets_more_tasks_for_its_sliding_windows(
     assert run_job("monitor", settings).count() == 3 * len(fleet)
     (plan,) = (plan for _, plan in writes if "Aggregate" in plan)
     assert is_dealt_out_first(plan, 40) and "ENSURE_REQUIREMENTS" not in plan
+
+
+def test_more_readings_are_deduplicated_by_more_tasks(run_job, tmp_path, delivery, fleet, writes):
+    settings = {"source": delivery("readings", fleet * 2), "table": f"{tmp_path}/table"}
+    assert_same_rows(run_job("dedupe", settings).groupBy("copies").count(), [(2, len(fleet))])
+    _, plan = writes[-1]
+    assert ", 80), ENSURE_REQUIREMENTS" in plan and "partial_min" in plan.rpartition("Exchange")[2]
